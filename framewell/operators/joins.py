@@ -1,0 +1,18 @@
+"""A join with per-key totals that stays balanced when one key holds many of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give each row the columns of an aggregate that is grouped by `on`.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come
+    straight from a shuffle, which an aggregate on the join key does not. Passing the totals
+    through a generator hides their partitioning, so they get that small shuffle of their own.
+    """
+    return rows.join(totals.select(F.inline(F.array(F.struct("*")))), list(on), how)
