@@ -36,8 +36,8 @@ def _all_digits(magnitude: Column) -> Column:
     root = F.pow(F.lit(2.0), half_exponent).cast("long")
     power = root.cast("decimal(15,0)") * root.cast("decimal(15,0)")
     mantissa = (magnitude / F.pow(F.lit(4.0), half_exponent)).cast("long")
-    low = (power * (mantissa % 10)).cast("string")
-    carry = F.left(low, F.length(low) - 1).cast("decimal(32,0)")
+    low = F.lpad((power * (mantissa % 10)).cast("string"), 33, "0")
+    carry = F.left(low, F.lit(32)).cast("decimal(32,0)")
     high = power * F.floor(mantissa / 10) + carry
     return F.concat(high.cast("string"), F.right(low, F.lit(1)))
 
