@@ -57,7 +57,7 @@ def confidence_quantiles(
     """Estimate percentiles of finite confidence per class and tier, to 1/`accuracy` in rank."""
     fractions = [percent / 100 for percent in percents]
     return (
-        detections.where(is_finite(F.col("confidence")))
+        detections.where(is_finite("confidence"))
         .groupBy("class_name", "tier")
         .agg(
             F.count("*").alias("detections"),

@@ -53,7 +53,7 @@ def track_summary(detections: DataFrame) -> DataFrame:
 def track_motion(detections: DataFrame) -> DataFrame:
     """Measure how far and how fast each track with at least two points moves, in pixels."""
     previous, current = F.col("previous"), F.col("current")
-    stride = distance(previous, current)
+    stride = distance("previous", "current")
     seconds = micros_between("first.timestamp", "last.timestamp") / SECOND
     return (
         steps(track_points(detections), TRACK, ["timestamp", "x", "y"])
@@ -70,7 +70,7 @@ def track_motion(detections: DataFrame) -> DataFrame:
             *TRACK,
             "points",
             "path_px",
-            distance(F.col("first"), F.col("last")).alias("displacement_px"),
+            distance("first", "last").alias("displacement_px"),
             "max_px_per_frame",
             F.when(seconds > 0, F.col("path_px") / seconds).alias("px_per_second"),
         )

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.numbers import is_finite
 from framewell.schema import CORNERS
 
 
@@ -27,19 +26,20 @@ PICTURE = Zone(0, 0, 1280, 720)
 
 def has_proper_box() -> Column:
     """Tell whether a row's box has four finite corners and a positive width and height."""
-    x1, y1, x2, y2 = (F.col(name) for name in CORNERS)
-    return (x1 < x2) & (y1 < y2) & is_finite(x1) & is_finite(y1) & is_finite(x2) & is_finite(y2)
+    return F.expr(
+        "x1 < x2 AND y1 < y2 AND least(x1, y1) > float('-inf') AND greatest(x2, y2) < float('inf')"
+    )
 
 
-def midpoint(low: Column, high: Column) -> Column:
-    """Return the coordinate halfway between two others."""
-    return (low.cast("double") + high.cast("double")) / 2
+def midpoint(low: str, high: str) -> Column:
+    """Return the coordinate halfway between those in two columns."""
+    return F.expr(f"(double({low}) + double({high})) / 2")
 
 
 def centred_boxes(detections: DataFrame, inside: Zone | None = None) -> DataFrame:
     """Keep rows with a proper box and add its centre as `x`, `y`; optionally within a zone."""
     rows = detections.where(has_proper_box()).withColumns(
-        {"x": midpoint(F.col("x1"), F.col("x2")), "y": midpoint(F.col("y1"), F.col("y2"))}
+        {"x": midpoint("x1", "x2"), "y": midpoint("y1", "y2")}
     )
     return rows if inside is None else rows.where(inside.contains(F.col("x"), F.col("y")))
 
@@ -55,9 +55,9 @@ def length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Return the straight-line distance between two structs with fields `x` and `y`."""
-    return length(a["x"] - b["x"], a["y"] - b["y"])
+def distance(a: str, b: str) -> Column:
+    """Return the straight-line distance between two struct columns with fields `x` and `y`."""
+    return length(F.expr(f"{a}.x - {b}.x"), F.expr(f"{a}.y - {b}.y"))
 
 
 def overlap(a: Column, b: Column) -> Column:

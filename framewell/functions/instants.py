@@ -10,6 +10,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framewell.functions.evaluation import evaluated_once
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -28,7 +30,28 @@ _PARTS = (
     "${year}-${month}-${day}/${hour}${minute}${second}${fraction}/${utc}${zoneHour}${zoneMinute}"
 )
 
-_EPOCH = datetime(1970, 1, 1)
+# Only trailing parts of a time or a zone can be left out, so padding with zeros completes them.
+_PADDED_PARTS = """named_struct(
+    'written_date', try_cast({0}[0] AS DATE),
+    'clock', CAST(rpad({0}[1], 12, '0') AS BIGINT),
+    'zone', CASE {0}[2] WHEN '' THEN NULL WHEN 'Z' THEN 0 ELSE CAST(rpad({0}[2], 5, '0') AS INT) END
+)"""
+
+# `clock` has the digits hhmmssffffff, and `zone` a sign and the digits hhmm.
+_OFFSET_MINUTES = "({0}.zone DIV 100 * 60 + {0}.zone % 100)"
+_EPOCH_MICROS = f"""(
+    unix_date({{0}}.written_date) * {DAY}
+    + {{0}}.clock DIV 10000000000 * {HOUR}
+    + ({{0}}.clock DIV 100000000 % 100 - coalesce({_OFFSET_MINUTES}, 0)) * {MINUTE}
+    + {{0}}.clock % 100000000
+)"""
+_MEANING = f"""named_struct(
+    'instant', CASE WHEN timestamp_micros({_EPOCH_MICROS})
+        BETWEEN TIMESTAMP '0001-01-01 00:00:00Z' AND TIMESTAMP '9999-12-31 23:59:59.999999Z'
+        THEN timestamp_micros({_EPOCH_MICROS}) END,
+    'written_date', {{0}}.written_date,
+    'offset_minutes', {_OFFSET_MINUTES}
+)"""
 
 
 def as_utc(instant: datetime) -> datetime:
@@ -76,12 +99,6 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def _evaluated_once(value: Column) -> Column:
-    # Filters cannot be pushed below a generator, so they use its result instead of each
-    # getting a copy of the expression.
-    return F.explode(F.array(value))
-
-
 def with_parsed_time(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add a struct column that holds the meaning of some time text.
 
@@ -90,32 +107,8 @@ def with_parsed_time(rows: DataFrame, text: Column | str, name: str) -> DataFram
     Digits beyond microseconds are cut. Instants outside the years 1 to 9999 are invalid.
     """
     parts = F.split(F.regexp_replace(text, _TIME_TEXT, _PARTS), "/")
-    written_date, clock, zone = (F.get(name, index) for index in range(3))
-    written_date = written_date.try_cast("date")
-
-    # Only trailing parts of a time or a zone can be left out, so padding completes them.
-    clock = F.rpad(clock, 12, "0")
-    signed_hhmm = F.rpad(zone, 5, "0").cast("int")
-    offset_minutes = F.when(zone == "Z", 0).when(
-        zone != "", (signed_hhmm / 100).cast("int") * 60 + signed_hhmm % 100
-    )
-    micros = (
-        F.unix_date(written_date).cast("long") * DAY
-        + clock.substr(1, 2).cast("long") * HOUR
-        + (clock.substr(3, 2).cast("long") - F.coalesce(offset_minutes, F.lit(0))) * MINUTE
-        + clock.substr(5, 8).cast("long")
-    )
-    unchecked = F.struct(
-        F.timestamp_micros(micros).alias("instant"),
-        written_date.alias("written_date"),
-        offset_minutes.alias("offset_minutes"),
-    )
-    instant = F.col(name)["instant"]
-    in_range = F.unix_micros(instant).between(
-        in_micros(datetime.min - _EPOCH), in_micros(datetime.max - _EPOCH)
-    )
     return (
-        rows.withColumn(name, _evaluated_once(parts))
-        .withColumn(name, _evaluated_once(unchecked))
-        .withColumn(name, F.col(name).withField("instant", F.when(in_range, instant)))
+        rows.withColumn(name, evaluated_once(parts))
+        .withColumn(name, evaluated_once(F.expr(_PADDED_PARTS.format(name))))
+        .withColumn(name, F.expr(_MEANING.format(name)))
     )

@@ -6,24 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(column: str) -> Column:
     """Tell whether a value is neither infinite nor NaN, which Spark sorts above infinity."""
-    return F.abs(value) < math.inf
+    return F.expr(f"abs({column}) < double('inf')")
 
 
 def has_valid_confidence() -> Column:
     """Tell whether a row's confidence lies from 0 to 1, which NaN does not."""
-    return F.col("confidence").between(0, 1)
+    return F.expr("confidence >= 0 AND confidence <= 1")
 
 
-def to_decimals(value: Column, places: int) -> Column:
+def to_decimals(column: str, places: int) -> Column:
     """Give the double nearest to a 32-bit float rounded to `places` decimals, ties to even.
 
     A float has 24 significant bits, so scaling it by up to 10**12 is exact in double precision
     and `rint` sees true ties only. NaN and infinities pass.
     """
-    scale = 10.0**places
-    return F.rint(value.cast("float").cast("double") * scale) / scale
+    return F.expr(f"rint(double(float({column})) * 1e{places}) / 1e{places}")
 
 
 def _all_digits(magnitude: Column) -> Column:
@@ -42,12 +41,13 @@ def _all_digits(magnitude: Column) -> Column:
     return F.concat(high.cast("string"), F.right(low, F.lit(1)))
 
 
-def two_decimals_text(value: Column) -> Column:
+def two_decimals_text(column: str) -> Column:
     """Print a 32-bit float with two decimals, ties to even; or as `nan`, `inf` or `-inf`."""
+    value = F.col(column)
     sign = F.when(value < 0, "-").otherwise("")
     magnitude = F.abs(value.cast("double"))
     return (
-        F.when(magnitude < 2.0**53, F.format_string("%.2f", to_decimals(value, 2)))
+        F.when(magnitude < 2.0**53, F.format_string("%.2f", to_decimals(column, 2)))
         .when(F.isnan(value), "nan")
         .when(magnitude == math.inf, F.concat(sign, F.lit("inf")))
         .otherwise(F.concat(sign, _all_digits(magnitude), F.lit(".00")))

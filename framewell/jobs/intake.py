@@ -15,6 +15,7 @@ from framewell.operators.decode import UNAVAILABLE
 from framewell.operators.joins import join_totals
 from framewell.operators.validate import catalog_columns, check_packets, count_packets
 from framewell.schema import CLIP_DAY, DETECTIONS
+from framewell.session import side_by_side
 from framewell.sources.catalog import Catalog, Change
 from framewell.sources.location import Location
 from framewell.sources.quarantine import set_aside
@@ -53,19 +54,22 @@ class Intake:
     def rows(self) -> DataFrame:
         """Return the catalog rows of all winning claims."""
         # Losing claims are few, so Spark can usually broadcast them and leave the packets put.
-        sound = self.packets.where(F.col("fault").isNull() & F.col("packet_index").isNotNull())
+        sound = self.packets.where("fault IS NULL AND packet_index IS NOT NULL")
         return sound.join(self.lost, ["key", *CLIP_DAY], "left_anti").select(*DETECTIONS.names)
 
     def store(self, catalog: Catalog) -> Change:
         """Put the won clip-days into a catalog, and the faulty files on its quarantine list."""
-        change = catalog.replace(self.rows(), self.won.select(*CLIP_DAY))
-        quarantine_files(self.lost.select("key", "fault").distinct(), catalog.location)
+        change, _ = side_by_side(
+            catalog.spark,
+            lambda: catalog.replace(self.rows(), self.won.select(*CLIP_DAY)),
+            lambda: quarantine_files(self.lost.select("key", "fault").distinct(), catalog.location),
+        )
         return change
 
 
 def quarantine_files(verdicts: DataFrame, catalog_location: Location) -> None:
     """List each `key` that has a `fault` under `_quarantine/clip_files`."""
-    faulty = verdicts.where(F.col("fault").isNotNull()).select("key", "fault")
+    faulty = verdicts.where("fault IS NOT NULL").select("key", "fault")
     set_aside(faulty, catalog_location / "_quarantine" / "clip_files", ["key", "fault"])
 
 

@@ -17,7 +17,7 @@ from framewell.functions.keys import RAW_PREFIX, is_clip_key
 from framewell.jobs.intake import quarantine_files, take_in
 from framewell.operators.validate import judge_files
 from framewell.schema import CLIP_DAY, DETECTIONS
-from framewell.session import no_rows
+from framewell.session import no_rows, side_by_side
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog, Change
 from framewell.sources.ledger import Ledger
 from framewell.sources.location import Location
@@ -110,8 +110,11 @@ def sync(
         status = F.when(F.col("done"), "already_done").otherwise("pending")
         return SyncResult(_unread(marked, status), no_rows(spark, DETECTIONS).select(*CLIP_DAY), ())
 
-    pending = materialize(listed.join(recorded, "key", "left_anti"))
-    ledger.quarantine_damaged_lines()
+    pending, _ = side_by_side(
+        spark,
+        lambda: materialize(listed.join(recorded, "key", "left_anti")),
+        ledger.quarantine_damaged_lines,
+    )
     intake = take_in(area.fetch(pending), strict=strict)
     change = intake.store(catalog)
     if after_data is not None:

@@ -9,6 +9,7 @@ from framewell.analytics.clips import days_before, filter_detections, newest_fir
 from framewell.functions.keys import RAW_PREFIX
 from framewell.functions.numbers import two_decimals_text
 from framewell.schema import CLIP
+from framewell.session import configure
 from framewell.sources.catalog import open_catalog
 from framewell.sources.location import Location
 from framewell.sources.scratch import materialize
@@ -20,12 +21,12 @@ def _padded(text: Column, width: int) -> Column:
 
 def clip_lines(summaries: DataFrame) -> DataFrame:
     """Render each clip summary as one `line` that ends in the key of the video to watch."""
-    utc_clock = F.to_utc_timestamp("started_at", F.current_timezone())
+    configure(summaries.sparkSession)
     line = F.concat_ws(
         "  ",
-        F.date_format(utc_clock, "yyyy-MM-dd HH:mm:ss 'UTC'"),
+        F.date_format("started_at", "yyyy-MM-dd HH:mm:ss 'UTC'"),
         _padded(F.col("tier"), 11),
-        F.concat(F.lit("peak="), two_decimals_text(F.col("peak_confidence"))),
+        F.concat(F.lit("peak="), two_decimals_text("peak_confidence")),
         F.concat(F.lit("n="), _padded(F.col("detections").cast("string"), 4)),
         F.concat(F.lit("["), F.array_join("classes", ","), F.lit("]")),
         "ts_key",

@@ -26,8 +26,8 @@ _FLEET_WEIGHT = 10
 
 def _observations(detections: DataFrame) -> DataFrame:
     """Count each clip's objects per `trait` and `value`."""
-    x = F.when(has_proper_box(), midpoint(F.col("x1"), F.col("x2")))
-    y = F.when(has_proper_box(), midpoint(F.col("y1"), F.col("y2")))
+    x = F.when(has_proper_box(), midpoint("x1", "x2"))
+    y = F.when(has_proper_box(), midpoint("y1", "y2"))
     extent = length(F.max(x) - F.min(x), F.max(y) - F.min(y))
     speed = F.try_divide(extent, F.max("frame_id") - F.min("frame_id"))
     cell = F.concat_ws(",", grid_cell(F.avg(x), _CELL_PX), grid_cell(F.avg(y), _CELL_PX))

@@ -188,5 +188,5 @@ def decode_packets(files: DataFrame) -> DataFrame:
     return (
         split_packets(files)
         .where(F.col("packet_index").isNotNull())
-        .withColumns({name: to_decimals(F.col(name), STORED_DECIMALS) for name in MEASUREMENTS})
+        .withColumns({name: to_decimals(name, STORED_DECIMALS) for name in MEASUREMENTS})
     )

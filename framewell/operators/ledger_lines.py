@@ -4,15 +4,26 @@ An entry is a line that is exactly one valid JSON object whose `key` member is a
 line holds only spaces and tabs. Any other line is damaged and marks nothing.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framewell.functions.evaluation import evaluated_once
 from framewell.functions.instants import with_parsed_time
 
 # Variants keep a member's JSON type, where a string column would turn `7` into "7".
-_OBJECTS = "array<struct<key: variant, processed_at: variant, line_hash: string>>"
+_OBJECTS = "array<struct<key: variant, processed_at: variant, line_hash: bigint>>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's JSON parser ignores whatever follows the first value. So a line is parsed as the first
+# element of an array whose second element is the line's own hash, which lands in second place only
+# if the line is one value and nothing else.
+_WRAPPED_LINE = """concat('[', line, ',{"line_hash":', xxhash64(line), '}]')"""
+_STRING_MEMBER = """
+    CASE WHEN get(objects, 1).line_hash = xxhash64(line)
+          AND schema_of_variant(get(objects, 0).{0}) = 'STRING'
+         THEN CAST(get(objects, 0).{0} AS STRING) END
+"""
+
 
 def split_lines(files: DataFrame) -> DataFrame:
     """Turn `file_key` and `body` into `file_key`, `line_no` (from 1) and `line`."""
@@ -20,41 +31,31 @@ def split_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_key", (F.col("index") + 1).alias("line_no"), "line")
 
 
-def _if_string(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
-
-
 def _with_members(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `key` and `time_text`. The key is null for a damaged line."""
-    # Spark's JSON parser ignores whatever follows the first value. So the line is parsed as the
-    # first element of an array whose second element is its own hash: that lands in second place
-    # only if the line is one value and nothing else.
-    line_hash = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"line_hash":"'), line_hash, F.lit('"}]'))
-    parsed = lines.where(F.col("line").rlike(r"[^ \t]")).withColumn(
-        "objects", F.explode(F.array(F.from_json(wrapped, _OBJECTS, _STANDARD_JSON)))
-    )
-    is_one_object = F.get("objects", 1)["line_hash"] == line_hash
-    members = F.get("objects", 0)
-    return parsed.withColumns(
-        {
-            "key": F.when(is_one_object, _if_string(members["key"])),
-            "time_text": _if_string(members["processed_at"]),
-        }
+    objects = evaluated_once(F.from_json(F.expr(_WRAPPED_LINE), _OBJECTS, _STANDARD_JSON))
+    return (
+        lines.where(r"line RLIKE '[^ \t]'")
+        .withColumn("objects", objects)
+        .selectExpr(
+            "*",
+            f"{_STRING_MEMBER.format('key')} AS key",
+            f"{_STRING_MEMBER.format('processed_at')} AS time_text",
+        )
     )
 
 
 def entries(lines: DataFrame) -> DataFrame:
     """Return `key` and `processed_at` of each entry. An absent or invalid time is null."""
-    found = _with_members(lines).where(F.col("key").isNotNull()).select("key", "time_text")
-    return with_parsed_time(found, "time_text", "time").select(
-        "key", F.col("time.instant").alias("processed_at")
+    found = _with_members(lines).where("key IS NOT NULL").select("key", "time_text")
+    return with_parsed_time(found, "time_text", "time").selectExpr(
+        "key", "time.instant AS processed_at"
     )
 
 
 def damaged(lines: DataFrame) -> DataFrame:
     """Keep the damaged lines, with their columns unchanged."""
-    return _with_members(lines).where(F.col("key").isNull()).select(*lines.columns)
+    return _with_members(lines).where("key IS NULL").select(*lines.columns)
 
 
 def marks_per_key(ledger_entries: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def join_within(
     )
     return (
         left.join(right, [*on, "cell_x", "cell_y"])
-        .withColumn("distance", distance(here, there))
+        .withColumn("distance", distance(*positions))
         .where(F.col("distance") <= radius)
         .drop("cell_x", "cell_y")
     )

@@ -53,11 +53,11 @@ def steps(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
     return inside.select(*columns).unionByName(seams.select(*columns))
 
 
-def _position(row: Column) -> list[Column]:
+def _position(row: str) -> list[Column | str]:
     return [
-        row["timestamp"].alias("timestamp"),
-        midpoint(row["x1"], row["x2"]).alias("x"),
-        midpoint(row["y1"], row["y2"]).alias("y"),
+        f"{row}.timestamp",
+        midpoint(f"{row}.x1", f"{row}.x2").alias("x"),
+        midpoint(f"{row}.y1", f"{row}.y2").alias("y"),
     ]
 
 
@@ -66,12 +66,11 @@ def track_points(detections: DataFrame) -> DataFrame:
 
     Only proper boxes count, and of several in one frame the least by timestamp and corners.
     """
-    least = F.col("least")
     return (
         detections.where(has_proper_box())
         .groupBy("frame_id", *TRACK)
         .agg(F.min(F.struct("timestamp", *CORNERS)).alias("least"))
-        .select(*TRACK, "frame_id", *_position(least), *(least[c].alias(c) for c in CORNERS))
+        .select(*TRACK, "frame_id", *_position("least"), *(f"least.{name}" for name in CORNERS))
     )
 
 
@@ -80,8 +79,7 @@ def track_ends(detections: DataFrame) -> DataFrame:
 
     These are the ends of `track_points`, found without shuffling the points in between.
     """
-    first, last = F.col("first"), F.col("last")
-    backwards = (-F.col("frame_id")).alias("frame_id")
+    backwards = F.negative("frame_id").alias("frame_id")
     return (
         detections.where(has_proper_box())
         .groupBy(*TRACK)
@@ -91,7 +89,7 @@ def track_ends(detections: DataFrame) -> DataFrame:
         )
         .select(
             *TRACK,
-            F.struct(first["frame_id"].alias("frame_id"), *_position(first)).alias("first"),
-            F.struct((-last["frame_id"]).alias("frame_id"), *_position(last)).alias("last"),
+            F.struct("first.frame_id", *_position("first")).alias("first"),
+            F.struct(F.expr("-last.frame_id AS frame_id"), *_position("last")).alias("last"),
         )
     )

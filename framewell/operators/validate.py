@@ -1,37 +1,58 @@
 """Judges packets and feed records, and shapes the good ones into catalog rows."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.functions.instants import utc_day, with_parsed_time
-from framewell.functions.numbers import is_finite, to_decimals
+from framewell.functions.numbers import to_decimals
 from framewell.operators.decode import split_packets
 from framewell.schema import CLIP, CORNERS, MAX_FRAME_ID, MEASUREMENTS, STORED_DECIMALS
 from framewell.wire import INTEGER_FIELDS, MAX_INTEGER, MAX_TEXT_BYTES, TAGS, TEXT_FIELDS
 
 
-def _storage_fault() -> Column:
-    """Name what keeps a complete record out of the catalog, if anything."""
-    return F.when(F.col("time.instant").isNull(), "bad_time").when(
-        F.col("frame_id") > MAX_FRAME_ID, "frame_range"
-    )
+def _any(columns: Iterable[str], condition: str) -> str:
+    return " OR ".join(f"({condition.format(name)})" for name in columns)
+
+
+# What keeps a complete record out of the catalog.
+_STORAGE_FAULT = f"""
+    CASE WHEN time.instant IS NULL THEN 'bad_time'
+         WHEN frame_id > {MAX_FRAME_ID} THEN 'frame_range' END
+"""
+
+_PACKET_FAULT = f"""
+    CASE WHEN error IS NOT NULL OR packet_index IS NULL THEN error
+         WHEN {_any(TAGS, "{0} IS NULL")} THEN 'missing_field'
+         ELSE {_STORAGE_FAULT} END
+"""
+
+_FIRST_FAULT_OF_FILE = """
+    min(CASE WHEN fault IS NOT NULL THEN struct(faulty_packet, fault) END) OVER (PARTITION BY key)
+"""
 
+# What keeps a feed record out of a packet.
+_REQUIRED = (*TEXT_FIELDS, *INTEGER_FIELDS, "tier", "confidence", "bbox")
+_OVERFLOWS_FLOAT = "abs({0}) < double('inf') AND abs(float({0})) = float('inf')"
+_ENCODING_FAULT = f"""
+    CASE WHEN {_any(_REQUIRED, "{0} IS NULL")} THEN 'missing_field'
+         WHEN {_any(CORNERS, "{0} IS NULL")} THEN 'short_box'
+         WHEN {_any(INTEGER_FIELDS, f"{{0}} < 0 OR {{0}} > {MAX_INTEGER}")} THEN 'id_range'
+         WHEN {_any(TEXT_FIELDS, f"octet_length({{0}}) > {MAX_TEXT_BYTES}")} THEN 'oversize_text'
+         WHEN {_any(MEASUREMENTS, _OVERFLOWS_FLOAT)} THEN 'float_range' END
+"""
 
-def catalog_columns() -> list[Column]:
+
+def catalog_columns() -> list[Column | str]:
     """Give the thirteen catalog columns of a checked packet or feed record."""
     return [
-        *(F.col(name) for name in CLIP),
-        F.col("frame_id").try_cast("int").alias("frame_id"),
-        F.col("time.instant").alias("timestamp"),
-        F.col("track_id"),
-        F.col("class_name"),
-        *(
-            to_decimals(F.col(name), STORED_DECIMALS).cast("float").alias(name)
-            for name in MEASUREMENTS
-        ),
+        *CLIP,
+        F.expr("try_cast(frame_id AS INT) AS frame_id"),
+        F.expr("time.instant AS timestamp"),
+        "track_id",
+        "class_name",
+        *(to_decimals(name, STORED_DECIMALS).cast("float").alias(name) for name in MEASUREMENTS),
         utc_day("time.instant").alias("date"),
     ]
 
@@ -43,13 +64,7 @@ def check_packets(files: DataFrame, *, with_layout: bool = False) -> DataFrame:
     `missing_field`, `bad_time` and `frame_range`; or `unavailable` for null content.
     """
     packets = with_parsed_time(split_packets(files, with_layout=with_layout), "timestamp", "time")
-    incomplete = reduce(or_, (F.col(name).isNull() for name in TAGS))
-    fault = (
-        F.when(F.col("error").isNotNull() | F.col("packet_index").isNull(), F.col("error"))
-        .when(incomplete, "missing_field")
-        .otherwise(_storage_fault())
-    )
-    return packets.withColumn("fault", fault).drop("error")
+    return packets.withColumn("fault", F.expr(_PACKET_FAULT)).drop("error")
 
 
 def count_packets(packets: DataFrame, *by: str) -> DataFrame:
@@ -58,13 +73,11 @@ def count_packets(packets: DataFrame, *by: str) -> DataFrame:
     `fault` is that of the file's first faulty packet and `faulty_packet` its index. Both are null
     for a sound file, whose rows are unique on `key` and `by`.
     """
-    counts = packets.groupBy("key", *by, "fault").agg(
-        F.count("packet_index").alias("packets"), F.min("packet_index").alias("faulty_packet")
-    )
-    finding = F.when(F.col("fault").isNotNull(), F.struct("faulty_packet", "fault"))
-    first = F.min(finding).over(Window.partitionBy("key"))
-    return counts.select("key", *by, "packets", first.alias("first")).select(
-        "key", *by, "packets", "first.*"
+    return (
+        packets.groupBy("key", *by, "fault")
+        .agg(F.count("packet_index").alias("packets"), F.min("packet_index").alias("faulty_packet"))
+        .withColumn("first", F.expr(_FIRST_FAULT_OF_FILE))
+        .select("key", *by, "packets", "first.*")
     )
 
 
@@ -81,24 +94,13 @@ def judge_files(files: DataFrame) -> DataFrame:
 def check_encodable(feed: DataFrame) -> DataFrame:
     """Add a feed record's four corners, and the `reason` why no packet can hold it, if any."""
     corners = {name: F.get("bbox", index) for index, name in enumerate(CORNERS)}
-    named = [name for name in (*TAGS, "tier", "bbox") if name not in CORNERS]
-    checks = {
-        "missing_field": [F.col(name).isNull() for name in named],
-        "short_box": [F.col(name).isNull() for name in CORNERS],
-        "id_range": [~F.col(name).between(0, MAX_INTEGER) for name in INTEGER_FIELDS],
-        "oversize_text": [F.octet_length(name) > MAX_TEXT_BYTES for name in TEXT_FIELDS],
-        "float_range": [
-            is_finite(F.col(name)) & ~is_finite(F.col(name).cast("float")) for name in MEASUREMENTS
-        ],
-    }
-    reason = F.coalesce(*(F.when(reduce(or_, failed), name) for name, failed in checks.items()))
-    return feed.withColumns(corners).withColumn("reason", reason)
+    return feed.withColumns(corners).withColumn("reason", F.expr(_ENCODING_FAULT))
 
 
 def check_loadable(feed: DataFrame) -> DataFrame:
     """Like `check_encodable`, but also parse `time` and reject what the catalog cannot hold."""
     records = with_parsed_time(check_encodable(feed), "timestamp", "time")
-    return records.withColumn("reason", F.coalesce("reason", _storage_fault()))
+    return records.withColumn("reason", F.coalesce("reason", F.expr(_STORAGE_FAULT)))
 
 
 def normalize_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from framewell.operators import ledger_lines
 from framewell.schema import LISTING
+from framewell.session import side_by_side
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog, EmptyCatalogError
 from framewell.sources.ledger import Ledger
 from framewell.sources.raw_area import TableArea
@@ -63,3 +64,8 @@ class Site:
         # Starting on a new line keeps a byte order mark part of its line instead of the file's.
         files.select(F.concat(F.lit("\n"), "body")).write.text(str(self.ledger.folder))
         return self
+
+    def with_catalog_and_ledger(self) -> "Site":
+        """Restore both."""
+        side_by_side(self._spark, self.with_catalog, self.with_ledger)
+        return self

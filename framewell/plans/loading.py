@@ -34,7 +34,7 @@ def sync_first_load(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sync_incremental(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load the files that the ledger lacks, and report what became of every clip file."""
-    site = Site(spark, snapshot).with_catalog().with_ledger()
+    site = Site(spark, snapshot).with_catalog_and_ledger()
     return sync(spark, site.root, area=raw_area(spark, snapshot), now=NOW).files.drop("fault")
 
 
@@ -51,7 +51,7 @@ def sync_crash_replay(spark: SparkSession, snapshot: str) -> DataFrame:
     def stop(change: Change) -> None:
         raise _PlannedStop
 
-    site, area = Site(spark, snapshot).with_catalog().with_ledger(), raw_area(spark, snapshot)
+    site, area = Site(spark, snapshot).with_catalog_and_ledger(), raw_area(spark, snapshot)
     with suppress(_PlannedStop):
         sync(spark, site.root, area=area, now=NOW, after_data=stop)
     sync(spark, site.root, area=area, now=NOW)
@@ -60,7 +60,7 @@ def sync_crash_replay(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sync_rerun_totals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load twice and give each pass's totals, which show that the second does nothing."""
-    site, area = Site(spark, snapshot).with_catalog().with_ledger(), raw_area(spark, snapshot)
+    site, area = Site(spark, snapshot).with_catalog_and_ledger(), raw_area(spark, snapshot)
 
     def run_pass(number: int) -> DataFrame:
         totals = sync(spark, site.root, area=area, now=NOW).totals()
@@ -72,7 +72,7 @@ def sync_rerun_totals(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sync_strict_halt(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load strictly, and list the readable pending files as committed, halted or waiting."""
-    site = Site(spark, snapshot).with_catalog().with_ledger()
+    site = Site(spark, snapshot).with_catalog_and_ledger()
     try:
         result = sync(spark, site.root, area=raw_area(spark, snapshot), strict=True, now=NOW)
     except FaultyClipError as halt:
@@ -111,14 +111,14 @@ def sync_scheduled_passes(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def sync_then_near_misses(spark: SparkSession, snapshot: str) -> DataFrame:
     """Bring the catalog up to date, then list last week's near misses from it."""
-    site = Site(spark, snapshot).with_catalog().with_ledger()
+    site = Site(spark, snapshot).with_catalog_and_ledger()
     sync(spark, site.root, area=raw_area(spark, snapshot), now=NOW)
     return recent_near_misses(site.catalog.read(), now=NOW)
 
 
 def reload_changed_clips(spark: SparkSession, snapshot: str) -> DataFrame:
     """Reload the files that were uploaded again after their load, and report on each."""
-    site = Site(spark, snapshot).with_catalog().with_ledger()
+    site = Site(spark, snapshot).with_catalog_and_ledger()
     return reload_changed(raw_area(spark, snapshot), site.catalog, now=NOW)
 
 

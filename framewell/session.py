@@ -1,5 +1,9 @@
-"""Session settings that the library depends on."""
+"""Session settings that the library depends on, and small helpers around a session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,3 +36,13 @@ def is_local(spark: SparkSession) -> bool:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return an empty table that the optimizer knows to be empty, so joins with it vanish."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    All of them have ended by the time this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -141,7 +141,10 @@ class Catalog:
         self.recover()
         if clip_days is None:
             clip_days = rows.select(*CLIP_DAY).distinct()
-        affected = self._files_holding(clip_days)
+        dates = [day for (day,) in clip_days.select("date").distinct().collect()]
+        if not dates:
+            return Change(self.spark)
+        affected = self._files_holding(clip_days, dates)
         neighbours = self.read_files(affected).join(clip_days, list(CLIP_DAY), "left_anti")
         merged = rows.select(*DETECTIONS.names).unionByName(neighbours)
         return self.swap_files(affected, self._sized_for_files(merged))
@@ -180,14 +183,11 @@ class Catalog:
         # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
         return rows.select(*DETECTIONS.names).hint("rebalance", "date")
 
-    def _files_holding(self, clip_days: DataFrame) -> list[str]:
-        stored_dates = set(self.dates())
+    def _files_holding(self, clip_days: DataFrame, dates: Iterable[date]) -> list[str]:
+        stored_dates = sorted(set(dates).intersection(self.dates()))
         if not stored_dates:
             return []
-        dates = stored_dates & {row.date for row in clip_days.select("date").distinct().collect()}
-        if not dates:
-            return []
-        stored = self.read_files([f"date={day}" for day in sorted(dates)])
+        stored = self.read_files([f"date={day}" for day in stored_dates])
         holding = stored.select(*CLIP_DAY, data_file().alias("file")).join(
             clip_days, list(CLIP_DAY), "left_semi"
         )
@@ -196,23 +196,26 @@ class Catalog:
     def _finish(self, name: str) -> None:
         """Move a committed change's files into place, skipping moves that were already made."""
         change = self._pending / name
+        added, archive = change / _ADDED, change / _SUPERSEDED
+        if not self.data.exists():
+            added.move_to(self.data)
         leaving = _by_folder((change / _SUPERSEDED_LIST).read_text().splitlines())
-        arriving = _by_folder((change / _ADDED).glob(_DATA_FILES))
-        self.data.make_folder()
-        (change / _SUPERSEDED).make_folder()
+        arriving = _by_folder(added.glob(_DATA_FILES))
+        if leaving:
+            archive.make_folder()
         for day in sorted(leaving.keys() | arriving.keys()):
-            _move_files(self.data / day, leaving[day], change / _SUPERSEDED / day)
-            _move_files(change / _ADDED / day, arriving[day], self.data / day)
+            live = self.data / day
+            if day in leaving:
+                _move_files(live, live.glob(_DATA_FILE), leaving[day], archive / day)
+            if day in arriving:
+                _move_files(added / day, arriving[day], arriving[day], live)
         refresh_tables(self.data)
         change.move_to(self._history.make_folder() / name)
 
 
-def _move_files(source: Location, names: Sequence[str], target: Location) -> None:
-    """Move those of some files that are still there, as a whole folder where possible."""
-    if not names:
-        return
-    present = source.glob(_DATA_FILE)
-    moving = sorted(set(names).intersection(present))
+def _move_files(source: Location, present: list[str], wanted: list[str], target: Location) -> None:
+    """Move the wanted files that are still present, as a whole folder where possible."""
+    moving = sorted(set(wanted).intersection(present))
     if moving and moving == present and not target.exists():
         source.move_to(target)
     elif moving:

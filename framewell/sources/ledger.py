@@ -46,7 +46,8 @@ class Ledger:
 
     def quarantine_damaged_lines(self) -> None:
         """Copy damaged lines to `_quarantine/ledger_lines`. The ledger itself is not changed."""
-        self._quarantine(self._lines())
+        if self.folder.exists():
+            self._quarantine(self._lines())
 
     def append(self, keys: DataFrame, now: datetime | None = None) -> None:
         """Record each `key` with one shared time, in new files. No keys, no file."""
@@ -85,6 +86,10 @@ class Ledger:
         set_aside(ledger_lines.damaged(lines), folder, ["file_key", "line"])
 
     def _write(self, entries: DataFrame) -> None:
+        # Entries appear together, by one rename. Were only the winner of a clip-day recorded,
+        # the next pass would load its rival alone and overwrite it.
         if not entries.isEmpty():
+            staged = self._catalog / "_staging" / unique_name()
             writer = entries.hint("rebalance").write.option("timeZone", "UTC")
-            writer.json(str(self.folder), mode="append", timestampFormat=_TIME_FORMAT)
+            writer.json(str(staged), timestampFormat=_TIME_FORMAT)
+            staged.move_to(self.folder.make_folder() / staged.name)

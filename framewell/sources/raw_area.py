@@ -56,11 +56,20 @@ class TableArea:
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Return `key` and `content` for some keys."""
-        return self._objects.select("key", "content").join(keys, "key", "left_semi")
+        return self._for_decoding(self._objects.join(keys, "key", "left_semi"))
 
     def clip_files(self, prefix: str) -> DataFrame:
-        """Return `key` and `content` of all clip files under a prefix, without a shuffle."""
-        return self._objects.where(is_clip_key(F.col("key"), prefix)).select("key", "content")
+        """Return `key` and `content` of all clip files under a prefix."""
+        return self._for_decoding(self._objects.where(is_clip_key(F.col("key"), prefix)))
+
+    def _for_decoding(self, objects: DataFrame) -> DataFrame:
+        # Decoding costs far more than reading. A table with too few splits to keep every core
+        # busy is therefore spread out; a large one is decoded where it is read.
+        files = objects.select("key", "content")
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        if files.isStreaming or not 0 < self._objects.rdd.getNumPartitions() < cores:
+            return files
+        return files.repartition(cores, "key")
 
 
 class FolderArea:
