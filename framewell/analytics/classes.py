@@ -9,6 +9,7 @@ from framewell.functions.instants import utc_day, utc_hour
 from framewell.functions.numbers import has_valid_confidence
 from framewell.operators.sequences import frame_masks
 from framewell.schema import CLIP, HITS, NEAR_MISSES, TRACK
+from framewell.sources.scratch import materialize
 
 
 def class_counts(detections: DataFrame) -> DataFrame:
@@ -145,8 +146,8 @@ def cooccurrence(detections: DataFrame) -> DataFrame:
     Each class is first reduced to bit masks of its frames. So pairs are formed from the few class
     names in a stretch of 64 frames, never from objects, and one AND finds their shared frames.
     """
-    masks = frame_masks(detections, [*CLIP, "class_name"])
-    stretches = masks.groupBy(*CLIP, "word")
+    masks = materialize(frame_masks(detections, [*CLIP, "class_name"]))
+    stretches = masks.groupBy(*CLIP, "first_frame")
     later_classes = F.slice("classes", F.col("index") + 2, F.size("classes"))
     pairs = (
         stretches.agg(F.sort_array(F.collect_list(F.struct("class_name", "mask"))).alias("classes"))

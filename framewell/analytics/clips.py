@@ -10,14 +10,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewell.functions.instants import as_utc, now_or, today_or
+from framewell.functions.instants import MINUTE, as_utc, now_or, time_slot, today_or
 from framewell.functions.keys import RAW_PREFIX, video_key
 from framewell.functions.numbers import has_valid_confidence
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, NEAR_MISSES
 from framewell.session import configure
 
-# Up to this many distinct time bounds, saved searches share one pre-aggregation by period.
-MAX_SHARED_BOUNDS = 512
+# While the time bounds of saved searches cut at most this many minutes, the others are summarised.
+MAX_CUT_MINUTES = 1000
 
 
 def days_before(days: int, now: datetime | None = None) -> datetime:
@@ -142,14 +142,20 @@ def near_misses_by_calendar(
     )
 
 
-def _period(micros: Column, bounds: Sequence[int], first: int = 0) -> Column:
-    """Count the ascending bounds that a time has reached, by binary search."""
-    if not bounds:
-        return F.lit(first)
-    middle = len(bounds) // 2
-    return F.when(micros < bounds[middle], _period(micros, bounds[:middle], first)).otherwise(
-        _period(micros, bounds[middle + 1 :], first + middle + 1)
+def _period(searches: DataFrame) -> Column:
+    """Name a stretch of time around a row's `timestamp` that no search's bound cuts."""
+    bound, micros = F.unix_micros("bound"), F.unix_micros("timestamp")
+    cut_minutes = (
+        searches.select(F.explode(F.array("since_at", "until_at")).alias("bound"))
+        .where(bound % MINUTE != 0)
+        .select(time_slot(bound, MINUTE))
+        .distinct()
+        .take(MAX_CUT_MINUTES + 1)
     )
+    if len(cut_minutes) > MAX_CUT_MINUTES:
+        return micros
+    minute = time_slot(micros, MINUTE)
+    return F.when(minute.isin([cut for (cut,) in cut_minutes]), micros).otherwise(minute * MINUTE)
 
 
 def run_searches(
@@ -157,21 +163,10 @@ def run_searches(
 ) -> DataFrame:
     """Answer many saved searches in one scan, with a summary per `search_id` and clip.
 
-    The searches' time bounds cut time into periods, inside which no search can tell two rows of
-    one clip and class apart. So rows are summarised per period first, and those summaries find
-    their searches by an equality join on the four ways to leave tier and class open.
+    Within a period that no time bound cuts, no search can tell two rows of one clip and class
+    apart. So rows are summarised per period first, and those summaries find their searches by an
+    equality join on the four ways to leave tier and class open.
     """
-    bounds = (
-        searches.select(F.explode(F.array("since_at", "until_at")).alias("bound"))
-        .select(F.unix_micros("bound"))
-        .dropna()
-        .distinct()
-        .take(MAX_SHARED_BOUNDS + 1)
-    )
-    period = F.col("micros")
-    if len(bounds) <= MAX_SHARED_BOUNDS:
-        period = _period(period, sorted(bound for (bound,) in bounds))
-    timed = detections.withColumn("micros", F.unix_micros("timestamp"))
 
     def pattern(tier: Column, class_name: Column) -> Column:
         return F.struct(tier.alias("tier"), class_name.alias("class_name"))
@@ -182,7 +177,7 @@ def run_searches(
         "search_id", pattern(tier, class_name).alias("pattern"), "since_at", "until_at"
     )
     matches = (
-        _class_summaries(timed, period.alias("period"))
+        _class_summaries(detections, _period(searches).alias("period"))
         .withColumn("pattern", F.explode(F.array(*patterns)))
         .join(wanted, "pattern")
         .where(F.col("since_at").isNull() | (F.col("started_at") >= F.col("since_at")))

@@ -11,7 +11,7 @@ from framewell.functions.keys import RAW_PREFIX, VIDEO_ENDING, discover_clips, v
 from framewell.functions.numbers import has_valid_confidence
 from framewell.operators.sequences import steps
 from framewell.operators.validate import check_packets, count_packets
-from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, FRAME, HITS, NEAR_MISSES
+from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, HITS, NEAR_MISSES
 from framewell.wire import TAGS
 
 
@@ -58,12 +58,11 @@ def name_collisions(detections: DataFrame) -> DataFrame:
 
 def frame_clocks(detections: DataFrame) -> DataFrame:
     """Check each clip's frame numbers against its clock: skips, backward steps and frame rate."""
-    frames = detections.groupBy(*FRAME).agg(F.min("timestamp").alias("timestamp"))
     advance = (F.col("current.frame_id") - F.col("previous.frame_id")).cast("long")
     elapsed = micros_between("previous.timestamp", "current.timestamp")
     forward_seconds = F.sum(F.when(elapsed > 0, elapsed.cast("double"))) / SECOND
     return (
-        steps(frames, CLIP, ["timestamp"])
+        steps(detections, CLIP, ["timestamp"])
         .groupBy(*CLIP)
         .agg(
             F.count("*").alias("frames"),

@@ -2,25 +2,26 @@
 
 A live tracker has to go frame by frame. Offline, all frames are matched at once:
 
-1. A distance join pairs each box with the similar boxes near it in the next frame.
-2. The closest such pair gives each box a velocity. Pairs are judged again by where that velocity
-   points, which keeps two objects apart as they pass each other, and chosen one to one.
-3. Boxes left without a successor coast on for some frames, to meet boxes without a predecessor.
-4. The resulting chains of boxes are the new tracks.
+1. The most similar box near it in the frame before gives each box a velocity.
+2. Each box then proposes to the box whose velocity points at it best, which keeps two objects
+   apart as they pass each other. The best proposal to a box is accepted, which forms fragments.
+3. Fragments coast on for some frames, and are matched with those that begin where they arrive.
+
+Matching is a distance join that feeds straight into a partial aggregate, so candidate pairs are
+never shuffled or stored. Clips and boxes travel as 64-bit hashes of their identifying columns.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.boxes import centred_boxes, has_proper_box, length
+from framewell.functions.boxes import centred_boxes, distance
 from framewell.operators.components import connected_components
-from framewell.operators.joins import join_totals
-from framewell.operators.proximity import join_within
+from framewell.operators.proximity import join_within, mark_crowds
 from framewell.operators.sequences import frame_block
-from framewell.schema import CLIP, CORNERS, FRAME
+from framewell.schema import CLIP, CORNERS
 from framewell.sources.scratch import materialize
 
 # A pair costs its miss in box sizes, plus the logarithms of its changes in width and height, plus
@@ -28,148 +29,137 @@ from framewell.sources.scratch import materialize
 _COST_LIMIT = 1.5
 _COST_PER_SKIPPED_FRAME = 0.05
 
-
-def _box_id() -> Column:
-    """Identify a box within its clip. Rows with the same box in one frame share the id."""
-    return F.shiftrightunsigned(F.xxhash64(*FRAME, *CORNERS), 1)
+_SHAPE = ("x", "y", "log_width", "log_height")
+_BOX = ("node", "clip", "crowded", "frame_id", *_SHAPE)
 
 
-def _distinct_boxes(detections: DataFrame) -> DataFrame:
-    x1, y1, x2, y2 = (F.col(name).cast("double") for name in CORNERS)
-    box = F.struct("frame_id", "x", "y", (x2 - x1).alias("width"), (y2 - y1).alias("height"))
-    distinct = detections.select("frame_id", *CLIP, *CORNERS).distinct()
-    return centred_boxes(distinct).select(*CLIP, _box_id().alias("node"), box.alias("box"))
+def _with_ids(detections: DataFrame) -> DataFrame:
+    """Identify each row's `clip`, and its box as `node`. Equal boxes of a frame share a node."""
+    node = F.shiftrightunsigned(F.xxhash64("clip", "frame_id", *CORNERS), 1)
+    return detections.withColumn("clip", F.xxhash64(*CLIP)).withColumn("node", node)
 
 
-def _pairs(expected: DataFrame, boxes: DataFrame, radius: float) -> DataFrame:
-    """Pair each box (`node`) with the earlier ones (`parent`) that were `expected` near it."""
-    box, guess = F.col("box"), F.col("expected")
-    reshaping = sum(F.abs(F.log(box[side] / guess[side])) for side in ("width", "height"))
-    return (
-        join_within(
-            boxes.select(*CLIP, "box.frame_id", "node", "box"),
-            expected,
-            on=["frame_id", *CLIP],
-            positions=("box", "expected"),
-            radius=radius,
-        )
-        .select(
-            *FRAME,
-            "node",
-            "parent",
-            guess["frame_id"].alias("parent_frame"),
-            (box["x"] - guess["x"]).alias("dx"),
-            (box["y"] - guess["y"]).alias("dy"),
-            F.sqrt(box["width"] * box["height"]).alias("size"),
-            reshaping.alias("reshaping"),
-        )
-        .where(F.col("reshaping") <= _COST_LIMIT)
+def _resting_boxes(detections: DataFrame) -> DataFrame:
+    boxes = centred_boxes(_with_ids(detections)).selectExpr(
+        "node",
+        "clip",
+        "bigint(frame_id) AS frame_id",
+        "float(x) AS x",
+        "float(y) AS y",
+        "float(ln(double(x2) - x1)) AS log_width",
+        "float(ln(double(y2) - y1)) AS log_height",
     )
+    return mark_crowds(boxes, ["clip"]).withColumns({"vx": F.lit(0.0), "vy": F.lit(0.0)})
 
 
-def _cost(miss_x: Column, miss_y: Column) -> Column:
-    skipped = F.col("frame_id") - F.col("parent_frame") - 1
-    miss = length(miss_x, miss_y) / F.col("size")
-    return miss + F.col("reshaping") + skipped * _COST_PER_SKIPPED_FRAME
-
+def _cost() -> Column:
+    miss = distance("box", "guess") / F.exp((F.col("box.log_width") + F.col("box.log_height")) / 2)
+    reshaping = sum(F.abs(F.col("box")[side] - F.col("guess")[side]) for side in _SHAPE[2:])
+    return miss + reshaping + (F.col("ahead") - 1) * _COST_PER_SKIPPED_FRAME
 
-def _cheapest(pairs: DataFrame, per: str) -> DataFrame:
-    by_cost = Window.partitionBy(per, *CLIP).orderBy("cost", "node", "parent")
-    return pairs.withColumn("place", F.row_number().over(by_cost)).where("place = 1").drop("place")
 
+def _propose(boxes: DataFrame, earlier: DataFrame, radius: float, max_gap: int = 0) -> DataFrame:
+    """Give each box its cheapest `parent` among earlier ones, if any, and the velocity since then.
 
-def _one_to_one(pairs: DataFrame, cost: Column) -> DataFrame:
-    """Let each box propose to its cheapest predecessor, which accepts its cheapest proposal."""
-    affordable = pairs.withColumn("cost", cost).where(F.col("cost") <= _COST_LIMIT)
-    return _cheapest(_cheapest(affordable, "node"), "parent")
-
-
-def _link_adjacent_frames(boxes: DataFrame, radius: float) -> DataFrame:
-    dx, dy = F.col("dx"), F.col("dy")
-    unmoved = boxes.select(
-        *CLIP,
-        (F.col("box.frame_id").cast("long") + 1).alias("frame_id"),
-        F.col("node").alias("parent"),
-        F.col("box").alias("expected"),
+    `rank` orders proposals by cost. Its low bits break ties the same way in every run.
+    """
+    guesses = earlier.withColumn("ahead", F.explode(F.lit(list(range(1, max_gap + 2))))).selectExpr(
+        "clip",
+        "crowded",
+        "frame_id + ahead AS frame_id",
+        "ahead",
+        "node AS parent",
+        "struct(x + vx * ahead AS x, y + vy * ahead AS y, log_width, log_height, vx, vy) AS guess",
     )
-    pairs = materialize(_pairs(unmoved, boxes, radius))
-    velocities = _cheapest(pairs.withColumn("cost", _cost(dx, dy)), "node").select(
-        *CLIP, F.col("node").alias("parent"), dx.alias("vx"), dy.alias("vy")
+    boxes = boxes.select("node", "clip", "crowded", "frame_id", F.struct(*_SHAPE).alias("box"))
+    tie_break = F.pmod(F.xxhash64("node", "parent"), F.lit(2**32))
+    rank = F.shiftleft(F.floor(F.col("cost") * 2**24), 32) + tie_break
+
+    def velocity(axis: str) -> Column:
+        observed = F.expr(f"guess.v{axis} + (box.{axis} - guess.{axis}) / ahead")
+        return F.zeroifnull(F.min_by(observed, "rank")).alias(f"v{axis}")
+
+    pairs = join_within(
+        boxes,
+        guesses,
+        on=["clip", "frame_id"],
+        positions=("box", "guess"),
+        radius=radius,
+        how="left",
+        crowded=F.col("crowded"),
     )
-    moving = join_totals(pairs, velocities, ["parent", *CLIP], "left")
-    links = _one_to_one(moving, _cost(dx - F.zeroifnull("vx"), dy - F.zeroifnull("vy")))
-    return links.select(*pairs.columns)
-
-
-def _bridge_gaps(boxes: DataFrame, links: DataFrame, radius: float, max_gap: int) -> DataFrame:
-    node = ["node", *CLIP]
-    placed = boxes.join(links.select(*node, "dx", "dy"), node, "left")
-    ends = placed.join(links.select(F.col("parent").alias("node"), *CLIP), node, "left_anti")
-    box, ahead = F.col("box"), F.col("ahead")
-    coasting = ends.withColumn("ahead", F.explode(F.lit(list(range(1, max_gap + 2))))).select(
-        *CLIP,
-        (box["frame_id"].cast("long") + ahead).alias("frame_id"),
-        F.col("node").alias("parent"),
-        box.withField("x", box["x"] + F.zeroifnull("dx") * ahead)
-        .withField("y", box["y"] + F.zeroifnull("dy") * ahead)
-        .alias("expected"),
+    return (
+        pairs.select("*", "box.*", _cost().alias("cost"))
+        .withColumn("rank", F.when(F.col("cost") <= _COST_LIMIT, rank))
+        .groupBy(*_BOX)
+        .agg(
+            F.min_by("parent", "rank").alias("parent"),
+            F.min("rank").alias("rank"),
+            velocity("x"),
+            velocity("y"),
+        )
     )
-    starts = placed.where(F.col("dx").isNull())
-    pairs = _pairs(coasting, starts, radius)
-    return _one_to_one(pairs, _cost(F.col("dx"), F.col("dy"))).select(*pairs.columns)
-
-
-def _follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand each chain's `label` along links that come sorted by block and frame."""
-    current_block, label_of_end = None, {}
-    for batch in batches:
-        labels = []
-        columns = (batch[name].to_numpy().tolist() for name in ("block", "node", "parent"))
-        for block, node, parent in zip(*columns, strict=True):
+
+
+def _accept(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Hand each fragment's id on to the first box that proposes to its end, or start a new one."""
+    current_block, fragment_of = None, {}
+    for columns in batches:
+        fragments = []
+        for block, node, parent in np.column_stack(columns).tolist():
             if block != current_block:
-                current_block, label_of_end = block, {}
-            label_of_end[node] = label_of_end.pop(parent, parent)
-            labels.append(label_of_end[node])
-        yield batch.append_column("label", pa.array(labels, pa.int64()))
+                current_block, fragment_of = block, {}
+            fragment_of[node] = fragment_of.pop(parent, node)
+            fragments.append(fragment_of[node])
+        yield pa.array(fragments, pa.int64())
 
 
-def _label_chains(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Label the chains inside each block of frames, and map labels that blocks share to a `root`."""
-    blocks = links.select(*FRAME, "node", "parent", "parent_frame").withColumn(
-        "block", F.xxhash64(*CLIP, frame_block(F.col("frame_id")))
+def _fragments(proposals: DataFrame) -> DataFrame:
+    """Chain boxes within blocks of frames, so that a long clip is shared by many tasks."""
+    accept = F.arrow_udf(_accept, "long").asNondeterministic()
+    return (
+        proposals.withColumn("block", F.xxhash64("clip", frame_block(F.col("frame_id"))))
+        .repartition("block")
+        .sortWithinPartitions("block", "frame_id", "rank")
+        .select(*_BOX, accept("block", "node", F.coalesce("parent", "node")).alias("fragment"))
     )
-    labelled = materialize(
-        blocks.repartition("block")
-        .sortWithinPartitions("block", "frame_id")
-        .mapInArrow(_follow_links, blocks.withColumn("label", F.col("node")).schema)
+
+
+def _bridges(boxes: DataFrame, radius: float, max_gap: int) -> DataFrame:
+    """Link fragments one to one, from where their mean velocity carries them."""
+
+    def velocity(axis: str) -> Column:
+        moved = F.col(f"last.{axis}").cast("double") - F.col(f"first.{axis}")
+        return F.zeroifnull(F.try_divide(moved, F.col("last.frame_id") - F.col("first.frame_id")))
+
+    fields = ("frame_id", *_SHAPE)
+    fragments = boxes.groupBy(F.col("fragment").alias("node"), "clip", "crowded").agg(
+        F.struct(*(F.min_by(name, "frame_id").alias(name) for name in fields)).alias("first"),
+        F.struct(*(F.max_by(name, "frame_id").alias(name) for name in fields)).alias("last"),
     )
-    labels = labelled.select("node", *CLIP, "label")
-    seams = (
-        labelled.where(frame_block(F.col("parent_frame")) != frame_block(F.col("frame_id")))
-        .select(F.col("parent").alias("node"), *CLIP)
-        .join(labels, ["node", *CLIP])
-        .select(*(F.struct(F.col(end).alias("label"), *CLIP).alias(end) for end in ("node", "label")))
+    ends = fragments.select("*", "last.*", velocity("x").alias("vx"), velocity("y").alias("vy"))
+    return (
+        _propose(fragments.select("*", "first.*"), ends, radius, max_gap)
+        .dropna(subset="parent")
+        .groupBy("parent", "clip")
+        .agg(F.min_by("node", "rank").alias("node"))
+        .select("node", "parent", "clip")
     )
-    return labels, connected_components(seams).select("node.*", F.col("root.label").alias("root"))
 
 
-def rebuild_tracks(detections: DataFrame, search_radius: float = 64, max_gap: int = 15) -> DataFrame:
+def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15) -> DataFrame:
     """Return every detection with a `rebuilt_track_id`, null where it has no proper box.
 
     The new id is an arbitrary number, unique within its clip. It draws on neither `track_id` nor
-    class. An object is looked for within `search_radius` pixels of where it is expected, and may
-    go unseen for `max_gap` frames.
+    class. An object is looked for within `radius` pixels of where it is expected, and may go
+    unseen for `max_gap` frames.
     """
-    boxes = materialize(_distinct_boxes(detections))
-    adjacent = materialize(_link_adjacent_frames(boxes, search_radius))
-    labels, roots = _label_chains(
-        adjacent.unionByName(_bridge_gaps(boxes, adjacent, search_radius, max_gap))
-    )
-    rebuilt = F.when(has_proper_box(), F.coalesce("root", "label"))
-    return (
-        detections.withColumn("node", _box_id())
-        .join(labels, ["node", *CLIP], "left")
-        .withColumn("label", F.coalesce("label", "node"))
-        .join(roots, ["label", *CLIP], "left")
-        .select(*detections.columns, rebuilt.alias("rebuilt_track_id"))
+    resting = _resting_boxes(detections)
+    moving = materialize(_propose(resting, resting, radius).select(*_BOX, "vx", "vy"))
+    boxes = materialize(_fragments(_propose(moving, moving, radius)))
+    roots = connected_components(_bridges(boxes, radius, max_gap)).toDF("fragment", "root")
+    labels = boxes.join(roots, "fragment", "left").select(
+        "node", "clip", F.coalesce("root", "fragment").alias("rebuilt_track_id")
     )
+    labelled = _with_ids(detections).join(labels, ["node", "clip"], "left")
+    return labelled.select(*detections.columns, "rebuilt_track_id")

@@ -5,11 +5,12 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewell.functions.boxes import PICTURE, centred_boxes, grid_cell
+from framewell.functions.boxes import PICTURE, centred_boxes, distance, grid_cell
 from framewell.functions.keys import RAW_PREFIX, video_key
 from framewell.functions.numbers import has_valid_confidence
-from framewell.operators.proximity import join_within
-from framewell.schema import CLIP, FRAME, NEAR_MISSES
+from framewell.operators.proximity import join_within, mark_crowds
+from framewell.operators.sequences import FRAMES_PER_MASK, frame_masks
+from framewell.schema import CLIP, FRAME, MAX_FRAME_ID, NEAR_MISSES, TRACK
 
 PEOPLE = ("person",)
 VEHICLES = ("car", "van", "truck", "bus", "motorcycle")
@@ -17,14 +18,20 @@ VEHICLES = ("car", "van", "truck", "bus", "motorcycle")
 
 def frame_occupancy(detections: DataFrame, raw_prefix: str = RAW_PREFIX) -> DataFrame:
     """Give each clip's most crowded frame and its mean number of tracks, empty frames included."""
+    counts = F.array(*(F.expr(f"sum(getbit(mask, {bit}))") for bit in range(FRAMES_PER_MASK)))
     frames = F.max("frame_id").cast("long") - F.min("frame_id") + 1
+    fuller_then_earlier = F.col("objects") * (MAX_FRAME_ID + 1) - F.col("frame_id")
     return (
-        detections.groupBy(*FRAME)
-        .agg(F.count_distinct("track_id").alias("objects"))
+        frame_masks(detections, TRACK)
+        .groupBy(*CLIP, "first_frame")
+        .agg(counts.alias("counts"))
+        .select(*CLIP, "first_frame", F.posexplode("counts").alias("bit", "objects"))
+        .where(F.col("objects") > 0)
+        .withColumn("frame_id", F.col("first_frame") + F.col("bit"))
         .groupBy(*CLIP)
         .agg(
             F.max("objects").alias("peak_objects"),
-            F.min(F.struct(-F.col("objects"), "frame_id"))["frame_id"].alias("peak_frame"),
+            F.max_by("frame_id", fuller_then_earlier).alias("peak_frame"),
             (F.sum("objects") / frames).alias("mean_objects"),
         )
         .withColumn("ts_key", video_key(raw_prefix))
@@ -101,25 +108,25 @@ def close_encounters(
     raw_prefix: str = RAW_PREFIX,
 ) -> DataFrame:
     """List each person and vehicle whose centres come within `max_distance` pixels in a frame."""
+    boxes = centred_boxes(detections.where(F.col("class_name").isin(*people, *vehicles)))
+    boxes = mark_crowds(boxes.select(*FRAME, "class_name", "track_id", "x", "y"), CLIP)
 
     def positions(role: str, classes: Sequence[str]) -> DataFrame:
-        return (
-            centred_boxes(detections.where(F.col("class_name").isin(*classes)))
-            .select(*FRAME, "track_id", "x", "y")
-            .distinct()
-            .select(*FRAME, F.struct("track_id", "x", "y").alias(role))
-        )
+        position = F.struct("track_id", "x", "y").alias(role)
+        return boxes.where(F.col("class_name").isin(*classes)).select(*FRAME, "crowded", position)
 
     person_track, vehicle_track = F.col("person.track_id"), F.col("vehicle.track_id")
     pairs = join_within(
-        positions("person", people),
         positions("vehicle", vehicles),
-        on=["frame_id", *CLIP],
-        positions=("person", "vehicle"),
+        positions("person", people),
+        on=FRAME,
+        positions=("vehicle", "person"),
         radius=max_distance,
+        crowded=F.col("crowded"),
     )
     return (
         pairs.where(person_track != vehicle_track)
+        .withColumn("distance", distance("person", "vehicle"))
         .groupBy(*CLIP, person_track.alias("person_track"), vehicle_track.alias("vehicle_track"))
         .agg(
             F.count_distinct("frame_id").alias("frames"),

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.instants import in_micros, micros_between, time_slot
+from framewell.functions.instants import in_micros, micros_between, time_slot, utc_day
 from framewell.operators.components import connected_components
-from framewell.operators.joins import join_totals
+from framewell.operators.skew import join_totals
 from framewell.operators.proximity import join_within
 from framewell.operators.sequences import track_ends
 from framewell.schema import TRACK
@@ -16,6 +16,8 @@ from framewell.sources.scratch import materialize
 # Time slots are this many pauses long, so that few ends have to look into a second slot.
 _PAUSES_PER_SLOT = 4
 
+_ENDS = ("first", "last")
+
 
 def _links(tracks: DataFrame, max_pause: int, max_jump: float) -> DataFrame:
     """Return enough pairs of tracks to connect all that continue one another.
@@ -25,25 +27,32 @@ def _links(tracks: DataFrame, max_pause: int, max_jump: float) -> DataFrame:
     """
 
     def sites(end: str, name: str) -> DataFrame:
-        return tracks.groupBy("session_id", end).agg(F.min("node").alias(name))
+        return tracks.groupBy("session_id", end).agg(
+            F.min("node").alias(name), (F.count("*") > 1).alias(f"{name}_with_others")
+        )
 
     width = max_pause * _PAUSES_PER_SLOT
     lost_at, found_at = F.unix_micros("last.timestamp"), F.unix_micros("first.timestamp")
     slots = F.sequence(time_slot(lost_at, width), time_slot(lost_at + max_pause, width))
-    matches = join_within(
-        sites("last", "lost").withColumn("slot", F.explode(slots)),
-        sites("first", "found").withColumn("slot", time_slot(found_at, width)),
-        on=["session_id", "slot"],
-        positions=("last", "first"),
-        radius=max_jump,
-    ).where(micros_between("last.timestamp", "first.timestamp").between(1, max_pause))
+    matches = materialize(
+        join_within(
+            sites("first", "found").withColumn("slot", time_slot(found_at, width)),
+            sites("last", "lost").withColumn("slot", F.explode(slots)),
+            on=["session_id", "slot"],
+            positions=("first", "last"),
+            radius=max_jump,
+        ).where(micros_between("last.timestamp", "first.timestamp").between(1, max_pause))
+    )
+
+    def vicinity(end: str) -> list[Column | str]:
+        return ["session_id", utc_day(f"{end}.timestamp").alias("date")]
 
     def companions(end: str, name: str) -> DataFrame:
-        matched = matches.select("session_id", end, name).distinct()
-        return join_totals(tracks, matched, ["session_id", end]).select("node", name)
+        shared = matches.where(f"{name}_with_others").select("session_id", end, name).distinct()
+        return join_totals(tracks, shared, ["session_id", end]).select("node", name, *vicinity(end))
 
     return (
-        matches.select("lost", "found")
+        matches.select("lost", "found", *vicinity("last"))
         .union(companions("last", "lost"))
         .union(companions("first", "found"))
     )
@@ -57,19 +66,13 @@ def stitch_tracks(
     A track continues another of its session, in any clip, if it begins within `max_pause` after
     the other's end and within `max_jump` pixels of it. Such links are followed to any length.
     """
-    tracks = materialize(
-        track_ends(detections).select(
-            "session_id",
-            F.struct(*TRACK).alias("node"),
-            F.col("first").dropFields("frame_id").alias("first"),
-            F.col("last").dropFields("frame_id").alias("last"),
-        )
-    )
+    ends = [F.struct(f"{end}.timestamp", f"{end}.x", f"{end}.y").alias(end) for end in _ENDS]
+    node = F.monotonically_increasing_id().alias("node")
+    tracks = materialize(track_ends(detections).select(*TRACK, *ends, node))
     roots = connected_components(_links(tracks, in_micros(max_pause), max_jump))
-    others = roots.groupBy("root").agg(F.count("*").alias("other_tracks"))
-    rooted = tracks.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    return join_totals(rooted, others, ["root"], "left").select(
-        "node.*",
-        *(F.col("root")[name].alias(f"root_{name}") for name in TRACK[1:]),
-        (F.zeroifnull("other_tracks") + 1).alias("object_tracks"),
+    members = tracks.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    name = F.struct(*(F.col(part).alias(f"root_{part}") for part in TRACK[1:]))
+    objects = members.groupBy("root").agg(
+        F.min(name).alias("name"), F.count("*").alias("object_tracks")
     )
+    return join_totals(members, objects, ["root"]).select(*TRACK, "name.*", "object_tracks")

@@ -1,62 +1,90 @@
 """Greedy non-maximum suppression: one box per object.
 
-Whether a box stays depends on all stronger boxes of its frame and class. An ordinary frame is
-settled in a single expression. A crowded one is settled in passes of a bounded number of boxes,
-with the same result, so no task ever holds more than that number from one frame.
+Whether a box stays depends on all stronger boxes of its frame and class, which no built-in
+function expresses. So Spark sorts each such group by strength and NumPy sweeps through it. A group
+too large for one task is settled in passes instead, with the same result.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewell.functions.boxes import has_proper_box, overlap
 from framewell.functions.numbers import has_valid_confidence
-from framewell.schema import CLIP, CORNERS, DETECTIONS
+from framewell.operators.skew import split_hot
+from framewell.schema import CLIP, CORNERS, DETECTIONS, FRAME
 from framewell.sources.scratch import materialize
 
 # The greatest rank limit that Spark applies inside each task before a window's shuffle.
 BOXES_PER_PASS = 1000
 
-_GROUP = ["frame_id", *CLIP, "class_name"]
+# Neighbouring frames are shuffled together, because their rows compress well.
+_FRAMES_TOGETHER = 16
 
+# A box is compared with many others, so a task is given fewer of them than of plain rows.
+_BOX_WEIGHT = 16
 
-def _is_covered(box: Column, kept: Column, max_overlap: float) -> Column:
-    return F.exists(kept, lambda other: overlap(box, other) > max_overlap)
+_GROUP = [*FRAME, "class_name"]
+_STRENGTH = ["weakness", "track_id", *CORNERS, "timestamp"]
+
+
+def _overlaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Give `overlap` for boxes whose four corners are the rows of two arrays."""
+    shared = (np.minimum(a[2:], b[2:]) - np.maximum(a[:2], b[:2])).clip(min=0).prod(axis=0)
+    return shared / ((a[2:] - a[:2]).prod(axis=0) + (b[2:] - b[:2]).prod(axis=0) - shared)
+
+
+def _survivors(group: np.ndarray, corners: np.ndarray, max_overlap: float) -> np.ndarray:
+    """In all groups at once, keep the strongest undecided box and drop those that it covers."""
+    stays, undecided = np.zeros(len(group), bool), np.arange(len(group))
+    while len(undecided):
+        leads = np.append(True, group[undecided[1:]] != group[undecided[:-1]])
+        stays[undecided[leads]] = True
+        leader, others = undecided[leads][leads.cumsum()[~leads] - 1], undecided[~leads]
+        undecided = others[_overlaps(corners[:, others], corners[:, leader]) <= max_overlap]
+    return stays
 
 
 def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
-    """Go through each group from its strongest box on, and return those that stay as `kept`."""
-    kept = F.aggregate(
-        "boxes",
-        F.slice("boxes", 1, 0),
-        lambda kept, box: F.when(_is_covered(box, kept, max_overlap), kept).otherwise(
-            F.concat(kept, F.array(box))
-        ),
-    )
+    def sweep(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        group, corners = np.empty(0, np.int64), np.empty((len(CORNERS), 0))
+        for new_groups, *new_corners in batches:
+            carried = len(group)
+            group, corners = np.append(group, new_groups), np.append(corners, new_corners, axis=1)
+            stays = _survivors(group, corners, max_overlap)
+            yield pa.array(stays[carried:])
+
+            # The last group may go on in the next batch, where its survivors still suppress.
+            unfinished = stays & (group == group[-1:])
+            group, corners = group[unfinished], corners[:, unfinished]
+
+    # The answer depends on the rows before, so Spark must not move this across the sort.
+    stays = F.arrow_udf(sweep, "boolean").asNondeterministic()
+    sort_prefix = F.shiftleft(F.hash(*CLIP).cast("long"), 32) + F.col("frame_id")
     return (
-        boxes.groupBy(*_GROUP)
-        .agg(F.sort_array(F.collect_list("box")).alias("boxes"))
-        .select(*_GROUP, kept.alias("kept"))
+        boxes.repartition(*CLIP, "class_name", F.floor(F.col("frame_id") / _FRAMES_TOGETHER))
+        .withColumn("sort_prefix", sort_prefix)
+        .sortWithinPartitions("sort_prefix", *_GROUP, *_STRENGTH)
+        .where(stays(F.xxhash64(*_GROUP), *CORNERS))
+        .select(*DETECTIONS.names)
     )
 
 
-def _settle_in_passes(boxes: DataFrame, max_overlap: float, per_pass: int) -> list[DataFrame]:
+def _settle_in_passes(boxes: DataFrame, max_overlap: float, per_pass: int) -> Iterator[DataFrame]:
     """Settle each group's strongest boxes, drop all boxes that those cover, and repeat."""
-    corners = [F.col("box")[name] for name in CORNERS]
-    strongest_copies = boxes.groupBy(*_GROUP, *corners).agg(F.min("box").alias("box"))
-    undecided = materialize(strongest_copies.select(*_GROUP, "box"))
-    place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("box"))
-    passes = []
-    while not undecided.isEmpty():
-        strongest = undecided.withColumn("place", place).where(F.col("place") <= per_pass)
-        passes.append(materialize(_settle(strongest, max_overlap)))
-        undecided = materialize(
-            undecided.join(passes[-1], _GROUP)
-            .where(~_is_covered(F.col("box"), F.col("kept"), max_overlap))
-            .drop("kept")
-        )
-    return passes
+    place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*_STRENGTH))
+    group, box = F.struct(*_GROUP), F.struct(*CORNERS)
+    is_covered = (group == F.col("group")) & (overlap(box, F.col("kept")) > max_overlap)
+    while not boxes.isEmpty():
+        strongest = boxes.withColumn("place", place).where(F.col("place") <= per_pass)
+        kept = materialize(_settle(strongest, max_overlap))
+        covering = kept.select(group.alias("group"), box.alias("kept"))
+        boxes = materialize(boxes.join(covering, is_covered, "left_anti"))
+        yield kept
 
 
 def suppress_boxes(
@@ -69,21 +97,8 @@ def suppress_boxes(
     """
     if not 0 <= max_overlap < 1:
         raise ValueError(f"max_overlap must be at least 0 and below 1, not {max_overlap}")
-    weakness = (-F.col("confidence")).alias("weakness")
-    box = F.struct(weakness, "track_id", *CORNERS, "timestamp", "confidence", "date")
-    boxes = detections.where(has_proper_box() & has_valid_confidence()).select(
-        *_GROUP, box.alias("box")
-    )
-
-    # Counting by hash keeps this shuffle narrow. A collision only sends a group the slower way.
-    group_hash = F.xxhash64(*_GROUP)
-    crowded = materialize(
-        boxes.groupBy(group_hash.alias("crowded")).count().where(F.col("count") > boxes_per_pass)
-    )
-    is_crowded = group_hash == F.col("crowded")
-    settled = [_settle(boxes.join(crowded, is_crowded, "left_anti"), max_overlap)]
-    if not crowded.isEmpty():
-        crowds = boxes.join(crowded, is_crowded, "left_semi")
-        settled += _settle_in_passes(crowds, max_overlap, boxes_per_pass)
-    kept = reduce(DataFrame.unionByName, settled).select(*_GROUP, F.inline("kept"))
-    return kept.select(*DETECTIONS.names)
+    boxes = detections.where(has_proper_box() & has_valid_confidence())
+    boxes = boxes.withColumn("weakness", -F.col("confidence"))
+    ordinary, hot = split_hot(boxes, _GROUP, weight=_BOX_WEIGHT)
+    passes = _settle_in_passes(hot, max_overlap, boxes_per_pass)
+    return reduce(DataFrame.unionByName, passes, _settle(ordinary, max_overlap))

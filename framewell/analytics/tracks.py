@@ -1,5 +1,7 @@
 """Followed objects: their lifetimes, movements, dropouts and changing labels."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from framewell.analytics.clips import best_sighting, span_and_count
 from framewell.functions.boxes import PICTURE, distance
 from framewell.functions.instants import SECOND, micros_between, utc_day
 from framewell.operators.ranks import most_frequent
-from framewell.operators.sequences import frame_masks, steps, track_points
+from framewell.operators.sequences import frame_masks, steps, track_steps
 from framewell.operators.spans import merged_span
 from framewell.schema import CORNERS, TRACK
 
@@ -55,15 +57,20 @@ def track_motion(detections: DataFrame) -> DataFrame:
     previous, current = F.col("previous"), F.col("current")
     stride = distance("previous", "current")
     seconds = micros_between("first.timestamp", "last.timestamp") / SECOND
+
+    def end(pick: Callable[[Column, Column], Column]) -> Column:
+        fields = ("timestamp", "x", "y")
+        return F.struct(*(pick(current[name], current["frame_id"]).alias(name) for name in fields))
+
     return (
-        steps(track_points(detections), TRACK, ["timestamp", "x", "y"])
+        track_steps(detections)
         .groupBy(*TRACK)
         .agg(
             F.count("*").alias("points"),
             F.sum(stride).alias("path_px"),
             F.max(stride / (current["frame_id"] - previous["frame_id"])).alias("max_px_per_frame"),
-            F.min(current).alias("first"),
-            F.max(current).alias("last"),
+            end(F.min_by).alias("first"),
+            end(F.max_by).alias("last"),
         )
         .where(F.col("points") >= 2)
         .select(
@@ -86,7 +93,7 @@ def fill_gaps(detections: DataFrame, max_missing: int = 10) -> DataFrame:
         return start + (end - start) * (F.col("frame_id") - from_frame) / (to_frame - from_frame)
 
     return (
-        steps(track_points(detections), TRACK, CORNERS)
+        track_steps(detections)
         .where((to_frame - from_frame - 1).between(1, max_missing))
         .withColumn("frame_id", F.explode(F.sequence(from_frame + 1, to_frame - 1)))
         .select(
@@ -105,13 +112,10 @@ def class_switches(detections: DataFrame) -> DataFrame:
     A frame's label is that of its most confident row, NaN first, and the least name among equals.
     """
     confidence = F.col("confidence")
-    by_confidence = F.struct(~F.isnan(confidence), -confidence, "class_name")
-    labels = detections.groupBy("frame_id", *TRACK).agg(
-        F.min(by_confidence)["class_name"].alias("label")
-    )
-    before, after = F.col("previous.label"), F.col("current.label")
+    weakness = {"is_number": ~F.isnan(confidence), "weakness": -confidence}
+    before, after = F.col("previous.class_name"), F.col("current.class_name")
     return (
-        steps(labels, TRACK, ["label"])
+        steps(detections.withColumns(weakness), TRACK, [*weakness, "class_name"])
         .where(before != after)
         .groupBy(before.alias("from_class"), after.alias("to_class"))
         .agg(F.count("*").alias("switches"), F.count_distinct(*TRACK).alias("tracks"))
@@ -122,7 +126,7 @@ def line_crossings(detections: DataFrame, line_x: float = PICTURE.right / 2) ->
     """Count per session and day how often tracks cross a vertical line, in each direction."""
     was_left, is_left = (F.col(side)["x"] < line_x for side in ("previous", "current"))
     return (
-        steps(track_points(detections), TRACK, ["timestamp", "x"])
+        track_steps(detections)
         .where(was_left != is_left)
         .groupBy("session_id", utc_day("current.timestamp").alias("date"))
         .agg(

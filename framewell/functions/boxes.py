@@ -44,7 +44,7 @@ def centred_boxes(detections: DataFrame, inside: Zone | None = None) -> DataFram
     return rows if inside is None else rows.where(inside.contains(F.col("x"), F.col("y")))
 
 
-def grid_cell(coordinate: Column, size: float) -> Column:
+def grid_cell(coordinate: Column, size: Column | float) -> Column:
     """Number the grid cell that holds a coordinate. Absurdly far cells merge into the last."""
     limit = F.lit(2.0**30)
     return F.floor(F.greatest(-limit, F.least(limit, coordinate / size))).cast("int")

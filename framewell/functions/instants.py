@@ -30,27 +30,26 @@ _PARTS = (
     "${year}-${month}-${day}/${hour}${minute}${second}${fraction}/${utc}${zoneHour}${zoneMinute}"
 )
 
-# Only trailing parts of a time or a zone can be left out, so padding with zeros completes them.
-_PADDED_PARTS = """named_struct(
-    'written_date', try_cast({0}[0] AS DATE),
-    'clock', CAST(rpad({0}[1], 12, '0') AS BIGINT),
-    'zone', CASE {0}[2] WHEN '' THEN NULL WHEN 'Z' THEN 0 ELSE CAST(rpad({0}[2], 5, '0') AS INT) END
-)"""
-
-# `clock` has the digits hhmmssffffff, and `zone` a sign and the digits hhmm.
-_OFFSET_MINUTES = "({0}.zone DIV 100 * 60 + {0}.zone % 100)"
-_EPOCH_MICROS = f"""(
-    unix_date({{0}}.written_date) * {DAY}
-    + {{0}}.clock DIV 10000000000 * {HOUR}
-    + ({{0}}.clock DIV 100000000 % 100 - coalesce({_OFFSET_MINUTES}, 0)) * {MINUTE}
-    + {{0}}.clock % 100000000
-)"""
-_MEANING = f"""named_struct(
-    'instant', CASE WHEN timestamp_micros({_EPOCH_MICROS})
-        BETWEEN TIMESTAMP '0001-01-01 00:00:00Z' AND TIMESTAMP '9999-12-31 23:59:59.999999Z'
-        THEN timestamp_micros({_EPOCH_MICROS}) END,
-    'written_date', {{0}}.written_date,
-    'offset_minutes', {_OFFSET_MINUTES}
+# From the three parts to their meaning, one column at a time so that each is computed only once.
+# Only trailing pieces of a time or a zone can be left out, so padding with zeros completes them:
+# `_clock` has the digits hhmmssffffff, and `_zone` a sign and the digits hhmm.
+_STEPS = {
+    "_date": "try_cast(_parts[0] AS DATE)",
+    "_clock": "bigint(rpad(_parts[1], 12, '0'))",
+    "_zone": "CASE _parts[2] WHEN '' THEN NULL WHEN 'Z' THEN 0 ELSE int(rpad(_parts[2], 5, 0)) END",
+    "_offset": "_zone DIV 100 * 60 + _zone % 100",
+    "_instant": f"""timestamp_micros(
+        unix_date(_date) * {DAY}
+        + _clock DIV 10000000000 * {HOUR}
+        + (_clock DIV 100000000 % 100 - coalesce(_offset, 0)) * {MINUTE}
+        + _clock % 100000000
+    )""",
+}
+_MEANING = """named_struct(
+    'instant', CASE WHEN _instant >= TIMESTAMP '0001-01-01 00:00:00Z'
+                     AND _instant <= TIMESTAMP '9999-12-31 23:59:59.999999Z' THEN _instant END,
+    'written_date', _date,
+    'offset_minutes', _offset
 )"""
 
 
@@ -106,9 +105,7 @@ def with_parsed_time(rows: DataFrame, text: Column | str, name: str) -> DataFram
     written) and `offset_minutes` (null if the text names no zone, which is then taken as UTC).
     Digits beyond microseconds are cut. Instants outside the years 1 to 9999 are invalid.
     """
-    parts = F.split(F.regexp_replace(text, _TIME_TEXT, _PARTS), "/")
-    return (
-        rows.withColumn(name, evaluated_once(parts))
-        .withColumn(name, evaluated_once(F.expr(_PADDED_PARTS.format(name))))
-        .withColumn(name, F.expr(_MEANING.format(name)))
-    )
+    rows = rows.withColumn("_parts", F.split(F.regexp_replace(text, _TIME_TEXT, _PARTS), "/"))
+    for step, value in _STEPS.items():
+        rows = rows.selectExpr("*", f"{value} AS {step}")
+    return rows.withColumn(name, evaluated_once(F.expr(_MEANING))).drop("_parts", *_STEPS)

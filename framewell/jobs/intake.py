@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from framewell.functions.keys import tier_of
 from framewell.operators.decode import UNAVAILABLE
-from framewell.operators.joins import join_totals
+from framewell.operators.skew import join_totals
 from framewell.operators.validate import catalog_columns, check_packets, count_packets
 from framewell.schema import CLIP_DAY, DETECTIONS
 from framewell.session import side_by_side

@@ -30,12 +30,14 @@ class SyncResult:
     """What one pass did.
 
     `files` has one row per listed clip key, with `status`, `fault`, `packets`, `rows_stored` and
-    `clip_days`. `clip_days` lists those that the pass wrote, and `files_written` their data files.
+    `clip_days`. `clip_days` lists those that the pass wrote, `files_written` their data files and
+    `ledger_files_written` the files of its ledger entries.
     """
 
     files: DataFrame
     clip_days: DataFrame
-    files_written: Sequence[str]
+    files_written: Sequence[str] = ()
+    ledger_files_written: Sequence[str] = ()
 
     def totals(self) -> DataFrame:
         """Count the keys recorded now, recorded before and left unrecorded, in one row."""
@@ -108,7 +110,7 @@ def sync(
     if dry_run:
         marked = listed.join(recorded.distinct().withColumn("done", F.lit(True)), "key", "left")
         status = F.when(F.col("done"), "already_done").otherwise("pending")
-        return SyncResult(_unread(marked, status), no_rows(spark, DETECTIONS).select(*CLIP_DAY), ())
+        return SyncResult(_unread(marked, status), no_rows(spark, DETECTIONS).select(*CLIP_DAY))
 
     pending, _ = side_by_side(
         spark,
@@ -119,12 +121,11 @@ def sync(
     change = intake.store(catalog)
     if after_data is not None:
         after_data(change)
-    ledger.append(intake.finished_keys(), now)
+    ledger_files = ledger.append(intake.finished_keys(), now)
 
     done = _unread(listed.join(pending, "key", "left_anti"), "already_done")
-    result = SyncResult(
-        intake.files().unionByName(done), intake.won.select(*CLIP_DAY), change.files_written
-    )
+    files = intake.files().unionByName(done)
+    result = SyncResult(files, intake.won.select(*CLIP_DAY), change.files_written, ledger_files)
     if intake.first_fault is not None:
         raise FaultyClipError(intake.first_fault.key, intake.first_fault.fault, result)
     return result

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from framewell.functions.keys import RAW_PREFIX, VIDEO_ENDING, video_key
 from framewell.schema import CLIP_DAY
-from framewell.sources.catalog import Catalog, Change, data_file
+from framewell.sources.catalog import Catalog, Change, data_file, in_storage_order, scanned_file
 from framewell.sources.location import unique_name
 from framewell.sources.raw_area import RawArea
 from framewell.sources.scratch import materialize
@@ -27,6 +27,7 @@ def remove_orphans(catalog: Catalog, area: RawArea, raw_prefix: str = RAW_PREFIX
     Returns the removed clip-days with their `detections` and missing `ts_key`. That list is
     written under `_removed` before any row goes.
     """
+    catalog.recover()
     videos = area.listing(raw_prefix).where(F.col("key").endswith(VIDEO_ENDING))
     orphans = (
         catalog.read()
@@ -36,7 +37,7 @@ def remove_orphans(catalog: Catalog, area: RawArea, raw_prefix: str = RAW_PREFIX
         .join(videos, F.col("ts_key") == F.col("key"), "left_anti")
     )
     record = catalog.location / "_removed" / unique_name()
-    record.publish_parquet(orphans)
+    orphans.write.parquet(str(record))
     removed = record.read_parquet(orphans.schema)
     catalog.remove(removed.select(*CLIP_DAY))
     return removed
@@ -50,21 +51,29 @@ def compact_catalog(catalog: Catalog, target_bytes: int = TARGET_FILE_BYTES) ->
     """
     catalog.recover()
     size = F.col("size_bytes")
-    bytes_before = F.sum(size).over(Window.partitionBy("date").orderBy("file")) - size
+    bytes_before = F.sum(size).over(Window.partitionBy("date").orderBy("file_name")) - size
     groups = (
         catalog.file_sizes()
         .where(size * 2 < target_bytes)
         .withColumn("group", F.floor(bytes_before / target_bytes))
         .groupBy("date", "group")
-        .agg(F.collect_list("file").alias("files"))
-        .where(F.size("files") > 1)
+        .agg(F.collect_list("file_name").alias("names"))
+        .where(F.size("names") > 1)
         .collect()
     )
     if not groups:
         return Change(catalog.spark)
-    task_of = {file: task for task, group in enumerate(groups) for file in group.files}
-    plan = catalog.spark.createDataFrame(
-        pa.table({"file": list(task_of), "task": pa.array(task_of.values(), pa.int32())})
+    plan = [
+        {"date": group.date, "file_name": name, "task": task}
+        for task, group in enumerate(groups)
+        for name in group.names
+    ]
+    small_files = [data_file(entry["date"], entry["file_name"]) for entry in plan]
+    merged = (
+        catalog.read_files(small_files)
+        .select("*", scanned_file())
+        .join(catalog.spark.createDataFrame(pa.Table.from_pylist(plan)), ["date", "file_name"])
+        .drop("file_name")
+        .repartitionById(len(groups), F.col("task").cast("int"))
     )
-    rows = catalog.read_files(list(task_of)).withColumn("file", data_file()).join(plan, "file")
-    return catalog.swap_files(list(task_of), rows.repartitionById(len(groups), "task"))
+    return catalog.swap_files(small_files, in_storage_order(merged))

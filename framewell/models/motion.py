@@ -3,52 +3,53 @@
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from framewell.functions.boxes import PICTURE, length
+from framewell.functions.boxes import PICTURE, length, midpoint
 from framewell.functions.instants import as_utc
 from framewell.models.scored import Scored
-from framewell.operators.sequences import frame_block, track_points
-from framewell.schema import TRACK
+from framewell.operators.sequences import track_points
+from framewell.schema import CORNERS, TRACK
 from framewell.sources.scratch import materialize_split
 
-# Velocity is measured over each of these numbers of past frames.
+# Velocity is measured over each of these numbers of earlier points, if they are recent enough.
 _LOOKBACKS = (2, 4, 8)
+_RECENT_FRAMES = 16
 _AXES = ("x", "y")
 
 
 def _velocities(axis: str) -> list[Column]:
-    return [F.col(f"velocity_{axis}_{frames}") for frames in _LOOKBACKS]
+    return [F.col(f"velocity_{axis}_{points}") for points in _LOOKBACKS]
 
 
 def _cases(detections: DataFrame, horizon: int) -> DataFrame:
-    """Find the points that have both frames before them and the one `horizon` frames ahead.
+    """Find the points that have both frames before them and the one `horizon` frames ahead."""
 
-    Points near the edge of a block are copied into the next, so one window per block sees all.
-    """
-    frame = F.col("frame_id").cast("long")
-    in_block = Window.partitionBy(*TRACK, "block").orderBy("frame")
-    blocks = F.sequence(frame_block(frame - horizon), frame_block(frame + max(_LOOKBACKS)))
-
-    def first_within(name: str, start: int, end: int) -> Column:
-        return F.first(name).over(in_block.rangeBetween(start, end))
+    def past_and_future(in_order: WindowSpec) -> dict[str, Column]:
+        def frames_to(offset: int) -> Column:
+            return F.lead("frame_id", offset).over(in_order) - F.col("frame_id")
 
-    columns = {f"actual_{axis}": first_within(axis, horizon, horizon) for axis in _AXES}
-    for frames in _LOOKBACKS:
-        elapsed = frame - first_within("frame", -frames, 0)
+        columns = {"has_history": frames_to(-2) == -2}
         for axis in _AXES:
-            moved = F.col(axis) - first_within(axis, -frames, 0)
-            columns[f"velocity_{axis}_{frames}"] = F.try_divide(moved, elapsed)
+            centre = columns[axis] = midpoint(f"{axis}1", f"{axis}2")
+            columns[f"actual_{axis}"] = F.coalesce(
+                *(
+                    F.when(frames_to(points) == horizon, F.lead(centre, points).over(in_order))
+                    for points in range(1, horizon + 1)
+                )
+            )
+            velocity = F.lit(None)
+            for points in _LOOKBACKS:
+                moved, frames = centre - F.lag(centre, points).over(in_order), -frames_to(-points)
+                velocity = F.when(frames <= _RECENT_FRAMES, moved / frames).otherwise(velocity)
+                columns[f"velocity_{axis}_{points}"] = velocity
+        return columns
+
     return (
-        track_points(detections)
-        .select(*TRACK, "frame_id", "timestamp", *_AXES, frame.alias("frame"))
-        .withColumn("block", F.explode(blocks))
-        .where(F.col("block") >= 0)
-        .withColumns({**columns, "has_history": F.lag("frame", 2).over(in_block) == frame - 2})
+        track_points(detections, past_and_future, reach=max(horizon, _RECENT_FRAMES))
         .where(F.col("has_history") & F.col("actual_x").isNotNull())
-        .where(F.col("block") == frame_block(frame))
-        .drop("frame", "block", "has_history")
+        .drop("has_history", *CORNERS)
     )
 
 

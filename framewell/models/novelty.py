@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from framewell.functions.boxes import grid_cell, has_proper_box, length, midpoint
 from framewell.functions.instants import utc_hour
 from framewell.functions.keys import RAW_PREFIX, video_key
-from framewell.operators.joins import join_totals
+from framewell.operators.skew import join_totals
 from framewell.schema import CLIP, TRACK
 from framewell.sources.scratch import materialize
 

@@ -1,16 +1,38 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components of a graph whose nodes are numbers.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-never adds to the number of edges, and chains shrink geometrically. Each step is a partial
-aggregate and a join, so no task has to hold a component or all neighbours of one node.
+Each task first merges what it can among its own links, which settles most components at once.
+What spans tasks is finished by the alternating large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (2014). They never add to the number of edges, and
+each is a partial aggregate and a join, so no task has to hold a component or a node's neighbours.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewell.operators.joins import join_totals
+from framewell.operators.skew import join_totals
 from framewell.sources.scratch import materialize
 
+_BATCHES_IN_MEMORY = 256
+
+
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by one edge from each node to the least node that those links join it to."""
+    for chunk in batched(batches, _BATCHES_IN_MEMORY):
+        ends = np.array(pa.Table.from_batches(chunk).columns)
+        nodes, (one, other) = np.unique(ends, return_inverse=True)
+        least = np.arange(len(nodes))
+        while (one != other).any():
+            np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+            while (least != least[least]).any():
+                least = least[least]
+            one, other = least[one], least[other]
+        yield pa.record_batch({"node": nodes, "parent": nodes[least]}).filter(nodes != nodes[least])
+
 
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
@@ -48,14 +70,12 @@ def _is_settled(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each linked `node` to its `root`, the least node of its component.
 
-    `links` has two columns of one orderable type. Roots get no row of their own.
+    The first two columns of `links` hold nodes. Links that agree in the further columns are merged
+    by one task, so those should say where in the graph a link lies. Roots get no row of their own.
     """
-    one, other = links.columns
-    edges = materialize(
-        links.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-        .distinct()
-    )
+    one, other, *vicinity = links.columns
+    nearby = links.hint("rebalance", *vicinity).select(one, other)
+    edges = materialize(nearby.mapInArrow(_merge_locally, "node bigint, parent bigint"))
     while not _is_settled(edges):
         edges = materialize(_large_star(_small_star(edges)))
     return edges.withColumnRenamed("parent", "root")

@@ -6,38 +6,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.functions.boxes import distance, grid_cell
+from framewell.operators.skew import split_hot
 
-# Wider cells copy fewer positions into neighbouring cells but compare more that are too far.
-_CELL_RADII = 2
+# Narrow cells spare comparisons with positions that are too far, and wide ones spare copies of a
+# position in neighbouring cells. These are the two widths, in search radii.
+_NARROW_CELL = 2
+_WIDE_CELL = 64
+
+# A clip is crowded if a stretch of this many frames holds more than about 2,000 boxes.
+_FRAMES_PER_STRETCH = 64
+_CROWD_WEIGHT = 128
+
+
+def mark_crowds(boxes: DataFrame, clip: Sequence[str]) -> DataFrame:
+    """Add `crowded`, true in clips with very full frames, and drop repeated rows from those."""
+    stretch = F.floor(F.col("frame_id") / _FRAMES_PER_STRETCH)
+    sparse, crowded = split_hot(boxes, clip, per=[stretch], weight=_CROWD_WEIGHT)
+    return sparse.withColumn("crowded", F.lit(False)).unionByName(
+        crowded.distinct().withColumn("crowded", F.lit(True))
+    )
 
 
 def join_within(
     left: DataFrame,
     right: DataFrame,
+    *,
     on: Sequence[str],
     positions: tuple[str, str],
     radius: float,
+    how: str = "inner",
+    crowded: Column | bool = True,
 ) -> DataFrame:
-    """Join rows that agree in `on` and lie at most `radius` apart, adding their `distance`.
+    """Join rows that agree in `on` and lie at most `radius` apart; `how` is `inner` or `left`.
 
-    `positions` names a struct with `x` and `y` on each side. Left rows are copied into the
-    cells that their circle touches, about four, so the smaller table belongs on the left.
+    `positions` names a struct with `x` and `y` on each side. Right rows are copied into the cells
+    that their circle touches, so the smaller table belongs on the right. `crowded` picks the width
+    of the cells. It is read on both sides, and must be the same wherever `on` is.
     """
-    size = radius * _CELL_RADII
+    size = F.when(F.lit(crowded), _NARROW_CELL * radius).otherwise(_WIDE_CELL * radius)
     reach = radius * (1 + 1e-9)
     here, there = (F.col(name) for name in positions)
 
+    def cell(coordinate: Column) -> Column:
+        return grid_cell(coordinate + radius, size)
+
     def cells_near(coordinate: Column) -> Column:
-        first, last = grid_cell(coordinate - reach, size), grid_cell(coordinate + reach, size)
-        return F.explode(F.sequence(first, last))
+        return F.explode(F.sequence(cell(coordinate - reach), cell(coordinate + reach)))
 
-    left = left.withColumn("cell_x", cells_near(here["x"])).withColumn("cell_y", cells_near(here["y"]))
-    right = right.withColumns(
-        {"cell_x": grid_cell(there["x"], size), "cell_y": grid_cell(there["y"], size)}
-    )
-    return (
-        left.join(right, [*on, "cell_x", "cell_y"])
-        .withColumn("distance", distance(*positions))
-        .where(F.col("distance") <= radius)
-        .drop("cell_x", "cell_y")
+    left = left.withColumn("cell", F.xxhash64(*on, cell(here["x"]), cell(here["y"])))
+    their_keys = {name: f"right_{name}" for name in ("cell", *on)}
+    right = (
+        right.withColumn("cell_x", cells_near(there["x"]))
+        .withColumn("cell_y", cells_near(there["y"]))
+        .withColumn("cell", F.xxhash64(*on, "cell_x", "cell_y"))
+        .withColumnsRenamed(their_keys)
+        .drop("cell_x", "cell_y", *left.columns)
     )
+    same_cell = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in their_keys.items()))
+    pairs = left.join(right, same_cell & (distance(*positions) <= radius), how)
+    return pairs.drop("cell", *their_keys.values())

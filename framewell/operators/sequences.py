@@ -1,14 +1,26 @@
-"""Frame-ordered sequences, cut into blocks so that one long clip or track is shared by many tasks."""
+"""Clips and tracks as sequences of frames.
 
-from collections.abc import Sequence
+An ordinary sequence is shuffled and sorted once. One too long for a task is first reduced to a
+row per frame by a partial aggregate, and then cut into blocks of frames that many tasks share.
+Each block also gets copies of the rows just outside it, so the cuts change no result.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from framewell.functions.boxes import has_proper_box, midpoint
+from framewell.operators.skew import split_hot
 from framewell.schema import CORNERS, TRACK
 
 FRAMES_PER_BLOCK = 4096
+FRAMES_PER_MASK = 64
+
+# Of a track's proper boxes in one frame, its point is the least in the order of these columns.
+POINT = ("timestamp", *CORNERS)
+
+WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
 def frame_block(frame_id: Column) -> Column:
@@ -19,77 +31,97 @@ def frame_block(frame_id: Column) -> Column:
 def frame_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Record the frames in which each group appears, 64 to a row.
 
-    Bit b of `mask` stands for frame 64 * `word` + b. Shuffling these rows instead of one per frame
-    makes counting distinct or shared frames far cheaper.
+    Bit b of `mask` stands for frame `first_frame` + b. Shuffling these rows instead of one per
+    frame makes counting distinct or shared frames far cheaper.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("frame_id") % 64)
-    return rows.groupBy(*keys, F.shiftright("frame_id", 6).alias("word")).agg(
+    offset = F.col("frame_id") % FRAMES_PER_MASK
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
+    return rows.groupBy(*keys, (F.col("frame_id") - offset).alias("first_frame")).agg(
         F.bit_or(bit).alias("mask")
     )
 
 
+def _over_frames(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    columns: WindowColumns,
+    cut_into_blocks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Keep each group's least `values` per frame, and add columns over a window in frame order."""
+    ordinary, hot = split_hot(rows.select(*keys, "frame_id", *values), keys)
+    least = hot.groupBy(*keys, "frame_id").agg(F.min(F.struct(*values)).alias("least"))
+    blocks = cut_into_blocks(least.select(*keys, "frame_id", "least.*"))
+
+    # Session names share long prefixes, so a leading hash saves the sort most of its comparisons.
+    in_order = Window.partitionBy("hash", *keys, "block").orderBy("frame_id", *values)
+    frame_id, block = F.col("frame_id"), F.col("block")
+    return (
+        ordinary.unionByName(blocks, allowMissingColumns=True)
+        .withColumn("hash", F.xxhash64(*keys))
+        .withColumn("is_surplus", F.lag(frame_id).over(in_order).eqNullSafe(frame_id))
+        .where(~F.col("is_surplus"))
+        .withColumns(columns(in_order))
+        .where(block.isNull() | (block == frame_block(frame_id)))
+        .drop("hash", "block", "is_surplus")
+    )
+
+
 def steps(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Pair each row with the one before it in its group, by `frame_id` and across any gap.
+    """Pair each of a group's frames with the one before it, across any gap.
 
-    `rows` must be unique on `keys` and `frame_id`. The result has the keys and two structs of
-    `frame_id` and `values`: `current`, and `previous`, which is null for a group's first row.
-    One window runs inside each block, and a second one over just the first row of every block.
+    Of several rows in one frame, the least in the order of `values` counts. The result has the
+    keys and two structs of `frame_id` and `values`: `current`, and `previous`, whose fields are
+    null in a group's first frame.
     """
-    frame_id = F.col("current.frame_id")
-    block = Window.partitionBy(*keys, "block").orderBy(frame_id)
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    paired = rows.select(
-        *keys,
-        frame_block(F.col("frame_id")).alias("block"),
-        F.struct("frame_id", *values).alias("current"),
-    ).withColumn("previous", F.lag("current").over(block))
-    inside = paired.where(F.col("previous").isNotNull())
-    seams = (
-        paired.withColumn("block_end", F.last("current").over(whole_block))
-        .where(F.col("previous").isNull())
-        .withColumn("previous", F.lag("block_end").over(Window.partitionBy(*keys).orderBy("block")))
-    )
-    columns = [*keys, "previous", "current"]
-    return inside.select(*columns).unionByName(seams.select(*columns))
+    fields = ["frame_id", *values]
 
+    def cut_into_blocks(frames: DataFrame) -> DataFrame:
+        frames = frames.withColumn("block", frame_block(F.col("frame_id")))
+        next_block = F.lead("block").over(Window.partitionBy(*keys).orderBy("block"))
+        block_ends = frames.groupBy(*keys, "block").agg(F.max(F.struct(*fields)).alias("last"))
+        carried = block_ends.select(*keys, "last.*", next_block.alias("block"))
+        return frames.unionByName(carried.dropna(subset="block"))
 
-def _position(row: str) -> list[Column | str]:
-    return [
-        f"{row}.timestamp",
-        midpoint(f"{row}.x1", f"{row}.x2").alias("x"),
-        midpoint(f"{row}.y1", f"{row}.y2").alias("y"),
-    ]
+    def previous(in_order: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.struct(*(F.lag(name).over(in_order).alias(name) for name in fields))}
 
+    paired = _over_frames(rows, keys, values, previous, cut_into_blocks)
+    return paired.select(*keys, "previous", F.struct(*fields).alias("current"))
 
-def track_points(detections: DataFrame) -> DataFrame:
-    """Reduce each track to one point per frame, with `timestamp`, corners and centre `x`, `y`.
 
-    Only proper boxes count, and of several in one frame the least by timestamp and corners.
-    """
-    return (
-        detections.where(has_proper_box())
-        .groupBy("frame_id", *TRACK)
-        .agg(F.min(F.struct("timestamp", *CORNERS)).alias("least"))
-        .select(*TRACK, "frame_id", *_position("least"), *(f"least.{name}" for name in CORNERS))
-    )
+def _with_centre(point: str) -> Column:
+    x, y = midpoint(f"{point}.x1", f"{point}.x2"), midpoint(f"{point}.y1", f"{point}.y2")
+    return F.col(point).withField("x", x).withField("y", y).alias(point)
 
 
-def track_ends(detections: DataFrame) -> DataFrame:
-    """Give each track's `first` and `last` point, as structs of `frame_id`, `timestamp`, `x`, `y`.
+def track_steps(detections: DataFrame) -> DataFrame:
+    """Give the `steps` between each track's points, with the box centre `x`, `y` on both sides."""
+    points = steps(detections.where(has_proper_box()), TRACK, POINT)
+    return points.select(*TRACK, _with_centre("previous"), _with_centre("current"))
 
-    These are the ends of `track_points`, found without shuffling the points in between.
-    """
+
+def track_points(detections: DataFrame, columns: WindowColumns, reach: int) -> DataFrame:
+    """List each track's points with columns that look at most `reach` frames back and ahead."""
+
+    def cut_into_blocks(points: DataFrame) -> DataFrame:
+        frame_id = F.col("frame_id").cast("long")
+        touched = F.sequence(frame_block(frame_id - reach), frame_block(frame_id + reach))
+        return points.withColumn("block", F.explode(touched))
+
+    return _over_frames(detections.where(has_proper_box()), TRACK, POINT, columns, cut_into_blocks)
+
+
+def track_ends(detections: DataFrame) -> DataFrame:
+    """Give each track's `first` and `last` point, without shuffling the points in between."""
     backwards = F.negative("frame_id").alias("frame_id")
     return (
         detections.where(has_proper_box())
         .groupBy(*TRACK)
         .agg(
-            F.min(F.struct("frame_id", "timestamp", *CORNERS)).alias("first"),
-            F.min(F.struct(backwards, "timestamp", *CORNERS)).alias("last"),
-        )
-        .select(
-            *TRACK,
-            F.struct("first.frame_id", *_position("first")).alias("first"),
-            F.struct(F.expr("-last.frame_id AS frame_id"), *_position("last")).alias("last"),
+            F.min(F.struct("frame_id", *POINT)).alias("first"),
+            F.min(F.struct(backwards, *POINT)).alias("last"),
         )
+        .withColumn("last", F.col("last").withField("frame_id", -F.col("last.frame_id")))
+        .select(*TRACK, _with_centre("first"), _with_centre("last"))
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +14,42 @@ _REQUIRED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# The JVM does not compile methods over 8000 bytes, and a stage fused into one runs far slower.
+_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # On one machine, starting a job to list a few hundred date folders costs more than the listing.
 _LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
+# These can only be chosen at the start. They keep repeated passes from compiling their plans again
+# and from recording the Python call site of every column.
+_AT_START = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """Begin a session that suits the library. Any other session works too."""
+    return SparkSession.builder.appName("framewell").config(map=_AT_START)
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session. Every source does so when it is opened."""
+    """Apply the library's settings to a session. Every source does so when it is opened.
+
+    Time settings are required. The others are applied only where the session leaves them open.
+    """
     for name, value in _REQUIRED.items():
         spark.conf.set(name, value)
-    if is_local(spark):
-        for name, value in _LOCAL_DEFAULTS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+    for name, value in (_DEFAULTS | _LOCAL_DEFAULTS if is_local(spark) else _DEFAULTS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Tell whether all tasks of the session run on this machine."""
-    return spark.conf.get("spark.master", "").startswith("local")
+    """Tell whether all tasks of the session run in this machine's one JVM."""
+    return spark.conf.get("spark.master", "").partition("[")[0] == "local"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -43,6 +62,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All of them have ended by the time this returns or raises.
     """
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,37 +1,40 @@
 """The detection catalog: plain Parquet with one folder per capture date.
 
-    detections/date=YYYY-MM-DD/   the rows, readable by any Parquet engine
-    _staging/{name}/              a change being written; nobody reads it
-    _pending/{change}/            a committed change whose files are being moved into place
-    _history/{change}/            a finished change, with the files it superseded
-
-A change rewrites only the files that hold affected rows, and commits with the single rename from
-`_staging` to `_pending`. `Catalog.read` sees all of a change from then on and none of it before,
-and the next writer finishes what a stopped one left pending. Superseded files are kept.
-
-A catalog takes one writer at a time, on a file system whose renames are atomic.
+    detections/date=YYYY-MM-DD/    the rows, readable by any Parquet engine
+    _history/{change}/{attempt}/   where a change writes its files, and keeps those it supersedes
+    _pending/{change}              the record of a change whose files are being moved into place
+
+A change rewrites only the files that hold affected rows. It commits when its record, one small
+file, appears in `_pending`, so no folder has to be renamed atomically. `Catalog.read` sees all of
+a change from then on and none of it before, and the next writer finishes what a stopped one left
+pending. Nothing is deleted. A catalog takes one writer at a time.
 """
 
-from collections import defaultdict
+import json
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS
 from framewell.session import no_rows
-from framewell.sources.location import Location, unique_name
+from framewell.sources.location import VISIBLE, Location, unique_name
 from framewell.sources.named_table import refresh_tables
 
+logger = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog/"
 
-_DATA_FILE = "[^_.]*"
-_DATA_FILES = f"date=*/{_DATA_FILE}"
-_ADDED = "added"
-_SUPERSEDED = "superseded"
-_SUPERSEDED_LIST = "superseded.txt"
+# The ids of replaced clip-days are broadcast up to this size in memory, and shuffled beyond it.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_CLIP_DAY = 96
+
+_DATA_FILES = f"date=*/{VISIBLE}"
 
 
 class EmptyCatalogError(ValueError):
@@ -53,22 +56,32 @@ class Change:
         return self.superseded.read_parquet(DETECTIONS)
 
 
-def data_file() -> Column:
-    """Name the file that a scanned row comes from, as `date=YYYY-MM-DD/{name}`."""
-    folder = F.concat(F.lit("date="), F.col("date").cast("string"))
-    return F.concat_ws("/", folder, F.url_decode(_with_plus_escaped("_metadata.file_name")))
+class _Record(NamedTuple):
+    """Which attempt at a change wrote its files, and which files come and go."""
+
+    attempt: str
+    added: Sequence[str]
+    superseded: Sequence[str]
+
 
+def scanned_file() -> Column:
+    """Give the `file_name` that a scanned row comes from, percent-encoded."""
+    return F.col("_metadata.file_name").alias("file_name")
 
-def _with_plus_escaped(name: str) -> Column:
-    return F.replace(F.col(name), F.lit("+"), F.lit("%2B"))
 
+def data_file(day: date, file_name: str) -> str:
+    """Turn a date and a `scanned_file` into a path below the data folder."""
+    return f"date={day}/{unquote(file_name)}"
 
-def _by_folder(files: Iterable[str]) -> dict[str, list[str]]:
-    names = defaultdict(list)
-    for file in files:
-        folder, _, name = file.partition("/")
-        names[folder].append(name)
-    return names
+
+def in_storage_order(rows: DataFrame) -> DataFrame:
+    """Keep a clip's rows together in each file, so that they compress and aggregate well."""
+    return rows.sortWithinPartitions("date", *CLIP, "frame_id")
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
+    return in_storage_order(rows.select(*DETECTIONS.names).hint("rebalance", "date"))
 
 
 class Catalog:
@@ -82,38 +95,38 @@ class Catalog:
         self._history = self.location / "_history"
 
     def read(self) -> DataFrame:
-        """Read the rows committed so far. A catalog that does not exist yet has none."""
+        """Read the rows committed so far. A catalog that does not exist yet has none.
+
+        The files are chosen now. If a later change supersedes one before it is scanned, the scan
+        fails rather than return a mix of old and new.
+        """
+        pending = self._pending.glob()
         rows = self.data.read_parquet(DETECTIONS)
-        for name in self._pending.glob():
-            change = self._pending / name
-            superseded = (change / _SUPERSEDED_LIST).read_text().splitlines()
-            staying = self.read_files(sorted(set(self.files()) - set(superseded)))
-            rows = staying.unionByName((change / _ADDED).read_parquet(DETECTIONS))
+        for change in pending or self._pending.glob():
+            record, in_place = self._record(change), set(self.files())
+            staying = sorted(in_place.difference(record.superseded))
+            arriving = sorted(set(record.added) - in_place)
+            rows = self.read_files(staying).unionByName(
+                self._new_files(change, record.attempt).read_parquet(DETECTIONS, arriving)
+            )
         return rows
 
-    def read_files(self, files: Sequence[str]) -> DataFrame:
-        """Read only some data files, named as `files` names them."""
-        if not files:
-            return no_rows(self.spark, DETECTIONS)
-        reader = self.spark.read.schema(DETECTIONS).option("basePath", str(self.data))
-        return reader.parquet(*((self.data / file).pattern for file in files))
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        """Read only some files or date folders, given relative to the data folder."""
+        return self.data.read_parquet(DETECTIONS, paths)
 
     def files(self) -> list[str]:
         """Name the data files as `date=YYYY-MM-DD/{name}`."""
         return self.data.glob(_DATA_FILES)
 
     def file_sizes(self) -> DataFrame:
-        """List `date`, `file` and `size_bytes` of each data file, without opening any."""
+        """List `date`, `file_name` and `size_bytes` of each data file, without opening any."""
         if not self.has_data():
-            return no_rows(self.spark, "date date, file string, size_bytes bigint")
+            return no_rows(self.spark, "date date, file_name string, size_bytes bigint")
         return (
             self.spark.read.format("binaryFile")
             .load(self.data.pattern)
-            .select(
-                F.col("date").cast("date"),
-                data_file().alias("file"),
-                F.col("length").alias("size_bytes"),
-            )
+            .select(F.col("date").cast("date"), scanned_file(), F.col("length").alias("size_bytes"))
         )
 
     def dates(self) -> list[date]:
@@ -121,16 +134,15 @@ class Catalog:
         return [date.fromisoformat(name.partition("=")[2]) for name in self.data.glob("date=*")]
 
     def has_data(self) -> bool:
-        """Tell whether any data file has been committed."""
-        in_place = any((self.data / day).glob(_DATA_FILE) for day in self.data.glob("date=*"))
-        return in_place or bool(self._pending.glob(f"*/{_ADDED}/{_DATA_FILES}"))
+        """Tell whether any data file is in place."""
+        return any((self.data / day).glob() for day in self.data.glob("date=*"))
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> Change:
         """Add rows. A `change_id` makes this happen once, however often it is asked for."""
         self.recover()
-        if change_id is not None and (self._history / change_id).exists():
+        if change_id is not None and (self._history / change_id).glob("*/finished.json"):
             return Change(self.spark)
-        return self.swap_files([], self._sized_for_files(rows), change_id)
+        return self.swap_files([], _laid_out(rows), change_id)
 
     def replace(self, rows: DataFrame, clip_days: DataFrame | None = None) -> Change:
         """Put `rows` in place of all stored rows of some clip-days, leaving the others alone.
@@ -141,13 +153,21 @@ class Catalog:
         self.recover()
         if clip_days is None:
             clip_days = rows.select(*CLIP_DAY).distinct()
-        dates = [day for (day,) in clip_days.select("date").distinct().collect()]
-        if not dates:
+        size = F.sum(F.octet_length(F.concat(*CLIP)) + _BYTES_PER_CLIP_DAY)
+        bytes_per_date = dict(clip_days.groupBy("date").agg(size).collect())
+        if not bytes_per_date:
             return Change(self.spark)
-        affected = self._files_holding(clip_days, dates)
+        is_small = sum(bytes_per_date.values()) <= MAX_BROADCAST_BYTES
+        if is_small:
+            clip_days = F.broadcast(clip_days)
+
+        affected = self._files_holding(clip_days, bytes_per_date)
+        rows = rows.select(*DETECTIONS.names)
         neighbours = self.read_files(affected).join(clip_days, list(CLIP_DAY), "left_anti")
-        merged = rows.select(*DETECTIONS.names).unionByName(neighbours)
-        return self.swap_files(affected, self._sized_for_files(merged))
+        if is_small:
+            # The neighbours are still laid out as they were stored, and need no shuffle at all.
+            return self.swap_files(affected, _laid_out(rows).unionByName(neighbours))
+        return self.swap_files(affected, _laid_out(rows.unionByName(neighbours)))
 
     def remove(self, clip_days: DataFrame) -> Change:
         """Take all rows of some clip-days out of the catalog."""
@@ -157,74 +177,62 @@ class Catalog:
         self, superseded: Sequence[str], rows: DataFrame, change_id: str | None = None
     ) -> Change:
         """Commit `rows`, one file per partition and date, in place of some data files."""
-        staged = self.location / "_staging" / unique_name()
-        (
-            rows.to(DETECTIONS)
-            .sortWithinPartitions("date", *CLIP, "frame_id")
-            .write.partitionBy("date")
-            .parquet(str(staged / _ADDED))
-        )
-        added = (staged / _ADDED).glob(_DATA_FILES)
-        (staged / _SUPERSEDED_LIST).write_text("\n".join(superseded))
+        change, attempt = change_id or unique_name(), unique_name()
+        new_files = self._new_files(change, attempt)
+        rows.to(DETECTIONS).write.partitionBy("date").parquet(str(new_files))
+        record = _Record(attempt, new_files.glob(_DATA_FILES), superseded)
 
-        name = change_id or staged.name
-        staged.move_to(self._pending.make_folder() / name)
-        self._finish(name)
-        written = [str(self.data / file) for file in added]
-        return Change(self.spark, written, self._history / name / _SUPERSEDED)
+        draft = self._history / change / attempt / "draft.json"
+        draft.write_text(json.dumps(record._asdict()))
+        draft.move_to(self._pending.make_folder() / change)
+        return self._finish(change, record, attempt)
 
     def recover(self) -> None:
         """Finish a change that a stopped writer had committed."""
-        for name in self._pending.glob():
-            self._finish(name)
+        for change in self._pending.glob():
+            logger.warning("finishing the interrupted change %s of %s", change, self.location)
+            self._finish(change, self._record(change), unique_name())
 
-    @staticmethod
-    def _sized_for_files(rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
-        return rows.select(*DETECTIONS.names).hint("rebalance", "date")
+    def _new_files(self, change: str, attempt: str) -> Location:
+        return self._history / change / attempt / "added"
+
+    def _record(self, change: str) -> _Record:
+        return _Record(**json.loads((self._pending / change).read_text()))
 
     def _files_holding(self, clip_days: DataFrame, dates: Iterable[date]) -> list[str]:
-        stored_dates = sorted(set(dates).intersection(self.dates()))
-        if not stored_dates:
+        folders = [f"date={day}" for day in sorted(set(dates).intersection(self.dates()))]
+        if not folders:
             return []
-        stored = self.read_files([f"date={day}" for day in stored_dates])
-        holding = stored.select(*CLIP_DAY, data_file().alias("file")).join(
-            clip_days, list(CLIP_DAY), "left_semi"
-        )
-        return sorted(row.file for row in holding.select("file").distinct().collect())
+        stored = self.read_files(folders).select(*CLIP_DAY, scanned_file())
+        holding = stored.join(clip_days, list(CLIP_DAY), "left_semi").select("date", "file_name")
+        return sorted(data_file(*row) for row in holding.distinct().collect())
+
+    def _finish(self, change: str, record: _Record, attempt: str) -> Change:
+        """Move a committed change's files into place, skipping moves that were already made.
 
-    def _finish(self, name: str) -> None:
-        """Move a committed change's files into place, skipping moves that were already made."""
-        change = self._pending / name
-        added, archive = change / _ADDED, change / _SUPERSEDED
+        New files arrive before old ones leave, so even a reader that knows nothing of `_pending`
+        never misses a row.
+        """
+        folder = (self._history / change / attempt).make_folder()
+        new_files, archive = self._new_files(change, record.attempt), folder / "superseded"
         if not self.data.exists():
-            added.move_to(self.data)
-        leaving = _by_folder((change / _SUPERSEDED_LIST).read_text().splitlines())
-        arriving = _by_folder(added.glob(_DATA_FILES))
-        if leaving:
-            archive.make_folder()
-        for day in sorted(leaving.keys() | arriving.keys()):
-            live = self.data / day
-            if day in leaving:
-                _move_files(live, live.glob(_DATA_FILE), leaving[day], archive / day)
-            if day in arriving:
-                _move_files(added / day, arriving[day], arriving[day], live)
+            new_files.move_to(self.data)
+        days = {file.partition("/")[0] for file in (*record.added, *record.superseded)}
+        in_place = set(self.data.glob(f"{{{','.join(days)}}}/{VISIBLE}")) if days else set()
+        new_files.move_files([file for file in record.added if file not in in_place], self.data)
+        self.data.move_files([file for file in record.superseded if file in in_place], archive)
         refresh_tables(self.data)
-        change.move_to(self._history.make_folder() / name)
-
+        (self._pending / change).move_to(folder / "finished.json")
 
-def _move_files(source: Location, present: list[str], wanted: list[str], target: Location) -> None:
-    """Move the wanted files that are still present, as a whole folder where possible."""
-    moving = sorted(set(wanted).intersection(present))
-    if moving and moving == present and not target.exists():
-        source.move_to(target)
-    elif moving:
-        source.move_entries(moving, target.make_folder())
+        counts = len(record.added), len(record.superseded)
+        logger.info("%s gained %d data file(s) in place of %d", self.data, *counts)
+        return Change(self.spark, [str(self.data / file) for file in record.added], archive)
 
 
 def open_catalog(spark: SparkSession, location: str | Location) -> DataFrame:
     """Read a catalog for querying. One without data files is more likely a typo, and an error."""
     catalog = Catalog(spark, location)
-    if not catalog.has_data():
+    rows = catalog.read()
+    if not catalog.has_data() and not rows.inputFiles():
         raise EmptyCatalogError(f"the catalog at {catalog.location} holds no data files")
-    return catalog.read()
+    return rows

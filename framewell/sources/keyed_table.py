@@ -2,28 +2,29 @@
 
 Each upsert is a new numbered folder, and a key's rows are those in the newest folder that has the
 key. Every so often the whole table is written as well, after which older folders are no longer
-read. Writing a number twice has no effect, so a repeated stream batch counts once.
+read. A folder counts once an empty file of its name is in `_versions`. Writing a number twice has
+no effect, so a repeated stream batch counts once.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from framewell.session import no_rows
-from framewell.sources.location import Location
+from framewell.operators.skew import join_totals
+from framewell.sources.location import Location, unique_name
 
 _WHOLE = "whole"
 _CHANGES = "changes"
 
 
 def _number(folder: str) -> int:
-    return int(folder.partition("-")[0])
+    return int(folder.split("-")[0])
 
 
-def _following(folders: Sequence[str]) -> int:
-    return _number(folders[-1]) + 1 if folders else 0
+def _is_whole(folder: str) -> bool:
+    return folder.split("-")[1] == _WHOLE
 
 
 class KeyedTable:
@@ -34,6 +35,8 @@ class KeyedTable:
     ) -> None:
         self.location = location
         self.schema = schema.toNullable()
+        self._stored_schema = StructType([*self.schema]).add("_version", "long")
+        self._versions = location / "_versions"
         self._key = list(key)
         self._max_versions = max_versions
 
@@ -43,59 +46,57 @@ class KeyedTable:
         With `keys`, only rows that match it on the key columns it has are read and merged.
         """
         folders = self._live_folders(before)
-        if not folders:
-            return no_rows(self.location.spark, self.schema)
-        oldest = self._scan(folders[:1], keys).select(*self.schema.names)
-        if len(folders) == 1:
-            return oldest
-        later = self._scan(folders[1:], keys)
-        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("version")))
-        newest = later.withColumn("version", age).where(F.col("version") == 1).drop("version")
-        return self._overlay(oldest, later, newest)
+        rows = self._scan(folders[:1], keys)
+        if len(folders) > 1:
+            later = self._scan(folders[1:], keys)
+            newest = later.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+            current = join_totals(later, newest, newest.columns, "left_semi")
+            rows = join_totals(rows, newest, self._key, "left_anti").unionByName(current)
+        return rows.select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows of their keys, and return them as stored.
 
         They become the next version, or the given one unless that has been written already.
         """
-        version = _following(self._live_folders()) if version is None else version
-        changes = self._folder(version, _CHANGES)
-        if changes.exists():
+        version = self._next_version() if version is None else version
+        written = self._versions.glob(f"{version:012d}-{_CHANGES}-*")
+        if written:
             # A stateful stream saves its state only when its batch is read to the end.
             rows.write.format("noop").mode("append").save()
         else:
-            changes.publish_parquet(rows.to(self.schema))
+            written = [self._write(rows, version, _CHANGES)]
         folders = self._live_folders()
         if len(folders) > self._max_versions:
-            self._folder(_number(folders[-1]), _WHOLE).publish_parquet(self.read())
-        return changes.read_parquet(self.schema)
+            self._write(self.read(), _number(folders[-1]), _WHOLE)
+        return self.location.read_parquet(self.schema, written)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._folder(_following(self._live_folders()), _WHOLE).publish_parquet(rows.to(self.schema))
+        self._write(rows, self._next_version(), _WHOLE)
 
-    def _folder(self, version: int, kind: str) -> Location:
-        return self.location / f"{version:012d}-{kind}"
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
+        folder = f"{version:012d}-{kind}-{unique_name()}"
+        numbered = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
+        numbered.write.parquet(str(self.location / folder))
+        (self._versions / folder).write_text("")
+        return folder
 
-    def _overlay(self, older: DataFrame, keys: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = older.join(keys.select(*self._key), self._key, "left_anti")
-        return untouched.unionByName(newer).select(*self.schema.names)
+    def _next_version(self) -> int:
+        return max(map(_number, self._versions.glob()), default=-1) + 1
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         live = []
-        for folder in self.location.glob("[0-9]*"):
+        for folder in self._versions.glob():
             if before is not None and _number(folder) >= before:
                 break
-            if folder.endswith(_WHOLE):
+            if _is_whole(folder):
                 live.clear()
             live.append(folder)
         return live
 
     def _scan(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
-        reader = self.location.spark.read.schema(self.schema)
-        rows = reader.parquet(*((self.location / folder).pattern for folder in folders))
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        rows = rows.withColumn("version", folder)
+        rows = self.location.read_parquet(self._stored_schema, folders)
         if keys is None:
             return rows
         shared = [name for name in self._key if name in keys.columns]

@@ -49,9 +49,9 @@ class Ledger:
         if self.folder.exists():
             self._quarantine(self._lines())
 
-    def append(self, keys: DataFrame, now: datetime | None = None) -> None:
-        """Record each `key` with one shared time, in new files. No keys, no file."""
-        self._write(keys.select("key", F.lit(now_or(now)).alias("processed_at")))
+    def append(self, keys: DataFrame, now: datetime | None = None) -> list[str]:
+        """Record each `key` with one shared time, and name the new files. No keys, no file."""
+        return self._write(keys.select("key", F.lit(now_or(now)).alias("processed_at")))
 
     def compact(self) -> None:
         """Fold the ledger into a few files that hold each key once, with its latest time.
@@ -60,15 +60,14 @@ class Ledger:
         The old files go to `_history` once the new ones are written. A stop in between leaves
         keys marked twice, which means the same as once.
         """
-        names = self.folder.glob("[^_.]*")
+        names = self.folder.glob()
         if not names:
             return
         lines = self._read([(self.folder / name).pattern for name in names])
         self._quarantine(lines)
         entries = ledger_lines.entries(lines)
         self._write(entries.groupBy("key").agg(F.max("processed_at").alias("processed_at")))
-        archive = self._catalog / "_history" / unique_name() / "ledger"
-        self.folder.move_entries(names, archive.make_folder())
+        self.folder.move_files(names, self._catalog / "_history" / unique_name() / "ledger")
 
     def _lines(self) -> DataFrame:
         if not self.folder.exists():
@@ -85,11 +84,19 @@ class Ledger:
         folder = self._catalog / "_quarantine" / "ledger_lines"
         set_aside(ledger_lines.damaged(lines), folder, ["file_key", "line"])
 
-    def _write(self, entries: DataFrame) -> None:
-        # Entries appear together, by one rename. Were only the winner of a clip-day recorded,
-        # the next pass would load its rival alone and overwrite it.
-        if not entries.isEmpty():
-            staged = self._catalog / "_staging" / unique_name()
-            writer = entries.hint("rebalance").write.option("timeZone", "UTC")
-            writer.json(str(staged), timestampFormat=_TIME_FORMAT)
-            staged.move_to(self.folder.make_folder() / staged.name)
+    def _write(self, entries: DataFrame) -> list[str]:
+        """Add entries in files that appear whole, and in ascending order of key.
+
+        The greatest key wins a clip-day. Were a stop to leave it recorded without a lesser rival,
+        the next pass would load that rival alone and overwrite it.
+        """
+        if entries.isEmpty():
+            return []
+        drafts = self._catalog / "_history" / unique_name()
+        writer = entries.orderBy("key").write.option("timeZone", "UTC")
+        writer.json(str(drafts), timestampFormat=_TIME_FORMAT)
+        names = drafts.glob()
+        self.folder.make_folder()
+        for name in names:
+            (drafts / name).move_to(self.folder / name)
+        return [str(self.folder / name) for name in names]

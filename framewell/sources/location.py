@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from copy import copy
 from datetime import UTC, datetime
 
@@ -12,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from framewell.session import configure, no_rows
 
-_RENAMES_AT_ONCE = 32
+# Names that readers take for data. Those that start with `_` or `.` are bookkeeping.
+VISIBLE = "[^_.]*"
+
+_REQUESTS_AT_ONCE = 16
 
 
 def unique_name() -> str:
@@ -32,7 +36,6 @@ class Location:
         self._new_path = hadoop.Path
         self._paths_of = hadoop.FileUtil.stat2Paths
         self._as_sequence = spark._jvm.scala.Predef.genericWrapArray
-        self._read_all = spark._jvm.org.apache.commons.io.IOUtils.toString
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given).toString().rstrip("/")
@@ -41,12 +44,9 @@ class Location:
         return self._path
 
     def __truediv__(self, name: str) -> "Location":
-        return self._at(f"{self._path}/{name}".rstrip("/"))
-
-    def _at(self, path: str) -> "Location":
-        other = copy(self)
-        other._path = path
-        return other
+        child = copy(self)
+        child._path = f"{self._path}/{name}".rstrip("/")
+        return child
 
     def _handle(self):
         return self._new_path(self._path)
@@ -56,11 +56,6 @@ class Location:
         """The last segment of the path."""
         return self._path.rpartition("/")[2]
 
-    @property
-    def parent(self) -> "Location":
-        """The folder that holds this one."""
-        return self._at(self._path.rpartition("/")[0])
-
     @property
     def pattern(self) -> str:
         """The path as Spark's readers need it, which would take brackets for wildcards."""
@@ -70,7 +65,7 @@ class Location:
         """Tell whether anything is stored here."""
         return self._files.exists(self._handle())
 
-    def glob(self, pattern: str = "*") -> list[str]:
+    def glob(self, pattern: str = VISIBLE) -> list[str]:
         """List the matching paths below this folder, sorted and relative to it."""
         matches = self._files.globStatus(self._new_path(f"{self.pattern}/{pattern}"))
         if not matches:
@@ -78,17 +73,21 @@ class Location:
 
         # Joining the paths in the JVM saves several calls to it per file.
         paths = self._as_sequence(self._paths_of(matches)).mkString("\0").split("\0")
-        return sorted(path.removeprefix(f"{self._path}/") for path in paths)
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def make_folder(self) -> "Location":
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._handle())
         return self
 
-    def make_temporary_folder(self, label: str) -> "Location":
-        """Create a new folder in this one that is removed when the Spark application ends."""
+    def make_temporary_folder(self, label: str, scope: ExitStack | None = None) -> "Location":
+        """Create a new folder in this one that lasts until `scope`, or the application, ends."""
         folder = (self / f"{label}-{unique_name()}").make_folder()
-        self._files.deleteOnExit(folder._handle())
+        if scope is None:
+            self._files.deleteOnExit(folder._handle())
+        else:
+            scope.callback(self._files.delete, folder._handle(), True)
         return folder
 
     def move_to(self, target: "Location") -> None:
@@ -96,24 +95,18 @@ class Location:
         if not self._files.rename(self._handle(), target._handle()):
             raise OSError(f"could not move {self} to {target}")
 
-    def move_entries(self, names: Sequence[str], folder: "Location") -> None:
-        """Move some of this folder's entries into another existing folder."""
-
-        def move(name: str) -> None:
-            (self / name).move_to(folder / name)
-
-        if len(names) <= _RENAMES_AT_ONCE:
-            for name in names:
-                move(name)
-        else:
-            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-                list(pool.map(move, names))
+    def move_files(self, paths: Sequence[str], target: "Location") -> None:
+        """Move files below this folder to the same relative paths below another."""
+        folders = {path.rpartition("/")[0] for path in paths}
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            list(pool.map(lambda folder: (target / folder).make_folder(), folders))
+            list(pool.map(lambda path: (self / path).move_to(target / path), paths))
 
     def read_text(self) -> str:
         """Read a small UTF-8 file."""
         stream = self._files.open(self._handle())
         try:
-            return self._read_all(stream, "UTF-8")
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 
@@ -125,14 +118,11 @@ class Location:
         finally:
             stream.close()
 
-    def read_parquet(self, schema: StructType | str) -> DataFrame:
-        """Read a Parquet table with a fixed schema. A missing folder holds no rows."""
-        if not self.exists():
+    def read_parquet(self, schema: StructType, paths: Sequence[str] | None = None) -> DataFrame:
+        """Read a Parquet table, or only some paths below it. A missing folder holds no rows."""
+        if paths is None:
+            paths = [""] if self.exists() else []
+        if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.pattern)
-
-    def publish_parquet(self, rows: DataFrame) -> None:
-        """Write a new Parquet table that appears here whole or not at all."""
-        draft = self.parent / f"_draft-{unique_name()}"
-        rows.write.parquet(str(draft))
-        draft.move_to(self)
+        reader = self.spark.read.schema(schema).option("basePath", self._path)
+        return reader.parquet(*((self / path).pattern for path in paths))

@@ -110,7 +110,7 @@ class FolderArea:
         return self.fetch(self.listing(prefix).where(is_clip_key(F.col("key"), prefix)))
 
     def store(self, files: DataFrame, prefix: str) -> None:
-        """Write each `content` under its `key`, replacing an earlier upload of that key.
+        """Write each `content` under its `key`. Finding a different file there is an error.
 
         Keys come from data, so only clip keys under `prefix` that are harmless as paths become
         files. The others, such as those with a `..` segment, go to the packed table.
@@ -151,7 +151,9 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     return files, base.rstrip("/") + "/"
 
 
-def _list(root: str, batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+def _list(
+    root: str, batches: Iterator[pa.RecordBatch], recursive: bool
+) -> Iterator[pa.RecordBatch]:
     """Replace each folder, known by its null size, with its entries. Files pass through."""
     files, base = _file_system(root)
 
@@ -172,14 +174,18 @@ def _list(root: str, batches: Iterator[pa.RecordBatch], recursive: bool) -> Iter
         yield pa.RecordBatch.from_pylist(chunk, to_arrow_schema(LISTING))
 
 
+def _content(files: fs.FileSystem, path: str) -> bytes:
+    with files.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, base = _file_system(root)
     fetched, size = [], 0
     for batch in batches:
         for key in batch["key"].to_pylist():
             try:
-                with files.open_input_stream(base + key, compression=None) as stream:
-                    content = stream.read()
+                content = _content(files, base + key)
             except OSError:
                 content = None
             fetched.append({"key": key, "content": content})
@@ -193,6 +199,11 @@ def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _write(root: str, rows: Iterable[Row]) -> None:
     files, base = _file_system(root)
     for key, content in rows:
+        if files.get_file_info(base + key).is_file:
+            if _content(files, base + key) != content:
+                raise FileExistsError(f"{key} has already been uploaded with other content")
+            continue
+
         # A lost task must not leave half a file under a name that a load would pick up.
         folder = (base + key).rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.part"

@@ -6,6 +6,9 @@ enough to broadcast.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from framewell.session import is_local
 from framewell.sources.location import Location
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -23,23 +28,34 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    A program that runs for weeks wraps each pass in this, and uses the pass's results inside it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> Location:
-    """Create an empty folder that lasts as long as the Spark application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder("framewell")
+    """Create an empty folder that lasts as long as the application or `short_lived_scratch`."""
+    return Location(spark, _shared_folder(spark)).make_temporary_folder("framewell", _scope.get())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, and return them as a table without lineage."""
-    table = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(str(table))
+    table = scratch_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(str(table))
     return table.read_parquet(rows.schema)
 
 
 def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Compute rows once, now, into two tables: those that meet a condition, and the others."""
-    table = scratch_folder(rows.sparkSession) / "rows"
-    side = F.when(condition, "met").otherwise("unmet")
-    rows.withColumn("condition", side).write.partitionBy("condition").parquet(str(table))
+    table = scratch_folder(rows.sparkSession)
+    sides = rows.withColumn("condition", F.when(condition, "met").otherwise("unmet"))
+    sides.write.mode("append").partitionBy("condition").parquet(str(table))
     return (
         (table / "condition=met").read_parquet(rows.schema),
         (table / "condition=unmet").read_parquet(rows.schema),

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from framewell.session import is_local
 from framewell.sources.keyed_table import KeyedTable
-from framewell.sources.location import Location
+from framewell.sources.location import VISIBLE, Location
+from framewell.sources.scratch import short_lived_scratch
 
 # No row is ever too late, so state is never evicted and has to be free to outgrow memory.
 _STATE_ON_DISK = {
@@ -43,7 +44,7 @@ def read_stream(
     reader = spark.readStream.schema(schema).option("basePath", str(folder))
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(f"{folder.pattern}/[^_.]*")
+    return reader.parquet(f"{folder.pattern}/{VISIBLE}")
 
 
 @contextmanager
@@ -72,10 +73,15 @@ def start_stream(
 
     `trigger` goes to `DataStreamWriter.trigger`, as in `availableNow=True`.
     """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch():
+            handle_batch(rows, batch)
+
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", str(progress))
-        .foreachBatch(handle_batch)
+        .foreachBatch(handle)
     )
     with _state_defaults(stream.sparkSession):
         return (writer.trigger(**trigger) if trigger else writer).start()

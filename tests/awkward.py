@@ -240,10 +240,6 @@ def write_snapshot(folder, **tables):
     return str(folder)
 
 
-def write_empty_snapshot(folder):
-    return write_snapshot(folder)
-
-
 def write_awkward_snapshot(folder, seed):
     make = _Maker(seed)
     clips = [make.clip() for _ in range(200)]

@@ -2,22 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from framewell.session import configure
-from tests.awkward import write_awkward_snapshot, write_empty_snapshot
+from framewell.operators.skew import MAX_GROUP_ROWS
+from framewell.session import configure, session_builder
+from framewell.sources.catalog import Catalog
+from framewell.sources.ledger import Ledger
+from tests.awkward import write_awkward_snapshot, write_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )
@@ -25,6 +25,45 @@ def spark(tmp_path_factory):
     return configure(session)
 
 
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(set_conf, monkeypatch):
+    """Make small data take the paths of large data: hot groups, many tasks and no broadcasts."""
+    set_conf(MAX_GROUP_ROWS, 4)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_conf("spark.sql.shuffle.partitions", 3)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr("framewell.sources.catalog.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("framewell.analytics.clips.MAX_CUT_MINUTES", 0)
+
+
+@pytest.fixture
+def catalog(spark, tmp_path):
+    return Catalog(spark, tmp_path / "catalog")
+
+
+@pytest.fixture
+def ledger(spark, catalog):
+    return Ledger(spark, catalog.location)
+
+
 @pytest.fixture(scope="session")
 def sample_snapshot():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -37,4 +76,4 @@ def awkward_snapshot(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory):
-    return write_empty_snapshot(tmp_path_factory.mktemp("empty"))
+    return write_snapshot(tmp_path_factory.mktemp("empty"))

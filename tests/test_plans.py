@@ -6,9 +6,45 @@ from framewell.plans.equivalents import equivalent_sql, stated_plans
 from framewell.plans.registry import all_plans
 from tests.compare import assert_same_rows, duckdb_table
 
+SIZE_DEPENDENT = [
+    "box_suppression",
+    "clip_search_batch",
+    "close_encounters",
+    "frame_clock_audit",
+    "line_crossings",
+    "orphan_cleanup",
+    "packet_decode",
+    "packet_export",
+    "replace_clips",
+    "sync_crash_replay",
+    "track_class_switches",
+    "track_gap_fill",
+    "track_motion",
+    "track_stitching",
+]
+
+
+def check(spark, snapshot, name):
+    expected = duckdb_table(snapshot, equivalent_sql(name))
+    assert expected.num_rows > 0
+    assert_same_rows(all_plans()[name](spark, snapshot).toArrow(), expected)
+
 
 @pytest.mark.parametrize("name", stated_plans())
 def test_plan_agrees_with_sql_on_awkward_data(spark, awkward_snapshot, name):
-    expected = duckdb_table(awkward_snapshot, equivalent_sql(name))
-    assert expected.num_rows > 0
-    assert_same_rows(all_plans()[name](spark, awkward_snapshot).toArrow(), expected)
+    check(spark, awkward_snapshot, name)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_for_large_data_agrees_with_sql(spark, awkward_snapshot, name):
+    check(spark, awkward_snapshot, name)
+
+
+@pytest.mark.parametrize("name", all_plans())
+def test_plan_accepts_tables_without_rows(spark, empty_snapshot, name):
+    result = all_plans()[name](spark, empty_snapshot).toArrow()
+    if name in stated_plans():
+        assert_same_rows(result, duckdb_table(empty_snapshot, equivalent_sql(name)))
+    else:
+        assert result.num_rows == 0
