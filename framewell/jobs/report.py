@@ -14,6 +14,8 @@ from framewell.sources.catalog import open_catalog
 from framewell.sources.location import Location
 from framewell.sources.scratch import materialize
 
+_CLOSING_LINE = "-- %d clip(s)"
+
 
 def _padded(text: Column, width: int) -> Column:
     return F.rpad(text, F.greatest(F.length(text), F.lit(width)), " ")
@@ -40,12 +42,21 @@ def write_listing(summaries: DataFrame, destination: str | Location) -> DataFram
     The text files are in order by name, so `cat part-*` prints the listing.
     """
     lines = materialize(clip_lines(summaries))
-    closing = lines.agg(F.format_string("-- %d clip(s)", F.count("*")).alias("line"))
+    closing = lines.agg(F.format_string(_CLOSING_LINE, F.count("*")).alias("line"))
     listing = newest_first(lines.unionByName(closing, allowMissingColumns=True))
     listing.select("line").write.text(str(destination))
     return newest_first(lines)
 
 
+def print_listing(summaries: DataFrame) -> None:
+    """Print the listing for a person to read, fetching one partition at a time."""
+    printed = 0
+    for (line,) in newest_first(clip_lines(summaries)).select("line").toLocalIterator():
+        print(line)
+        printed += 1
+    print(_CLOSING_LINE % printed)
+
+
 def report_clips(
     spark: SparkSession,
     catalog_location: str | Location,
