@@ -11,12 +11,24 @@ from datetime import UTC, datetime, timedelta, timezone
 import pyarrow.parquet as pq
 
 from framewell.sources.snapshot import TABLES
-from tests.builders import arrow_table, box, detection, feed_record, field, fields, framed, raw_object
+from tests.builders import (
+    arrow_table,
+    box,
+    detection,
+    feed_record,
+    field,
+    fields,
+    framed,
+    raw_object,
+)
 
 SESSIONS = ["gate", "Gate", "north lot", "50%+[2]", "café", "café", "_x", "a:b", ".."]
 CLIPS = ["c1", "c2", "C1", "", ".c", "c.klv", "￮", "\U0001f697", "é" * 127, 'q"\\']
 TIERS = ["hits"] * 4 + ["near_misses"] * 4 + ["Hits", "\U0001f6a6", "a_rather_long_tier"]
-CLASSES = ["person"] * 5 + ["car"] * 3 + ["bus", "Person", "person ", "", "cart, 'flat'", "\U0001f415"]
+ODD_CLASSES = ["Person", "person ", "", "cart, 'flat'", "\U0001f415"]
+CLASSES = ["person"] * 5 + ["car"] * 3 + ["bus", *ODD_CLASSES]
+ENDINGS = {".klv": 0.8, "_again.klv": 0.3, ".KLV": 0.05, "/1.klv": 0.05}
+EXTRA_FIELDS = [field(0, b""), field(255, b"\xff" * 255), field(4, "fox"), field(3, 5)]
 FLOAT_MAX = 3.4028234663852886e38
 ODD_NUMBERS = [math.nan, math.inf, -math.inf, -1.0, -0.001, 1.5, 1e20, FLOAT_MAX, -FLOAT_MAX, 1e-40]
 CONFIDENCES = [0.0, 0.03125, 0.125, 0.375, 0.5, 0.5, 0.7, 0.7, 0.94995, 0.95, 1.0]
@@ -114,10 +126,11 @@ class _Maker:
         frame = 0
         for _ in range(self.pick([1, 1, 2, 3, 5, 5, 14])):
             corners = box(x, y, width=self.pick([30, 60, 120]), height=60)
+            on_time = start + frame * timedelta(seconds=0.25)
             row = detection(
                 **clip,
                 frame_id=min(first_frame + frame, 2**31 - 1),
-                timestamp=self.instant() if self.sometimes(0.01) else start + frame * timedelta(seconds=0.25),
+                timestamp=self.instant() if self.sometimes(0.01) else on_time,
                 track_id=track_id,
                 class_name=self.pick(CLASSES) if self.sometimes(0.15) else class_name,
                 confidence=self.number(self.pick(CONFIDENCES)),
@@ -144,7 +157,7 @@ class _Maker:
         parts = fields(**{**row, "timestamp": self.time_text(row["timestamp"], 0.003)})
         self.random.shuffle(parts)
         if self.sometimes(0.1):
-            extra = self.pick([field(0, b""), field(255, b"\xff" * 255), field(4, "fox"), field(3, 5)])
+            extra = self.pick(EXTRA_FIELDS)
             parts.insert(self.random.randrange(len(parts)), extra)
         return framed(b"".join(parts))
 
@@ -172,14 +185,15 @@ class _Maker:
         for clip in clips:
             prefix = self.pick(["raw/"] * 6 + ["staging/"])
             stem = "{}{session_id}/{tier}/{clip_id}".format(prefix, **clip)
-            for ending, share in {".klv": 0.8, "_again.klv": 0.3, ".KLV": 0.05, "/1.klv": 0.05}.items():
+            for ending, share in ENDINGS.items():
                 if self.sometimes(share):
-                    objects[stem + ending] = self.clip_file(clip if self.sometimes(0.9) else self.clip())
+                    named = clip if self.sometimes(0.9) else self.clip()
+                    objects[stem + ending] = self.clip_file(named)
             if self.sometimes(0.8):
                 objects[stem + ".ts"] = None
             times[stem + ".klv"] = self.instant()
             times[stem + ".ts"] = self.instant([times[stem + ".klv"]])
-        return [raw_object(key, data, times.get(key) or self.instant()) for key, data in objects.items()]
+        return [raw_object(key, objects[key], times.get(key) or self.instant()) for key in objects]
 
     def ledger_files(self, objects):
         lines = list(ODD_LINES)
@@ -192,7 +206,8 @@ class _Maker:
         return [
             {
                 "file_key": f"catalog/_manifest/{first}.jsonl",
-                "body": self.pick(["\n", "\r\n"]).join(lines[first : first + 3]) + self.pick(["", "\n"]),
+                "body": self.pick(["\n", "\r\n"]).join(lines[first : first + 3])
+                + self.pick(["", "\n"]),
             }
             for first in range(0, len(lines) + 3, 3)
         ]

@@ -4,6 +4,7 @@ import math
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from framewell.sources.snapshot import TABLES
 
@@ -14,6 +15,12 @@ def rows_of(frame, *columns):
     return list(zip(*(column.to_pylist() for column in result.columns), strict=True))
 
 
+def stored_rows(folder, *columns):
+    """Read some columns of the Parquet files under a folder without Spark, sorted."""
+    rows = pq.read_table(folder, columns=list(columns)).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
+
+
 def duckdb_table(snapshot, statement):
     with duckdb.connect() as connection:
         for name in TABLES:
