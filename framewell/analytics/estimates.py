@@ -39,7 +39,7 @@ class DistinctSketches:
         self._table.upsert(tracks.groupBy("date", "class_name").agg(*sketches))
 
     def trailing(self, days: int = 7) -> DataFrame:
-        """Estimate distinct `tracks` and `sessions` over the `days` that end on each stored date."""
+        """Estimate distinct `tracks` and `sessions` over the `days` up to each stored date."""
         estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _SKETCHED]
         return (
             self._table.read()

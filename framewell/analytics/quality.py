@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewell.functions.boxes import PICTURE, has_proper_box
@@ -10,7 +10,7 @@ from framewell.functions.instants import SECOND, micros_between, now_or, utc_day
 from framewell.functions.keys import RAW_PREFIX, VIDEO_ENDING, discover_clips, video_key
 from framewell.functions.numbers import has_valid_confidence
 from framewell.operators.sequences import steps
-from framewell.operators.validate import check_packets, count_packets
+from framewell.operators.validate import check_packets, count_packets, judge_files
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, HITS, NEAR_MISSES
 from framewell.wire import TAGS
 
@@ -119,6 +119,27 @@ def path_mismatches(files: DataFrame, listing: DataFrame, prefix: str = RAW_PREF
     )
 
 
+def fault_summary(files: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
+    """Total each session's faulty files by their first fault, to show which cameras need repair.
+
+    `file_share` is their share of the session's readable files, `good_packets` what they hold
+    before the fault, and `example_key` the least of their keys.
+    """
+    verdicts = judge_files(files.where(F.col("content").isNotNull()))
+    session_files = F.sum("files").over(Window.partitionBy("session_id"))
+    return (
+        discover_clips(verdicts, prefix)
+        .groupBy("session_id", "fault")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("good_packets").alias("good_packets"),
+            F.min("key").alias("example_key"),
+        )
+        .withColumn("file_share", F.col("files") / session_files)
+        .dropna(subset="fault")
+    )
+
+
 def tag_census(files: DataFrame) -> DataFrame:
     """Count every tag in the sound files, given as `key`, `modified_at` and `content`.
 

@@ -13,6 +13,7 @@ never shuffled or stored. Clips and boxes travel as 64-bit hashes of their ident
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

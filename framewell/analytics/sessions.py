@@ -62,7 +62,9 @@ def session_overview(detections: DataFrame) -> DataFrame:
     )
 
 
-def activity_episodes(detections: DataFrame, max_pause: timedelta = timedelta(minutes=5)) -> DataFrame:
+def activity_episodes(
+    detections: DataFrame, max_pause: timedelta = timedelta(minutes=5)
+) -> DataFrame:
     """Merge a session's clips into numbered episodes wherever at most `max_pause` parts them."""
     totals = ["clips", "near_miss_clips", "detections"]
     clips = clip_spans(detections).withColumns(

@@ -110,16 +110,19 @@ def reconcile(
 
 def load_latency(listing: DataFrame, entries: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     """Give per upload day the exact median, 95th percentile and longest wait for a load."""
-    wait = micros_between("modified_at", "processed_at")
+    files = listing.where(is_clip_key(F.col("key"), prefix))
+    files = files.withColumn("upload_date", utc_day("modified_at"))
     waits = materialize(
-        listing.where(is_clip_key(F.col("key"), prefix))
-        .join(entries.distinct(), "key", "left")
-        .groupBy("key", utc_day("modified_at").alias("upload_date"))
-        .agg(F.min(F.when(wait >= 0, wait)).alias("wait"))
+        files.join(entries.distinct(), "key")
+        .where(F.col("processed_at") >= F.col("modified_at"))
+        .groupBy("key", "upload_date")
+        .agg(F.min(micros_between("modified_at", "processed_at")).alias("wait"))
         .drop("key")
     )
-    counts = waits.groupBy("upload_date").agg(
-        F.count("*").alias("files"), F.count("wait").alias("loaded")
+    counts = (
+        files.unionByName(waits, allowMissingColumns=True)
+        .groupBy("upload_date")
+        .agg(F.count("key").alias("files"), F.count("wait").alias("loaded"))
     )
     seconds = [
         F.max(F.when(F.col("percent") == percent, F.col("wait") / SECOND)).alias(name)

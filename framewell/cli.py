@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewell.analytics.clips import days_before, find_clips, run_sql
+from framewell.analytics.clips import run_sql
 from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs import load, maintenance, report
 from framewell.plans.registry import all_plans
@@ -92,17 +92,15 @@ def register(spark: SparkSession, args: Namespace) -> None:
 
 def clips(spark: SparkSession, args: Namespace) -> None:
     """List clips, newest first, each with the key of its video."""
-    summaries = find_clips(
-        open_catalog(spark, _catalog(spark, args).location),
+    report.report_clips(
+        spark,
+        _catalog(spark, args).location,
+        args.output,
         tier=args.tier,
         class_name=args.class_name,
-        since=None if args.days is None else days_before(args.days),
+        days=args.days,
         raw_prefix=args.raw_prefix,
     )
-    if args.output:
-        report.write_listing(summaries, args.output)
-    else:
-        report.print_listing(summaries)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

@@ -17,6 +17,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# How this library writes time text itself.
+ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+
 _DATE = r"(?<year>(?!0000)\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
 _CLOCK = (
     r"(?<hour>[01]\d|2[0-3])(?<colon>:?)(?<minute>[0-5]\d)"

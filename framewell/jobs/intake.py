@@ -73,6 +73,30 @@ def quarantine_files(verdicts: DataFrame, catalog_location: Location) -> None:
     set_aside(faulty, catalog_location / "_quarantine" / "clip_files", ["key", "fault"])
 
 
+def _first_fault(packets: DataFrame) -> Row | None:
+    faults = packets.where(F.col("fault") != UNAVAILABLE).select("key", "packet_index", "fault")
+    return faults.orderBy("key", "packet_index").first()
+
+
+def _claims(packets: DataFrame, halt: Row | None) -> DataFrame:
+    """Count each file's `packets` per clip-day, with the `status` and `fault` of the whole file."""
+    key, fault = F.col("key"), F.col("fault")
+    halting_key = F.lit(halt and halt.key).cast("string")
+    status = (
+        F.when(fault == UNAVAILABLE, UNAVAILABLE)
+        .when(key == halting_key, "halted")
+        .when(key > halting_key, "waiting")
+        .when(fault.isNotNull(), "failed")
+        .when(F.col("packets") == 0, "empty")
+        .otherwise("loaded")
+    )
+    return (
+        count_packets(packets, *CLIP_DAY)
+        .select("key", *CLIP_DAY, "packets", status.alias("status"), "fault")
+        .withColumn("fault", F.when(F.col("status").isin("failed", "halted"), fault))
+    )
+
+
 def take_in(
     files: DataFrame,
     *,
@@ -87,31 +111,18 @@ def take_in(
     rows from the first through the last date are taken, though files are still judged whole.
     `earlier_claims` lets files from other batches compete, by `key` and clip-day.
     """
-    key, fault = F.col("key"), F.col("fault")
-    is_faulty = fault != UNAVAILABLE
+    key = F.col("key")
     packets = (
         check_packets(files.select("key", "content"))
         .withColumn("tier", tier_of(key))
         .select("key", "packet_index", "fault", *catalog_columns())
     )
     if dates is not None:
-        packets = packets.where(F.col("date").between(*dates) | fault.isNotNull())
+        packets = packets.where(F.col("date").between(*dates) | F.col("fault").isNotNull())
     packets = materialize(packets)
 
-    status = F.when(fault == UNAVAILABLE, UNAVAILABLE)
-    first_fault = None
-    if strict:
-        faults = packets.where(is_faulty).select("key", "packet_index", "fault")
-        first_fault = faults.orderBy("key", "packet_index").first()
-    if first_fault is not None:
-        status = status.when(key == first_fault.key, "halted").when(key > first_fault.key, "waiting")
-    status = status.when(is_faulty, "failed").when(F.col("packets") == 0, "empty").otherwise("loaded")
-
-    claims = (
-        count_packets(packets, *CLIP_DAY)
-        .select("key", *CLIP_DAY, "packets", status.alias("status"), "fault")
-        .withColumn("fault", F.when(F.col("status").isin("failed", "halted"), fault))
-    )
+    first_fault = _first_fault(packets) if strict else None
+    claims = _claims(packets, first_fault)
     bids = claims.where(F.col("status") == "loaded").select("key", *CLIP_DAY)
     if earlier_claims is not None:
         bids = bids.unionByName(earlier_claims.join(bids, list(CLIP_DAY), "left_semi"))

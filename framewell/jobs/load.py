@@ -105,10 +105,10 @@ def sync(
     area = area or FolderArea(spark, root)
     catalog, ledger = Catalog(spark, root / catalog_prefix), Ledger(spark, root / catalog_prefix)
     listed = _clip_listing(area, raw_prefix).select("key")
-    recorded = ledger.entries(strict=strict_ledger).select("key")
+    recorded = ledger.keys(strict=strict_ledger)
 
     if dry_run:
-        marked = listed.join(recorded.distinct().withColumn("done", F.lit(True)), "key", "left")
+        marked = listed.join(recorded.withColumn("done", F.lit(True)), "key", "left")
         status = F.when(F.col("done"), "already_done").otherwise("pending")
         return SyncResult(_unread(marked, status), no_rows(spark, DETECTIONS).select(*CLIP_DAY))
 
@@ -140,7 +140,7 @@ def reload_changed(
     the rows it put into the catalog and the rows that those replaced.
     """
     ledger = Ledger(catalog.spark, catalog.location)
-    loads = ledger.keys().select("key", F.col("last_processed_at").alias("processed_at"))
+    loads = ledger.marks().select("key", F.col("last_processed_at").alias("processed_at"))
     changed = materialize(
         _clip_listing(area, raw_prefix)
         .join(loads, "key")
@@ -215,4 +215,4 @@ def write_off(
 ) -> None:
     """Give up on an old backlog: record its files as processed without loading them."""
     old = _clip_listing(area, raw_prefix).where(F.col("modified_at") < as_utc(uploaded_before))
-    ledger.append(materialize(old.select("key").join(ledger.entries(), "key", "left_anti")), now)
+    ledger.append(materialize(old.select("key").join(ledger.keys(), "key", "left_anti")), now)

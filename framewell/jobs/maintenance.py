@@ -1,14 +1,16 @@
-"""Upkeep of a stored catalog: applying reprocessed clips, removing orphans, merging files."""
+"""Upkeep of a stored catalog: reprocessed clips, orphans, lost clip files and small files."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewell.functions.keys import RAW_PREFIX, VIDEO_ENDING, video_key
-from framewell.schema import CLIP_DAY
+from framewell.functions.keys import RAW_PREFIX, VIDEO_ENDING, clip_key, video_key
+from framewell.operators.encode import encode_detections
+from framewell.schema import CLIP, CLIP_DAY
 from framewell.sources.catalog import Catalog, Change, data_file, in_storage_order, scanned_file
-from framewell.sources.location import unique_name
-from framewell.sources.raw_area import RawArea
+from framewell.sources.location import Location, unique_name
+from framewell.sources.quarantine import set_aside
+from framewell.sources.raw_area import FolderArea, RawArea
 from framewell.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -43,6 +45,25 @@ def remove_orphans(catalog: Catalog, area: RawArea, raw_prefix: str = RAW_PREFIX
     return removed
 
 
+def restore_clip_files(
+    detections: DataFrame, area: RawArea, root: str | Location, raw_prefix: str = RAW_PREFIX
+) -> DataFrame:
+    """Rebuild the clip files that `area` has lost from their catalog rows, and return them.
+
+    They are stored under `root`, so that the raw area can again rebuild the whole catalog. A clip
+    with a row that no packet can hold is listed in `_quarantine/unrestorable` instead.
+    """
+    root = Location(detections.sparkSession, root)
+    clips = detections.select(*CLIP).distinct().withColumn("key", clip_key(raw_prefix))
+    lost = materialize(clips.join(area.listing(raw_prefix), "key", "left_anti").drop("key"))
+    files, rejects = encode_detections(detections.join(lost, list(CLIP), "left_semi"), raw_prefix)
+    unrestorable = materialize(rejects.select(*CLIP, "reason").distinct())
+    files = materialize(files.join(unrestorable, list(CLIP), "left_anti"))
+    FolderArea(root.spark, root).store(files, raw_prefix)
+    set_aside(unrestorable, root / "_quarantine" / "unrestorable", unrestorable.columns)
+    return files
+
+
 def compact_catalog(catalog: Catalog, target_bytes: int = TARGET_FILE_BYTES) -> Change:
     """Merge the small files of each date folder into files of about `target_bytes`.
 

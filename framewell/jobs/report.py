@@ -60,17 +60,24 @@ def print_listing(summaries: DataFrame) -> None:
 def report_clips(
     spark: SparkSession,
     catalog_location: str | Location,
-    destination: str | Location,
+    destination: str | Location | None = None,
     *,
     tier: str | None = None,
     class_name: str | None = None,
     days: int | None = None,
     now: datetime | None = None,
     raw_prefix: str = RAW_PREFIX,
-) -> DataFrame:
-    """List a catalog's clips as text, optionally for one tier, one class and the last days."""
+) -> None:
+    """List a catalog's clips, optionally for one tier, one class and the last days.
+
+    The text is written to the folder `destination`, or printed if there is none.
+    """
     since = None if days is None else days_before(days, now)
     rows = filter_detections(
         open_catalog(spark, catalog_location), tier=tier, class_name=class_name, since=since
     )
-    return write_listing(summarize_clips(rows, raw_prefix), destination)
+    summaries = summarize_clips(rows, raw_prefix)
+    if destination is None:
+        print_listing(summaries)
+    else:
+        write_listing(summaries, destination)

@@ -57,7 +57,9 @@ def predict_classes(detections: DataFrame, train_before: datetime, seed: int = 0
     else:
         classes = StringIndexer(inputCol="main_class", outputCol="label").fit(earlier)
         forest = RandomForestClassifier(numTrees=8, maxDepth=8, minInstancesPerNode=3, seed=seed)
-        names = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes.labels)
+        names = IndexToString(
+            inputCol="prediction", outputCol="predicted_class", labels=classes.labels
+        )
         commonest = classes.labels[0]
         scored = names.transform(forest.fit(classes.transform(earlier)).transform(later))
 

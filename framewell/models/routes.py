@@ -19,14 +19,12 @@ _SETTLED_PX = 2.0
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """Number the centre closest to `endpoints`, without the shortcuts that k-means takes."""
 
-    def squared_distance(centre: Column) -> Column:
+    def candidate(centre: Column, route: Column) -> Column:
         squares = F.zip_with("endpoints", centre, lambda a, b: (a - b) * (a - b))
-        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        total = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(total, route.alias("route"))
 
-    ranked = F.transform(
-        _literal(centres), lambda centre, route: F.struct(squared_distance(centre), route.alias("route"))
-    )
-    return F.array_min(ranked)["route"]
+    return F.array_min(F.transform(_literal(centres), candidate))["route"]
 
 
 def _literal(centres: Sequence[Sequence[float]]) -> Column:

@@ -119,7 +119,8 @@ def _decode_batch(files: pa.RecordBatch, added: pa.Schema) -> Iterator[pa.Record
 
     def rows(file: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
         decoded = [columns.get(field.name, pa.nulls(len(file), field.type)) for field in added]
-        return pa.record_batch(carried.take(file).columns + decoded, carried.schema.names + added.names)
+        names = carried.schema.names + added.names
+        return pa.record_batch(carried.take(file).columns + decoded, names)
 
     # The padding lets a cut-off length or number be read before it is found to be cut off.
     contents = content.fill_null(b"").to_pylist()

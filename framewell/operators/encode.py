@@ -1,11 +1,15 @@
-"""Turns feed records into clip files, with Spark's own functions alone."""
+"""Turns feed records or catalog rows into clip files, with Spark's own functions alone."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from framewell.functions.instants import ISO_FORMAT
 from framewell.functions.keys import RAW_PREFIX, clip_key
 from framewell.operators.validate import check_encodable
-from framewell.schema import CLIP
+from framewell.schema import CLIP, CORNERS, MEASUREMENTS
+from framewell.session import configure
 from framewell.wire import INTEGER_FIELDS, NUMBER_BYTES, TAGS, TEXT_FIELDS
 
 
@@ -28,24 +32,38 @@ def _field(name: str) -> Column:
     return F.concat(F.lit(bytes([tag, NUMBER_BYTES])), _big_endian(number, NUMBER_BYTES))
 
 
-def encode_clips(feed: DataFrame, prefix: str = RAW_PREFIX) -> tuple[DataFrame, DataFrame]:
+def encode_clips(
+    feed: DataFrame, prefix: str = RAW_PREFIX, order: Sequence[str] = ("feed_id",)
+) -> tuple[DataFrame, DataFrame]:
     """Split feed records into clip files and rejects with a `reason`.
 
-    A file has its clip's ids, `key`, `packets` and `content`, with one packet per record in order
-    of `feed_id`. Text is written unchanged; a value that does not fit is rejected, never cut.
+    A file has its clip's ids, `key`, `packets` and `content`, with one packet per record in the
+    given `order`. Text is written unchanged; a value that does not fit is rejected, never cut.
     A file is a single value, so Spark's limit of 2 GiB per value applies to it.
     """
     records = check_encodable(feed)
     accepted = F.col("reason").isNull()
     files = (
         records.where(accepted)
-        .select(*CLIP, "feed_id", F.concat(*map(_field, TAGS)).alias("payload"))
+        .withColumn("payload", F.concat(*map(_field, TAGS)))
         .withColumn("packet", F.concat(_big_endian(F.length("payload"), 2), "payload"))
         .groupBy(*CLIP)
         .agg(
             F.count("*").alias("packets"),
-            F.expr("listagg(packet) WITHIN GROUP (ORDER BY feed_id)").alias("content"),
+            F.expr(f"listagg(packet) WITHIN GROUP (ORDER BY {', '.join(order)})").alias("content"),
         )
         .select(*CLIP, clip_key(prefix).alias("key"), "packets", "content")
     )
     return files, records.where(~accepted).select(*feed.columns, "reason")
+
+
+def encode_detections(
+    detections: DataFrame, prefix: str = RAW_PREFIX
+) -> tuple[DataFrame, DataFrame]:
+    """Like `encode_clips` for catalog rows, in frame order. Loading the files gives those rows."""
+    configure(detections.sparkSession)
+    records = detections.withColumns(
+        {"timestamp": F.date_format("timestamp", ISO_FORMAT), "bbox": F.array(*CORNERS)}
+    )
+    order = ["frame_id", "timestamp", "track_id", "class_name", *MEASUREMENTS]
+    return encode_clips(records, prefix, order)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from framewell.functions.evaluation import evaluated_once
 from framewell.functions.instants import with_parsed_time
 
+# Nearly every line is as a load wrote it. Its strings are then what stands between the quotes.
+_PLAIN_STRING = r'"[^"\\\p{Cntrl}]*"'
+_PLAIN_ENTRY = rf'\A\{{"key": ?{_PLAIN_STRING}, ?"processed_at": ?{_PLAIN_STRING}\}}\z'
+
 # Variants keep a member's JSON type, where a string column would turn `7` into "7".
 _OBJECTS = "array<struct<key: variant, processed_at: variant, line_hash: bigint>>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -19,9 +23,10 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # if the line is one value and nothing else.
 _WRAPPED_LINE = """concat('[', line, ',{"line_hash":', xxhash64(line), '}]')"""
 _STRING_MEMBER = """
-    CASE WHEN get(objects, 1).line_hash = xxhash64(line)
-          AND schema_of_variant(get(objects, 0).{0}) = 'STRING'
-         THEN CAST(get(objects, 0).{0} AS STRING) END
+    CASE WHEN objects IS NULL THEN split_part(line, '"', {part})
+         WHEN get(objects, 1).line_hash = xxhash64(line)
+          AND schema_of_variant(get(objects, 0).{name}) = 'STRING'
+         THEN CAST(get(objects, 0).{name} AS STRING) END
 """
 
 
@@ -33,14 +38,14 @@ def split_lines(files: DataFrame) -> DataFrame:
 
 def _with_members(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `key` and `time_text`. The key is null for a damaged line."""
-    objects = evaluated_once(F.from_json(F.expr(_WRAPPED_LINE), _OBJECTS, _STANDARD_JSON))
+    parsed = F.coalesce(F.from_json(F.expr(_WRAPPED_LINE), _OBJECTS, _STANDARD_JSON), F.array())
     return (
         lines.where(r"line RLIKE '[^ \t]'")
-        .withColumn("objects", objects)
+        .withColumn("objects", evaluated_once(F.when(~F.col("line").rlike(_PLAIN_ENTRY), parsed)))
         .selectExpr(
             "*",
-            f"{_STRING_MEMBER.format('key')} AS key",
-            f"{_STRING_MEMBER.format('processed_at')} AS time_text",
+            f"{_STRING_MEMBER.format(name='key', part=4)} AS key",
+            f"{_STRING_MEMBER.format(name='processed_at', part=8)} AS time_text",
         )
     )
 
@@ -53,6 +58,11 @@ def entries(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_keys(lines: DataFrame) -> DataFrame:
+    """Return each recorded `key` once, without the cost of reading times."""
+    return _with_members(lines).select("key").dropna().distinct()
+
+
 def damaged(lines: DataFrame) -> DataFrame:
     """Keep the damaged lines, with their columns unchanged."""
     return _with_members(lines).where("key IS NULL").select(*lines.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewell.functions.instants import micros_between, time_slot
+from framewell.operators.skew import join_totals
 
 _BITS_PER_LEVEL = 4
 
@@ -61,7 +62,7 @@ def overlapping_pairs(spans: DataFrame, key: str, identity: Sequence[str]) -> Da
     )
     levels = spans.groupBy(key).agg(F.collect_set(level).alias("levels"))
     starts = (
-        spans.join(levels, key)
+        join_totals(spans, levels, [key])
         .withColumn("level", F.explode("levels"))
         .select(key, "level", cell(start).alias("cell"), F.col("span").alias("later"))
     )

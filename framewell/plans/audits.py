@@ -37,3 +37,8 @@ def packet_path_mismatch(spark: SparkSession, snapshot: str) -> DataFrame:
 def packet_tag_census(spark: SparkSession, snapshot: str) -> DataFrame:
     """Count every tag in use, unknown ones included, to notice a changing wire format."""
     return quality.tag_census(discover_clips(read_table(spark, snapshot, "raw_objects")))
+
+
+def camera_fault_summary(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Show which cameras write faulty files, with which faults and how often."""
+    return quality.fault_summary(raw_area(spark, snapshot).clip_files(RAW_PREFIX))

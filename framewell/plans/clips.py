@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from framewell.analytics import clips, sessions
 from framewell.jobs.report import write_listing
 from framewell.plans.inputs import NOW, TODAY, detections
+from framewell.schema import HITS
 from framewell.sources.scratch import scratch_folder
 from framewell.sources.snapshot import read_table
 
@@ -48,6 +49,12 @@ def clips_in_range(spark: SparkSession, snapshot: str) -> DataFrame:
     return clips.find_clips(detections(spark, snapshot), since=since, until=until)
 
 
+def clips_combined(spark: SparkSession, snapshot: str) -> DataFrame:
+    """List the hits of the last thirty days that show a car: tier, class and time at once."""
+    since = clips.days_before(30, NOW)
+    return clips.find_clips(detections(spark, snapshot), tier=HITS, class_name="car", since=since)
+
+
 def clip_search_batch(spark: SparkSession, snapshot: str) -> DataFrame:
     """Answer all saved searches in one scan."""
     searches = read_table(spark, snapshot, "clip_searches")

@@ -38,9 +38,14 @@ def raw_area(spark: SparkSession, snapshot: str) -> TableArea:
     return TableArea(read_table(spark, snapshot, "raw_objects"))
 
 
+def numbered_ledger_lines(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Read the lines of the snapshot's ledger, each with its file and number."""
+    return ledger_lines.split_lines(read_table(spark, snapshot, "ledger_files"))
+
+
 def ledger_entries(spark: SparkSession, snapshot: str) -> DataFrame:
     """Read the entries of the snapshot's ledger."""
-    return ledger_lines.entries(ledger_lines.split_lines(read_table(spark, snapshot, "ledger_files")))
+    return ledger_lines.entries(numbered_ledger_lines(spark, snapshot))
 
 
 class Site:

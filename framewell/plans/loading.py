@@ -97,13 +97,14 @@ def sync_scheduled_passes(spark: SparkSession, snapshot: str) -> DataFrame:
 
     def run_pass(number: int, now: datetime) -> DataFrame:
         uploaded = TableArea(objects.where(F.col("modified_at") < now))
-        written = sync(spark, site.root, area=uploaded, now=now).clip_days.groupBy("date").count()
+        written = sync(spark, site.root, area=uploaded, now=now).clip_days
         return materialize(
             site.catalog.read()
-            .groupBy(F.lit(number).alias("pass_no"), "date")
+            .groupBy("date")
             .agg(F.count("*").alias("detections"), F.count_distinct(*CLIP).alias("clips"))
-            .join(written, "date", "left")
-            .select("pass_no", "date", "detections", "clips", F.zeroifnull("count").alias("clips_written"))
+            .join(written.groupBy("date").agg(F.count("*").alias("clips_written")), "date", "left")
+            .fillna(0, "clips_written")
+            .select(F.lit(number).alias("pass_no"), "*")
         )
 
     return reduce(DataFrame.unionByName, [run_pass(*step) for step in enumerate(SCHEDULE, 1)])

@@ -10,7 +10,15 @@ from framewell.jobs.load import write_off
 from framewell.jobs.maintenance import apply_rewrites, compact_catalog, remove_orphans
 from framewell.jobs.summary_table import SummaryTable
 from framewell.operators import ledger_lines
-from framewell.plans.inputs import MONTH_START, NOW, TODAY, Site, detections, raw_area
+from framewell.plans.inputs import (
+    MONTH_START,
+    NOW,
+    TODAY,
+    Site,
+    detections,
+    numbered_ledger_lines,
+    raw_area,
+)
 from framewell.schema import CLIP, HITS, NEAR_MISSES
 from framewell.sources.catalog import Catalog
 from framewell.sources.named_table import drop_table, register_table
@@ -147,12 +155,12 @@ def ledger_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     """Read the ledger folder into its keys, setting damaged lines aside."""
     ledger = Site(spark, snapshot).with_ledger().ledger
     ledger.quarantine_damaged_lines()
-    return ledger.keys()
+    return ledger.marks()
 
 
 def ledger_damaged_lines(spark: SparkSession, snapshot: str) -> DataFrame:
     """Locate the ledger lines that would stop a strict read, by file and line number."""
-    return ledger_lines.damaged(ledger_lines.split_lines(read_table(spark, snapshot, "ledger_files")))
+    return ledger_lines.damaged(numbered_ledger_lines(spark, snapshot))
 
 
 def ledger_append(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -160,7 +168,7 @@ def ledger_append(spark: SparkSession, snapshot: str) -> DataFrame:
     ledger, area = Site(spark, snapshot).with_ledger().ledger, raw_area(spark, snapshot)
     for _ in range(2):
         write_off(area, ledger, MONTH_START, now=NOW)
-    return ledger.keys().select("key", "marks", F.col("last_processed_at").alias("processed_at"))
+    return ledger.marks().select("key", "marks", F.col("last_processed_at").alias("processed_at"))
 
 
 def ledger_compaction(spark: SparkSession, snapshot: str) -> DataFrame:

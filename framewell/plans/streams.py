@@ -22,7 +22,8 @@ WATCHED_ZONE = Zone(left=320, top=360, right=960, bottom=720)
 def sync_file_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load clip files as they arrive, with one restart, and list the catalog's clip-days."""
     job = partial(ingest.load_arriving_files, catalog_location=scratch_folder(spark))
-    return summarize_clip_days(replay(read_table(spark, snapshot, "raw_objects"), job, restart=True))
+    rows = replay(read_table(spark, snapshot, "raw_objects"), job, restart=True)
+    return summarize_clip_days(rows)
 
 
 def stream_feed_to_catalog(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -40,7 +41,8 @@ def stream_feed_health(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def stream_near_miss_clips(spark: SparkSession, snapshot: str) -> DataFrame:
     """Keep last week's near-miss clips current while detections arrive."""
-    job = partial(views.follow_near_misses, location=scratch_folder(spark), since=days_before(7, NOW))
+    since = days_before(7, NOW)
+    job = partial(views.follow_near_misses, location=scratch_folder(spark), since=since)
     return replay(detections(spark, snapshot), job)
 
 

@@ -9,6 +9,7 @@ from framewell.analytics.clips import days_before
 from framewell.functions.keys import RAW_PREFIX, discover_clips
 from framewell.jobs import feed
 from framewell.jobs.load import validate_files
+from framewell.jobs.maintenance import restore_clip_files
 from framewell.operators.decode import decode_packets
 from framewell.plans.inputs import NOW, TODAY, Site, detections, ledger_entries, listing, raw_area
 from framewell.sources.scratch import scratch_folder
@@ -35,9 +36,15 @@ def packet_export(spark: SparkSession, snapshot: str) -> DataFrame:
     return feed.export_clips(read_table(spark, snapshot, "edge_feed"), scratch_folder(spark))
 
 
+def clip_file_restore(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Rebuild from the catalog the clip files that are missing from the raw area."""
+    area = raw_area(spark, snapshot)
+    return restore_clip_files(detections(spark, snapshot), area, scratch_folder(spark))
+
+
 def normalize_detections(spark: SparkSession, snapshot: str) -> DataFrame:
     """Turn the feed's loadable records into catalog rows, and quarantine the others."""
-    return feed.normalize(read_table(spark, snapshot, "edge_feed"), scratch_folder(spark) / "rejects")
+    return feed.normalize(read_table(spark, snapshot, "edge_feed"), scratch_folder(spark))
 
 
 def raw_storage_usage(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -203,7 +203,7 @@ class Catalog:
         folders = [f"date={day}" for day in sorted(set(dates).intersection(self.dates()))]
         if not folders:
             return []
-        stored = self.read_files(folders).select(*CLIP_DAY, scanned_file())
+        stored = self.read_files(folders).select(*CLIP_DAY, scanned_file()).distinct()
         holding = stored.join(clip_days, list(CLIP_DAY), "left_semi").select("date", "file_name")
         return sorted(data_file(*row) for row in holding.distinct().collect())
 

@@ -100,4 +100,4 @@ class KeyedTable:
         if keys is None:
             return rows
         shared = [name for name in self._key if name in keys.columns]
-        return rows.join(keys.select(*shared), shared, "left_semi")
+        return rows.join(keys.select(*shared).distinct(), shared, "left_semi")

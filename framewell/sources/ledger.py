@@ -5,14 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewell.functions.instants import now_or
+from framewell.functions.instants import ISO_FORMAT, now_or
 from framewell.operators import ledger_lines
 from framewell.session import no_rows
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
 
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
-
 
 class DamagedLedgerError(ValueError):
     """A strict read met a line that is neither blank nor an entry."""
@@ -31,12 +29,13 @@ class Ledger:
 
         Damaged lines mark nothing; with `strict`, one of them fails the read.
         """
-        lines = self._lines()
-        if strict and (damaged := ledger_lines.damaged(lines).first()):
-            raise DamagedLedgerError(f"{damaged.file_key} has a damaged line: {damaged.line!r}")
-        return ledger_lines.entries(lines)
+        return ledger_lines.entries(self._lines(strict=strict))
 
     def keys(self, *, strict: bool = False) -> DataFrame:
+        """Return the `key` of the entries, once each."""
+        return ledger_lines.distinct_keys(self._lines(strict=strict))
+
+    def marks(self, *, strict: bool = False) -> DataFrame:
         """Return one row per recorded key, with how often and when it was recorded."""
         return ledger_lines.marks_per_key(self.entries(strict=strict))
 
@@ -69,15 +68,18 @@ class Ledger:
         self._write(entries.groupBy("key").agg(F.max("processed_at").alias("processed_at")))
         self.folder.move_files(names, self._catalog / "_history" / unique_name() / "ledger")
 
-    def _lines(self) -> DataFrame:
+    def _lines(self, *, strict: bool = False) -> DataFrame:
         if not self.folder.exists():
             return no_rows(self.spark, "file_key string, line string")
-        return self._read([self.folder.pattern])
+        lines = self._read([self.folder.pattern])
+        if strict and (damaged := ledger_lines.damaged(lines).first()):
+            raise DamagedLedgerError(f"{damaged.file_key} has a damaged line: {damaged.line!r}")
+        return lines
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_key"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_key",
+            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
 
     def _quarantine(self, lines: DataFrame) -> None:
@@ -94,7 +96,7 @@ class Ledger:
             return []
         drafts = self._catalog / "_history" / unique_name()
         writer = entries.orderBy("key").write.option("timeZone", "UTC")
-        writer.json(str(drafts), timestampFormat=_TIME_FORMAT)
+        writer.json(str(drafts), timestampFormat=ISO_FORMAT)
         names = drafts.glob()
         self.folder.make_folder()
         for name in names:

@@ -49,4 +49,5 @@ def follow_dwell_alerts(
         rows = changed.join(raised, list(TRACK), "left").fillna(batch, "raised_in_batch")
         alerts.upsert(rows, batch)
 
-    return RunningJob(start_stream(lingering, store, location / "_progress", **trigger), alerts.read)
+    query = start_stream(lingering, store, location / "_progress", **trigger)
+    return RunningJob(query, alerts.read)

@@ -48,7 +48,7 @@ def follow_bursts(
 
     def store(changed: DataFrame, batch: int) -> None:
         changed = slots.upsert(changed, batch)
-        touched = slots.read(keys=changed.select("session_id").distinct())
+        touched = slots.read(keys=changed.select("session_id"))
         bursts.upsert(_draw_bursts(touched, gap), batch)
 
     return RunningJob(start_stream(totals, store, location / "_progress", **trigger), bursts.read)

@@ -18,12 +18,13 @@ from framewell.sources.location import Location
 from framewell.sources.scratch import materialize
 from framewell.streaming.runner import RunningJob, start_stream
 
+_ADDED_ON_ARRIVAL = ("feed_id", "received_at")
 _COUNTS = ("received", "rejected", "late", "resent")
 
 
 def _fingerprint() -> Column:
     """Hash all that a camera sent. Adding zero makes -0.0 and 0.0 the same value."""
-    content = {name: F.col(name) for name in EDGE_FEED.names if name not in ("feed_id", "received_at")}
+    content = {name: F.col(name) for name in EDGE_FEED.names if name not in _ADDED_ON_ARRIVAL}
     content["confidence"] += 0.0
     content["bbox"] = F.transform("bbox", lambda corner: corner + 0.0)
     text = F.to_json(F.struct(*(value.alias(name) for name, value in content.items())))
@@ -45,7 +46,7 @@ def _new_originals(records: DataFrame, known: DataFrame) -> DataFrame:
     earliest = (
         records.dropna(subset="fingerprint")
         .groupBy("fingerprint")
-        .agg(F.min("feed_id").alias("feed_id"), F.min_by("hour_start", "feed_id").alias("hour_start"))
+        .agg(*(F.min_by(name, "feed_id").alias(name) for name in ("feed_id", "hour_start")))
     )
     former = known.select(
         "fingerprint", F.col("feed_id").alias("former_id"), F.col("hour_start").alias("former_hour")
@@ -63,6 +64,18 @@ def _corrections(originals: DataFrame) -> DataFrame:
     return originals.select("hour_start", F.lit(-1).alias("resent")).union(displaced)
 
 
+def _added_to(hours: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give the new counts of the hours that have changes."""
+    counts = [F.sum(name).alias(name) for name in _COUNTS]
+    return (
+        changes.withColumn("changed", F.lit(True))
+        .unionByName(hours, allowMissingColumns=True)
+        .groupBy("hour_start")
+        .agg(*counts, F.bool_or("changed").alias("changed"))
+        .where("changed")
+    )
+
+
 def follow_feed_health(
     feed: DataFrame,
     location: str | Location,
@@ -91,15 +104,7 @@ def follow_feed_health(
         records = materialize(records)
         known = originals.read(before=batch, keys=records.select("fingerprint"))
         found = originals.upsert(_new_originals(records, known), batch)
-        touched = (
-            _tally(records)
-            .unionByName(_corrections(found), allowMissingColumns=True)
-            .withColumn("touched", F.lit(True))
-            .unionByName(hours.read(before=batch), allowMissingColumns=True)
-            .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.bool_or("touched").alias("touched"))
-            .where("touched")
-        )
-        hours.upsert(touched, batch)
+        changes = _tally(records).unionByName(_corrections(found), allowMissingColumns=True)
+        hours.upsert(_added_to(hours.read(before=batch), changes), batch)
 
     return RunningJob(start_stream(judged, store, location / "_progress", **trigger), hours.read)
