@@ -126,10 +126,11 @@ def close_encounters(
     )
     return (
         pairs.where(person_track != vehicle_track)
-        .withColumn("distance", distance("person", "vehicle"))
-        .groupBy(*CLIP, person_track.alias("person_track"), vehicle_track.alias("vehicle_track"))
+        .groupBy(*FRAME, person_track.alias("person_track"), vehicle_track.alias("vehicle_track"))
+        .agg(F.min(distance("person", "vehicle")).alias("distance"))
+        .groupBy(*CLIP, "person_track", "vehicle_track")
         .agg(
-            F.count_distinct("frame_id").alias("frames"),
+            F.count("*").alias("frames"),
             F.min("distance").alias("min_distance"),
             F.min(F.struct("distance", "frame_id"))["frame_id"].alias("closest_frame"),
         )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.instants import in_micros, micros_between, time_slot, utc_day
+from framewell.functions.instants import in_micros, time_slot, utc_day
 from framewell.operators.components import connected_components
 from framewell.operators.proximity import join_within
 from framewell.operators.sequences import track_ends
@@ -13,49 +13,52 @@ from framewell.operators.skew import join_totals
 from framewell.schema import TRACK
 from framewell.sources.scratch import materialize
 
-# Time slots are this many pauses long, so that few ends have to look into a second slot.
-_PAUSES_PER_SLOT = 4
+# Time slots are this many pauses long, so that only some ends have to look into a second slot.
+_PAUSES_PER_SLOT = 2
 
 _ENDS = ("first", "last")
 
 
+def _sites(tracks: DataFrame, end: str) -> DataFrame:
+    """List each time and place where `tracks` begin or end, standing for them by the least node."""
+    return tracks.groupBy("session_id", end).agg(
+        F.min("node").alias(f"{end}_site"), F.count("*").alias("tracks")
+    )
+
+
+def _vicinity(end: str) -> Column:
+    return F.xxhash64("session_id", utc_day(f"{end}.timestamp")).alias("vicinity")
+
+
 def _links(tracks: DataFrame, max_pause: int, max_jump: float) -> DataFrame:
     """Return enough pairs of tracks to connect all that continue one another.
 
-    Tracks that end, or begin, at the very same time and place are matched through one of them.
-    Many copies of a track therefore need one link each, not one for every pair.
+    Sites are matched rather than tracks, so many copies of a track need one link each, to their
+    site, and not one for every pair.
     """
-
-    def sites(end: str, name: str) -> DataFrame:
-        return tracks.groupBy("session_id", end).agg(
-            F.min("node").alias(name), (F.count("*") > 1).alias(f"{name}_with_others")
-        )
-
     width = max_pause * _PAUSES_PER_SLOT
     lost_at, found_at = F.unix_micros("last.timestamp"), F.unix_micros("first.timestamp")
     slots = F.sequence(time_slot(lost_at, width), time_slot(lost_at + max_pause, width))
     matches = materialize(
         join_within(
-            sites("first", "found").withColumn("slot", time_slot(found_at, width)),
-            sites("last", "lost").withColumn("slot", F.explode(slots)),
+            _sites(tracks, "first").withColumn("slot", time_slot(found_at, width)),
+            _sites(tracks, "last").withColumn("slot", F.explode(slots)),
             on=["session_id", "slot"],
-            positions=("first", "last"),
+            positions=_ENDS,
             radius=max_jump,
-        ).where(micros_between("last.timestamp", "first.timestamp").between(1, max_pause))
+        )
+        .where((found_at - lost_at).between(1, max_pause))
+        .select("first_site", "last_site", _vicinity("first"))
     )
 
-    def vicinity(end: str) -> list[Column | str]:
-        return ["session_id", utc_day(f"{end}.timestamp").alias("date")]
+    def copies(end: str) -> DataFrame:
+        site = f"{end}_site"
+        shared = _sites(tracks, end).where(F.col("tracks") > 1)
+        matched = shared.join(matches.select(site).distinct(), site)
+        there = join_totals(tracks, matched, ["session_id", end])
+        return there.select("node", site, _vicinity(end))
 
-    def companions(end: str, name: str) -> DataFrame:
-        shared = matches.where(f"{name}_with_others").select("session_id", end, name).distinct()
-        return join_totals(tracks, shared, ["session_id", end]).select("node", name, *vicinity(end))
-
-    return (
-        matches.select("lost", "found", *vicinity("last"))
-        .union(companions("last", "lost"))
-        .union(companions("first", "found"))
-    )
+    return matches.union(copies("first")).union(copies("last"))
 
 
 def stitch_tracks(
