@@ -13,7 +13,13 @@ from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs import load, maintenance, report
 from framewell.plans.registry import all_plans
 from framewell.session import session_builder
-from framewell.sources.catalog import CATALOG_PREFIX, Catalog, EmptyCatalogError, open_catalog
+from framewell.sources.catalog import (
+    CATALOG_PREFIX,
+    Catalog,
+    ConcurrentChangeError,
+    EmptyCatalogError,
+    open_catalog,
+)
 from framewell.sources.ledger import DamagedLedgerError, Ledger
 from framewell.sources.location import Location
 from framewell.sources.named_table import register_table
@@ -21,6 +27,9 @@ from framewell.sources.raw_area import FolderArea
 
 _ROWS_SHOWN = 50
 
+# Failures whose message says all there is to know.
+_EXPECTED = (load.FaultyClipError, DamagedLedgerError, EmptyCatalogError, ConcurrentChangeError)
+
 
 def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     return Catalog(spark, Location(spark, args.root) / args.catalog_prefix)
@@ -172,7 +181,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("framewell").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except (load.FaultyClipError, DamagedLedgerError, EmptyCatalogError) as error:
+    except _EXPECTED as error:
         print(f"framewell: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,6 +4,7 @@ A file counts whole or not at all. The unit of replacement is the clip-day, and
 sound files hold one, the greatest key wins it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -102,14 +103,14 @@ def take_in(
     *,
     strict: bool = False,
     dates: tuple[date, date] | None = None,
-    earlier_claims: DataFrame | None = None,
+    earlier_claims: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Intake:
     """Decode and judge files given as `key` and `content`.
 
     A file's status is `unavailable`, `failed`, `empty` or `loaded`. With `strict`, the first
     faulty file by key is `halted` and the readable ones after it are `waiting`. With `dates`, only
     rows from the first through the last date are taken, though files are still judged whole.
-    `earlier_claims` lets files from other batches compete, by `key` and clip-day.
+    `earlier_claims` lets files of other batches compete: given clip-days, it adds their `key`.
     """
     key = F.col("key")
     packets = (
@@ -125,7 +126,7 @@ def take_in(
     claims = _claims(packets, first_fault)
     bids = claims.where(F.col("status") == "loaded").select("key", *CLIP_DAY)
     if earlier_claims is not None:
-        bids = bids.unionByName(earlier_claims.join(bids, list(CLIP_DAY), "left_semi"))
+        bids = bids.unionByName(earlier_claims(packets.select(*CLIP_DAY)))
     winners = bids.groupBy(*CLIP_DAY).agg(F.max("key").alias("winner"))
     won, lost = materialize_split(
         join_totals(claims, winners, CLIP_DAY, "left"), key == F.col("winner")

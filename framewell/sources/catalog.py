@@ -7,12 +7,15 @@
 A change rewrites only the files that hold affected rows. It commits when its record, one small
 file, appears in `_pending`, so no folder has to be renamed atomically. `Catalog.read` sees all of
 a change from then on and none of it before, and the next writer finishes what a stopped one left
-pending. Nothing is deleted. A catalog takes one writer at a time.
+pending. Nothing is deleted.
+
+A catalog takes one writer at a time. There is no lock, but a writer that finds just before its
+commit that another has changed the same dates fails rather than double their rows.
 """
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -34,13 +37,15 @@ CATALOG_PREFIX = "catalog/"
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_CLIP_DAY = 96
 
-_DATA_FILES = f"date=*/{VISIBLE}"
-
 
 class EmptyCatalogError(ValueError):
     """A catalog was opened for querying but holds no data file."""
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another writer changed the files that a change was worked out from. Run it again."""
+
+
 @dataclass(frozen=True)
 class Change:
     """The data files that one write added, and the folder that keeps those it superseded."""
@@ -74,6 +79,10 @@ def data_file(day: date, file_name: str) -> str:
     return f"date={day}/{unquote(file_name)}"
 
 
+def _folders(files: Iterable[str]) -> set[str]:
+    return {file.partition("/")[0] for file in files}
+
+
 def in_storage_order(rows: DataFrame) -> DataFrame:
     """Keep a clip's rows together in each file, so that they compress and aggregate well."""
     return rows.sortWithinPartitions("date", *CLIP, "frame_id")
@@ -115,9 +124,9 @@ class Catalog:
         """Read only some files or date folders, given relative to the data folder."""
         return self.data.read_parquet(DETECTIONS, paths)
 
-    def files(self) -> list[str]:
-        """Name the data files as `date=YYYY-MM-DD/{name}`."""
-        return self.data.glob(_DATA_FILES)
+    def files(self, folders: Collection[str] = ("date=*",)) -> list[str]:
+        """Name the data files of all or some date folders, as `date=YYYY-MM-DD/{name}`."""
+        return self.data.glob(f"{{{','.join(folders)}}}/{VISIBLE}") if folders else []
 
     def file_sizes(self) -> DataFrame:
         """List `date`, `file_name` and `size_bytes` of each data file, without opening any."""
@@ -142,7 +151,7 @@ class Catalog:
         self.recover()
         if change_id is not None and (self._history / change_id).glob("*/finished.json"):
             return Change(self.spark)
-        return self.swap_files([], _laid_out(rows), change_id)
+        return self._commit(_laid_out(rows), change_id=change_id)
 
     def replace(self, rows: DataFrame, clip_days: DataFrame | None = None) -> Change:
         """Put `rows` in place of all stored rows of some clip-days, leaving the others alone.
@@ -161,31 +170,24 @@ class Catalog:
         if is_small:
             clip_days = F.broadcast(clip_days)
 
-        affected = self._files_holding(clip_days, bytes_per_date)
-        rows = rows.select(*DETECTIONS.names)
+        folders = [f"date={day}" for day in bytes_per_date]
+        stored = self.files(folders)
+        affected = self._files_holding(clip_days, sorted(_folders(stored)))
         neighbours = self.read_files(affected).join(clip_days, list(CLIP_DAY), "left_anti")
         if is_small:
             # The neighbours are still laid out as they were stored, and need no shuffle at all.
-            return self.swap_files(affected, _laid_out(rows).unionByName(neighbours))
-        return self.swap_files(affected, _laid_out(rows.unionByName(neighbours)))
+            merged = _laid_out(rows).unionByName(neighbours)
+        else:
+            merged = _laid_out(rows.select(*DETECTIONS.names).unionByName(neighbours))
+        return self._commit(merged, affected, lambda: self.files(folders) == stored)
 
     def remove(self, clip_days: DataFrame) -> Change:
         """Take all rows of some clip-days out of the catalog."""
         return self.replace(no_rows(self.spark, DETECTIONS), clip_days)
 
-    def swap_files(
-        self, superseded: Sequence[str], rows: DataFrame, change_id: str | None = None
-    ) -> Change:
-        """Commit `rows`, one file per partition and date, in place of some data files."""
-        change, attempt = change_id or unique_name(), unique_name()
-        new_files = self._new_files(change, attempt)
-        rows.to(DETECTIONS).write.partitionBy("date").parquet(str(new_files))
-        record = _Record(attempt, new_files.glob(_DATA_FILES), superseded)
-
-        draft = self._history / change / attempt / "draft.json"
-        draft.write_text(json.dumps(record._asdict()))
-        draft.move_to(self._pending.make_folder() / change)
-        return self._finish(change, record, attempt)
+    def swap_files(self, files: Sequence[str], rows: DataFrame) -> Change:
+        """Put `rows`, one file per partition and date, in place of some data files."""
+        return self._commit(rows, files, lambda: set(files) <= set(self.files(_folders(files))))
 
     def recover(self) -> None:
         """Finish a change that a stopped writer had committed."""
@@ -199,14 +201,32 @@ class Catalog:
     def _record(self, change: str) -> _Record:
         return _Record(**json.loads((self._pending / change).read_text()))
 
-    def _files_holding(self, clip_days: DataFrame, dates: Iterable[date]) -> list[str]:
-        folders = [f"date={day}" for day in sorted(set(dates).intersection(self.dates()))]
+    def _files_holding(self, clip_days: DataFrame, folders: Sequence[str]) -> list[str]:
         if not folders:
             return []
         stored = self.read_files(folders).select(*CLIP_DAY, scanned_file()).distinct()
         holding = stored.join(clip_days, list(CLIP_DAY), "left_semi").select("date", "file_name")
         return sorted(data_file(*row) for row in holding.distinct().collect())
 
+    def _commit(
+        self,
+        rows: DataFrame,
+        superseded: Sequence[str] = (),
+        still_applies: Callable[[], bool] = lambda: True,
+        change_id: str | None = None,
+    ) -> Change:
+        change, attempt = change_id or unique_name(), unique_name()
+        new_files = self._new_files(change, attempt)
+        rows.to(DETECTIONS).write.partitionBy("date").parquet(str(new_files))
+        record = _Record(attempt, new_files.glob(f"date=*/{VISIBLE}"), superseded)
+        draft = self._history / change / attempt / "draft.json"
+        draft.write_text(json.dumps(record._asdict()))
+
+        if self._pending.make_folder().glob() or not still_applies():
+            raise ConcurrentChangeError(f"another writer has changed {self.location} meanwhile")
+        draft.move_to(self._pending / change)
+        return self._finish(change, record, attempt)
+
     def _finish(self, change: str, record: _Record, attempt: str) -> Change:
         """Move a committed change's files into place, skipping moves that were already made.
 
@@ -217,8 +237,7 @@ class Catalog:
         new_files, archive = self._new_files(change, record.attempt), folder / "superseded"
         if not self.data.exists():
             new_files.move_to(self.data)
-        days = {file.partition("/")[0] for file in (*record.added, *record.superseded)}
-        in_place = set(self.data.glob(f"{{{','.join(days)}}}/{VISIBLE}")) if days else set()
+        in_place = set(self.files(_folders([*record.added, *record.superseded])))
         new_files.move_files([file for file in record.added if file not in in_place], self.data)
         self.data.move_files([file for file in record.superseded if file in in_place], archive)
         refresh_tables(self.data)

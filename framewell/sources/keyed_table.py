@@ -1,12 +1,12 @@
-"""A Parquet table that takes upserts at a cost that follows the change, not the table.
+"""A Parquet table that takes upserts without being rewritten for each.
 
 Each upsert is a new numbered folder, and a key's rows are those in the newest folder that has the
-key. Every so often the whole table is written as well, after which older folders are no longer
-read. A folder counts once an empty file of its name is in `_versions`. Writing a number twice has
-no effect, so a repeated stream batch counts once.
+key. Every so often the whole table is written as well, in key order, after which older folders are
+no longer read. A folder counts once an empty file of its name is in `_versions`. Writing a number
+twice has no effect, so a repeated stream batch counts once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from framewell.sources.location import Location, unique_name
 _WHOLE = "whole"
 _CHANGES = "changes"
 
+# A lookup with up to this many values of the first key column hands them to the Parquet reader.
+_MAX_PUSHED_VALUES = 1000
+
 
 def _number(folder: str) -> int:
     return int(folder.split("-")[0])
@@ -43,12 +46,14 @@ class KeyedTable:
     def read(self, *, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Read the current rows, or those as of just `before` a version.
 
-        With `keys`, only rows that match it on the key columns it has are read and merged.
+        `keys` holds the first or all key columns. Only matching rows are merged, and blocks that
+        hold none of its values of the first column are skipped unread.
         """
         folders = self._live_folders(before)
-        rows = self._scan(folders[:1], keys)
+        matching = self._lookup(keys if folders else None)
+        rows = matching(self.location.read_parquet(self._stored_schema, folders[:1]))
         if len(folders) > 1:
-            later = self._scan(folders[1:], keys)
+            later = matching(self.location.read_parquet(self._stored_schema, folders[1:]))
             newest = later.groupBy(*self._key).agg(F.max("_version").alias("_version"))
             current = join_totals(later, newest, newest.columns, "left_semi")
             rows = join_totals(rows, newest, self._key, "left_anti").unionByName(current)
@@ -68,7 +73,7 @@ class KeyedTable:
             written = [self._write(rows, version, _CHANGES)]
         folders = self._live_folders()
         if len(folders) > self._max_versions:
-            self._write(self.read(), _number(folders[-1]), _WHOLE)
+            self._write(self.read().orderBy(*self._key), _number(folders[-1]), _WHOLE)
         return self.location.read_parquet(self.schema, written)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -95,9 +100,10 @@ class KeyedTable:
             live.append(folder)
         return live
 
-    def _scan(self, folders: Sequence[str], keys: DataFrame | None) -> DataFrame:
-        rows = self.location.read_parquet(self._stored_schema, folders)
+    def _lookup(self, keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
         if keys is None:
-            return rows
-        shared = [name for name in self._key if name in keys.columns]
-        return rows.join(keys.select(*shared).distinct(), shared, "left_semi")
+            return lambda rows: rows
+        on = [name for name in self._key if name in keys.columns]
+        values = [value for (value,) in keys.select(on[0]).distinct().take(_MAX_PUSHED_VALUES + 1)]
+        nearby = F.col(on[0]).isin(values) if len(values) <= _MAX_PUSHED_VALUES else F.lit(True)
+        return lambda rows: rows.where(nearby).join(keys.select(*on).distinct(), on, "left_semi")

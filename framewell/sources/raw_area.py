@@ -1,8 +1,7 @@
 """The raw area, where cameras upload clip files and videos.
 
 Jobs first list names, decide which files they need and only then fetch bytes. `FolderArea` serves
-a tree of files and `TableArea` a table with one row per object, the better form for billions of
-small files.
+a tree of files, and `TableArea` a table with one row per object, such as a snapshot's.
 """
 
 import re
@@ -30,6 +29,10 @@ _MAX_NAME_BYTES = 255
 _FETCHED = pa.schema([("key", pa.string()), ("content", pa.binary())])
 
 
+def _under(objects: DataFrame, prefix: str) -> DataFrame:
+    return objects.where(F.col("key").startswith(as_prefix(prefix))).select(*LISTING.names)
+
+
 class RawArea(Protocol):
     """What jobs need from an upload area."""
 
@@ -51,8 +54,7 @@ class TableArea:
 
     def listing(self, prefix: str) -> DataFrame:
         """List the objects under a prefix without reading the `content` column."""
-        under_prefix = F.col("key").startswith(as_prefix(prefix))
-        return self._objects.where(under_prefix).select(*LISTING.names)
+        return _under(self._objects, prefix)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Return `key` and `content` for some keys."""
@@ -78,24 +80,23 @@ class FolderArea:
     Tasks list and read the files through Arrow's file systems. Spark's own file source would
     hold all names in one process, and hides empty files and names that start with `_` or `.`.
     Objects whose key cannot be a file name are kept in the table `_packed` under the root.
+
+    A tree too large to walk on every pass can be given an `inventory` of `key`, `size_bytes` and
+    `modified_at`, such as object stores publish, which then serves as its listing.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Location) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | Location, inventory: DataFrame | None = None
+    ) -> None:
         self._spark = spark
+        self._inventory = inventory
         self._root = Location(spark, root)
         self._packed = KeyedTable(self._root / "_packed", RAW_OBJECTS, ["key"])
 
     def listing(self, prefix: str) -> DataFrame:
-        """List the objects under a prefix, spreading sessions and then tiers over the cluster."""
-        entries = self._spark.range(1, numPartitions=1).select(
-            F.lit(as_prefix(prefix)).alias("key"),
-            F.lit(None).cast("long").alias("size_bytes"),
-            F.lit(None).cast("timestamp").alias("modified_at"),
-        )
-        sessions = self._open_folders(entries, recursive=False)
-        tiers = self._open_folders(self._spread(sessions), recursive=False)
-        files = self._open_folders(self._spread(tiers), recursive=True)
-        return materialize(files.unionByName(TableArea(self._packed.read()).listing(prefix)))
+        """List the objects under a prefix without opening any."""
+        files = self._walk(prefix) if self._inventory is None else self._inventory
+        return _under(files, prefix).unionByName(_under(self._packed.read(), prefix))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Read some files. One that is gone, archived or unreadable has null content."""
@@ -131,6 +132,17 @@ class FolderArea:
         if not others.isEmpty():
             self._packed.upsert(others)
 
+    def _walk(self, prefix: str) -> DataFrame:
+        """List the tree now, spreading sessions and then tiers over the cluster."""
+        top = self._spark.range(1, numPartitions=1).select(
+            F.lit(as_prefix(prefix)).alias("key"),
+            F.lit(None).cast("long").alias("size_bytes"),
+            F.lit(None).cast("timestamp").alias("modified_at"),
+        )
+        sessions = self._open_folders(top, recursive=False)
+        tiers = self._open_folders(self._spread(sessions), recursive=False)
+        return materialize(self._open_folders(self._spread(tiers), recursive=True))
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         # A name is tiny but stands for a storage request, so the task count is fixed here
         # instead of being left to follow the size of the shuffle.

@@ -2,7 +2,8 @@
 
 A record is resent if an equal one has a smaller `feed_id`, and that one may well arrive later.
 So the job stores the original of every content, and when a batch brings an earlier one, the
-former original becomes a resend in its own hour.
+former original becomes a resend in its own hour. Equal records have one capture date, so a batch
+looks only among the originals of its own dates.
 """
 
 from datetime import timedelta
@@ -10,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.instants import hour_start, in_micros, micros_between
+from framewell.functions.instants import hour_start, in_micros, micros_between, utc_day
 from framewell.operators.validate import check_loadable
 from framewell.schema import EDGE_FEED
 from framewell.sources.keyed_table import KeyedTable
@@ -19,6 +20,7 @@ from framewell.sources.scratch import materialize
 from framewell.streaming.runner import RunningJob, start_stream
 
 _ADDED_ON_ARRIVAL = ("feed_id", "received_at")
+_CONTENT = ["date", "fingerprint"]
 _COUNTS = ("received", "rejected", "late", "resent")
 
 
@@ -45,14 +47,14 @@ def _new_originals(records: DataFrame, known: DataFrame) -> DataFrame:
     """Find the records that are the earliest of their content so far, and whom they displace."""
     earliest = (
         records.dropna(subset="fingerprint")
-        .groupBy("fingerprint")
+        .groupBy(*_CONTENT)
         .agg(*(F.min_by(name, "feed_id").alias(name) for name in ("feed_id", "hour_start")))
     )
     former = known.select(
-        "fingerprint", F.col("feed_id").alias("former_id"), F.col("hour_start").alias("former_hour")
+        *_CONTENT, F.col("feed_id").alias("former_id"), F.col("hour_start").alias("former_hour")
     )
     return (
-        earliest.join(former, "fingerprint", "left")
+        earliest.join(former, _CONTENT, "left")
         .where(F.col("former_id").isNull() | (F.col("feed_id") < F.col("former_id")))
         .drop("former_id")
     )
@@ -91,18 +93,19 @@ def follow_feed_health(
     loadable = F.col("reason").isNull()
     is_late = micros_between("time.instant", "received_at") > in_micros(max_delay)
     judged = check_loadable(feed).select(
+        utc_day("time.instant").alias("date"),
         F.when(loadable, _fingerprint()).alias("fingerprint"),
         "feed_id",
         hour_start("received_at").alias("hour_start"),
         (loadable & is_late).alias("is_late"),
     )
     original = judged.drop("is_late").withColumn("former_hour", F.col("hour_start"))
-    originals = KeyedTable(location / "originals", original.schema, ["fingerprint"])
+    originals = KeyedTable(location / "originals", original.schema, _CONTENT)
     hours = KeyedTable(location / "hours", _tally(judged).schema, ["hour_start"])
 
     def store(records: DataFrame, batch: int) -> None:
         records = materialize(records)
-        known = originals.read(before=batch, keys=records.select("fingerprint"))
+        known = originals.read(before=batch, keys=records)
         found = originals.upsert(_new_originals(records, known), batch)
         changes = _tally(records).unionByName(_corrections(found), allowMissingColumns=True)
         hours.upsert(_added_to(hours.read(before=batch), changes), batch)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs.intake import take_in
 from framewell.operators.validate import normalize_feed
-from framewell.schema import CLIP_DAY, DETECTIONS, RAW_OBJECTS
+from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, RAW_OBJECTS
 from framewell.sources.catalog import Catalog
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.ledger import Ledger
@@ -32,10 +32,10 @@ def load_arriving_files(
     catalog = Catalog(objects.sparkSession, catalog_location)
     ledger = Ledger(objects.sparkSession, catalog_location)
     state = catalog.location / "_streams" / "clip_files"
-    owners = KeyedTable(state / "owners", _OWNERS, CLIP_DAY)
+    owners = KeyedTable(state / "owners", _OWNERS, ["date", *CLIP])
 
     def load(files: DataFrame, batch: int) -> None:
-        intake = take_in(files, earlier_claims=owners.read(before=batch))
+        intake = take_in(files, earlier_claims=lambda days: owners.read(before=batch, keys=days))
         intake.store(catalog)
         owners.upsert(intake.won, batch)
         ledger.append(intake.finished_keys())

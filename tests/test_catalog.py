@@ -5,7 +5,12 @@ import shutil
 import pytest
 
 from framewell.schema import DETECTIONS
-from framewell.sources.catalog import Catalog, EmptyCatalogError, open_catalog
+from framewell.sources.catalog import (
+    Catalog,
+    ConcurrentChangeError,
+    EmptyCatalogError,
+    open_catalog,
+)
 from tests.builders import arrow_table, at, detection, table, visible_files
 from tests.compare import assert_same_rows, stored_rows
 from tests.faults import stopping_after
@@ -67,6 +72,28 @@ def test_files_of_another_writer_can_be_replaced_whatever_their_names(spark, tmp
     assert_holds(catalog, [*REDONE, *NEIGHBOURS])
 
 
+def test_a_writer_that_was_overtaken_fails_rather_than_double_rows(spark, catalog, monkeypatch):
+    commit = catalog._commit
+
+    def overtaken(*args):
+        Catalog(spark, catalog.location).replace(table(spark, REDONE))
+        return commit(*args)
+
+    monkeypatch.setattr(catalog, "_commit", overtaken)
+    with pytest.raises(ConcurrentChangeError):
+        catalog.replace(table(spark, [TODAY]))
+    with pytest.raises(ConcurrentChangeError):
+        catalog.swap_files(catalog.files(), table(spark, REDONE))
+    assert_holds(catalog, REDONE)
+
+
+def test_dates_of_any_year_are_stored_and_replaced(spark, catalog):
+    rows = [detection(timestamp=at().replace(year=year)) for year in (1, 1500, 1969, 9999)]
+    for _ in range(2):
+        catalog.replace(table(spark, rows))
+    assert_holds(catalog, rows)
+
+
 def test_a_named_change_is_applied_once(spark, catalog):
     with stopping_after(0):
         catalog.append(table(spark, [TODAY]), "batch-1")

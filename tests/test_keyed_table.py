@@ -41,6 +41,15 @@ def test_a_version_counts_once_and_only_when_complete(stored, monkeypatch):
     assert rows_of(stored.read()) == [("a", 2)]
 
 
+@pytest.mark.parametrize("others", [0, 2000])
+def test_a_lookup_returns_the_current_rows_of_its_keys(spark, stored, others):
+    put(stored, ("a", 1), ("b", 1), ("c", 1))
+    put(stored, ("b", 2), ("d", 2))
+    names = [(name,) for name in ["a", "b", "b", None, *map(str, range(others))]]
+    found = stored.read(keys=spark.createDataFrame(names, "name string"))
+    assert sorted(rows_of(found)) == [("a", 1), ("b", 2)]
+
+
 def test_overwriting_forgets_all_earlier_keys(spark, stored):
     put(stored, ("a", 1))
     stored.overwrite(spark.createDataFrame([("b", 1)], SCHEMA))

@@ -3,8 +3,9 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from framewell.schema import LISTING
 from framewell.sources.raw_area import FolderArea
-from tests.builders import upload
+from tests.builders import raw_object, table, upload
 from tests.compare import rows_of
 
 
@@ -27,9 +28,11 @@ def test_empty_hidden_and_oddly_named_files_are_found(spark, tmp_path):
     assert dict(rows_of(area.clip_files("raw"))) == clips
 
 
-def test_a_file_that_is_gone_has_no_content(spark, tmp_path):
-    keys = contents(spark, {"raw/yard/hits/gone.klv": None}).select("key")
-    assert rows_of(FolderArea(spark, tmp_path).fetch(keys)) == [("raw/yard/hits/gone.klv", None)]
+def test_an_inventory_replaces_the_walk_and_may_name_files_that_are_gone(spark, tmp_path):
+    upload(tmp_path, {"raw/a/b/listed.klv": b"1", "raw/a/b/newer.klv": b"2"})
+    expected = {"raw/a/b/listed.klv": b"1", "raw/a/b/gone.klv": None}
+    inventory = table(spark, [raw_object(key, b"1") for key in expected], LISTING)
+    assert dict(rows_of(FolderArea(spark, tmp_path, inventory).clip_files("raw/"))) == expected
 
 
 def test_keys_from_data_cannot_leave_the_root(spark, tmp_path):
