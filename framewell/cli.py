@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from framewell.analytics.clips import run_sql
+from framewell.analytics.folders import describe_folders
 from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs import load, maintenance, report
 from framewell.plans.registry import all_plans
@@ -24,6 +25,8 @@ from framewell.sources.ledger import DamagedLedgerError, Ledger
 from framewell.sources.location import Location
 from framewell.sources.named_table import register_table
 from framewell.sources.raw_area import FolderArea
+from framewell.streaming.ingest import load_arriving_files
+from framewell.streaming.runner import read_uploads
 
 _ROWS_SHOWN = 50
 
@@ -60,6 +63,14 @@ def sync(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(result.files_written)} data file(s) written")
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Load clip files as they arrive, until stopped."""
+    uploads = read_uploads(spark, args.root, args.raw_prefix)
+    trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
+    job = load_arriving_files(uploads, _catalog(spark, args).location, args.raw_prefix, **trigger)
+    job.query.awaitTermination()
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """List and quarantine the faulty clip files, loading nothing."""
     area = FolderArea(spark, args.root)
@@ -85,6 +96,18 @@ def remove_orphans(spark: SparkSession, args: Namespace) -> None:
     _deliver(maintenance.remove_orphans(_catalog(spark, args), area, args.raw_prefix), args)
 
 
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild lost clip files from the catalog."""
+    area, detections = FolderArea(spark, args.root), _catalog(spark, args).read()
+    files = maintenance.restore_clip_files(detections, area, args.root, args.raw_prefix)
+    _deliver(files.select("key", "packets"), args)
+
+
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Count the rows, clips and files of each capture date, latest first."""
+    _deliver(describe_folders(_catalog(spark, args)).orderBy("date", ascending=False), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of the catalog and of its ledger."""
     catalog = _catalog(spark, args)
@@ -144,7 +167,11 @@ def _parser() -> ArgumentParser:
     option("--dry-run", action="store_true", help="count pending files and change nothing")
     option("--strict", action="store_true", help="fail at a faulty file or damaged ledger line")
 
-    for run in (validate, reload, remove_orphans):
+    option = command(follow, site)
+    option("--every", default="1 minute", help="how often to look; default: %(default)s")
+    option("--once", action="store_true", help="stop when all files present now are loaded")
+
+    for run in (validate, reload, remove_orphans, restore, describe):
         command(run, site, output)
 
     option = command(backfill, site, output)

@@ -2,10 +2,10 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewell.analytics.clips import summarize_clip_days
+from framewell.analytics.folders import describe_folders, files_per_date
 from framewell.jobs.load import write_off
 from framewell.jobs.maintenance import apply_rewrites, compact_catalog, remove_orphans
 from framewell.jobs.summary_table import SummaryTable
@@ -20,7 +20,6 @@ from framewell.plans.inputs import (
     raw_area,
 )
 from framewell.schema import CLIP, HITS, NEAR_MISSES
-from framewell.sources.catalog import Catalog
 from framewell.sources.named_table import drop_table, register_table
 from framewell.sources.scratch import materialize
 from framewell.sources.snapshot import read_table
@@ -28,10 +27,6 @@ from framewell.sources.snapshot import read_table
 FIRST_DATE_SHOWN = date(2026, 7, 1)
 
 
-def _files_per_date(catalog: Catalog, name: str) -> DataFrame:
-    return catalog.file_sizes().groupBy("date").agg(F.count("*").alias(name))
-
-
 def _database(site: Site) -> str:
     return site.root.name.replace("-", "_")
 
@@ -49,21 +44,7 @@ def _register(spark: SparkSession, site: Site) -> str:
 
 def catalog_partitioned_write(spark: SparkSession, snapshot: str) -> DataFrame:
     """Write the detections as date folders, and describe each folder as it is read back."""
-    catalog = Site(spark, snapshot).with_catalog().catalog
-    folder = F.concat(F.lit("date="), F.col("date").cast("string"))
-    return (
-        summarize_clip_days(catalog.read())
-        .withColumn("days", F.count("*").over(Window.partitionBy(*CLIP)))
-        .groupBy("date", folder.alias("folder"))
-        .agg(
-            F.sum("detections").alias("detections"),
-            F.count("*").alias("clips"),
-            F.count_if(F.col("days") > 1).alias("split_clips"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-        )
-        .join(_files_per_date(catalog, "files"), "date")
-    )
+    return describe_folders(Site(spark, snapshot).with_catalog().catalog)
 
 
 def replace_clips(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -102,7 +83,7 @@ def catalog_compaction(spark: SparkSession, snapshot: str) -> DataFrame:
     tier = F.col("tier")
     for part in (tier == HITS, tier == NEAR_MISSES, ~tier.isin(HITS, NEAR_MISSES)):
         catalog.append(rows.where(part))
-    before = materialize(_files_per_date(catalog, "files_before"))
+    before = materialize(files_per_date(catalog).toDF("date", "files_before"))
     compact_catalog(catalog)
     return (
         catalog.read()
@@ -113,7 +94,7 @@ def catalog_compaction(spark: SparkSession, snapshot: str) -> DataFrame:
             F.sum("frame_id").alias("frame_sum"),
         )
         .join(before, "date")
-        .join(_files_per_date(catalog, "files_after"), "date")
+        .join(files_per_date(catalog).toDF("date", "files_after"), "date")
     )
 
 

@@ -21,7 +21,9 @@ WATCHED_ZONE = Zone(left=320, top=360, right=960, bottom=720)
 
 def sync_file_stream(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load clip files as they arrive, with one restart, and list the catalog's clip-days."""
-    job = partial(ingest.load_arriving_files, catalog_location=scratch_folder(spark))
+    job = partial(
+        ingest.load_arriving_files, catalog_location=scratch_folder(spark), skip_recorded=False
+    )
     rows = replay(read_table(spark, snapshot, "raw_objects"), job, restart=True)
     return summarize_clip_days(rows)
 

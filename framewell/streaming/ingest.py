@@ -7,12 +7,14 @@ from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs.intake import take_in
 from framewell.operators.validate import normalize_feed
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, RAW_OBJECTS
+from framewell.session import side_by_side
 from framewell.sources.catalog import Catalog
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.ledger import Ledger
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
 from framewell.sources.raw_area import TableArea
+from framewell.sources.scratch import materialize
 from framewell.streaming.runner import RunningJob, start_stream
 
 _OWNERS = StructType([RAW_OBJECTS["key"], *(DETECTIONS[name] for name in CLIP_DAY)])
@@ -22,12 +24,17 @@ def load_arriving_files(
     objects: DataFrame,
     catalog_location: str | Location,
     raw_prefix: str = RAW_PREFIX,
+    *,
+    skip_recorded: bool = True,
     **trigger: bool | str,
 ) -> RunningJob:
     """Load a stream of raw objects, ending with the same catalog as one batch load of them all.
 
     The job remembers which file each clip-day came from, so the greatest key wins whichever file
     arrives first. A repeated batch replaces its own clip-days and so adds no rows.
+
+    `skip_recorded` leaves out the files that the ledger holds at the start, at the price of a join
+    in each batch. It is not needed where this stream has always been the catalog's only loader.
     """
     catalog = Catalog(objects.sparkSession, catalog_location)
     ledger = Ledger(objects.sparkSession, catalog_location)
@@ -41,6 +48,8 @@ def load_arriving_files(
         ledger.append(intake.finished_keys())
 
     files = TableArea(objects).clip_files(raw_prefix)
+    if skip_recorded and ledger.folder.exists():
+        files = files.join(materialize(ledger.keys()), "key", "left_anti")
     return RunningJob(start_stream(files, load, state / "progress", **trigger), catalog.read)
 
 
@@ -66,7 +75,10 @@ def append_feed(
 
     def append(records: DataFrame, batch: int) -> None:
         rows, rejects = normalize_feed(records)
-        set_aside(rejects, catalog.location / "_quarantine" / "feed", ["feed_id"])
-        catalog.append(rows, change_id=f"{stream_name}-batch-{batch}")
+        side_by_side(
+            records.sparkSession,
+            lambda: catalog.append(rows, change_id=f"{stream_name}-batch-{batch}"),
+            lambda: set_aside(rejects, catalog.location / "_quarantine" / "feed", ["feed_id"]),
+        )
 
     return RunningJob(start_stream(feed, append, progress, **trigger), catalog.read)

@@ -5,9 +5,11 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from framewell.functions.keys import CLIP_ENDING, RAW_PREFIX
 from framewell.session import is_local
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import VISIBLE, Location
@@ -21,6 +23,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark ignores a new file whose modification time is a week older than the newest.
+_ANY_AGE = "36500d"
+
 
 class RunningJob(NamedTuple):
     """A started stream. `read()` gives its result as of the last finished batch."""
@@ -29,6 +34,13 @@ class RunningJob(NamedTuple):
     read: Callable[[], DataFrame]
 
 
+def _file_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def read_stream(
     spark: SparkSession,
     folder: str | Location,
@@ -41,10 +53,30 @@ def read_stream(
     so follow only a catalog that is appended to and never rewritten.
     """
     folder = Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(schema).option("basePath", str(folder))
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(f"{folder.pattern}/{VISIBLE}")
+    reader = _file_reader(spark, max_files_per_batch).option("basePath", str(folder))
+    return reader.schema(schema).parquet(f"{folder.pattern}/{VISIBLE}")
+
+
+def read_uploads(
+    spark: SparkSession,
+    root: str | Location,
+    raw_prefix: str = RAW_PREFIX,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow the clip files that arrive in a folder tree, as `key` and `content`.
+
+    Spark's file source passes over empty files and names that start with `_` or `.`, so those
+    are left to an occasional `sync`.
+    """
+    root = Location(spark, root)
+    files = _file_reader(spark, max_files_per_batch).load(
+        (root / raw_prefix).make_folder().pattern,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{CLIP_ENDING}",
+    )
+    return files.select(F.substr("path", F.lit(len(f"{root}/") + 1)).alias("key"), "content")
 
 
 @contextmanager

@@ -38,10 +38,18 @@ def test_upkeep_commands(run, tmp_path):
     assert "missing_field" in run("validate", tmp_path)
     assert "added" in run("backfill", tmp_path, "2026-08-01", "2026-08-31")
     assert "c1.klv" not in run("reload", tmp_path)
+    assert "date=2026-08-10" in run("describe", tmp_path)
+    assert "in/yard/hits/c1.klv" in run("restore", tmp_path, "--raw-prefix", "in/")
     assert run("compact", tmp_path) == "0 data file(s) written\n"
     assert run("register", tmp_path, "yard") == "yard.detections\n"
     assert "raw/yard/hits/c1.ts" in run("remove-orphans", tmp_path)
 
 
+def test_followed_uploads_are_done_for_a_later_sync(run, tmp_path):
+    upload(tmp_path, {"raw/yard/hits/c1.klv": packet()})
+    run("follow", tmp_path, "--once")
+    assert "already_done: 1 clip file(s)" in run("sync", tmp_path, "--dry-run")
+
+
 def test_a_plan_runs_by_name(run, awkward_snapshot):
     assert "person" in run("plan", "class_counts", awkward_snapshot)

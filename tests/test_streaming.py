@@ -1,5 +1,7 @@
 """Streaming jobs, batch by batch and across stops."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,8 +15,18 @@ from framewell.streaming import ingest, views
 from framewell.streaming.alerts import follow_dwell_alerts
 from framewell.streaming.bursts import follow_bursts
 from framewell.streaming.feed_health import follow_feed_health
-from framewell.streaming.runner import read_stream
-from tests.builders import NOON, arrow_table, at, detection, feed_record, packet, raw_object, table
+from framewell.streaming.runner import read_stream, read_uploads
+from tests.builders import (
+    NOON,
+    arrow_table,
+    at,
+    detection,
+    feed_record,
+    packet,
+    raw_object,
+    table,
+    upload,
+)
 from tests.compare import rows_of, stored_rows
 from tests.faults import stop
 
@@ -131,3 +143,19 @@ def test_the_greatest_key_wins_whenever_it_arrives(inbox, ledger):
     assert rows_of(inbox.deliver(file("c", packet(frame_id=3))), "frame_id") == [(3,)]
     stems = ["a", "b", "c", "empty"]
     assert sorted(rows_of(ledger.keys(), "key")) == [(file(stem, b"")["key"],) for stem in stems]
+
+
+def test_a_folder_tree_is_followed_whatever_the_age_of_a_new_file(spark, catalog, tmp_path):
+    def load_new_uploads():
+        uploads = read_uploads(spark, root)
+        job = ingest.load_arriving_files(uploads, catalog.location, availableNow=True)
+        job.query.awaitTermination()
+        return sorted(tier for (tier,) in rows_of(job.read(), "tier"))
+
+    root = tmp_path / "a b%41[1]"
+    upload(tmp_path, {"catalog/_manifest/1.jsonl": b'{"key": "raw/yard/recorded/c.klv"}'})
+    upload(root, {f"raw/yard/{tier}/c.klv": packet() for tier in ("recorded", "new %20+[1]")})
+    assert load_new_uploads() == ["new %20+[1]"]
+    upload(root, {"raw/yard/old/c.klv": packet()})
+    os.utime(root / "raw/yard/old/c.klv", (1, 1))
+    assert load_new_uploads() == ["new %20+[1]", "old"]
