@@ -9,20 +9,23 @@ from framewell.functions.boxes import PICTURE, centred_boxes, distance, grid_cel
 from framewell.functions.keys import RAW_PREFIX, video_key
 from framewell.functions.numbers import has_valid_confidence
 from framewell.operators.proximity import join_within, mark_crowds
-from framewell.operators.sequences import FRAMES_PER_MASK, frame_masks
+from framewell.operators.sequences import frame_masks
 from framewell.schema import CLIP, FRAME, MAX_FRAME_ID, NEAR_MISSES, TRACK
 
 PEOPLE = ("person",)
 VEHICLES = ("car", "van", "truck", "bus", "motorcycle")
 
+# Tracks are counted by one sum per bit of their frame masks. Wider masks take long to compile.
+_FRAMES_PER_MASK = 16
+
 
 def frame_occupancy(detections: DataFrame, raw_prefix: str = RAW_PREFIX) -> DataFrame:
     """Give each clip's most crowded frame and its mean number of tracks, empty frames included."""
-    counts = F.array(*(F.expr(f"sum(getbit(mask, {bit}))") for bit in range(FRAMES_PER_MASK)))
+    counts = F.array(*(F.expr(f"sum(getbit(mask, {bit}))") for bit in range(_FRAMES_PER_MASK)))
     frames = F.max("frame_id").cast("long") - F.min("frame_id") + 1
     fuller_then_earlier = F.col("objects") * (MAX_FRAME_ID + 1) - F.col("frame_id")
     return (
-        frame_masks(detections, TRACK)
+        frame_masks(detections, TRACK, _FRAMES_PER_MASK)
         .groupBy(*CLIP, "first_frame")
         .agg(counts.alias("counts"))
         .select(*CLIP, "first_frame", F.posexplode("counts").alias("bit", "objects"))

@@ -15,7 +15,6 @@ from framewell.operators.skew import split_hot
 from framewell.schema import CORNERS, TRACK
 
 FRAMES_PER_BLOCK = 4096
-FRAMES_PER_MASK = 64
 
 # Of a track's proper boxes in one frame, its point is the least in the order of these columns.
 POINT = ("timestamp", *CORNERS)
@@ -28,13 +27,13 @@ def frame_block(frame_id: Column) -> Column:
     return F.floor(frame_id / FRAMES_PER_BLOCK)
 
 
-def frame_masks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Record the frames in which each group appears, 64 to a row.
+def frame_masks(rows: DataFrame, keys: Sequence[str], width: int = 64) -> DataFrame:
+    """Record the frames in which each group appears, `width` to a row and at most 64.
 
     Bit b of `mask` stands for frame `first_frame` + b. Shuffling these rows instead of one per
     frame makes counting distinct or shared frames far cheaper.
     """
-    offset = F.col("frame_id") % FRAMES_PER_MASK
+    offset = F.col("frame_id") % width
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset)
     return rows.groupBy(*keys, (F.col("frame_id") - offset).alias("first_frame")).agg(
         F.bit_or(bit).alias("mask")

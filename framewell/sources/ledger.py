@@ -1,5 +1,6 @@
 """The ledger: an append-only folder of JSON lines that records which clip files are loaded."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from framewell.operators import ledger_lines
 from framewell.session import no_rows
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
+from framewell.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 
 class DamagedLedgerError(ValueError):
@@ -64,8 +68,8 @@ class Ledger:
             return
         lines = self._read([(self.folder / name).pattern for name in names])
         self._quarantine(lines)
-        entries = ledger_lines.entries(lines)
-        self._write(entries.groupBy("key").agg(F.max("processed_at").alias("processed_at")))
+        latest = F.max("processed_at").alias("processed_at")
+        self._write(materialize(ledger_lines.entries(lines).groupBy("key").agg(latest)))
         self.folder.move_files(names, self._catalog / "_history" / unique_name() / "ledger")
 
     def _lines(self, *, strict: bool = False) -> DataFrame:
@@ -101,4 +105,5 @@ class Ledger:
         self.folder.make_folder()
         for name in names:
             (drafts / name).move_to(self.folder / name)
+        logger.info("%s gained %d file(s)", self.folder, len(names))
         return [str(self.folder / name) for name in names]
