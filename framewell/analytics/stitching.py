@@ -1,64 +1,131 @@
-"""Joins track fragments into whole objects, where a camera lost one and gave it a new id."""
+"""Joins track fragments into whole objects, where a camera lost one and gave it a new id.
 
+The last points of tracks are matched with first points by a distance join. Each point is a *site*
+of its own, except that many points in one small cell of time and space make a single site, so that
+a crowd is not matched pair by pair. Two sites are surely linked if even their farthest members
+are. Members are compared only for sites that may be linked and are not connected already.
+"""
+
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.instants import in_micros, time_slot, utc_day
+from framewell.functions.boxes import length
+from framewell.functions.instants import DAY, in_micros, time_slot
 from framewell.operators.components import connected_components
 from framewell.operators.proximity import join_within
 from framewell.operators.sequences import track_ends
-from framewell.operators.skew import join_totals
+from framewell.operators.skew import join_totals, split_hot
 from framewell.schema import TRACK
 from framewell.sources.scratch import materialize
 
-# Time slots are this many pauses long, so that only some ends have to look into a second slot.
-_PAUSES_PER_SLOT = 2
-
 _ENDS = ("first", "last")
+_AXES = ("micros", "x", "y")
+
+# With the default size of a hot group, four points in one cell are a crowd.
+_CROWD_WEIGHT = 2**16
+
+
+def _points(tracks: DataFrame) -> DataFrame:
+    def row(end: str) -> Column:
+        point = F.struct(F.unix_micros(f"{end}.timestamp").alias("micros"), f"{end}.x", f"{end}.y")
+        return F.struct(F.lit(end).alias("end"), point.alias("point"))
+
+    points = tracks.select("session_id", "node", F.inline(F.array(*map(row, _ENDS))))
+    day = time_slot(F.col("point.micros"), DAY)
+    return points.withColumn("vicinity", F.xxhash64("session_id", day))
+
+
+def _sites(points: DataFrame, tick: int, side: float) -> tuple[DataFrame, DataFrame]:
+    """Return the sites with their bounds `low` and `high`, and all points with their `site`."""
+    place = (F.rint(F.col("point")[axis] / side) for axis in "xy")
+    cell = F.struct("session_id", "end", time_slot(F.col("point.micros"), tick), *place)
+    points = points.withColumns({"cell": cell, "low": F.col("point"), "high": F.col("point")})
+    sparse, dense = split_hot(points, ["cell"], weight=_CROWD_WEIGHT)
+    sparse = sparse.withColumn("site", F.col("node"))
+    crowds = dense.groupBy("cell", "session_id", "end").agg(
+        F.min("node").alias("site"),
+        F.min("vicinity").alias("vicinity"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+    )
+    return (
+        sparse.unionByName(crowds, allowMissingColumns=True),
+        sparse.unionByName(join_totals(dense, crowds.select("cell", "site"), ["cell"])),
+    )
 
 
-def _sites(tracks: DataFrame, end: str) -> DataFrame:
-    """List each time and place where `tracks` begin or end, standing for them by the least node."""
-    return tracks.groupBy("session_id", end).agg(
-        F.min("node").alias(f"{end}_site"), F.count("*").alias("tracks")
-    )
+def _at_end(rows: DataFrame, end: str, *more: Column | str) -> DataFrame:
+    """Keep one kind of end, naming its site `{end}_site` and its bounds `{end}`."""
+    bounds = F.struct("low", "high", "low.x", "low.y").alias(end)
+    return rows.where(F.col("end") == end).select(F.col("site").alias(f"{end}_site"), bounds, *more)
 
 
-def _vicinity(end: str) -> Column:
-    return F.xxhash64("session_id", utc_day(f"{end}.timestamp")).alias("vicinity")
+def _continues(max_pause: int, max_jump: float) -> tuple[Column, Column]:
+    """Tell whether points within the bounds `first` and `last` may be linked, and surely are."""
+    least = {axis: F.col("first.low")[axis] - F.col("last.high")[axis] for axis in _AXES}
+    most = {axis: F.col("first.high")[axis] - F.col("last.low")[axis] for axis in _AXES}
+    nearest = length(*(F.greatest(least[axis], -most[axis], F.lit(0.0)) for axis in "xy"))
+    farthest = length(*(F.greatest(most[axis], -least[axis]) for axis in "xy"))
+    return (
+        (most["micros"] > 0) & (least["micros"] <= max_pause) & (nearest <= max_jump),
+        (least["micros"] > 0) & (most["micros"] <= max_pause) & (farthest <= max_jump),
+    )
+
 
+def _neighbouring_sites(sites: DataFrame, max_pause: int, tick: int, radius: float) -> DataFrame:
+    width = 2 * max_pause
+    earliest, latest = F.col("last.low.micros") - tick, F.col("last.high.micros") + max_pause
+    slots = F.sequence(time_slot(earliest, width), time_slot(latest, width))
+    slot = time_slot(F.col("first.low.micros"), width)
+    return join_within(
+        _at_end(sites, "first", "session_id", "vicinity").withColumn("slot", slot),
+        _at_end(sites, "last", "session_id").withColumn("slot", F.explode(slots)),
+        on=["session_id", "slot"],
+        positions=_ENDS,
+        radius=radius,
+    )
 
-def _links(tracks: DataFrame, max_pause: int, max_jump: float) -> DataFrame:
-    """Return enough pairs of tracks to connect all that continue one another.
 
-    Sites are matched rather than tracks, so many copies of a track need one link each, to their
-    site, and not one for every pair.
-    """
-    width = max_pause * _PAUSES_PER_SLOT
-    lost_at, found_at = F.unix_micros("last.timestamp"), F.unix_micros("first.timestamp")
-    slots = F.sequence(time_slot(lost_at, width), time_slot(lost_at + max_pause, width))
-    matches = materialize(
-        join_within(
-            _sites(tracks, "first").withColumn("slot", time_slot(found_at, width)),
-            _sites(tracks, "last").withColumn("slot", F.explode(slots)),
-            on=["session_id", "slot"],
-            positions=_ENDS,
-            radius=max_jump,
-        )
-        .where((found_at - lost_at).between(1, max_pause))
-        .select("first_site", "last_site", _vicinity("first"))
+def _not_yet_connected(pairs: DataFrame, sure_pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Keep pairs of sites unless sure links have put all their members in one component."""
+    for end in _ENDS:
+        whole = sure_pairs.select(F.col(f"{end}_site").alias("node")).distinct()
+        rooted = whole.join(roots, "node", "left").select("node", F.coalesce("root", "node"))
+        rooted = rooted.toDF(f"{end}_site", f"{end}_root")
+        pairs = join_totals(pairs, rooted, [f"{end}_site"], "left")
+    return pairs.where("first_root = last_root IS NOT TRUE")
+
+
+def _roots(tracks: DataFrame, max_pause: int, max_jump: float) -> DataFrame:
+    # Cells are small enough for neighbours to be surely linked. A power of two divides exactly.
+    tick, side = math.ceil(max_pause / 4), 2.0 ** math.floor(math.log2(max_jump / 3))
+    sites, points = _sites(_points(tracks), tick, side)
+    may_continue, surely_continues = _continues(max_pause, max_jump)
+    pairs = materialize(
+        _neighbouring_sites(sites, max_pause, tick, max_jump + 1.5 * side)
+        .where(may_continue)
+        .select("first_site", "last_site", "vicinity", surely_continues.alias("is_sure"))
     )
 
-    def copies(end: str) -> DataFrame:
-        site = f"{end}_site"
-        shared = _sites(tracks, end).where(F.col("tracks") > 1)
-        matched = shared.join(matches.select(site).distinct(), site)
-        there = join_totals(tracks, matched, ["session_id", end])
-        return there.select("node", site, _vicinity(end))
+    links = sure_pairs = pairs.where("is_sure").drop("is_sure")
+    for end in _ENDS:
+        members = _at_end(points.where("node <> site"), end, "node", "vicinity").drop(end)
+        linked = sure_pairs.select(f"{end}_site").distinct()
+        links = links.union(join_totals(members, linked, linked.columns))
+    roots = connected_components(links)
 
-    return matches.union(copies("first")).union(copies("last"))
+    doubtful = pairs.where("NOT is_sure")
+    if doubtful.isEmpty():
+        return roots
+    candidates = _not_yet_connected(doubtful, sure_pairs, roots)
+    for end in _ENDS:
+        members = _at_end(points, end, F.col("node").alias(f"{end}_node"))
+        candidates = candidates.join(members, f"{end}_site")
+    further = candidates.where(surely_continues).select("first_node", "last_node", "vicinity")
+    return connected_components(links.union(further))
 
 
 def stitch_tracks(
@@ -69,10 +136,8 @@ def stitch_tracks(
     A track continues another of its session, in any clip, if it begins within `max_pause` after
     the other's end and within `max_jump` pixels of it. Such links are followed to any length.
     """
-    ends = [F.struct(f"{end}.timestamp", f"{end}.x", f"{end}.y").alias(end) for end in _ENDS]
-    node = F.monotonically_increasing_id().alias("node")
-    tracks = materialize(track_ends(detections).select(*TRACK, *ends, node))
-    roots = connected_components(_links(tracks, in_micros(max_pause), max_jump))
+    tracks = materialize(track_ends(detections).withColumn("node", F.monotonically_increasing_id()))
+    roots = _roots(tracks, in_micros(max_pause), max_jump)
     members = tracks.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     name = F.struct(*(F.col(part).alias(f"root_{part}") for part in TRACK[1:]))
     objects = members.groupBy("root").agg(
