@@ -14,6 +14,7 @@ from framewell.functions.instants import SECOND, in_micros, micros_between, time
 from framewell.operators.ranks import most_frequent
 from framewell.operators.spans import merged_span, number_runs, overlapping_pairs
 from framewell.schema import CLIP, HITS, NEAR_MISSES, TRACK
+from framewell.sources.scratch import materialize
 
 
 def clip_spans(detections: DataFrame) -> DataFrame:
@@ -23,41 +24,27 @@ def clip_spans(detections: DataFrame) -> DataFrame:
 
 def session_overview(detections: DataFrame) -> DataFrame:
     """Summarise each session: span, rows, clips, near-miss share, tracks, days and top class."""
-    clips = (
-        detections.select(*TRACK)
-        .distinct()
-        .groupBy(*CLIP)
-        .count()
+    things = [TRACK, CLIP, ("session_id", "date"), ("session_id", "class_name")]
+    columns = [*TRACK, "date", "class_name"]
+
+    # Grouping sets list each distinct thing once, in one scan. A row's nulls tell which kind it is.
+    is_clip = F.col("clip_id").isNotNull() & F.col("track_id").isNull()
+    is_near_miss = is_clip & (F.col("tier") == NEAR_MISSES)
+    return (
+        detections.groupBy(*columns)
+        .agg(*span_and_count())
+        .groupingSets(things, *columns)
+        .agg(*merged_span(["detections"]))
+        .withColumn("class_rows", F.nvl2("class_name", "detections", F.lit(0)))
         .groupBy("session_id")
         .agg(
-            F.count("*").alias("clips"),
-            (F.count_if(F.col("tier") == NEAR_MISSES) / F.count("*")).alias("near_miss_share"),
-            F.sum("count").alias("tracks"),
-        )
-    )
-    days = detections.groupBy("session_id", "class_name", "date").agg(*span_and_count())
-    spans = days.groupBy("session_id").agg(
-        *merged_span(["detections"]), F.count_distinct("date").alias("active_days")
-    )
-    top_classes = (
-        days.groupBy("session_id", "class_name")
-        .agg(F.sum("detections").alias("detections"))
-        .groupBy("session_id")
-        .agg(most_frequent("class_name", "detections").alias("top_class"))
-    )
-    return (
-        spans.join(clips, "session_id")
-        .join(top_classes, "session_id")
-        .select(
-            "session_id",
-            "started_at",
-            "ended_at",
-            "detections",
-            "clips",
-            "near_miss_share",
-            "tracks",
-            "active_days",
-            "top_class",
+            *merged_span([]),
+            F.sum("class_rows").alias("detections"),
+            F.count_if(is_clip).alias("clips"),
+            (F.count_if(is_near_miss) / F.count_if(is_clip)).alias("near_miss_share"),
+            F.count("track_id").alias("tracks"),
+            F.count("date").alias("active_days"),
+            most_frequent("class_name", "class_rows").alias("top_class"),
         )
     )
 
@@ -79,7 +66,8 @@ def activity_episodes(
 
 def overlapping_clips(detections: DataFrame) -> DataFrame:
     """List each pair of a session's clips that share an instant, with the time they share."""
-    pairs = overlapping_pairs(clip_spans(detections), "session_id", ["clip_id", "tier"])
+    spans = materialize(clip_spans(detections))
+    pairs = overlapping_pairs(spans, "session_id", ["clip_id", "tier"])
     names = [F.struct(f"{side}.clip_id", f"{side}.tier") for side in ("earlier", "later")]
     a, b = F.least(*names), F.greatest(*names)
     return pairs.select(

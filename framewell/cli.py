@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -146,6 +146,10 @@ def plan(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_plans()[args.name](spark, args.snapshot), args)
 
 
+def _plan_list() -> str:
+    return "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_plans().items())
+
+
 def _parser() -> ArgumentParser:
     site = ArgumentParser(add_help=False)
     site.add_argument("root", help="the folder or bucket that holds the uploads and the catalog")
@@ -159,7 +163,9 @@ def _parser() -> ArgumentParser:
 
     def command(run: Callable[..., None], *options: ArgumentParser) -> Callable[..., object]:
         name, text = run.__name__.replace("_", "-"), run.__doc__
-        subparser = commands.add_parser(name, parents=options, help=text, description=text)
+        subparser = commands.add_parser(
+            name, parents=options, help=text, description=text, formatter_class=RawTextHelpFormatter
+        )
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
@@ -196,7 +202,7 @@ def _parser() -> ArgumentParser:
     option("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     option = command(plan, output)
-    option("name", choices=all_plans(), metavar="name", help="one of: %(choices)s")
+    option("name", choices=all_plans(), metavar="name", help=_plan_list())
     option("snapshot", help="the folder of the snapshot's Parquet tables")
     return parser
 

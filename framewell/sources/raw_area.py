@@ -6,7 +6,9 @@ a tree of files, and `TableArea` a table with one row per object, such as a snap
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from typing import Protocol
 from urllib.parse import quote
@@ -26,6 +28,7 @@ from framewell.sources.scratch import materialize
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 _MAX_NAME_BYTES = 255
+_REQUESTS_AT_ONCE = 8
 _FETCHED = pa.schema([("key", pa.string()), ("content", pa.binary())])
 
 
@@ -191,35 +194,49 @@ def _content(files: fs.FileSystem, path: str) -> bytes:
         return stream.read()
 
 
+def _concurrently(request: Callable, items: Iterable) -> Iterator:
+    """Keep several storage requests under way, as each mostly waits, but never many results."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        for chunk in batched(items, 4 * _REQUESTS_AT_ONCE):
+            yield from pool.map(request, chunk)
+
+
 def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, base = _file_system(root)
-    fetched, size = [], 0
+
+    def fetch(key: str) -> dict:
+        try:
+            return {"key": key, "content": _content(files, base + key)}
+        except OSError:
+            return {"key": key, "content": None}
+
     for batch in batches:
-        for key in batch["key"].to_pylist():
-            try:
-                content = _content(files, base + key)
-            except OSError:
-                content = None
-            fetched.append({"key": key, "content": content})
-            size += len(content or b"")
-            if size >= _BYTES_PER_BATCH or len(fetched) == _NAMES_PER_BATCH:
+        fetched, size = [], 0
+        for file in _concurrently(fetch, batch["key"].to_pylist()):
+            fetched.append(file)
+            size += len(file["content"] or b"")
+            if size >= _BYTES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(fetched, _FETCHED)
                 fetched, size = [], 0
-    yield pa.RecordBatch.from_pylist(fetched, _FETCHED)
+        yield pa.RecordBatch.from_pylist(fetched, _FETCHED)
 
 
 def _write(root: str, rows: Iterable[Row]) -> None:
     files, base = _file_system(root)
-    for key, content in rows:
-        if files.get_file_info(base + key).is_file:
-            if _content(files, base + key) != content:
-                raise FileExistsError(f"{key} has already been uploaded with other content")
-            continue
+
+    def upload(row: Row) -> None:
+        path = base + row.key
+        if files.get_file_info(path).is_file:
+            if _content(files, path) != row.content:
+                raise FileExistsError(f"{row.key} has already been uploaded with other content")
+            return
 
         # A lost task must not leave half a file under a name that a load would pick up.
-        folder = (base + key).rpartition("/")[0]
+        folder = path.rpartition("/")[0]
         draft = f"{folder}/.{uuid.uuid4().hex}.part"
         files.create_dir(folder)
         with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        files.move(draft, base + key)
+            stream.write(row.content)
+        files.move(draft, path)
+
+    deque(_concurrently(upload, rows), maxlen=0)
