@@ -112,7 +112,7 @@ def take_in(
     rows from the first through the last date are taken, though files are still judged whole.
     `earlier_claims` lets files of other batches compete: given clip-days, it adds their `key`.
     """
-    key = F.col("key")
+    key, is_loaded = F.col("key"), F.col("status") == "loaded"
     packets = (
         check_packets(files.select("key", "content"))
         .withColumn("tier", tier_of(key))
@@ -124,11 +124,11 @@ def take_in(
 
     first_fault = _first_fault(packets) if strict else None
     claims = _claims(packets, first_fault)
-    bids = claims.where(F.col("status") == "loaded").select("key", *CLIP_DAY)
+    bids = claims.where(is_loaded).select("key", *CLIP_DAY)
     if earlier_claims is not None:
         bids = bids.unionByName(earlier_claims(packets.select(*CLIP_DAY)))
     winners = bids.groupBy(*CLIP_DAY).agg(F.max("key").alias("winner"))
     won, lost = materialize_split(
-        join_totals(claims, winners, CLIP_DAY, "left"), key == F.col("winner")
+        join_totals(claims, winners, CLIP_DAY, "left"), is_loaded & (key == F.col("winner"))
     )
     return Intake(packets, won.drop("winner"), lost.drop("winner"), first_fault)

@@ -1,4 +1,4 @@
-"""Streaming jobs, batch by batch and across stops."""
+"""Streaming jobs, batch by batch and across stops. Broken files are made up for these tests."""
 
 import os
 
@@ -145,6 +145,14 @@ def test_the_greatest_key_wins_whenever_it_arrives(inbox, ledger):
     assert sorted(rows_of(ledger.keys(), "key")) == [(file(stem, b"")["key"],) for stem in stems]
 
 
+def test_a_file_that_comes_again_broken_leaves_its_rows_as_they_were(inbox):
+    key = "raw/yard/hits/c1.klv"
+    inbox.open(RAW_OBJECTS, ingest.load_arriving_files)
+    inbox.deliver(raw_object(key, packet(frame_id=1)))
+    rows = inbox.deliver(raw_object(key, packet(frame_id=2) + b"\x00"))
+    assert rows_of(rows, "frame_id") == [(1,)]
+
+
 def test_a_folder_tree_is_followed_whatever_the_age_of_a_new_file(spark, catalog, tmp_path):
     def load_new_uploads():
         uploads = read_uploads(spark, root)
