@@ -31,7 +31,13 @@ from framewell.streaming.runner import read_uploads
 _ROWS_SHOWN = 50
 
 # Failures whose message says all there is to know.
-_EXPECTED = (load.FaultyClipError, DamagedLedgerError, EmptyCatalogError, ConcurrentChangeError)
+_EXPECTED = (
+    ConcurrentChangeError,
+    DamagedLedgerError,
+    EmptyCatalogError,
+    FileNotFoundError,
+    load.FaultyClipError,
+)
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
@@ -92,6 +98,9 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def remove_orphans(spark: SparkSession, args: Namespace) -> None:
     """Take the clips whose video is gone out of the catalog."""
+    uploads = Location(spark, args.root) / args.raw_prefix
+    if not uploads.exists():
+        raise FileNotFoundError(f"{uploads} does not exist, so every clip would be an orphan")
     area = FolderArea(spark, args.root)
     _deliver(maintenance.remove_orphans(_catalog(spark, args), area, args.raw_prefix), args)
 
@@ -150,7 +159,13 @@ def _plan_list() -> str:
     return "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_plans().items())
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     site = ArgumentParser(add_help=False)
     site.add_argument("root", help="the folder or bucket that holds the uploads and the catalog")
     site.add_argument("--raw-prefix", default=RAW_PREFIX, help="default: %(default)s")
@@ -159,6 +174,7 @@ def _parser() -> ArgumentParser:
     output.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
 
     parser = ArgumentParser(prog="framewell", description=__doc__)
+    parser.add_argument("--conf", help="a Spark setting", **assignments)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[..., None], *options: ArgumentParser) -> Callable[..., object]:
@@ -199,7 +215,7 @@ def _parser() -> ArgumentParser:
 
     option = command(sql, site, output)
     option("statement")
-    option("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    option("--bind", help="the text that :NAME stands for", **assignments)
 
     option = command(plan, output)
     option("name", choices=all_plans(), metavar="name", help=_plan_list())
@@ -212,8 +228,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("framewell").setLevel(logging.INFO)
+    spark = session_builder().config(map=dict(args.conf)).getOrCreate()
     try:
-        args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
+        args.run(spark, args)
     except _EXPECTED as error:
         print(f"framewell: {error}", file=sys.stderr)
         return 1

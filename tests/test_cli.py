@@ -29,7 +29,7 @@ def test_from_uploads_to_answers(run, tmp_path):
     assert run("clips", tmp_path, "--tier", "hits") == "-- 0 clip(s)\n"
 
     statement = "SELECT tier FROM detections WHERE class_name = :name"
-    run("sql", tmp_path, statement, "--bind", "name", "car", "--output", tmp_path / "answer")
+    run("sql", tmp_path, statement, "--bind", "name=car", "--output", tmp_path / "answer")
     assert stored_rows(tmp_path / "answer", "tier") == [("near_misses",)]
 
 
@@ -42,6 +42,7 @@ def test_upkeep_commands(run, tmp_path):
     assert "in/yard/hits/c1.klv" in run("restore", tmp_path, "--raw-prefix", "in/")
     assert run("compact", tmp_path) == "0 data file(s) written\n"
     assert run("register", tmp_path, "yard") == "yard.detections\n"
+    assert "does not exist" in run("remove-orphans", tmp_path, "--raw-prefix", "typo/", status=1)
     assert "raw/yard/hits/c1.ts" in run("remove-orphans", tmp_path)
 
 
