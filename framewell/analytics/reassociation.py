@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.functions.boxes import centred_boxes, distance
+from framewell.functions.boxes import centred_boxes, distance, grid_cell
 from framewell.operators.components import connected_components
 from framewell.operators.proximity import join_within, mark_crowds
 from framewell.operators.sequences import frame_block
@@ -30,6 +30,9 @@ from framewell.sources.scratch import materialize
 _COST_LIMIT = 1.5
 _COST_PER_SKIPPED_FRAME = 0.05
 
+# How far a fragment can reach in a crowded clip before it has to be matched with the next.
+_CROWDED_BLOCK = {"frame_id": 64, "x": 256, "y": 256}
+
 _SHAPE = ("x", "y", "log_width", "log_height")
 _BOX = ("node", "clip", "crowded", "frame_id", *_SHAPE)
 
@@ -116,10 +119,12 @@ def _accept(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
 
 
 def _fragments(proposals: DataFrame) -> DataFrame:
-    """Chain boxes within blocks of frames, so that a long clip is shared by many tasks."""
+    """Chain boxes within blocks, so that a long or crowded clip is shared by many tasks."""
+    tile = F.struct(*(grid_cell(F.col(axis), size) for axis, size in _CROWDED_BLOCK.items()))
+    block = F.xxhash64("clip", frame_block(F.col("frame_id")), F.when(F.col("crowded"), tile))
     accept = F.arrow_udf(_accept, "long").asNondeterministic()
     return (
-        proposals.withColumn("block", F.xxhash64("clip", frame_block(F.col("frame_id"))))
+        proposals.withColumn("block", block)
         .repartition("block")
         .sortWithinPartitions("block", "frame_id", "rank")
         .select(*_BOX, accept("block", "node", F.coalesce("parent", "node")).alias("fragment"))

@@ -81,28 +81,47 @@ def overlapping_clips(detections: DataFrame) -> DataFrame:
     )
 
 
+def _hits_ahead(clips: DataFrame) -> DataFrame:
+    """Give each `moment` of a session the least `hit` at that moment or after it.
+
+    One backward pass runs over the distinct moments of each second, and one over the seconds. Both
+    are bounded by the clock, even if a stuck one gives most clips the same time.
+    """
+    hit = F.min("hit")
+    second = time_slot(F.unix_micros("moment"), SECOND).alias("second")
+    within_second = Window.partitionBy("session_id", "second").orderBy(F.desc("moment"))
+    by_second = Window.partitionBy("session_id").orderBy(F.desc("second"))
+    later = hit.over(by_second.rowsBetween(Window.unboundedPreceding, -1)).alias("later")
+    seconds = clips.groupBy("session_id", second).agg(hit.alias("hit"))
+    return (
+        clips.groupBy("session_id", second, "moment")
+        .agg(hit.alias("hit"))
+        .withColumn("hit", hit.over(within_second))
+        .join(seconds.select("session_id", "second", later), ["session_id", "second"])
+        .select("session_id", "moment", F.coalesce("hit", "later").alias("hit"))
+    )
+
+
 def next_hits(detections: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """For each near miss, find the session's first hit that starts `within` after its end.
 
-    Near-miss ends and hit starts are laid on one timeline, cut into slots of that length. A hit
-    also appears in the slot before its own, so one backward pass per slot finds every answer.
+    Among hits that start together, the least `clip_id` counts.
     """
-    limit = in_micros(within)
     is_hit = F.col("tier") == HITS
-    slot = time_slot(F.unix_micros("moment"), limit + 1)
-    backwards = (
-        Window.partitionBy("session_id", "slot")
-        .orderBy(F.desc("moment"), is_hit.desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    clips = materialize(
+        clip_spans(detections.where(F.col("tier").isin(HITS, NEAR_MISSES))).select(
+            "session_id",
+            "clip_id",
+            F.when(is_hit, F.col("started_at")).otherwise(F.col("ended_at")).alias("moment"),
+            F.when(is_hit, F.struct("started_at", "clip_id")).alias("hit"),
+        )
     )
+    near_misses = clips.where(F.col("hit").isNull()).drop("hit")
     gap = micros_between("ended_at", "hit.started_at")
     return (
-        clip_spans(detections.where(F.col("tier").isin(HITS, NEAR_MISSES)))
-        .withColumn("moment", F.when(is_hit, F.col("started_at")).otherwise(F.col("ended_at")))
-        .withColumn("slot", F.explode(F.sequence(slot - is_hit.cast("int"), slot)))
-        .withColumn("hit", F.min(F.when(is_hit, F.struct("started_at", "clip_id"))).over(backwards))
-        .where(~is_hit)
-        .withColumn("hit", F.when(gap <= limit, F.col("hit")))
+        near_misses.join(_hits_ahead(clips), ["session_id", "moment"])
+        .withColumnRenamed("moment", "ended_at")
+        .withColumn("hit", F.when(gap <= in_micros(within), F.col("hit")))
         .select(
             "session_id",
             "clip_id",

@@ -64,6 +64,8 @@ def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
 
     # The answer depends on the rows before, so Spark must not move this across the sort.
     stays = F.arrow_udf(sweep, "boolean").asNondeterministic()
+
+    # A leading number spares the sort most comparisons of names, and keeps a clip's rows together.
     sort_prefix = F.shiftleft(F.hash(*CLIP).cast("long"), 32) + F.col("frame_id")
     return (
         boxes.repartition(*CLIP, "class_name", F.floor(F.col("frame_id") / _FRAMES_TOGETHER))
