@@ -70,6 +70,7 @@ CLIP_SUMMARY = _table(
 # An upload area without its bytes, and with them. `content` is null where it can't be fetched.
 LISTING = _table(key=StringType(), size_bytes=LongType(), modified_at=TimestampType())
 RAW_OBJECTS = StructType([*LISTING.fields, StructField("content", BinaryType())])
+FILE_CONTENTS = _table(key=StringType(), content=BinaryType())
 
 LEDGER_FILES = _table(file_key=StringType(), body=StringType())
 

@@ -4,32 +4,25 @@ Jobs first list names, decide which files they need and only then fetch bytes. `
 a tree of files, and `TableArea` a table with one row per object, such as a snapshot's.
 """
 
-import re
-import uuid
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from functools import partial
 from typing import Protocol
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from framewell.functions.keys import as_prefix, is_clip_key
-from framewell.schema import LISTING, RAW_OBJECTS
+from framewell.schema import FILE_CONTENTS, LISTING, RAW_OBJECTS
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import Location
 from framewell.sources.scratch import materialize
+from framewell.sources.task_files import open_folders, read_files, write_files
 
-_NAMES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 * 2**20
 _MAX_NAME_BYTES = 255
-_REQUESTS_AT_ONCE = 8
-_FETCHED = pa.schema([("key", pa.string()), ("content", pa.binary())])
+
+
+def _is_no_file_name(name: Column) -> Column:
+    is_too_long = F.octet_length(name) > _MAX_NAME_BYTES
+    return name.isin(".", "..") | name.rlike(r"\p{Cntrl}") | is_too_long
 
 
 def _under(objects: DataFrame, prefix: str) -> DataFrame:
@@ -91,10 +84,11 @@ class FolderArea:
     def __init__(
         self, spark: SparkSession, root: str | Location, inventory: DataFrame | None = None
     ) -> None:
+        root = Location(spark, root)
         self._spark = spark
+        self._root = str(root)
         self._inventory = inventory
-        self._root = Location(spark, root)
-        self._packed = KeyedTable(self._root / "_packed", RAW_OBJECTS, ["key"])
+        self._packed = KeyedTable(root / "_packed", RAW_OBJECTS, ["key"])
 
     def listing(self, prefix: str) -> DataFrame:
         """List the objects under a prefix without opening any."""
@@ -103,10 +97,9 @@ class FolderArea:
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Read some files. One that is gone, archived or unreadable has null content."""
-        root = str(self._root)
         packed = self._packed.read()
         loose = self._spread(keys.select("key").join(packed, "key", "left_anti"))
-        files = loose.mapInArrow(lambda batches: _read(root, batches), "key string, content binary")
+        files = loose.mapInArrow(partial(read_files, self._root), FILE_CONTENTS)
         return files.unionByName(TableArea(packed).fetch(keys))
 
     def clip_files(self, prefix: str) -> DataFrame:
@@ -119,16 +112,10 @@ class FolderArea:
         Keys come from data, so only clip keys under `prefix` that are harmless as paths become
         files. The others, such as those with a `..` segment, go to the packed table.
         """
-        root, key = str(self._root), F.col("key")
-        unfit = F.exists(
-            F.split(key, "/"),
-            lambda name: name.isin(".", "..")
-            | name.rlike(r"\p{Cntrl}")
-            | (F.octet_length(name) > _MAX_NAME_BYTES),
-        )
-        is_path = is_clip_key(key, prefix) & ~unfit
+        key = F.col("key")
+        is_path = is_clip_key(key, prefix) & ~F.exists(F.split(key, "/"), _is_no_file_name)
         files = files.select("key", "content").where(F.col("content").isNotNull())
-        self._spread(files.where(is_path)).foreachPartition(lambda rows: _write(root, rows))
+        self._spread(files.where(is_path)).foreachPartition(partial(write_files, self._root))
         others = files.where(~is_path).withColumns(
             {"size_bytes": F.length("content"), "modified_at": F.current_timestamp()}
         )
@@ -154,89 +141,4 @@ class FolderArea:
         return rows.repartition(tasks, "key")
 
     def _open_folders(self, entries: DataFrame, *, recursive: bool) -> DataFrame:
-        root = str(self._root)
-        return entries.mapInArrow(lambda batches: _list(root, batches, recursive), LISTING)
-
-
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    """Open the file system behind a Hadoop path; return it and the root's path, with a slash."""
-    scheme, authority, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", root).groups("")
-    scheme = "s3" if scheme == "s3a" else scheme
-    files, base = fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}/")
-    return files, base.rstrip("/") + "/"
-
-
-def _list(
-    root: str, batches: Iterator[pa.RecordBatch], recursive: bool
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, known by its null size, with its entries. Files pass through."""
-    files, base = _file_system(root)
-
-    def entries() -> Iterator[dict]:
-        for batch in batches:
-            for entry in batch.to_pylist():
-                if entry["size_bytes"] is not None:
-                    yield entry
-                    continue
-                folder = (base + entry["key"]).rstrip("/")
-                selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                for info in files.get_file_info(selector):
-                    if info.is_file or (info.type == fs.FileType.Directory and not recursive):
-                        key = info.path.removeprefix(base)
-                        yield {"key": key, "size_bytes": info.size, "modified_at": info.mtime}
-
-    for chunk in batched(entries(), _NAMES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunk, to_arrow_schema(LISTING))
-
-
-def _content(files: fs.FileSystem, path: str) -> bytes:
-    with files.open_input_stream(path, compression=None) as stream:
-        return stream.read()
-
-
-def _concurrently(request: Callable, items: Iterable) -> Iterator:
-    """Keep several storage requests under way, as each mostly waits, but never many results."""
-    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-        for chunk in batched(items, 4 * _REQUESTS_AT_ONCE):
-            yield from pool.map(request, chunk)
-
-
-def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = _file_system(root)
-
-    def fetch(key: str) -> dict:
-        try:
-            return {"key": key, "content": _content(files, base + key)}
-        except OSError:
-            return {"key": key, "content": None}
-
-    for batch in batches:
-        fetched, size = [], 0
-        for file in _concurrently(fetch, batch["key"].to_pylist()):
-            fetched.append(file)
-            size += len(file["content"] or b"")
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(fetched, _FETCHED)
-                fetched, size = [], 0
-        yield pa.RecordBatch.from_pylist(fetched, _FETCHED)
-
-
-def _write(root: str, rows: Iterable[Row]) -> None:
-    files, base = _file_system(root)
-
-    def upload(row: Row) -> None:
-        path = base + row.key
-        if files.get_file_info(path).is_file:
-            if _content(files, path) != row.content:
-                raise FileExistsError(f"{row.key} has already been uploaded with other content")
-            return
-
-        # A lost task must not leave half a file under a name that a load would pick up.
-        folder = path.rpartition("/")[0]
-        draft = f"{folder}/.{uuid.uuid4().hex}.part"
-        files.create_dir(folder)
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(row.content)
-        files.move(draft, path)
-
-    deque(_concurrently(upload, rows), maxlen=0)
+        return entries.mapInArrow(partial(open_folders, self._root, recursive=recursive), LISTING)
