@@ -23,7 +23,7 @@ from framewell.operators.components import connected_components
 from framewell.operators.proximity import join_within, mark_crowds
 from framewell.operators.sequences import frame_block
 from framewell.schema import CLIP, CORNERS
-from framewell.sources.scratch import materialize
+from framewell.sources.scratch import materialize, temporary_folder
 
 # A pair costs its miss in box sizes, plus the logarithms of its changes in width and height, plus
 # a little for every frame it skips. Dearer pairs than the limit are not the same object.
@@ -161,8 +161,9 @@ def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15)
     unseen for `max_gap` frames.
     """
     resting = _resting_boxes(detections)
-    moving = materialize(_propose(resting, resting, radius).select(*_BOX, "vx", "vy"))
-    boxes = materialize(_fragments(_propose(moving, moving, radius)))
+    with temporary_folder(detections.sparkSession) as folder:
+        moving = materialize(_propose(resting, resting, radius).select(*_BOX, "vx", "vy"), folder)
+        boxes = materialize(_fragments(_propose(moving, moving, radius)))
     roots = connected_components(_bridges(boxes, radius, max_gap)).toDF("fragment", "root")
     labels = boxes.join(roots, "fragment", "left").select(
         "node", "clip", F.coalesce("root", "fragment").alias("rebuilt_track_id")

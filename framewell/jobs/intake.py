@@ -1,4 +1,4 @@
-"""The step that all loads share: decode some clip files once and decide what each contributes.
+"""The step that all loads share: decode some clip files once and store what each contributes.
 
 A file counts whole or not at all. The unit of replacement is the clip-day, and where several
 sound files hold one, the greatest key wins it.
@@ -20,19 +20,20 @@ from framewell.session import side_by_side
 from framewell.sources.catalog import Catalog, Change
 from framewell.sources.location import Location
 from framewell.sources.quarantine import set_aside
-from framewell.sources.scratch import materialize, materialize_split
+from framewell.sources.scratch import materialize, materialize_split, temporary_folder
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Decoded packets, and one claim per file and clip-day, split by whether it won.
+    """What became of some clip files, and the `change` that they made to the catalog.
 
-    `first_fault` holds the `key` and `fault` at which a strict intake stopped.
+    A file has a claim on each clip-day it holds, which is either `won` or `lost`. `first_fault`
+    holds the `key` and `fault` at which a strict intake stopped.
     """
 
-    packets: DataFrame
     won: DataFrame
     lost: DataFrame
+    change: Change
     first_fault: Row | None
 
     def files(self) -> DataFrame:
@@ -52,28 +53,24 @@ class Intake:
         claims = self.won.unionByName(self.lost)
         return claims.where(F.col("status").isin("loaded", "empty")).select("key").distinct()
 
-    def rows(self) -> DataFrame:
-        """Return the catalog rows of all winning claims."""
-        # Losing claims are few, so Spark can usually broadcast them and leave the packets put.
-        sound = self.packets.where("fault IS NULL AND packet_index IS NOT NULL")
-        return sound.join(self.lost, ["key", *CLIP_DAY], "left_anti").select(*DETECTIONS.names)
-
-    def store(self, catalog: Catalog) -> Change:
-        """Put the won clip-days into a catalog, and the faulty files on its quarantine list."""
-        change, _ = side_by_side(
-            catalog.spark,
-            lambda: catalog.replace(self.rows(), self.won.select(*CLIP_DAY)),
-            lambda: quarantine_files(self.lost.select("key", "fault").distinct(), catalog.location),
-        )
-        return change
-
 
 def quarantine_files(verdicts: DataFrame, catalog_location: Location) -> None:
     """List each `key` that has a `fault` under `_quarantine/clip_files`."""
-    faulty = verdicts.where("fault IS NOT NULL").select("key", "fault")
+    faulty = verdicts.where("fault IS NOT NULL").select("key", "fault").distinct()
     set_aside(faulty, catalog_location / "_quarantine" / "clip_files", ["key", "fault"])
 
 
+def _decode(files: DataFrame, dates: tuple[date, date] | None) -> DataFrame:
+    packets = (
+        check_packets(files.select("key", "content"))
+        .withColumn("tier", tier_of(F.col("key")))
+        .select("key", "packet_index", "fault", *catalog_columns())
+    )
+    if dates is None:
+        return packets
+    return packets.where(F.col("date").between(*dates) | F.col("fault").isNotNull())
+
+
 def _first_fault(packets: DataFrame) -> Row | None:
     faults = packets.where(F.col("fault") != UNAVAILABLE).select("key", "packet_index", "fault")
     return faults.orderBy("key", "packet_index").first()
@@ -98,37 +95,45 @@ def _claims(packets: DataFrame, halt: Row | None) -> DataFrame:
     )
 
 
+def _won_and_lost(claims: DataFrame, rivals: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    is_loaded = F.col("status") == "loaded"
+    bids = claims.where(is_loaded).select("key", *CLIP_DAY)
+    if rivals is not None:
+        bids = bids.unionByName(rivals)
+    winners = bids.groupBy(*CLIP_DAY).agg(F.max("key").alias("winner"))
+    contested = join_totals(claims, winners, CLIP_DAY, "left")
+    return materialize_split(contested, is_loaded & (F.col("key") == F.col("winner")))
+
+
+def _winning_rows(packets: DataFrame, lost: DataFrame) -> DataFrame:
+    # Lost claims are few, so Spark can usually broadcast them and leave the packets put.
+    sound = packets.where("fault IS NULL AND packet_index IS NOT NULL")
+    return sound.join(lost, ["key", *CLIP_DAY], "left_anti").select(*DETECTIONS.names)
+
+
 def take_in(
     files: DataFrame,
+    catalog: Catalog,
     *,
     strict: bool = False,
     dates: tuple[date, date] | None = None,
     earlier_claims: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Intake:
-    """Decode and judge files given as `key` and `content`.
+    """Load the sound files among some `key` and `content`, and quarantine the faulty ones.
 
     A file's status is `unavailable`, `failed`, `empty` or `loaded`. With `strict`, the first
     faulty file by key is `halted` and the readable ones after it are `waiting`. With `dates`, only
     rows from the first through the last date are taken, though files are still judged whole.
     `earlier_claims` lets files of other batches compete: given clip-days, it adds their `key`.
     """
-    key, is_loaded = F.col("key"), F.col("status") == "loaded"
-    packets = (
-        check_packets(files.select("key", "content"))
-        .withColumn("tier", tier_of(key))
-        .select("key", "packet_index", "fault", *catalog_columns())
-    )
-    if dates is not None:
-        packets = packets.where(F.col("date").between(*dates) | F.col("fault").isNotNull())
-    packets = materialize(packets)
-
-    first_fault = _first_fault(packets) if strict else None
-    claims = _claims(packets, first_fault)
-    bids = claims.where(is_loaded).select("key", *CLIP_DAY)
-    if earlier_claims is not None:
-        bids = bids.unionByName(earlier_claims(packets.select(*CLIP_DAY)))
-    winners = bids.groupBy(*CLIP_DAY).agg(F.max("key").alias("winner"))
-    won, lost = materialize_split(
-        join_totals(claims, winners, CLIP_DAY, "left"), is_loaded & (key == F.col("winner"))
-    )
-    return Intake(packets, won.drop("winner"), lost.drop("winner"), first_fault)
+    with temporary_folder(catalog.spark) as folder:
+        packets = materialize(_decode(files, dates), folder)
+        first_fault = _first_fault(packets) if strict else None
+        rivals = earlier_claims(packets.select(*CLIP_DAY)) if earlier_claims else None
+        won, lost = _won_and_lost(_claims(packets, first_fault), rivals)
+        change, _ = side_by_side(
+            catalog.spark,
+            lambda: catalog.replace(_winning_rows(packets, lost), won.select(*CLIP_DAY)),
+            lambda: quarantine_files(lost, catalog.location),
+        )
+    return Intake(won, lost, change, first_fault)

@@ -117,15 +117,18 @@ def sync(
         lambda: materialize(listed.join(recorded, "key", "left_anti")),
         ledger.quarantine_damaged_lines,
     )
-    intake = take_in(area.fetch(pending), strict=strict)
-    change = intake.store(catalog)
+    intake = take_in(area.fetch(pending), catalog, strict=strict)
     if after_data is not None:
-        after_data(change)
+        after_data(intake.change)
     ledger_files = ledger.append(intake.finished_keys(), now)
 
     done = _unread(listed.join(pending, "key", "left_anti"), "already_done")
-    files = intake.files().unionByName(done)
-    result = SyncResult(files, intake.won.select(*CLIP_DAY), change.files_written, ledger_files)
+    result = SyncResult(
+        files=intake.files().unionByName(done),
+        clip_days=intake.won.select(*CLIP_DAY),
+        files_written=intake.change.files_written,
+        ledger_files_written=ledger_files,
+    )
     if intake.first_fault is not None:
         raise FaultyClipError(intake.first_fault.key, intake.first_fault.fault, result)
     return result
@@ -147,12 +150,11 @@ def reload_changed(
         .where(F.col("modified_at") > F.col("processed_at"))
         .select("key", "modified_at", "processed_at")
     )
-    intake = take_in(area.fetch(changed.select("key")))
-    change = intake.store(catalog)
+    intake = take_in(area.fetch(changed.select("key")), catalog)
     ledger.append(intake.finished_keys(), now)
 
     replaced = (
-        summarize_clip_days(change.superseded_rows())
+        summarize_clip_days(intake.change.superseded_rows())
         .join(intake.won, list(CLIP_DAY))
         .groupBy("key")
         .agg(F.sum("detections").alias("rows_replaced"))
@@ -180,11 +182,10 @@ def backfill(
     """
     if first > last:
         raise ValueError(f"the first date, {first}, lies after the last, {last}")
-    intake = take_in(area.clip_files(raw_prefix), dates=(first, last))
-    change = intake.store(catalog)
+    intake = take_in(area.clip_files(raw_prefix), catalog, dates=(first, last))
 
     written = intake.won.select(*CLIP_DAY, F.lit(True).alias("written"))
-    earlier = change.superseded_rows().select(*CLIP_DAY, F.lit(True).alias("stored")).distinct()
+    earlier = intake.change.superseded_rows().select(*CLIP_DAY, F.lit(True).alias("stored"))
     outcome = (
         F.when(F.col("written").isNull(), "kept")
         .when(F.col("stored"), "replaced")
@@ -193,7 +194,7 @@ def backfill(
     return (
         summarize_clip_days(catalog.read().where(F.col("date").between(first, last)))
         .join(written, list(CLIP_DAY), "left")
-        .join(earlier, list(CLIP_DAY), "left")
+        .join(earlier.distinct(), list(CLIP_DAY), "left")
         .select(*CLIP_DAY, outcome.alias("outcome"), "detections", "first_at", "last_at")
     )
 

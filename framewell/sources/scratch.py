@@ -19,13 +19,11 @@ from framewell.sources.location import Location
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> Location:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if named:
-        return named
-    if not is_local(spark):
+    if not named and not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return Location(spark, named or tempfile.gettempdir()).make_temporary_folder("framewell", scope)
 
 
 @contextmanager
@@ -41,12 +39,19 @@ def short_lived_scratch() -> Iterator[None]:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """Create an empty folder that lasts as long as the application or `short_lived_scratch`."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder("framewell", _scope.get())
+    return _new_folder(spark, _scope.get())
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, now, and return them as a table without lineage."""
-    table = scratch_folder(rows.sparkSession)
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Location]:
+    """Create an empty folder for one block, for large tables that no result depends on."""
+    with ExitStack() as scope:
+        yield _new_folder(spark, scope)
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute rows once, now, into an empty folder, and return them as a table without lineage."""
+    table = folder or scratch_folder(rows.sparkSession)
     rows.write.mode("append").parquet(str(table))
     return table.read_parquet(rows.schema)
 

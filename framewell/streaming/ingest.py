@@ -42,8 +42,9 @@ def load_arriving_files(
     owners = KeyedTable(state / "owners", _OWNERS, ["date", *CLIP])
 
     def load(files: DataFrame, batch: int) -> None:
-        intake = take_in(files, earlier_claims=lambda days: owners.read(before=batch, keys=days))
-        intake.store(catalog)
+        intake = take_in(
+            files, catalog, earlier_claims=lambda days: owners.read(before=batch, keys=days)
+        )
         owners.upsert(intake.won, batch)
         ledger.append(intake.finished_keys())
 

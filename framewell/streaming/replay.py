@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewell.sources.scratch import scratch_folder
+from framewell.sources.scratch import temporary_folder
 from framewell.streaming.runner import RunningJob, read_stream
 
 
@@ -21,20 +21,19 @@ def replay(
     Rows are dealt to batches by hash, so each batch holds rows that are late for the one before.
     With `restart`, the job is stopped after its first batch and resumed from its saved progress.
     """
-    folder = scratch_folder(rows.sparkSession)
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(str(waiting))
-
-    stream = read_stream(rows.sparkSession, inbox, rows.schema)
-    job = start(stream)
-    try:
-        for number, name in enumerate(waiting.glob("batch=*")):
-            if restart and number == 1:
-                job.query.stop()
-                job = start(stream)
-            (waiting / name).move_to(inbox / str(number))
-            job.query.processAllAvailable()
-    finally:
-        job.query.stop()
+    dealt = rows.withColumn("batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches)))
+    with temporary_folder(rows.sparkSession) as folder:
+        waiting, inbox = folder / "waiting", folder / "inbox"
+        dealt.write.partitionBy("batch").parquet(str(waiting))
+        stream = read_stream(rows.sparkSession, inbox, rows.schema)
+        job = start(stream)
+        try:
+            for number, name in enumerate(waiting.glob()):
+                if restart and number == 1:
+                    job.query.stop()
+                    job = start(stream)
+                (waiting / name).move_to(inbox / str(number))
+                job.query.processAllAvailable()
+        finally:
+            job.query.stop()
     return job.read()

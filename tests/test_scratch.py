@@ -3,7 +3,12 @@
 import pytest
 
 from framewell.session import side_by_side
-from framewell.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from framewell.sources.scratch import (
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+    temporary_folder,
+)
 
 
 @pytest.fixture
@@ -27,6 +32,13 @@ def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark, started_wit
     assert lasting.count() == 3
 
 
+def test_a_temporary_folder_goes_while_results_made_from_it_stay(spark):
+    with temporary_folder(spark) as folder:
+        result = materialize(materialize(spark.range(3), folder))
+    assert not folder.exists()
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, started_with):
     started_with({"spark.checkpoint.dir": None, "spark.master": "yarn"})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
