@@ -52,6 +52,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master", "").partition("[")[0] == "local"
 
 
+def fixed_task_count(spark: SparkSession) -> int:
+    """Say how many tasks suit work that adaptive execution cannot size, such as stream state."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Return an empty table that the optimizer knows to be empty, so joins with it vanish."""
     return spark.createDataFrame([], schema).limit(0)

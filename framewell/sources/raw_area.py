@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from framewell.functions.keys import as_prefix, is_clip_key
 from framewell.schema import FILE_CONTENTS, LISTING, RAW_OBJECTS
+from framewell.session import fixed_task_count
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import Location
 from framewell.sources.scratch import materialize
@@ -136,9 +137,7 @@ class FolderArea:
     def _spread(self, rows: DataFrame) -> DataFrame:
         # A name is tiny but stands for a storage request, so the task count is fixed here
         # instead of being left to follow the size of the shuffle.
-        shuffle_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions", "1"))
-        tasks = max(shuffle_tasks, self._spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, "key")
+        return rows.repartition(fixed_task_count(self._spark), "key")
 
     def _open_folders(self, entries: DataFrame, *, recursive: bool) -> DataFrame:
         return entries.mapInArrow(partial(open_folders, self._root, recursive=recursive), LISTING)

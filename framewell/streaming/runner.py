@@ -1,7 +1,7 @@
 """Reading folders as streams, and running a stream into a stored table."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from framewell.functions.keys import CLIP_ENDING, RAW_PREFIX
-from framewell.session import is_local
+from framewell.session import fixed_task_count
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import VISIBLE, Location
 from framewell.sources.scratch import short_lived_scratch
@@ -80,19 +80,19 @@ def read_uploads(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a stream copies them."""
-    defaults = dict(_STATE_ON_DISK)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Set how state is kept and partitioned, just while a starting stream copies the settings."""
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_ON_DISK.items()}
+    settings["spark.sql.shuffle.partitions"] = fixed_task_count(spark)
+    with ExitStack() as undo:
+        for name, value in settings.items():
+            before = spark.conf.get(name, None)
+            if before is None:
+                undo.callback(spark.conf.unset, name)
+            else:
+                undo.callback(spark.conf.set, name, before)
+            spark.conf.set(name, value)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def start_stream(
@@ -115,7 +115,7 @@ def start_stream(
         .option("checkpointLocation", str(progress))
         .foreachBatch(handle)
     )
-    with _state_defaults(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 

@@ -82,6 +82,13 @@ def test_a_repeated_batch_is_counted_once_in_the_summary(inbox):
     assert rows_of(result, "detections", "classes", "started_at") == expected
 
 
+def test_starting_a_job_leaves_the_session_as_it_was(spark, inbox, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 199)
+    before = spark.conf.getAll
+    inbox.open(DETECTIONS, views.follow_clips)
+    assert spark.conf.getAll == before
+
+
 def test_a_growing_catalog_can_be_followed_in_scheduled_runs(spark, catalog, tmp_path):
     for day in range(2):
         rows = [detection(), detection(tier="near_misses", timestamp=at(days=day))]
