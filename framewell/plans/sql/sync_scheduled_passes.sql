@@ -3,7 +3,9 @@ WITH passes (pass_no, cutoff) AS (
            (2, TIMESTAMPTZ '2026-08-01 00:00:00+00'),
            (3, TIMESTAMPTZ '2026-08-15 00:00:00+00')
 ), files AS ($clip_files), loads AS (
-    SELECT key, min(pass_no) AS loaded_in FROM files JOIN passes ON modified_at < cutoff GROUP BY key
+    SELECT key, min(pass_no) AS loaded_in
+    FROM files JOIN passes ON modified_at < cutoff
+    GROUP BY key
 ), stored AS (
     FROM ($judged_packets) JOIN loads USING (key) JOIN passes ON loaded_in <= pass_no
     WHERE file_fault IS NULL

@@ -1,4 +1,4 @@
-"""Batch jobs over the unchecked feed."""
+"""Batch jobs over the unchecked feed. The faulty records are made up for these tests."""
 
 from datetime import date
 
