@@ -2,8 +2,8 @@
 
 Each upsert is a new numbered folder, and a key's rows are those in the newest folder that has the
 key. Every so often the whole table is written as well, in key order, after which older folders are
-no longer read. A folder counts once an empty file of its name is in `_versions`. Writing a number
-twice has no effect, so a repeated stream batch counts once.
+no longer read. A folder counts once an empty file of its name is in `_versions`. Writing the latest
+number again has no effect, so a repeated stream batch counts once.
 """
 
 from collections.abc import Callable, Sequence
@@ -62,9 +62,15 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows of their keys, and return them as stored.
 
-        They become the next version, or the given one unless that has been written already.
+        They become the next version, or the given one unless that is the latest one already.
         """
-        version = self._next_version() if version is None else version
+        latest = self._latest_version()
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(
+                f"{self.location} is at version {latest}, not {version}; "
+                "a stream that starts afresh needs a new location"
+            )
         written = self._versions.glob(f"{version:012d}-{_CHANGES}-*")
         if written:
             # A stateful stream saves its state only when its batch is read to the end.
@@ -78,7 +84,7 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, self._next_version(), _WHOLE)
+        self._write(rows, self._latest_version() + 1, _WHOLE)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = f"{version:012d}-{kind}-{unique_name()}"
@@ -87,8 +93,8 @@ class KeyedTable:
         (self._versions / folder).write_text("")
         return folder
 
-    def _next_version(self) -> int:
-        return max(map(_number, self._versions.glob()), default=-1) + 1
+    def _latest_version(self) -> int:
+        return max(map(_number, self._versions.glob()), default=-1)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         live = []

@@ -66,7 +66,7 @@ def read_uploads(
     """Follow the clip files that arrive in a folder tree, as `key` and `content`.
 
     Spark's file source passes over empty files and names that start with `_` or `.`, so those
-    are left to an occasional `sync`.
+    are left to an occasional `sync` between runs of the stream.
     """
     root = Location(spark, root)
     files = _file_reader(spark, max_files_per_batch).load(

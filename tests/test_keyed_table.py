@@ -41,6 +41,12 @@ def test_a_version_counts_once_and_only_when_complete(stored, monkeypatch):
     assert rows_of(stored.read()) == [("a", 2)]
 
 
+def test_numbering_that_starts_afresh_is_refused_rather_than_ignored(stored):
+    put(stored, ("a", 1), version=1)
+    with pytest.raises(ValueError, match="new location"):
+        put(stored, ("a", 2), version=0)
+
+
 @pytest.mark.parametrize("others", [0, 2000])
 def test_a_lookup_returns_the_current_rows_of_its_keys(spark, stored, others):
     put(stored, ("a", 1), ("b", 1), ("c", 1))

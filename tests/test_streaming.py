@@ -99,6 +99,17 @@ def test_a_growing_catalog_can_be_followed_in_scheduled_runs(spark, catalog, tmp
         assert rows_of(job.read(), "detections", "ended_at") == [(day + 1, at(days=day))]
 
 
+def test_a_catalog_can_be_followed_from_before_its_first_load(spark, catalog, tmp_path):
+    stream = read_stream(spark, catalog.data, DETECTIONS)
+    job = views.follow_near_misses(stream, tmp_path / "view", NOON)
+    try:
+        catalog.append(table(spark, [detection(tier="near_misses")]))
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert rows_of(job.read(), "detections") == [(1,)]
+
+
 def test_a_late_row_joins_two_bursts(inbox):
     inbox.open(DETECTIONS, follow_bursts)
     assert inbox.deliver(detection(), detection(timestamp=at(30))).count() == 2
