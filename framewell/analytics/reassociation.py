@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from framewell.functions.boxes import centred_boxes, distance, grid_cell
 from framewell.operators.components import connected_components
-from framewell.operators.proximity import join_within, mark_crowds
+from framewell.operators.proximity import cell_radii_for_crowding, join_within, mark_crowds
 from framewell.operators.sequences import frame_block
 from framewell.schema import CLIP, CORNERS
 from framewell.sources.scratch import materialize, temporary_folder
@@ -90,7 +90,7 @@ def _propose(boxes: DataFrame, earlier: DataFrame, radius: float, max_gap: int =
         positions=("box", "guess"),
         radius=radius,
         how="left",
-        crowded=F.col("crowded"),
+        cell_radii=cell_radii_for_crowding(),
     )
     return (
         pairs.select("*", "box.*", _cost().alias("cost"))

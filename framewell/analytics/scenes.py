@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from framewell.functions.boxes import PICTURE, centred_boxes, distance, grid_cell
 from framewell.functions.keys import RAW_PREFIX, video_key
 from framewell.functions.numbers import has_valid_confidence
-from framewell.operators.proximity import join_within, mark_crowds
+from framewell.operators.proximity import cell_radii_for_crowding, join_within, mark_crowds
 from framewell.operators.sequences import frame_masks
 from framewell.schema import CLIP, FRAME, MAX_FRAME_ID, NEAR_MISSES, TRACK
 
@@ -125,7 +125,7 @@ def close_encounters(
         on=FRAME,
         positions=("vehicle", "person"),
         radius=max_distance,
-        crowded=F.col("crowded"),
+        cell_radii=cell_radii_for_crowding(),
     )
     return (
         pairs.where(person_track != vehicle_track)

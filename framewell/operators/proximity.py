@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from framewell.functions.boxes import distance, grid_cell
 from framewell.operators.skew import split_hot
 
-# Narrow cells spare comparisons with positions that are too far, and wide ones spare copies of a
-# position in neighbouring cells. These are the two widths, in search radii.
-_NARROW_CELL = 2
-_WIDE_CELL = 64
-
-# A clip is crowded if a stretch of this many frames holds more than about 2,000 boxes.
+# A clip is crowded if a stretch of this many frames holds more than about 8,000 boxes.
 _FRAMES_PER_STRETCH = 64
-_CROWD_WEIGHT = 128
+_CROWD_WEIGHT = 32
 
 
 def mark_crowds(boxes: DataFrame, clip: Sequence[str]) -> DataFrame:
@@ -27,6 +22,11 @@ def mark_crowds(boxes: DataFrame, clip: Sequence[str]) -> DataFrame:
     )
 
 
+def cell_radii_for_crowding() -> Column:
+    """Pick narrow cells for `crowded` clips, and for the others cells wider than a picture."""
+    return F.when(F.col("crowded"), 1).otherwise(64)
+
+
 def join_within(
     left: DataFrame,
     right: DataFrame,
@@ -34,16 +34,18 @@ def join_within(
     on: Sequence[str],
     positions: tuple[str, str],
     radius: float,
+    cell_radii: Column | float = 2,
     how: str = "inner",
-    crowded: Column | bool = True,
 ) -> DataFrame:
     """Join rows that agree in `on` and lie at most `radius` apart; `how` is `inner` or `left`.
 
     `positions` names a struct with `x` and `y` on each side. Right rows are copied into the cells
-    that their circle touches, so the smaller table belongs on the right. `crowded` picks the width
-    of the cells. It is read on both sides, and must be the same wherever `on` is.
+    that their circle touches, so the smaller table belongs on the right.
+
+    `cell_radii` is the width of a cell. Narrow cells spare comparisons and wide ones spare copies.
+    A column is read on both sides, and must be the same wherever `on` is.
     """
-    size = F.when(F.lit(crowded), _NARROW_CELL * radius).otherwise(_WIDE_CELL * radius)
+    size = cell_radii * radius
     reach = radius * (1 + 1e-9)
     here, there = (F.col(name) for name in positions)
 

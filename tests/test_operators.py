@@ -55,15 +55,15 @@ def test_components_are_found_across_tasks(spark, chance):
     assert sorted(rows_of(roots)) == sorted(expected)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_the_distance_join_finds_each_near_pair_once(spark, chance, crowded):
+@pytest.mark.parametrize("width", [1, 2, 64])
+def test_the_distance_join_finds_each_near_pair_once(spark, chance, width):
     def coordinate():
         return float(chance.choice([0, 315, 1e30]) + chance.randint(-12, 12))
 
     points = [(number, number % 2, (coordinate(), coordinate())) for number in range(400)]
     left = spark.createDataFrame(points, "a_id int, frame int, a struct<x double, y double>")
     right = left.toDF("b_id", "frame", "b")
-    pairs = join_within(left, right, on=["frame"], positions=("a", "b"), radius=5, crowded=crowded)
+    pairs = join_within(left, right, on=["frame"], positions=("a", "b"), radius=5, cell_radii=width)
     assert sorted(rows_of(pairs, "a_id", "b_id")) == [
         (a, b)
         for (a, a_frame, here), (b, b_frame, there) in product(points, points)
