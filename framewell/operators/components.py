@@ -20,18 +20,25 @@ from framewell.sources.scratch import materialize
 _BATCHES_IN_MEMORY = 256
 
 
+def star_edges(links: np.ndarray) -> np.ndarray:
+    """Replace links by one edge from each node to the least node that those links join it to.
+
+    Links and edges are arrays of two rows, one for each end.
+    """
+    nodes, (one, other) = np.unique(links, return_inverse=True)
+    least = np.arange(len(nodes))
+    while (one != other).any():
+        np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
+        while (least != least[least]).any():
+            least = least[least]
+        one, other = least[one], least[other]
+    return np.array([nodes, nodes[least]])[:, nodes != nodes[least]]
+
+
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace links by one edge from each node to the least node that those links join it to."""
     for chunk in batched(batches, _BATCHES_IN_MEMORY):
-        ends = np.array(pa.Table.from_batches(chunk).columns)
-        nodes, (one, other) = np.unique(ends, return_inverse=True)
-        least = np.arange(len(nodes))
-        while (one != other).any():
-            np.minimum.at(least, np.maximum(one, other), np.minimum(one, other))
-            while (least != least[least]).any():
-                least = least[least]
-            one, other = least[one], least[other]
-        yield pa.record_batch({"node": nodes, "parent": nodes[least]}).filter(nodes != nodes[least])
+        node, parent = star_edges(np.array(pa.Table.from_batches(chunk).columns))
+        yield pa.record_batch({"node": node, "parent": parent})
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewell.sources.scratch import materialize
@@ -12,6 +12,11 @@ MAX_GROUP_ROWS = "spark.framewell.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 250_000
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """Say how many rows of one group a task is given at most."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
 def split_hot(
     rows: DataFrame, keys: Sequence[str], *, per: Sequence[Column] = (), weight: int = 1
 ) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +30,7 @@ def split_hot(
         per: Counts each of these parts of a group on its own; one large part makes it hot.
         weight: How many rows each row counts for, where work grows faster than a group does.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
 
     # Counting by hash keeps the shuffle narrow. A collision only sends a group the slower way.
     group = F.xxhash64(*keys)
