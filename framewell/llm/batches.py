@@ -1,0 +1,44 @@
+"""Small Arrow and NumPy helpers for the code that runs inside tasks."""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into consecutive slices whose sizes add up to `limit` plus one item at most."""
+    before = np.cumsum(sizes) - sizes
+    starts = np.flatnonzero(np.diff(before // limit, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Count up from each start, as many numbers as its size, and put all of them end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], find_starts: Callable[[pa.RecordBatch], np.ndarray]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut a stream of batches anew, so that no group of consecutive rows is torn apart.
+
+    `find_starts` lists the rows of a batch, other than its first, that begin a group. Yields each
+    batch with the offsets of its groups, from 0 to its length.
+    """
+
+    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        whole = pa.concat_batches(parts)
+        return whole, np.concatenate([[0], find_starts(whole), [len(whole)]]).astype(np.int32)
+
+    held = []
+    for batch in filter(len, batches):
+        starts = find_starts(batch)
+        if len(starts):
+            yield joined([*held, batch[: starts[-1]]])
+            held = [batch[starts[-1] :]]
+        else:
+            held.append(batch)
+    if held:
+        yield joined(held)
