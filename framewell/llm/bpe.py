@@ -1,40 +1,49 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits texts into words and groups them, each distinct word is encoded once, and the ids are
-joined back by position. Word counts are as skewed as keys can be, so the join has two tiers: a
+Tasks split texts into words, Spark groups them, each distinct word is encoded once, and the ids are
+joined back by position. Word counts are as skewed as keys can be, so that join has two tiers: a
 bounded number of frequent words is broadcast, and only the rare ones are shuffled.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from framewell.llm.batches import bounded_slices, whole_groups
 from framewell.llm.rows import checkpointed, identity, unwrapped
-from framewell.llm.tokenizer import ID_TYPE, LETTERS, MARKS, WordEncoder, read_tokenizer
+from framewell.llm.tokenizer import ID_TYPE, WordEncoder, read_tokenizer, split_words
 
-# Texts are cut only where the tokenizer cuts too, whatever Unicode version either side knows.
-_WORD = rf"[{LETTERS}]++(?![^{MARKS}\x20\x09-\x0D])|[^\x20\x09-\x0D]+"
+Batches = Iterator[pa.RecordBatch]
 
-# What stands in a text's outline for a rare word, and for the words of a text without any.
-_RARE, _NO_WORD, _FIRST_FREQUENT = range(3)
+_TEXT_BYTES_AT_ONCE = 8 << 20
+_OUTLINE_BYTES_AT_ONCE = 1 << 19
+_LONGEST_FREQUENT_WORD = 32
 
-_OUTLINE_BYTES_AT_ONCE = 1 << 18
+# A row costs Spark far more than a join lookup does, so each row carries this many ids to decode.
+_IDS_PER_ROW = 16
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(_WORD), 0)
+def _bounded(batches: Batches, column: str, limit: int) -> Batches:
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        yield from (batch[part] for part in bounded_slices(sizes, limit))
+
+
+def _count_words(batches: Batches) -> Batches:
+    for batch in _bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+        counts = split_words(batch["text"]).values.value_counts()
+        yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
 def word_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """List each distinct `word` of the texts with its `count` and its packed `ids`."""
+    """List each distinct `word` of the texts, in UTF-8, with its `count` and its packed `ids`."""
     definition = read_tokenizer(tokenizer)
 
     @F.arrow_udf("binary")
@@ -43,61 +52,61 @@ def word_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for words in batches:
             yield pa.array([encoder[word] for word in words.to_numpy(False)], pa.binary())
 
-    counts = docs.select(F.explode_outer(_words()).alias("word")).dropna().groupBy("word").count()
-    return counts.withColumn("ids", encoded(F.col("word").cast("binary")))
-
-
-def _list_starts(batch: pa.RecordBatch) -> np.ndarray:
-    """Find where exploded lists begin. A broadcast join has left their rows in order."""
-    positions = batch["position"].to_numpy()
-    starts = np.flatnonzero(np.diff(positions) != 1) + 1
-    if positions[starts].any():
-        raise RuntimeError("the rows of an exploded list were reordered")
-    return starts
+    return (
+        docs.select(F.col("text").cast("binary").alias("text"))
+        .mapInArrow(_count_words, "word binary, count bigint")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("ids", encoded("word"))
+    )
 
 
-def _heads(carried: str) -> list[Column]:
-    """Select the `position` in an exploded list, and a column at its first position only."""
-    position = F.coalesce("position", F.lit(0))
-    return [position.alias("position"), F.when(position == 0, F.col(carried)).alias(carried)]
+def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
+    """List the words that are not frequent, each with its text's identity and its position there."""
+    for batch in _bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+        words = split_words(batch["text"])
+        rare = np.flatnonzero(~pc.is_in(words.values, frequent).to_numpy(False))
+        firsts = words.offsets.to_numpy()
+        texts = np.searchsorted(firsts, rare, side="right") - 1
+        positions = (rare - firsts[texts]).astype(np.int32)
+        columns = [batch["identity"].take(texts), positions, words.values.take(rare)]
+        yield pa.record_batch(columns, ["identity", "position", "word"])
 
 
-def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the entries of each text's words into one value, a quarter of the text's size."""
+def _outlines(frequent: pa.Array, batches: Batches) -> Batches:
+    """Shrink each text to the numbers, from 1, of its frequent words, with 0 for each rare one."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch, offsets in whole_groups(batches, _list_starts):
-        octets = batch["entry"].to_numpy().astype(ID_TYPE).view(np.uint8).reshape(-1, 4)
-        outlines = [compress(part.T.tobytes()) for part in np.split(octets, offsets[1:-1])]
-        yield pa.record_batch(
-            {"identity": batch["identity"].take(offsets[:-1]), "outline": outlines}
-        )
+    for batch in _bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+        words = split_words(batch["text"])
+        numbers = pc.index_in(words.values, frequent).fill_null(-1).to_numpy() + 1
+        octets = numbers.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize)
+        parts = np.split(octets, words.offsets.to_numpy()[1:-1])
+        outlines = [compress(part.T.tobytes()) for part in parts]
+        yield pa.record_batch({"identity": batch["identity"], "outline": outlines})
 
 
-def _fill(batch: pa.RecordBatch, frequent_ids: pa.Array) -> pa.RecordBatch:
-    """Replace each entry of the outlines by its word's ids."""
+def _filled(frequent_ids: pa.Array, batches: Batches) -> Batches:
+    """Replace the numbers of each outline by their words' ids, and its zeros by its `rare` ids."""
     decompress = zstandard.ZstdDecompressor().decompress
-    planes = [
-        np.frombuffer(decompress(outline), np.uint8).reshape(4, -1)
-        for outline in batch["outline"].to_pylist()
-    ]
-    entries = np.hstack(planes).T.flatten().view(ID_TYPE)
-    rare_ids = batch["rare"].flatten().cast(frequent_ids.type)
-    entries[entries == _RARE] = len(frequent_ids) + np.arange(len(rare_ids))
-    words = pa.concat_arrays([frequent_ids, rare_ids]).take(entries)
-
-    word_ends = np.cumsum(pc.binary_length(words).to_numpy()) // ID_TYPE.itemsize
-    text_ends = word_ends[np.cumsum([plane.shape[1] for plane in planes]) - 1]
-    ids = np.frombuffer(words.buffers()[2], "<i4", word_ends[-1])
-    return pa.record_batch(
-        {
-            "doc_id": batch["doc_id"],
-            "ids": pa.ListArray.from_arrays(np.append(0, text_ends).astype(np.int32), ids),
-        }
-    )
+    for batch in _bounded(batches, "outline", _OUTLINE_BYTES_AT_ONCE):
+        planes = [
+            np.frombuffer(decompress(outline), np.uint8).reshape(ID_TYPE.itemsize, -1)
+            for outline in batch["outline"].to_pylist()
+        ]
+        rows = np.hstack(planes).T.flatten().view("<i4") - 1
+        rare_ids = batch["rare"].flatten().cast(frequent_ids.type)
+        rows[rows < 0] = len(frequent_ids) + np.arange(len(rare_ids))
+        words = pa.concat_arrays([frequent_ids, rare_ids]).take(rows)
+
+        word_ends = np.append(0, np.cumsum(pc.binary_length(words).to_numpy())) // ID_TYPE.itemsize
+        offsets = word_ends[np.cumsum([0, *(plane.shape[1] for plane in planes)])]
+        ids = np.frombuffer(words.buffers()[2], "<i4", offsets[-1])
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
 
 def encode(
-    docs: DataFrame, tokenizer: str | None = None, *, frequent_words: int = 400_000
+    docs: DataFrame, tokenizer: str | None = None, *, frequent_words: int = 500_000
 ) -> DataFrame:
     """Return `doc_id` and the `ids` of each whole text, as the tokenizers library gives them.
 
@@ -108,63 +117,51 @@ def encode(
         tokenizer: The path of a word-level BPE; see `read_tokenizer`.
         frequent_words: How many words of up to 32 bytes are broadcast. It changes no result.
     """
-    spark = docs.sparkSession
     table = checkpointed(word_table(docs, tokenizer))
     commonest = (
-        table.where(F.octet_length("word") <= 32)
+        table.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
         .orderBy(F.desc("count"))
         .limit(frequent_words)
         .select("word", "ids")
         .toArrow()
     )
-    numbers = np.arange(len(commonest), dtype=np.int32) + _FIRST_FREQUENT
-    entries = pa.table({"word": commonest["word"], "entry": numbers})
-    frequent = F.broadcast(checkpointed(spark.createDataFrame(entries)))
-    no_ids = pa.array([b""] * _FIRST_FREQUENT, commonest["ids"].type)
-    frequent_ids = pa.concat_arrays([no_ids, *commonest["ids"].chunks])
-
-    words = docs.select(identity(), "text").select(
-        "identity", F.posexplode_outer(_words()).alias("position", "word")
-    )
+    frequent, frequent_ids = (column.combine_chunks().cast(pa.binary()) for column in commonest)
+
+    texts = docs.select(identity(), F.col("text").cast("binary").alias("text"))
+    key = f"identity {texts.dtypes[0][1]}"
     rare = checkpointed(
-        words.join(frequent, "word", "left_anti")
+        texts.mapInArrow(partial(_rare_words, frequent), f"{key}, position int, word binary")
         .join(table, "word")
         .select("identity", "position", "ids")
         .repartition("identity")
         .groupBy("identity")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
     )
-    entry = F.coalesce("entry", F.when(F.col("word").isNull(), _NO_WORD).otherwise(_RARE))
-    outlines = (
-        words.join(frequent, "word", "left")
-        .select(*_heads("identity"), entry.alias("entry"))
-        .mapInArrow(
-            _outline, StructType([words.schema["identity"], StructField("outline", BinaryType())])
-        )
+    joined = (
+        texts.mapInArrow(partial(_outlines, frequent), f"{key}, outline binary")
+        .join(rare, "identity", "left")
+        .select(F.col("identity.doc_id").alias("doc_id"), "outline", "rare")
     )
+    schema = f"doc_id {joined.dtypes[0][1]}, ids array<int>"
+    return joined.mapInArrow(partial(_filled, frequent_ids), schema)
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["outline"]).to_numpy()
-            for part in bounded_slices(sizes, _OUTLINE_BYTES_AT_ONCE):
-                yield _fill(batch[part], frequent_ids)
 
-    id_type = docs.select("doc_id").dtypes[0][1]
-    return (
-        outlines.join(rare, "identity", "left")
-        .select(F.col("identity.doc_id").alias("doc_id"), "outline", "rare")
-        .mapInArrow(fill, f"doc_id {id_type}, ids array<int>")
-    )
+def _text_starts(batch: pa.RecordBatch) -> np.ndarray:
+    """Find the first run of each text. Broadcast joins have left the runs in their order."""
+    positions = batch["position"].to_numpy()
+    starts = np.flatnonzero(np.diff(positions) != 1) + 1
+    if positions[starts].any():
+        raise RuntimeError("the pieces of a text were reordered")
+    return starts
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, offsets in whole_groups(batches, _list_starts):
-        rows, pieces = batch["row"].take(offsets[:-1]), batch["piece"]
-        if pieces.null_count:
-            known_before = np.append(0, np.cumsum(pieces.is_valid().to_numpy(False)))
-            offsets, pieces = known_before[offsets].astype(np.int32), pieces.drop_null()
-        lists = pa.ListArray.from_arrays(offsets, pieces)
-        texts = pc.binary_join(lists, pa.scalar(" ", pieces.type))
+def _join_runs(batches: Batches) -> Batches:
+    for batch, offsets in whole_groups(batches, _text_starts):
+        rows, runs = batch["row"].take(offsets[:-1]), batch["run"]
+        if runs.null_count:
+            known_before = np.append(0, np.cumsum(runs.is_valid().to_numpy(False)))
+            offsets, runs = known_before[offsets].astype(np.int32), runs.drop_null()
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, runs), pa.scalar(" ", runs.type))
         yield pa.record_batch({"row": rows, "text": texts})
 
 
@@ -178,18 +175,25 @@ def decode(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
     model = Tokenizer.from_str(read_tokenizer(tokenizer))
     if model.decoder is not None:
         raise ValueError("a tokenizer with a decoder of its own is not supported")
-    vocabulary = model.get_vocab(with_added_tokens=True)
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
+    known = model.get_vocab(with_added_tokens=True)
+    listed = pa.table({"id": pa.array(known.values(), pa.int32()), "piece": list(known)})
+    vocabulary = F.broadcast(checkpointed(encoded.sparkSession.createDataFrame(listed).coalesce(1)))
 
     # The placeholder keeps the struct from being empty where `ids` is the only column.
     row = F.struct("*").withField("text", F.lit(False)).dropFields("ids")
-    spelled = (
-        encoded.select(row.alias("row"), "ids")
-        .select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(*_heads("row"), "piece")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_ROW))
+    spelled = encoded.select(row.alias("row"), "ids").select(
+        "row", F.posexplode(runs).alias("position", "run")
+    )
+    pieces = [f"piece_{n}" for n in range(_IDS_PER_ROW)]
+    for n, piece in enumerate(pieces):
+        with_id = spelled.withColumn("id", F.get("run", n))
+        spelled = with_id.join(vocabulary.toDF("id", piece), "id", "left")
+    spelled = spelled.select("position", "row", F.concat_ws(" ", *pieces).alias("run")).select(
+        "position",
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.when(F.col("run") != "", F.col("run")).alias("run"),
     )
-    schema = StructType([spelled.schema["row"], StructField("text", StringType())])
-    return unwrapped(spelled.mapInArrow(_join_pieces, schema), text=F.col("text"))
+    schema = spelled.select("row").schema.add("text", "string")
+    return unwrapped(spelled.mapInArrow(_join_runs, schema), text=F.col("text"))

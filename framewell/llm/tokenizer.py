@@ -6,24 +6,33 @@ its words, end to end, and each distinct word needs encoding only once.
 
 import os
 import re
+import string
 from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Ids are packed into bytes as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
 # The letters of Latin-1, and punctuation that always begins a new token after one of them.
-LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-MARKS = ".,;:!?#$%&*)"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = ".,;:!?#$%&*)"
+
+_SPACE, _LETTER, _MARK, _OTHER = range(4)
+_KINDS = (string.whitespace, string.ascii_letters, _MARKS)
+_KIND_OF_BYTE = bytes(
+    next((kind for kind, members in enumerate(_KINDS) if chr(byte) in members), _OTHER)
+    for byte in range(256)
+)
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _CACHED_WORDS = 1 << 19
 _CACHED_WORD_BYTES = 48
 
-_PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
 _PROBE = "  It's a PLAIN Ünïcödé text,\n\tof 42 words... or so!"
 
 # Byte-level vocabularies spell the bytes that have no glyph as the characters from U+0100 on.
@@ -32,6 +41,26 @@ _BYTE_SPELLING = {
 }
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Cut UTF-8 texts at ASCII white space, and between an ASCII letter and a punctuation mark.
+
+    The tokenizer cuts there too, whatever version of Unicode it knows. A null text has no words.
+    """
+    parts = [text or b"" for text in texts.to_pylist()]
+    data = b" ".join([b"", *parts, b""])
+    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    before, kinds = kinds[:-1], kinds[1:]
+    inside = kinds != _SPACE
+    begins = inside & (before == _SPACE) | (kinds == _MARK) & (before == _LETTER)
+
+    spelled = np.frombuffer(data, np.uint8, offset=1)[inside]
+    offsets = np.append(np.flatnonzero(begins[inside]), len(spelled)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]
+    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    firsts = np.searchsorted(np.flatnonzero(begins), np.cumsum([0, *(len(p) + 1 for p in parts)]))
+    return pa.ListArray.from_arrays(firsts.astype(np.int32), words)
+
+
 class WordEncoder(dict):
     """Maps words, as UTF-8 bytes, to their packed ids, and remembers a bounded number of them."""
 
