@@ -7,15 +7,15 @@ ones. Each is compared with the language's profile by the Jensen-Shannon distanc
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from framewell.llm.rows import let
+from framewell.llm.rows import checkpointed, let
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_SMALL_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+_UNMARKED = r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}\x09-\x0D]+"
 _MARKED_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
     "digits": r"\p{N}",
@@ -23,12 +23,13 @@ _MARKED_CLASSES = {
     "exclamations": "!?",
     "symbols": "#*$%&|<>",
 }
+
+# White space counts once for each word, however much of it there is.
 CHARACTER_CLASSES = ("white_space", "small_letters", *_MARKED_CLASSES, "others")
 
 _WINDOW_WORDS = 5
 _PROFILES = (
-    "array<struct<language string, character_shares array<double>,"
-    " common_words array<string>, word_shares array<double>>>"
+    "array<struct<character_shares array<double>, word_shares array<double>, hashes array<bigint>>>"
 )
 
 
@@ -57,72 +58,53 @@ class Limits:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    character_distance: float = 0.2
+    character_distance: float = 0.27
     word_distance: float = 0.3
     guard_characters: int = 80
     guard_words: int = 40
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _between_spaces(text: Column | str) -> Column:
+    """Cut at every white space character. Spark splits at a plain space without a pattern."""
+    return F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " ")
 
 
 def _total(values: Column, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 
 
-def _with_remainder(counts: Column, total: Column) -> Column:
-    return let(counts, lambda named: F.concat(named, F.array(total - _total(named))))
-
-
-def _character_counts(text: Column, words: Column) -> Column:
-    """Count the `CHARACTER_CLASSES`. Once small letters are gone, little is left to search."""
-
-    def count(printed: Column, rest: Column) -> Column:
-        marked = (F.regexp_replace(rest, f"[^{one}]+", "") for one in _MARKED_CLASSES.values())
-        lengths = [F.length(text) - F.length(printed), F.length(printed) - F.length(rest)]
-        return _with_remainder(F.array(*lengths, *map(F.length, marked)), F.length(text))
-
-    return let(
-        F.array_join(words, ""),
-        lambda printed: let(
-            F.regexp_replace(printed, _SMALL_LETTERS, ""), lambda rest: count(printed, rest)
-        ),
-    )
+def _character_counts(n_words: Column, word_chars: Column, marked: Column) -> list[Column]:
+    """Count the `CHARACTER_CLASSES`, given the few characters that are not small letters."""
+    patterns = [f"[^{members}]+" for members in _MARKED_CLASSES.values()]
+    patterns.append(f"[{''.join(_MARKED_CLASSES.values())}]+")
+    counts = (F.length(F.regexp_replace(marked, pattern, "")) for pattern in patterns)
+    return [n_words, word_chars - F.length(marked), *counts]
 
 
-def _word_counts(hashes: Column, common_words: Column) -> Column:
-    """Count each common word, and then all others, among the hashes of a text's words."""
-
-    def count(common: Column, found: Column) -> Column:
-        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
-
-    counts = let(
-        F.transform(common_words, lambda word: F.xxhash64(word)),
-        lambda common: let(
-            F.filter(hashes, lambda word: F.array_contains(common, word)),
-            lambda found: count(common, found),
-        ),
-    )
-    return _with_remainder(counts, F.size(hashes))
+def _common_word_counts(hashes: Column, profile: Column, size: int) -> Column:
+    """Count each of a profile's common words, of which there are `size`, among a text's words."""
+    without = (F.array_remove(hashes, F.get(profile["hashes"], n)) for n in range(size))
+    return F.array(*(F.size(hashes) - F.size(rest) for rest in without))
 
 
 def _duplicate_lines(text: Column) -> Column:
     return let(
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         lambda lines: F.size(lines) - F.size(F.array_distinct(lines)),
     )
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Count the words in windows that occur twice or more. Sorting brings equal ones together."""
+def _windows(hashes: Column) -> Column:
+    count = F.greatest(F.size(hashes) - _WINDOW_WORDS + 1, F.lit(0))
+    return F.arrays_zip(*(F.slice(hashes, 1 + n, count) for n in range(_WINDOW_WORDS)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, n: Column) -> Column:
-            before, after = F.get(ordered, n - 1), F.get(ordered, n + 1)
-            return (before["hash"] == window["hash"]) | (after["hash"] == window["hash"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _repeated_words(ordered: Column) -> Column:
+    """Count the words in the windows that have an equal neighbour once they are sorted."""
+
+    def has_twin(window: Column, n: Column) -> Column:
+        before, after = F.get(ordered, n - 1), F.get(ordered, n + 1)
+        return (before["hash"] == window["hash"]) | (after["hash"] == window["hash"])
 
     def covered(starts: Column) -> Column:
         def own_words(start: Column, n: Column) -> Column:
@@ -130,17 +112,7 @@ def _repeated_words(hashes: Column) -> Column:
 
         return _total(F.transform(starts, own_words))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda h, n: F.struct(h.alias("hash"), n.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered))
-
-    last_start = F.size(hashes) - _WINDOW_WORDS
-    windows = F.transform(
-        F.sequence(F.lit(0), last_start),
-        lambda start: F.xxhash64(*(F.get(hashes, start + n) for n in range(_WINDOW_WORDS))),
-    )
-    return F.coalesce(F.when(last_start >= 0, let(windows, count)), F.lit(0))
+    return F.zeroifnull(let(F.sort_array(F.filter(ordered, has_twin)["start"]), covered))
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -157,6 +129,11 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(let(counts, lambda own: let(_total(own), lambda total: divergence(own, total))))
 
 
+def _word_distance(counts: Column, n_words: Column, profile: Column) -> Column:
+    histogram = let(counts, lambda common: F.concat(common, F.array(n_words - _total(common))))
+    return jensen_shannon_distance(histogram, profile["word_shares"])
+
+
 def learn_profiles(
     docs: DataFrame,
     language: str = "lang",
@@ -171,30 +148,27 @@ def learn_profiles(
     count as the language "". A language gets a profile if it has `min_words` words and is among the
     `max_languages` largest. Equally common words are taken in alphabetical order.
     """
-    text = F.col("text")
-    named = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("")).alias("name"), text)
-    measures = let(
-        _words(text),
-        lambda words: F.struct(
-            F.size(words).alias("words"), _character_counts(text, words).alias("characters")
-        ),
+    name = F.coalesce(F.col(language).cast("string"), F.lit("")).alias("name")
+    vocabulary = checkpointed(
+        docs.select(name, F.explode(_between_spaces("text")).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("name", "word")
+        .count()
     )
-    by_class = (F.sum(F.col("characters")[n]) for n in range(len(CHARACTER_CLASSES)))
+    count, marked = F.col("count"), F.regexp_replace("word", _UNMARKED, "").alias("marked")
+    by_class = _character_counts(F.lit(1), F.col("length"), F.col("marked"))
     languages = (
-        named.where(text.isNotNull())
-        .select("name", F.inline(F.array(measures)))
+        vocabulary.groupBy("name", F.length("word").alias("length"), marked)
+        .agg(F.sum(count).alias("count"))
         .groupBy("name")
-        .agg(F.sum("words").alias("words"), F.array(*by_class).alias("characters"))
-        .where(F.col("words") >= max(1, min_words))
+        .agg(F.sum(count).alias("words"), F.array(*(F.sum(count * n) for n in by_class)))
+        .where(F.col("words") >= min_words)
         .orderBy(F.desc("words"), "name")
         .take(max_languages)
     )
     rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "word"))
     commonest = dict(
-        named.where(F.col("name").isin([row.name for row in languages]))
-        .select("name", F.explode(_words(text)).alias("word"))
-        .groupBy("name", "word")
-        .count()
+        vocabulary.where(F.col("name").isin([row.name for row in languages]))
         .withColumn("rank", rank)
         .where(F.col("rank") <= common_words)
         .groupBy("name")
@@ -211,33 +185,72 @@ def learn_profiles(
     return profiles
 
 
-def _measures(text: Column, words: Column, candidates: Column) -> Column:
-    """Gather a text's counts, and its distances from the nearest of some profiles."""
-
-    def gather(hashes: Column, characters: Column) -> Column:
-        def distances(profile: Column) -> Column:
-            word_counts = _word_counts(hashes, profile["common_words"])
-            return F.struct(
-                jensen_shannon_distance(word_counts, profile["word_shares"]).alias("words"),
-                jensen_shannon_distance(characters, profile["character_shares"]).alias("classes"),
-            )
-
-        white_space = characters[CHARACTER_CLASSES.index("white_space")]
-        counts = {
-            "n_chars": F.length(text),
-            "n_words": F.size(words),
-            "word_chars": F.length(text) - white_space,
-            "n_symbols": characters[CHARACTER_CLASSES.index("symbols")],
-            "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeated_words(hashes),
+def _as_literal(profiles: Sequence[LanguageProfile], size: int) -> Column:
+    """Spell out profiles, with their words padded to one number and hashed as Spark does."""
+
+    def spelled(profile: LanguageProfile) -> dict:
+        lacking = size - len(profile.common_words)
+        hashes = (xxh64_intdigest(w.encode(), 42) for w in [""] * lacking + profile.common_words)
+        return {
+            "character_shares": profile.character_shares,
+            "word_shares": [0.0] * lacking + profile.word_shares,
+            "hashes": [(value + 2**63) % 2**64 - 2**63 for value in hashes],
         }
-        nearest = F.array_min(F.transform(candidates, distances)).alias("nearest")
-        return F.struct(*(n.cast("bigint").alias(name) for name, n in counts.items()), nearest)
 
-    return let(
-        F.transform(words, lambda word: F.xxhash64(word)),
-        lambda hashes: let(_character_counts(text, words), lambda counts: gather(hashes, counts)),
+    return F.from_json(F.lit(json.dumps(list(map(spelled, profiles)))), _PROFILES)
+
+
+def _measured(docs: DataFrame, profiles: Sequence[LanguageProfile], language: str) -> DataFrame:
+    """Measure texts in steps, so that each array is made once and most are made by compiled code."""
+    text, hashes, windows, profile = map(F.col, ("text", "hashes", "windows", "profile"))
+    size = max((len(profile.common_words) for profile in profiles), default=1)
+    known = _as_literal(profiles, size)
+
+    def remoteness(candidate: Column, n: Column) -> Column:
+        counts = _common_word_counts(hashes, candidate, size)
+        return F.struct(_word_distance(counts, F.size(hashes), candidate), n.alias("number"))
+
+    names = F.array(*(F.lit(profile.language) for profile in profiles)).cast("array<string>")
+    own = F.nullifzero(F.array_position(names, F.col("name"))).cast("int") - 1
+    nearest = F.array_min(F.transform(known, remoteness))["number"]
+    placed = F.transform(windows, lambda h, n: F.struct(h.alias("hash"), n.alias("start")))
+    characters = _character_counts(F.size(hashes), F.col("word_chars"), F.col("marked"))
+    steps = {
+        "parts": F.transform(_between_spaces(text), lambda word: F.xxhash64(word)),
+        "word_chars": F.length(text) - F.size("parts") + 1,
+        "hashes": F.array_remove("parts", F.xxhash64(F.lit(""))),
+        "zipped": _windows(hashes),
+        "windows": F.when(F.size("zipped") > 1, F.transform("zipped", lambda w: F.xxhash64(w))),
+        "placed": F.when(F.size(F.array_distinct(windows)) < F.size(windows), placed),
+        "ordered": F.sort_array("placed"),
+        "marked": F.regexp_replace(text, _UNMARKED, ""),
+        "characters": F.array(*characters),
+        "profile": F.get(known, F.coalesce(own, nearest)),
+        "common": _common_word_counts(hashes, profile, size),
+    }
+    rows = docs.select(
+        "doc_id",
+        F.col(language).cast("string").alias("name"),
+        F.coalesce(text, F.lit("")).alias("text"),
     )
+    for name, value in steps.items():
+        rows = rows.withColumn(name, value)
+
+    counts = {
+        "n_words": F.size(hashes),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.col("characters")[CHARACTER_CLASSES.index("symbols")],
+        "n_dup_lines": _duplicate_lines(text),
+        "n_repeat_words": _repeated_words(F.col("ordered")),
+    }
+    measures = F.struct(
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
+        jensen_shannon_distance(F.col("characters"), profile["character_shares"]).alias("by_class"),
+        _word_distance(F.col("common"), F.size(hashes), profile).alias("by_word"),
+    )
+
+    # A generator keeps later filters from being pushed into the steps, which would repeat them.
+    return rows.select("doc_id", F.inline(F.array(measures)))
 
 
 def _is_too_far(distance: Column, limit: float, size: Column, guard: int) -> Column:
@@ -266,21 +279,13 @@ def apply_quality_rules(
     empty, and fails the base rule. Distances are null, and reject nothing, if there is nothing to
     count or no profile at all.
     """
-    known = F.from_json(F.lit(json.dumps([asdict(profile) for profile in profiles])), _PROFILES)
-    own = F.filter(known, lambda profile: profile["language"] == F.col(language).cast("string"))
-    candidates = F.when(F.size(own) > 0, own).otherwise(known)
-    text = F.coalesce("text", F.lit(""))
-    measures = let(_words(text), lambda words: _measures(text, words, candidates))
-
-    n_words, n_chars = F.col("n_words"), F.col("n_chars")
-    by_class, by_word = F.col("nearest.classes"), F.col("nearest.words")
+    n_words, by_class, by_word = map(F.col, ("n_words", "by_class", "by_word"))
+    n_chars = F.col("word_chars") + n_words
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | is_repetitive
     odd_classes = _is_too_far(by_class, limits.character_distance, n_chars, limits.guard_characters)
     odd_words = _is_too_far(by_word, limits.word_distance, n_words, limits.guard_words)
-
-    # A generator computes the measures once, however many columns and filters then use them.
-    return docs.select("doc_id", F.inline(F.array(measures))).select(
+    return _measured(docs, profiles, language).select(
         "doc_id",
         "n_words",
         "word_chars",
