@@ -15,8 +15,8 @@ import numpy as np
 
 _MAX_LOG_ODDS = 30.0
 _LEARNING_RATE = 1.0
-_MIN_STEPS = 200
-_MIN_PASSES = 4
+_MIN_STEPS = 120
+_MIN_PASSES = 2
 
 
 def _messages(odds: np.ndarray, bonds: np.ndarray) -> np.ndarray:

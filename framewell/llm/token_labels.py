@@ -1,51 +1,69 @@
 """Working out which tokens are toxic where only whole texts are labelled.
 
-Each word and prefix is given a chance of making a text toxic on its own, and a text is toxic if any
-of its words does: a noisy-or model, fitted by expectation-maximisation. Cues compete for the texts
-that they explain, so words that merely keep company with toxic ones, as in near copies of one
-toxic text, end up with no blame.
+A word or prefix is a cue if it is far more often in toxic texts than in clean ones, and too often
+for chance even among so many words. Near copies count once, as they would otherwise turn every rare
+word of one toxic text into a cue. A prefix is judged without the words that are cues already, so
+that it cannot borrow their guilt. The cues in toxic texts are the toxic tokens.
 """
 
 import numpy as np
 
 from framewell.llm.tokens import Tokens
 
-_STEPS = 60
+# A cue is at least this many times as frequent in toxic texts as in clean ones.
+_MIN_LIFT = 8
 
-# A cue gives up this many of the texts that it explains, which starves cues that explain few.
-_DISCOUNT = 0.5
+# Chance alone is expected to make at most this many words look as much like a cue.
+_MAX_FALSE_CUES = 0.1
 
-# The chance that a text is toxic with no cue in it, and the least chance that makes a cue.
-_LEAK = 0.01
-_MIN_CHANCE = 0.25
+_MINHASH_BANDS, _MINHASHES_PER_BAND = 8, 3
+
+
+def _distinct_pairs(texts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(texts.astype(np.int64) << 32 | values)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+
+
+def _originals(tokens: Tokens) -> np.ndarray:
+    """Tell which texts have words and are no near copy of an earlier one, by MinHash."""
+    firsts = np.flatnonzero(~tokens.continues)
+    chance = np.random.default_rng(0)
+    is_first = np.ones(len(firsts), bool)
+    for _ in range(_MINHASH_BANDS):
+        band = []
+        for _ in range(_MINHASHES_PER_BAND):
+            words = chance.integers(2**32, size=len(tokens.words), dtype=np.uint32)[tokens.kinds]
+            band.append(np.minimum.reduceat(words + 3 * np.roll(words, 1), firsts))
+        _, earliest = np.unique(band, axis=1, return_index=True)
+        is_first &= np.isin(np.arange(len(firsts)), earliest)
+    return np.isin(np.arange(len(tokens.text_starts)), tokens.texts[firsts[is_first]])
+
+
+def _are_cues(in_toxic: np.ndarray, in_all: np.ndarray, usual_share: float) -> np.ndarray:
+    """Judge features by how many toxic texts, and how many texts in all, they are in."""
+    in_clean = in_all - in_toxic
+    has_lift = in_toxic * (1 - usual_share) > _MIN_LIFT * in_clean * usual_share
+
+    # Chernoff's bound on the binomial tail, times the number of features that could do as well.
+    surprise = sum(
+        seen * np.log(np.maximum(seen, 1) / (np.maximum(in_all, 1) * share))
+        for seen, share in [(in_toxic, usual_share), (in_clean, 1 - usual_share)]
+    )
+    rivals = np.cumsum(np.bincount(in_all)[::-1])[::-1][in_toxic]
+    return has_lift & (rivals * np.exp(-surprise) <= _MAX_FALSE_CUES)
 
 
 def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
-    """Mark the tokens that best explain why their texts are toxic. Clean texts get no mark."""
-    size = len(tokens.words) + 1
-    texts, words = np.divmod(np.unique(tokens.texts.astype(np.int64) * size + tokens.kinds), size)
-
-    cues_of_words, holders, links = [], [], []
-    for number, feature in enumerate(tokens.features()):
-        cue_of_word = feature.dictionary_encode().indices.fill_null(size - 1).to_numpy()
-        text, cue = np.divmod(np.unique(texts * size + cue_of_word[words]), size)
-        in_all, in_toxic = (np.bincount(c, minlength=size) for c in (cue, cue[is_toxic[text]]))
-        lift = in_toxic / (in_all - in_toxic + 0.5) * (~is_toxic).sum() / max(1, is_toxic.sum())
-        is_suspect = (in_toxic >= 2) & (in_toxic >= _MIN_CHANCE * in_all) & (lift >= 4)
-        is_suspect[-1] = False
-        linked = is_toxic[text] & is_suspect[cue]
-        links.append([text[linked], number * size + cue[linked]])
-        holders.append(in_all[is_suspect])
-        cues_of_words.append(number * size + cue_of_word)
-
-    text, cue = np.hstack(links)
-    suspects, cue = np.unique(cue, return_inverse=True)
-    held = np.concatenate(holders) + 1
-    chances = np.full(len(suspects), 0.5)
-    for step in range(1, _STEPS + 1):
-        harmless = np.exp(np.bincount(text, np.log1p(-chances[cue]), len(is_toxic))) * (1 - _LEAK)
-        blame = np.bincount(cue, chances[cue] / (1 - harmless[text]), len(suspects))
-        chances = np.maximum(blame - _DISCOUNT * step / _STEPS, 0) / held
-
-    has_cue = np.isin(cues_of_words, suspects[chances >= _MIN_CHANCE]).any(axis=0)
+    """Mark the tokens that make their texts toxic. That takes words in texts of both classes."""
+    counted = _originals(tokens)[tokens.texts]
+    texts, words = _distinct_pairs(tokens.texts[counted], tokens.kinds[counted])
+    has_cue = np.zeros(len(tokens.words), bool)
+    if is_toxic[texts].any() and not is_toxic[texts].all():
+        for feature in tokens.features():
+            of_word = feature.dictionary_encode().indices.fill_null(-1).to_numpy()
+            is_open = (of_word >= 0) & ~has_cue
+            text, found = _distinct_pairs(texts[is_open[words]], of_word[words[is_open[words]]])
+            counts = (np.bincount(f, None, len(of_word)) for f in (found[is_toxic[text]], found))
+            has_cue |= _are_cues(*counts, is_toxic[texts].mean())[of_word] & is_open
     return has_cue[tokens.kinds] & is_toxic[tokens.texts]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
+_PREFIX_LENGTHS = (7, 6, 5, 4, 3)
 
 _IS_TOKEN_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
@@ -72,7 +72,7 @@ class Tokens:
         return np.diff(self.texts, prepend=np.int32(-1)) == 0
 
     def features(self) -> list[pa.Array]:
-        """Describe each word by itself and by its prefixes, which its inflections share."""
+        """Describe each word by itself and by ever shorter prefixes, which its inflections share."""
         lengths = pc.utf8_length(self.words)
         prefixes = (
             pc.if_else(

@@ -1,8 +1,9 @@
 """Finding toxic spans and scoring documents with a conditional random field.
 
 The field tags each token as toxic or not. Its forward-backward marginals give the offending spans,
-and add up to the expected number of toxic tokens, from which a document's score follows. Training
-takes a bounded sample; tagging is one pass over whole texts, with no shuffle.
+and add up to the expected number of toxic tokens in any passage. A document is scored by its worst
+passage, so no amount of clean text hides one. Training takes a bounded sample; tagging is one pass
+over whole texts, with no shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -22,6 +23,7 @@ from framewell.llm.tokens import Tokens
 _VERDICT = "struct<score double, toxic_tokens double, spans array<struct<start int, end int>>>"
 _BYTES_AT_ONCE = 1 << 20
 _TOKENS_PER_STEP = 20_000
+_PASSAGE_TOKENS = 400
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class ToxicityTagger:
         weights: For each kind of feature of a word, the weights of its known values.
         bias: The log odds of a token with no known feature.
         coupling: What two adjacent toxic tokens add to each other's log odds.
-        calibration: Turns a text's expected toxic tokens and its length into log odds.
+        calibration: Turns a passage's expected toxic tokens and its length into log odds.
     """
 
     weights: tuple[dict[str, float], ...] = ()
@@ -53,7 +55,7 @@ class ToxicityTagger:
         expected, inputs = _text_totals(tokens, chances)
         scores = sigmoid((inputs * self.calibration).sum(axis=1))
         return pa.StructArray.from_arrays(
-            [pa.array(scores.round(9)), pa.array(expected.round(6)), _spans(tokens, chances > 0.5)],
+            [pa.array(scores.round(6)), pa.array(expected.round(6)), _spans(tokens, chances > 0.5)],
             ["score", "toxic_tokens", "spans"],
         )
 
@@ -75,10 +77,14 @@ def _parts(texts: pa.Array) -> list[pa.Array]:
 def _text_totals(tokens: Tokens, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's expected number of toxic tokens, and the inputs of its calibration."""
     count = len(tokens.text_starts)
-    expected = np.bincount(tokens.texts, chances, count).astype(float)
     sizes = np.bincount(tokens.texts, minlength=count)
-    inputs = [np.ones(count), np.log1p(10 * expected), np.log1p(sizes / 100)]
-    return expected, np.column_stack(inputs)
+    firsts = np.cumsum(sizes) - sizes
+    reached = np.append(0.0, np.cumsum(chances))
+    starts = np.maximum(np.arange(len(chances)) + 1 - _PASSAGE_TOKENS, firsts[tokens.texts])
+    worst = np.zeros(count)
+    worst[sizes > 0] = np.maximum.reduceat(reached[1:] - reached[starts], firsts[sizes > 0])
+    inputs = [np.ones(count), np.log1p(10 * worst), np.minimum(sizes / _PASSAGE_TOKENS, 1)]
+    return reached[firsts + sizes] - reached[firsts], np.column_stack(inputs)
 
 
 def _spans(tokens: Tokens, is_marked: np.ndarray) -> pa.ListArray:
@@ -125,6 +131,24 @@ def _fit_field(tokens: Tokens, is_marked: np.ndarray) -> ToxicityTagger:
     return ToxicityTagger(by_value, bias, coupling)
 
 
+def _fit_sample(sample: pa.Table) -> ToxicityTagger:
+    texts, is_toxic = sample["example"].combine_chunks(), sample["toxic"].to_numpy()
+    tokens = Tokens.of(texts)
+    if "spans" in sample.column_names:
+        is_marked = _tokens_in_spans(tokens, sample["spans"].to_pylist())
+    else:
+        is_marked = label_tokens(tokens, is_toxic)
+    if not is_marked.any():
+        return ToxicityTagger()
+    tagger = _fit_field(tokens, is_marked)
+
+    # One empty clean text anchors the calibration where the sample has no short ones.
+    parts = map(Tokens.of, [*_parts(texts), pa.array([b""])])
+    inputs = np.vstack([_text_totals(part, tagger._chances(part))[1] for part in parts])
+    calibration = fit_logistic(inputs, np.append(is_toxic, False), ridge=0.1)
+    return replace(tagger, calibration=tuple(calibration))
+
+
 def fit_toxicity_tagger(
     docs: DataFrame,
     labels: DataFrame,
@@ -153,23 +177,7 @@ def fit_toxicity_tagger(
         .where(F.col("reached") <= max_bytes)
         for label in (False, True)
     )
-    sample = clean.unionByName(toxic).toArrow().sort_by([("order", "ascending")])
-    texts, is_toxic = sample["example"].combine_chunks(), sample["toxic"].to_numpy()
-
-    tokens = Tokens.of(texts)
-    if spans:
-        is_marked = _tokens_in_spans(tokens, sample["spans"].to_pylist())
-    else:
-        is_marked = label_tokens(tokens, is_toxic)
-    if not is_marked.any():
-        return ToxicityTagger()
-    tagger = _fit_field(tokens, is_marked)
-
-    # One empty clean text anchors the calibration where the sample has no short ones.
-    parts = map(Tokens.of, [*_parts(texts), pa.array([b""])])
-    inputs = np.vstack([_text_totals(part, tagger._chances(part))[1] for part in parts])
-    calibration = fit_logistic(inputs, np.append(is_toxic, False), ridge=0.1)
-    return replace(tagger, calibration=tuple(calibration))
+    return _fit_sample(clean.unionByName(toxic).toArrow().sort_by("order"))
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
