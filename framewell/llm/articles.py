@@ -80,11 +80,12 @@ def _is_furniture(part: _Part, page: _Part) -> bool:
         return True
 
     # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-    if part.has_title and 2 * part.novel > page.novel:
+    holds_most = 2 * part.novel / len(part.term.tokens) > page.novel / len(page.term.tokens)
+    if part.has_title and holds_most:
         return False
     if part.tag == "form" or part.words & _FURNITURE_WORDS:
         return True
-    is_link_list = part.linked > _MAX_LINK_SHARE * part.size and 2 * part.novel <= page.novel
+    is_link_list = part.linked > _MAX_LINK_SHARE * part.size and not holds_most
     return is_link_list and part.tag not in (TEXT, "p", "li", *_HEADINGS)
 
 
