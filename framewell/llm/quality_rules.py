@@ -28,6 +28,10 @@ _MARKED_CLASSES = {
 CHARACTER_CLASSES = ("white_space", "small_letters", *_MARKED_CLASSES, "others")
 
 _WINDOW_WORDS = 5
+
+# Chance alone gives a histogram of n items a squared distance of up to about this much over n.
+_CHANCE = 4.0
+
 _PROFILES = (
     "array<struct<character_shares array<double>, word_shares array<double>, hashes array<bigint>>>"
 )
@@ -61,7 +65,7 @@ class Limits:
     character_distance: float = 0.27
     word_distance: float = 0.3
     guard_characters: int = 80
-    guard_words: int = 40
+    guard_words: int = 25
 
 
 def _between_spaces(text: Column | str) -> Column:
@@ -254,8 +258,7 @@ def _measured(docs: DataFrame, profiles: Sequence[LanguageProfile], language: st
 
 
 def _is_too_far(distance: Column, limit: float, size: Column, guard: int) -> Column:
-    """Chance alone adds to the squared distance in inverse proportion to a text's size."""
-    return (size >= guard) & (distance**2 * size > limit**2 * (size + guard))
+    return (size >= guard) & ((distance**2 - limit**2) * size > _CHANCE)
 
 
 def apply_quality_rules(
