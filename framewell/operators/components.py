@@ -1,9 +1,10 @@
 """Connected components of a graph whose nodes are numbers.
 
 Each task first merges what it can among its own links, which settles most components at once.
-What spans tasks is finished by the alternating large-star and small-star steps of Kiveris et al.,
-"Connected Components in MapReduce and Beyond" (2014). They never add to the number of edges, and
-each is a partial aggregate and a join, so no task has to hold a component or a node's neighbours.
+The pieces that share a node are then linked, and that far smaller graph is finished by the
+alternating large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
+and Beyond" (2014). They never add to the number of edges, and each is a partial aggregate and a
+join, so no task has to hold a component or a node's neighbours.
 """
 
 from collections.abc import Iterator
@@ -41,6 +42,12 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"node": node, "parent": parent})
 
 
+def _merged_in_tasks(links: DataFrame) -> DataFrame:
+    one, other, *vicinity = links.columns
+    nearby = links.hint("rebalance", *vicinity).select(one, other)
+    return materialize(nearby.mapInArrow(_merge_locally, "node bigint, parent bigint"))
+
+
 def _least_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
@@ -80,9 +87,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     The first two columns of `links` hold nodes. Links that agree in the further columns are merged
     by one task, so those should say where in the graph a link lies. Roots get no row of their own.
     """
-    one, other, *vicinity = links.columns
-    nearby = links.hint("rebalance", *vicinity).select(one, other)
-    edges = materialize(nearby.mapInArrow(_merge_locally, "node bigint, parent bigint"))
+    pieces = _merged_in_tasks(links)
+    if _is_settled(pieces):
+        return pieces.withColumnRenamed("parent", "root")
+
+    members = pieces.union(pieces.select("parent", "parent").distinct())
+    firsts = materialize(_least_parents(members))
+    touching = members.join(firsts, "node").where(F.col("parent") != F.col("least"))
+    edges = _merged_in_tasks(touching.select("parent", "least", F.col("least").alias("vicinity")))
     while not _is_settled(edges):
         edges = materialize(_large_star(_small_star(edges)))
-    return edges.withColumnRenamed("parent", "root")
+    return (
+        firsts.join(edges.toDF("least", "root"), "least", "left")
+        .select("node", F.coalesce("root", "least").alias("root"))
+        .where(F.col("node") != F.col("root"))
+    )
