@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from framewell.llm.batches import ranges
 from framewell.llm.rows import checkpointed
+from framewell.session import fixed_task_count
 
 _SEGMENT_BITS = 16
 
@@ -103,9 +104,13 @@ def _search(asked: DataFrame, index: DataFrame, k: int, blocks: int) -> DataFram
     cell = ["width", "shard", "block"]
     dealt = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
     copied = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    # Codes are small beside the work on them, so adaptive execution must not merge their tasks.
+    tasks = fixed_task_count(index.sparkSession)
     return (
-        dealt.groupBy(*cell)
-        .cogroup(copied.groupBy(*cell))
+        dealt.repartition(tasks, *cell)
+        .groupBy(*cell)
+        .cogroup(copied.repartition(tasks, *cell).groupBy(*cell))
         .applyInArrow(search, "id bigint, code binary, neighbor_id bigint, distance int")
     )
 
