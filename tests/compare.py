@@ -21,9 +21,9 @@ def stored_rows(folder, *columns):
     return sorted(tuple(row.values()) for row in rows)
 
 
-def duckdb_table(snapshot, statement):
+def duckdb_table(snapshot, statement, tables=tuple(TABLES)):
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(f"{snapshot}/{name}.parquet").create(name)
         return connection.sql(statement).to_arrow_table()
 
