@@ -62,7 +62,7 @@ def number_rows(rows: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame,
     Rows are ordered by a hash of their content, so the numbers do not depend on how they are
     stored or partitioned. The hash's first bits cut each group into buckets that are counted in one
     scan and numbered side by side in a second. Only identical rows can crowd a bucket; such a
-    bucket is cut again, by a range sort that may part them.
+    bucket is cut again, by a range sort that parts them by the task that read them.
 
     Returns the numbered rows, and the `count` of each group.
     """
@@ -83,7 +83,7 @@ def number_rows(rows: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame,
         is_crowded = F.col("bucket").isin(crowded)
         parted = checkpointed(
             hashed.where(is_crowded)
-            .withColumn("part", F.monotonically_increasing_id())
+            .withColumn("part", F.spark_partition_id())
             .repartitionByRange(tasks, "hash", "tie_break", "part")
             .withColumn("part", F.spark_partition_id())
         )
