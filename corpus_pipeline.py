@@ -4,18 +4,26 @@ Each stage takes a session, the documents that the stage before it kept, and the
 whose labelled documents train the classifiers. All stages but the last return the columns that
 they were given. Null, empty and repeated rows are treated as each stage's operator describes, and
 an empty table stays empty.
+
+Run as a program, this also assembles the sequences and writes them as shuffled shards.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewell.llm import corpus
 from framewell.llm.line_dedup import remove_boilerplate
-from framewell.llm.packing import cut_pieces, pack
+from framewell.llm.packing import assemble_sequences, cut_pieces, pack
 from framewell.llm.quality_classifier import drop_low_quality
 from framewell.llm.rows import checkpointed
+from framewell.llm.sharding import assign_shards, write_shards
 from framewell.llm.simhash import drop_near_duplicates
 from framewell.llm.toxicity import drop_toxic
+from framewell.session import session_builder
+from framewell.sources.scratch import materialize, scratch_folder, short_lived_scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +63,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on the corpus's documents, each from the Parquet table of the one before."""
-    docs = corpus.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    """Run all stages on the corpus's documents, each from the Parquet table of the one before.
+
+    Those tables lie in the shared checkpoint folder, and all but the last are freed at the end.
+    """
+    *filters, (_, packing) = STAGES
+    docs, result = corpus.read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    with short_lived_scratch():
+        for _, stage in filters:
+            docs = checkpointed(stage(spark, docs, sf_dir))
+        return materialize(packing(spark, docs, sf_dir), result)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the shards of sequences")
+    parser.add_argument("--shards", type=int, default=corpus.SHARDS, help="default: %(default)s")
+    parser.add_argument("--seed", type=int, default=0, help="picks the shuffle")
+    args = parser.parse_args(argv)
+    pieces = run(session_builder().getOrCreate(), args.corpus)
+    sequences = checkpointed(assemble_sequences(pieces))
+    write_shards(assign_shards(sequences, args.shards, args.seed), args.output)
+
+
+if __name__ == "__main__":
+    main()
