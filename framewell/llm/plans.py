@@ -112,5 +112,4 @@ def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Score each document's quality by its text and by the record of its source."""
     docs = read_table(spark, corpus, "documents")
-    scored = classify_quality(docs, quality_model(spark, corpus), SITE_LEVELS)
-    return scored.withColumn("held_out", is_held_out())
+    return classify_quality(docs, quality_model(spark, corpus), SITE_LEVELS)
