@@ -5,6 +5,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -14,13 +17,20 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def bounded_batches(batches: Batches, column: str, limit: int) -> Batches:
+    """Cut batches, so that each holds `limit` bytes plus one value of a binary column at most."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        yield from (batch[part] for part in bounded_slices(sizes, limit))
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Count up from each start, as many numbers as its size, and put all of them end to end."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def whole_groups(
-    batches: Iterator[pa.RecordBatch], find_starts: Callable[[pa.RecordBatch], np.ndarray]
+    batches: Batches, find_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut a stream of batches anew, so that no group of consecutive rows is torn apart.
 

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from framewell.llm.batches import bounded_slices, whole_groups
+from framewell.llm.batches import Batches, bounded_batches, whole_groups
 from framewell.llm.rows import checkpointed, identity, unwrapped
-from framewell.llm.tokenizer import ID_TYPE, WordEncoder, read_tokenizer, split_words
+from framewell.llm.tokenizer import (
+    ID_TYPE,
+    TEXT_BYTES_AT_ONCE,
+    WordEncoder,
+    read_tokenizer,
+    split_words,
+)
 
-Batches = Iterator[pa.RecordBatch]
-
-_TEXT_BYTES_AT_ONCE = 8 << 20
 _OUTLINE_BYTES_AT_ONCE = 1 << 19
 _LONGEST_FREQUENT_WORD = 32
 
@@ -30,14 +33,8 @@ _LONGEST_FREQUENT_WORD = 32
 _IDS_PER_ROW = 16
 
 
-def _bounded(batches: Batches, column: str, limit: int) -> Batches:
-    for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        yield from (batch[part] for part in bounded_slices(sizes, limit))
-
-
 def _count_words(batches: Batches) -> Batches:
-    for batch in _bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
         counts = split_words(batch["text"]).values.value_counts()
         yield pa.record_batch(counts.flatten(), ["word", "count"])
 
@@ -48,9 +45,7 @@ def word_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition)
-        for words in batches:
-            yield pa.array([encoder[word] for word in words.to_numpy(False)], pa.binary())
+        yield from map(WordEncoder(definition).encode_words, batches)
 
     return (
         docs.select(F.col("text").cast("binary").alias("text"))
@@ -63,7 +58,7 @@ def word_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
 def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
     """List the words that are not frequent, each with its text's identity and its position there."""
-    for batch in _bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
         words = split_words(batch["text"])
         rare = np.flatnonzero(~pc.is_in(words.values, frequent).to_numpy(False))
         firsts = words.offsets.to_numpy()
@@ -76,7 +71,7 @@ def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
 def _outlines(frequent: pa.Array, batches: Batches) -> Batches:
     """Shrink each text to the numbers, from 1, of its frequent words, with 0 for each rare one."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in _bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
         words = split_words(batch["text"])
         numbers = pc.index_in(words.values, frequent).fill_null(-1).to_numpy() + 1
         octets = numbers.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize)
@@ -88,7 +83,7 @@ def _outlines(frequent: pa.Array, batches: Batches) -> Batches:
 def _filled(frequent_ids: pa.Array, batches: Batches) -> Batches:
     """Replace the numbers of each outline by their words' ids, and its zeros by its `rare` ids."""
     decompress = zstandard.ZstdDecompressor().decompress
-    for batch in _bounded(batches, "outline", _OUTLINE_BYTES_AT_ONCE):
+    for batch in bounded_batches(batches, "outline", _OUTLINE_BYTES_AT_ONCE):
         planes = [
             np.frombuffer(decompress(outline), np.uint8).reshape(ID_TYPE.itemsize, -1)
             for outline in batch["outline"].to_pylist()

@@ -10,17 +10,16 @@ It is the plan that placing all pieces of the corpus one by one would give.
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framewell.llm.batches import Batches, bounded_batches
 from framewell.llm.rows import checkpointed, number_rows, unwrapped, wrapped
-from framewell.llm.tokenizer import ID_TYPE, WordEncoder, read_tokenizer
-
-_TEXTS_AT_ONCE = 256
+from framewell.llm.tokenizer import ID_TYPE, TEXT_BYTES_AT_ONCE, WordEncoder, read_tokenizer
 
 
 class Placement(NamedTuple):
@@ -124,16 +123,14 @@ def cut_pieces(
     width = ID_TYPE.itemsize
     end, step = end_id.to_bytes(width, "little"), capacity * width
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = WordEncoder(definition)
-        for batch in batches:
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                doc_ids, texts = batch.slice(first, _TEXTS_AT_ONCE).columns
-                encoded = (encoder.encode(text or b"") + end for text in texts.to_pylist())
-                pieces = [[ids[n : n + step] for n in range(0, len(ids), step)] for ids in encoded]
-                yield pa.record_batch({"doc_id": doc_ids, "pieces": pieces})
-
-    texts = docs.select("doc_id", F.col("text").cast("binary"))
+        for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
+            encoded = (ids + end for ids in encoder.encode(batch["text"]).to_pylist())
+            pieces = [[ids[n : n + step] for n in range(0, len(ids), step)] for ids in encoded]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "pieces": pieces})
+
+    texts = docs.select("doc_id", F.col("text").cast("binary")).toDF("doc_id", "text")
     return (
         texts.mapInArrow(cut, f"doc_id {texts.dtypes[0][1]}, pieces array<binary>")
         .select("doc_id", F.posexplode("pieces").alias("piece", "ids"))

@@ -4,109 +4,156 @@ Such a tokenizer drops white space and merges nothing across it, so the ids of a
 its words, end to end, and each distinct word needs encoding only once.
 """
 
+import json
 import os
-import re
 import string
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Ids are packed into bytes as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# The letters of Latin-1, and punctuation that always begins a new token after one of them.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_MARKS = ".,;:!?#$%&*)"
+TEXT_BYTES_AT_ONCE = 8 << 20
 
+_DEFAULT_FILE = "word_bpe_49k.json"
+_PROBE = "  It's a PLAIN Ünïcödé text,\n\tof 42 words... or so!"
+
+# White space, letters, and punctuation that always begins a new token after a letter.
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
-_KINDS = (string.whitespace, string.ascii_letters, _MARKS)
+_KINDS = (string.whitespace, string.ascii_letters, ".,;:!?#$%&*)")
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS) if chr(byte) in members), _OTHER)
     for byte in range(256)
 )
 
-_DEFAULT_FILE = "word_bpe_49k.json"
-_CACHED_WORDS = 1 << 19
-_CACHED_WORD_BYTES = 48
-
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
-_PROBE = "  It's a PLAIN Ünïcödé text,\n\tof 42 words... or so!"
+# In UTF-8, the other letters of Latin-1 are this byte and any second one but those of × and ÷.
+_LATIN_LEAD, _LATIN_SIGNS = 0xC3, (0x97, 0xB7)
+_PLAIN_WORD = r"^(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]){1,40}$"
 
 # Byte-level vocabularies spell the bytes that have no glyph as the characters from U+0100 on.
-_BYTE_SPELLING = {
-    byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])
-}
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = [chr(256 + _UNPRINTED.index(b) if b in _UNPRINTED else b) for b in range(256)]
+
+_NO_MERGE = 2**30
+
+
+def _binary(data: np.ndarray | bytearray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _offsets(values: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(pc.binary_length(values).to_numpy()))
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
-    """Cut UTF-8 texts at ASCII white space, and between an ASCII letter and a punctuation mark.
+    """Cut UTF-8 texts at ASCII white space, and between a Latin-1 letter and a punctuation mark.
 
     The tokenizer cuts there too, whatever version of Unicode it knows. A null text has no words.
     """
     parts = [text or b"" for text in texts.to_pylist()]
-    data = b" ".join([b"", *parts, b""])
-    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    joined = bytearray(b" ").join([b"", *parts, b""])
+    data, kinds = (np.frombuffer(b, np.uint8) for b in (joined, joined.translate(_KIND_OF_BYTE)))
+    tails = np.flatnonzero(data == _LATIN_LEAD) + 1
+    kinds[tails[~np.isin(data[tails], _LATIN_SIGNS)]] = _LETTER
+
     before, kinds = kinds[:-1], kinds[1:]
     inside = kinds != _SPACE
-    begins = inside & (before == _SPACE) | (kinds == _MARK) & (before == _LETTER)
-
-    spelled = np.frombuffer(data, np.uint8, offset=1)[inside]
-    offsets = np.append(np.flatnonzero(begins[inside]), len(spelled)).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelled)]
-    words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-    firsts = np.searchsorted(np.flatnonzero(begins), np.cumsum([0, *(len(p) + 1 for p in parts)]))
+    cuts = (kinds == _MARK) & (before == _LETTER)
+    starts = np.flatnonzero(inside & (before == _SPACE) | cuts)
+    ends = np.flatnonzero(~inside & (before != _SPACE) | cuts)
+    spelled = joined.translate(None, string.whitespace.encode())
+    words = _binary(spelled, np.append(0, np.cumsum(ends - starts)))
+    firsts = np.searchsorted(starts, np.cumsum([0, *(len(part) + 1 for part in parts)]))
     return pa.ListArray.from_arrays(firsts.astype(np.int32), words)
 
 
-class WordEncoder(dict):
-    """Maps words, as UTF-8 bytes, to their packed ids, and remembers a bounded number of them."""
+class WordEncoder:
+    """Turns many words or texts, as UTF-8 bytes, into their packed ids at once.
+
+    Nearly all words are a few Latin-1 letters, which only need lower-casing, and their merges are
+    made side by side. The other words go through the tokenizers library one by one.
+    """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._merged = self.tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        packed = self._encode_word(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = packed
-        return packed
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """Plain words skip the normaliser and splitter, which take most of the library's time."""
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        elif (stem := plain[1].lower()) != text:
-            return self[stem.encode()] + self[plain[2].encode()]
-        else:
-            spelled = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-            ids = [token.id for token in self._merged(spelled)]
-        return pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, text: bytes) -> bytes:
-        """Return the packed ids of a whole UTF-8 text."""
-        return b"".join(map(self.__getitem__, text.split()))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+        model = json.loads(definition)["model"]
+        ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
+        self._inner, self._final = (
+            np.array([ids[byte + end] for byte in _BYTE_SPELLING], np.int32) for end in ("", suffix)
+        )
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
+        self._pairs = pa.array(left << 32 | right)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = pc.index_in(left.astype(np.int64) << 32 | right, self._pairs)
+        return found.fill_null(_NO_MERGE).to_numpy().copy()
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """In every unfinished word, merge the first of the best-ranked pairs, and repeat."""
+        offsets = _offsets(words)
+        data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
+        symbols, lasts = self._inner[data], offsets[1:] - 1
+        symbols[lasts] = self._final[data[lasts]]
+
+        # No merge starts with the symbol that ends a word, so none reaches into the next word.
+        ranks = self._ranks(symbols, np.roll(symbols, -1))
+        places, sizes = np.arange(len(data), dtype=np.int32), np.diff(offsets)
+        stays = np.ones(len(data), bool)
+        while len(sizes):
+            ranked = ranks.astype(np.int64) << 32 | np.arange(len(ranks))
+            rank, at = np.divmod(np.minimum.reduceat(ranked, np.cumsum(sizes) - sizes), 1 << 32)
+            is_open = rank < _NO_MERGE
+            merged, at = self._merged[rank[is_open]], at[is_open]
+            symbols[places[at]], stays[places[at + 1]] = merged, False
+            ranks[at] = self._ranks(merged, symbols[places.take(at + 2, mode="wrap")])
+            ranks[at - 1] = self._ranks(symbols[places[at - 1]], merged)
+            goes_on = np.repeat(is_open, sizes)
+            goes_on[at + 1] = False
+            ranks, places, sizes = ranks[goes_on], places[goes_on], sizes[is_open] - 1
+        id_offsets = np.append(0, np.cumsum(stays))[offsets] * ID_TYPE.itemsize
+        return _binary(symbols[stays].astype(ID_TYPE), id_offsets)
+
+    def encode_alone(self, word: bytes) -> bytes:
+        """Encode one word, or any text, with the tokenizers library."""
+        encoding = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words, as `split_words` gives them."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
+        plain = self._merge(pc.utf8_lower(words.filter(is_plain).cast(pa.string())))
+        others = pa.array(map(self.encode_alone, words.filter(~is_plain).to_pylist()), pa.binary())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Encode whole texts, each of their distinct words once. A null text has no ids."""
+        words = split_words(texts)
+        distinct = words.values.dictionary_encode()
+        ids = self.encode_words(distinct.dictionary).take(distinct.indices)
+        return _binary(ids.buffers()[2], _offsets(ids)[words.offsets.to_numpy()])
 
 
 def read_tokenizer(path: str | None = None) -> str:
     """Read the definition of a tokenizer, by default `word_bpe_49k.json` in `$TOKENIZER_DIR`.
 
-    Tasks are sent the definition, so executors do not need the file. A tokenizer that keeps white
-    space or case cannot be applied word by word, and is refused.
+    Tasks are sent the definition, so executors do not need the file. Only a lower-casing BPE that
+    marks word ends and drops white space can be applied word by word; any other is refused.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
     definition = file.read_text("utf-8")
-    encoder = WordEncoder(definition)
-    expected = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if np.frombuffer(encoder.encode(_PROBE.encode()), ID_TYPE).tolist() != expected:
-        raise ValueError(f"{file} is not a lower-casing tokenizer that drops white space")
-    return definition
+    if json.loads(definition)["model"].get("end_of_word_suffix"):
+        encoder = WordEncoder(definition)
+        (probed,) = encoder.encode(pa.array([_PROBE.encode()])).to_pylist()
+        if probed == encoder.encode_alone(_PROBE.encode()):
+            return definition
+    raise ValueError(f"{file} cannot be applied word by word")

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,11 +18,12 @@ def encoder():
     return WordEncoder(read_tokenizer())
 
 
-@settings(max_examples=500, deadline=None)
-@given(text=st.text() | st.text("abEsSté'ßÿÀ×.,!)|<>1 \ń "))
-def test_word_by_word_equals_the_library(encoder, library_tokenizer, text):
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-    assert ids == library_tokenizer.encode(text, add_special_tokens=False).ids
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.text() | st.text("abEsSté'ßÿÀ×.,!)|<>1 \n\u0301\xa0") | st.text("aah ")))
+def test_word_by_word_equals_the_library(encoder, library_tokenizer, texts):
+    packed = encoder.encode(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
+    expected = [library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == expected
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused():
