@@ -72,7 +72,8 @@ def number_rows(rows: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame,
     hashed = rows.select(
         "*", F.xxhash64(*content).alias("hash"), F.hash(*content).alias("tie_break")
     )
-    bucket = F.shiftright("hash", 64 - (_BUCKETS_PER_TASK * tasks).bit_length())
+    buckets_per_group = tasks if within else _BUCKETS_PER_TASK * tasks
+    bucket = F.shiftright("hash", 64 - buckets_per_group.bit_length())
     hashed = hashed.withColumns({"bucket": bucket, "part": F.lit(0)})
     cell = [*within, "bucket", "part"]
     sizes = checkpointed(hashed.groupBy(*cell).count())
