@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewell.sources.scratch import materialize
+from framewell.sources.scratch import materialize_rare
 
 # The session setting for how many rows of one group a task is given. It never changes a result.
 MAX_GROUP_ROWS = "spark.framewell.maxGroupRows"
@@ -18,7 +18,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def split_hot(
-    rows: DataFrame, keys: Sequence[str], *, per: Sequence[Column] = (), weight: int = 1
+    rows: DataFrame, keys: Sequence[Column | str], *, per: Sequence[Column] = (), weight: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those of ordinary groups and those of groups too large for one task.
 
@@ -35,7 +35,7 @@ def split_hot(
     # Counting by hash keeps the shuffle narrow. A collision only sends a group the slower way.
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("hot_group"), *per).count()
-    hot = materialize(sizes.where(F.col("count") * weight > limit).select("hot_group"))
+    hot = materialize_rare(sizes.where(F.col("count") * weight > limit).select("hot_group"))
     if hot.isEmpty():
         return rows, rows.limit(0)
     is_hot = group == F.col("hot_group")

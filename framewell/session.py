@@ -65,6 +65,17 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Tell without running a job whether the optimizer can see that there are no rows."""
+    most = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most.isDefined() and most.get() == 0
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Give the optimizer's estimate of a table's size, which is huge where it knows nothing."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, and return their results in order.
 

@@ -64,20 +64,22 @@ class KeyedTable:
 
         They become the next version, or the given one unless that is the latest one already.
         """
-        latest = self._latest_version()
+        folders = self._live_folders()
+        latest = max(map(_number, folders), default=-1)
         version = latest + 1 if version is None else version
         if version < latest:
             raise ValueError(
                 f"{self.location} is at version {latest}, not {version}; "
                 "a stream that starts afresh needs a new location"
             )
-        written = self._versions.glob(f"{version:012d}-{_CHANGES}-*")
-        if written:
+        if version == latest:
+            written = self._versions.glob(f"{version:012d}-{_CHANGES}-*")
+
             # A stateful stream saves its state only when its batch is read to the end.
             rows.write.format("noop").mode("append").save()
         else:
             written = [self._write(rows, version, _CHANGES)]
-        folders = self._live_folders()
+            folders += written
         if len(folders) > self._max_versions:
             self._write(self.read().orderBy(*self._key), _number(folders[-1]), _WHOLE)
         return self.location.read_parquet(self.schema, written)

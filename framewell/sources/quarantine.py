@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framewell.session import is_known_empty
 from framewell.sources.location import Location
 
 
@@ -14,6 +15,8 @@ def set_aside(rows: DataFrame, folder: Location, identity: Sequence[str]) -> Non
     Bad input is met again by every rerun, so rows whose `identity` columns are already listed
     are left out. Without new rows no data file is written.
     """
+    if is_known_empty(rows):
+        return
     listed = folder.read_parquet(rows.select(*identity).schema)
     (
         rows.join(listed, list(identity), "left_anti")

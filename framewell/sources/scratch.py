@@ -65,3 +65,8 @@ def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, Da
         (table / "condition=met").read_parquet(rows.schema),
         (table / "condition=unmet").read_parquet(rows.schema),
     )
+
+
+def materialize_rare(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that seldom exist. If there are none, the optimizer knows."""
+    return materialize_split(rows, F.lit(True))[0]
