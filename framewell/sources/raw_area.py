@@ -4,32 +4,70 @@ Jobs first list names, decide which files they need and only then fetch bytes. `
 a tree of files, and `TableArea` a table with one row per object, such as a snapshot's.
 """
 
-from functools import partial
-from typing import Protocol
+import logging
+import math
+from functools import reduce
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from framewell.functions.keys import as_prefix, is_clip_key
+from framewell.functions.keys import as_prefix, is_clip_key, is_video_key
 from framewell.schema import FILE_CONTENTS, LISTING, RAW_OBJECTS
-from framewell.session import fixed_task_count
+from framewell.session import no_rows, side_by_side
+from framewell.sources import folder_tree
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import Location
-from framewell.sources.scratch import materialize
-from framewell.sources.task_files import open_folders, read_files, write_files
+from framewell.sources.quarantine import set_aside
+from framewell.sources.scratch import materialize_rare
 
-_MAX_NAME_BYTES = 255
+logger = logging.getLogger(__name__)
 
+# The keys to fetch from a table are broadcast in parts of up to this size in memory.
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_KEY = 48
 
-def _is_no_file_name(name: Column) -> Column:
-    is_too_long = F.octet_length(name) > _MAX_NAME_BYTES
-    return name.isin(".", "..") | name.rlike(r"\p{Cntrl}") | is_too_long
+
+class _NameRules(NamedTuple):
+    """What a kind of store can name: bytes in a segment and in a path, and forbidden characters."""
+
+    segment_bytes: int
+    path_bytes: int
+    forbidden: str
+
+
+_FILE_SYSTEMS = {"file": _NameRules(255, 4000, r"\x00"), "hdfs": _NameRules(255, 8000, r"[\x00:]")}
+_OBJECT_STORES = _NameRules(1024, 1024, r"[\x00\r\n]")
 
 
 def _under(objects: DataFrame, prefix: str) -> DataFrame:
     return objects.where(F.col("key").startswith(as_prefix(prefix))).select(*LISTING.names)
 
 
+def _why_no_file(root: Location, prefix: str) -> Column:
+    """Say why a row's `key` cannot be a file under a root, or give null if it can."""
+    key = F.col("key")
+    names = F.split(key, "/")
+    top = F.substring_index(key, "/", as_prefix(prefix).count("/") + 3)
+    is_unsafe = (
+        ~key.startswith(as_prefix(prefix))
+        | F.exists(names, lambda name: name.isin("", ".", ".."))
+        | (top != key) & (is_clip_key(top, prefix) | is_video_key(top, prefix))
+    )
+    rules = _FILE_SYSTEMS.get(str(root).partition(":")[0], _OBJECT_STORES)
+    is_unnameable = (
+        F.exists(names, lambda name: F.octet_length(name) > rules.segment_bytes)
+        | (F.octet_length(key) + len(str(root).encode()) > rules.path_bytes)
+        | key.rlike(rules.forbidden)
+    )
+    return (
+        F.when(F.count("*").over(Window.partitionBy("key")) > 1, "shared_key")
+        .when(is_unsafe, "unsafe_path")
+        .when(is_unnameable, "unnameable")
+    )
+
+
 class RawArea(Protocol):
     """What jobs need from an upload area."""
 
@@ -54,29 +92,57 @@ class TableArea:
         return _under(self._objects, prefix)
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """Return `key` and `content` for some keys."""
-        return self._for_decoding(self._objects.join(keys, "key", "left_semi"))
+        """Return `key` and `content` for some keys.
+
+        A scan of the keys alone finds the table's files that hold them. Only those are opened
+        again, with the range of the keys pushed down, and other rows are dropped as they are read.
+        """
+        key, keys = F.col("key"), keys.select("key")
+        file = self._source_file()
+        size = F.sum(F.octet_length(key) + _BYTES_PER_KEY)
+        holding = (
+            self._objects.select(key, file.alias("file"))
+            .join(keys, "key", "left_semi")
+            .agg(F.collect_set("file"), F.min(key), F.max(key), size)
+        )
+        files, least, greatest, key_bytes = holding.first()
+        if not files:
+            return no_rows(keys.sparkSession, FILE_CONTENTS)
+
+        nearby = self._objects.where(file.isin(files) & key.between(least, greatest))
+        parts = math.ceil(key_bytes / MAX_BROADCAST_BYTES)
+        shares = (keys.where(F.pmod(F.xxhash64(key), F.lit(parts)) == n) for n in range(parts))
+        found = (nearby.join(F.broadcast(share), "key", "left_semi") for share in shares)
+        return _for_decoding(reduce(DataFrame.unionByName, found), nearby)
 
     def clip_files(self, prefix: str) -> DataFrame:
         """Return `key` and `content` of all clip files under a prefix."""
-        return self._for_decoding(self._objects.where(is_clip_key(F.col("key"), prefix)))
+        return _for_decoding(self._objects.where(is_clip_key(F.col("key"), prefix)), self._objects)
+
+    def _source_file(self) -> Column:
+        """Name the file that a row is read from. A table that is no plain scan counts as one."""
+        try:
+            self._objects.metadataColumn("_metadata")
+        except AnalysisException:
+            return F.lit("")
+        return F.col("_metadata.file_path")
+
 
-    def _for_decoding(self, objects: DataFrame) -> DataFrame:
-        # Decoding costs far more than reading. A table with too few splits to keep every core
-        # busy is therefore spread out; a large one is decoded where it is read.
-        files = objects.select("key", "content")
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        if files.isStreaming or not 0 < self._objects.rdd.getNumPartitions() < cores:
-            return files
-        return files.repartition(cores, "key")
+def _for_decoding(objects: DataFrame, scan: DataFrame) -> DataFrame:
+    # Decoding costs far more than reading. A scan with too few splits to keep every core busy is
+    # therefore spread out; a large one is decoded where it is read.
+    files = objects.select("key", "content")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.isStreaming or not 0 < scan.rdd.getNumPartitions() < cores:
+        return files
+    return files.repartition(cores, "key")
 
 
 class FolderArea:
     """An upload area held as files under a root folder; a key is a path below the root.
 
-    Tasks list and read the files through Arrow's file systems. Spark's own file source would
-    hold all names in one process, and hides empty files and names that start with `_` or `.`.
-    Objects whose key cannot be a file name are kept in the table `_packed` under the root.
+    Tasks list and read the files. Objects whose key cannot be a file are kept in the table
+    `_packed` under the root, and are listed and fetched like the others.
 
     A tree too large to walk on every pass can be given an `inventory` of `key`, `size_bytes` and
     `modified_at`, such as object stores publish, which then serves as its listing.
@@ -85,59 +151,56 @@ class FolderArea:
     def __init__(
         self, spark: SparkSession, root: str | Location, inventory: DataFrame | None = None
     ) -> None:
-        root = Location(spark, root)
-        self._spark = spark
-        self._root = str(root)
+        self._root = Location(spark, root)
         self._inventory = inventory
-        self._packed = KeyedTable(root / "_packed", RAW_OBJECTS, ["key"])
+        self._packed = KeyedTable(self._root / "_packed", RAW_OBJECTS, ["key"])
 
     def listing(self, prefix: str) -> DataFrame:
         """List the objects under a prefix without opening any."""
-        files = self._walk(prefix) if self._inventory is None else self._inventory
+        files = self._inventory
+        if files is None:
+            files = folder_tree.walk(self._root, as_prefix(prefix), levels=2)
         return _under(files, prefix).unionByName(_under(self._packed.read(), prefix))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """Read some files. One that is gone, archived or unreadable has null content."""
+        """Read some files. One that is gone or archived has null content; other errors fail."""
+        if not self._packed.location.exists():
+            return folder_tree.read(self._root, keys)
         packed = self._packed.read()
-        loose = self._spread(keys.select("key").join(packed, "key", "left_anti"))
-        files = loose.mapInArrow(partial(read_files, self._root), FILE_CONTENTS)
-        return files.unionByName(TableArea(packed).fetch(keys))
+        loose = folder_tree.read(self._root, keys.join(packed, "key", "left_anti"))
+        return loose.unionByName(TableArea(packed).fetch(keys))
 
     def clip_files(self, prefix: str) -> DataFrame:
         """Read all clip files under a prefix."""
         return self.fetch(self.listing(prefix).where(is_clip_key(F.col("key"), prefix)))
 
-    def store(self, files: DataFrame, prefix: str) -> None:
+    def store(self, files: DataFrame, prefix: str) -> DataFrame:
         """Write each `content` under its `key`. Finding a different file there is an error.
 
-        Keys come from data, so only clip keys under `prefix` that are harmless as paths become
-        files. The others, such as those with a `..` segment, go to the packed table.
+        Keys come from data, so some cannot be files. Their content goes whole to the packed table.
+        They are returned, and listed in `_quarantine/diverted`, with one of these as `reason`:
+
+        - `shared_key`: several of the files have the key;
+        - `unsafe_path`: it is outside `prefix`, has an empty, `.` or `..` segment, or would make a
+          folder in the place of an upload;
+        - `unnameable`: it is too long for this kind of store, or has a character that it forbids.
         """
-        key = F.col("key")
-        is_path = is_clip_key(key, prefix) & ~F.exists(F.split(key, "/"), _is_no_file_name)
         files = files.select("key", "content").where(F.col("content").isNotNull())
-        self._spread(files.where(is_path)).foreachPartition(partial(write_files, self._root))
-        others = files.where(~is_path).withColumns(
-            {"size_bytes": F.length("content"), "modified_at": F.current_timestamp()}
-        )
-        if not others.isEmpty():
-            self._packed.upsert(others)
-
-    def _walk(self, prefix: str) -> DataFrame:
-        """List the tree now, spreading sessions and then tiers over the cluster."""
-        top = self._spark.range(1, numPartitions=1).select(
-            F.lit(as_prefix(prefix)).alias("key"),
-            F.lit(None).cast("long").alias("size_bytes"),
-            F.lit(None).cast("timestamp").alias("modified_at"),
+        judged = folder_tree.spread(files).withColumn("reason", _why_no_file(self._root, prefix))
+        _, diverted = side_by_side(
+            files.sparkSession,
+            lambda: folder_tree.write(self._root, judged.where("reason IS NULL")),
+            lambda: materialize_rare(judged.select("key", "reason").dropna().distinct()),
         )
-        sessions = self._open_folders(top, recursive=False)
-        tiers = self._open_folders(self._spread(sessions), recursive=False)
-        return materialize(self._open_folders(self._spread(tiers), recursive=True))
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        # A name is tiny but stands for a storage request, so the task count is fixed here
-        # instead of being left to follow the size of the shuffle.
-        return rows.repartition(fixed_task_count(self._spark), "key")
-
-    def _open_folders(self, entries: DataFrame, *, recursive: bool) -> DataFrame:
-        return entries.mapInArrow(partial(open_folders, self._root, recursive=recursive), LISTING)
+        if count := diverted.count():
+            report = self._root / "_quarantine" / "diverted"
+            others = files.join(diverted, "key", "left_semi").withColumns(
+                {"size_bytes": F.length("content"), "modified_at": F.current_timestamp()}
+            )
+            side_by_side(
+                files.sparkSession,
+                lambda: self._packed.upsert(others),
+                lambda: set_aside(diverted, report, diverted.columns),
+            )
+            logger.warning("%d key(s) cannot be files; they are listed in %s", count, report)
+        return diverted

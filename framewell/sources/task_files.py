@@ -1,9 +1,10 @@
-"""Listing, reading and writing small files from inside tasks, through Arrow's file systems.
+"""Listing, reading, writing and moving small files from inside tasks, through Arrow's file systems.
 
 A key is a path below a root folder, which is given in Hadoop's notation.
 """
 
 import logging
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +25,9 @@ _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 * 2**20
 _REQUESTS_AT_ONCE = 8
 
+# How Amazon S3 and Azure Storage say that an object has been moved to cold storage.
+_ARCHIVED = re.compile("InvalidObjectState|INVALID_OBJECT_STATE|BlobArchived")
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -47,17 +51,40 @@ def _concurrently(request: Callable, items: Iterable) -> Iterator:
             yield from pool.map(request, chunk)
 
 
-def open_folders(root: str, batches: Batches, *, recursive: bool) -> Batches:
-    """Replace each folder of a listing, known by its null size, with its entries."""
+def _stream_folder(
+    files: fs.LocalFileSystem, path: str, recursive: bool, limit: int
+) -> Iterator[fs.FileInfo]:
+    """List a mounted folder name by name, looking more closely only at the first `limit`."""
+    info = files.get_file_info(path)
+    if info.is_file:
+        yield info
+    elif info.type == fs.FileType.Directory:
+        with os.scandir(path) as entries:
+            for number, entry in enumerate(entries):
+                if number < limit and (recursive or entry.is_file()):
+                    yield from _stream_folder(files, entry.path, recursive, limit)
+                else:
+                    yield fs.FileInfo(entry.path)
+
+
+def open_folders(root: str, batches: Batches, *, recursive: bool, names_per_task: int) -> Batches:
+    """Replace each unopened entry of a listing, known by its null size, with what lies there.
+
+    A mounted folder is never held in memory, and its entries beyond `names_per_task` are left
+    unopened, for other tasks. An object store sends each folder's entries with all their details.
+    """
     files, base = _file_system(root)
 
     def entries_of(folder: str) -> Iterator[dict]:
         path = (base + folder).rstrip("/")
-        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-        for info in files.get_file_info(selector):
-            if info.is_file or (info.type == fs.FileType.Directory and not recursive):
-                key = info.path.removeprefix(base)
-                yield {"key": key, "size_bytes": info.size, "modified_at": info.mtime}
+        if isinstance(files, fs.LocalFileSystem):
+            found = _stream_folder(files, path, recursive, names_per_task)
+        else:
+            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+            found = (i for i in files.get_file_info(selector) if i.is_file or not recursive)
+        for info in found:
+            key = info.path.removeprefix(base)
+            yield {"key": key, "size_bytes": info.size, "modified_at": info.mtime}
 
     entries = (
         entry
@@ -70,7 +97,10 @@ def open_folders(root: str, batches: Batches, *, recursive: bool) -> Batches:
 
 
 def read_files(root: str, batches: Batches) -> Batches:
-    """Give each `key` its `content`, or null if the file cannot be read."""
+    """Give each `key` its `content`, or null if the file is gone or archived.
+
+    Any other error, such as a timeout, fails the task, so that Spark tries it again.
+    """
     files, base = _file_system(root)
     schema = to_arrow_schema(FILE_CONTENTS)
 
@@ -78,6 +108,8 @@ def read_files(root: str, batches: Batches) -> Batches:
         try:
             return {"key": key, "content": _content(files, base + key)}
         except OSError as error:
+            if not isinstance(error, FileNotFoundError) and not _ARCHIVED.search(str(error)):
+                raise
             logger.warning("%s is unavailable: %s", key, error)
             return {"key": key, "content": None}
 
@@ -114,3 +146,19 @@ def write_files(root: str, rows: Iterable[Row]) -> None:
 
     written = sum(_concurrently(upload, rows))
     logger.info("wrote %d file(s) under %s", written, root)
+
+
+def move_files(root: str, target: str, rows: Iterable[Row]) -> None:
+    """Move the file of each `key` to another root. A repeated task skips what it has moved."""
+    (files, base), (_, new_base) = _file_system(root), _file_system(target)
+
+    def move(row: Row) -> bool:
+        old, new = base + row.key, new_base + row.key
+        files.create_dir(new.rpartition("/")[0])
+        if [info.is_file for info in files.get_file_info([old, new])] == [False, True]:
+            return False
+        files.move(old, new)
+        return True
+
+    moved = sum(_concurrently(move, rows))
+    logger.info("moved %d file(s) to %s", moved, target)

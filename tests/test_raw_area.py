@@ -1,12 +1,16 @@
 """Listing, reading and writing a folder tree of uploads."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import Row
 
-from framewell.schema import LISTING
-from framewell.sources.raw_area import FolderArea
-from tests.builders import raw_object, table, upload
-from tests.compare import rows_of
+from framewell.schema import LISTING, RAW_OBJECTS
+from framewell.sources import task_files
+from framewell.sources.raw_area import FolderArea, TableArea
+from tests.builders import arrow_table, raw_object, table, upload, visible_files
+from tests.compare import rows_of, stored_rows
 
 
 def contents(spark, files):
@@ -50,3 +54,79 @@ def test_storing_again_is_harmless_but_never_overwrites_an_upload(spark, tmp_pat
     with pytest.raises(Py4JJavaError, match="other content"):
         area.store(contents(spark, {key: b"2"}), "raw/")
     assert (tmp_path / key).read_bytes() == b"1"
+
+
+def test_only_keys_that_cannot_be_files_are_diverted_and_each_is_reported(spark, tmp_path):
+    files = [f"raw/a/b/{'x' * 251}.klv", "raw/a/b/tab\t.klv", "raw/a/b/deep/er.klv"]
+    reasons = {
+        f"raw/a/b/{'x' * 252}.klv": "unnameable",
+        "raw/a/b/\0.klv": "unnameable",
+        "raw/a//c.klv": "unsafe_path",
+        "raw/a/b/c.klv/d.klv": "unsafe_path",
+        "raw/a/b/twice.klv": "shared_key",
+    }
+    rows = [(key, b"%d" % n) for n, key in enumerate([*files, *reasons, "raw/a/b/twice.klv"])]
+    area = FolderArea(spark, tmp_path)
+    diverted = area.store(spark.createDataFrame(rows, "key string, content binary"), "raw/")
+    assert dict(rows_of(diverted)) == reasons
+    assert dict(stored_rows(tmp_path / "_quarantine/diverted", "key", "reason")) == reasons
+    assert sorted(visible_files(tmp_path)) == sorted(files)
+    assert sorted(rows_of(area.fetch(area.listing("raw/")))) == sorted(rows)
+
+
+def test_a_large_folder_is_looked_at_by_several_tasks(spark, tmp_path, monkeypatch):
+    files = {f"raw/yard/hits/{n}{'/inner' * (n % 2)}.klv": b"x" * n for n in range(12)}
+    upload(tmp_path, files)
+    folder = [pa.record_batch({"key": ["raw/yard/hits"], "size_bytes": [None]})]
+    (first,) = task_files.open_folders(f"file:{tmp_path}", folder, recursive=True, names_per_task=3)
+    assert first["size_bytes"].null_count == 9
+
+    monkeypatch.setattr("framewell.sources.folder_tree.NAMES_PER_TASK", 3)
+    listed = rows_of(FolderArea(spark, tmp_path).listing("raw"), "key", "size_bytes")
+    assert sorted(listed) == sorted((key, len(content)) for key, content in files.items())
+
+
+def test_an_archived_file_is_unavailable_but_a_timeout_fails_the_task(tmp_path, monkeypatch):
+    def read_failing_with(error):
+        def fail(files, path):
+            raise error
+
+        monkeypatch.setattr(task_files, "_content", fail)
+        return list(task_files.read_files(f"file:{tmp_path}", [pa.record_batch({"key": ["a"]})]))
+
+    # Both errors are made up for this test.
+    (archived,) = read_failing_with(OSError("InvalidObjectState during GetObject"))
+    assert archived["content"].to_pylist() == [None]
+    with pytest.raises(TimeoutError):
+        read_failing_with(TimeoutError("the request timed out"))
+
+
+def test_a_repeated_task_skips_the_files_that_it_has_moved(tmp_path):
+    upload(tmp_path, {"old/d/a": b"1", "old/d/b": b"2"})
+    for keys in ("a", "ab"):
+        rows = [Row(key=f"d/{key}") for key in keys]
+        task_files.move_files(f"file:{tmp_path}/old", f"file:{tmp_path}/new", rows)
+    assert sorted(visible_files(tmp_path)) == ["new/d/a", "new/d/b"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_bytes", [60, 2**20])
+def test_a_table_is_fetched_without_touching_other_content(
+    spark, tmp_path, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("framewell.sources.raw_area.MAX_BROADCAST_BYTES", broadcast_bytes)
+    for file in range(3):
+        objects = [raw_object(f"raw/a/b/{n}.klv", b"%d" % n * 99) for n in range(file, 9, 3)]
+        pq.write_table(arrow_table(objects, RAW_OBJECTS), tmp_path / f"{file}.parquet")
+
+    # The content of the middle file is ruined on purpose, so that reading it would fail.
+    column = pq.read_metadata(tmp_path / "1.parquet").row_group(0).column(3)
+    with (tmp_path / "1.parquet").open("r+b") as ruined:
+        ruined.seek(column.dictionary_page_offset)
+        ruined.write(b"\xff" * column.total_compressed_size)
+
+    keys = spark.createDataFrame([("raw/a/b/0.klv",), ("raw/a/b/8.klv",)], "key string")
+    fetched = TableArea(spark.read.parquet(str(tmp_path))).fetch(keys)
+    assert sorted(rows_of(fetched, "content")) == [(b"0" * 99,), (b"8" * 99,)]
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :].split("==")[0]
