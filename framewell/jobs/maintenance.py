@@ -1,5 +1,9 @@
 """Upkeep of a stored catalog: reprocessed clips, orphans, lost clip files and small files."""
 
+from collections.abc import Sequence
+from datetime import date
+from itertools import batched
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +11,14 @@ from pyspark.sql import functions as F
 from framewell.functions.keys import RAW_PREFIX, VIDEO_ENDING, clip_key, video_key
 from framewell.operators.encode import encode_detections
 from framewell.schema import CLIP, CLIP_DAY
-from framewell.sources.catalog import Catalog, Change, data_file, in_storage_order, scanned_file
+from framewell.sources.catalog import (
+    Catalog,
+    Change,
+    data_file,
+    in_storage_order,
+    net_change,
+    scanned_file,
+)
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
 from framewell.sources.raw_area import FolderArea, RawArea
@@ -18,9 +29,10 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 def apply_rewrites(catalog: Catalog, redone: DataFrame) -> Change:
     """Replace each clip-day found in `redone` by its rows with the greatest `redone_at`."""
-    latest = materialize(redone.groupBy(*CLIP_DAY).agg(F.max("redone_at").alias("redone_at")))
+    totals = F.max("redone_at").alias("redone_at"), F.count("*").alias("detections")
+    latest = materialize(redone.groupBy(*CLIP_DAY).agg(*totals))
     rows = redone.join(latest, [*CLIP_DAY, "redone_at"], "left_semi")
-    return catalog.replace(rows, latest.select(*CLIP_DAY))
+    return catalog.replace(rows, latest)
 
 
 def remove_orphans(catalog: Catalog, area: RawArea, raw_prefix: str = RAW_PREFIX) -> DataFrame:
@@ -64,17 +76,28 @@ def restore_clip_files(
     return files
 
 
-def compact_catalog(catalog: Catalog, target_bytes: int = TARGET_FILE_BYTES) -> Change:
+def compact_catalog(
+    catalog: Catalog, target_bytes: int = TARGET_FILE_BYTES, dates_at_once: int = 64
+) -> Change:
     """Merge the small files of each date folder into files of about `target_bytes`.
 
     Files of half the target or more are not rewritten, and neither is a small file that has no
-    other to merge with. Each new file is written by one task, however busy its date is.
+    other to merge with. Each new file is written by one task, however busy its date is. Only
+    `dates_at_once` folders are listed and committed at a time.
     """
     catalog.recover()
+    changes = [
+        _compact_dates(catalog, dates, target_bytes)
+        for dates in batched(catalog.dates(), dates_at_once)
+    ]
+    return net_change([Change(catalog.spark), *changes])
+
+
+def _compact_dates(catalog: Catalog, dates: Sequence[date], target_bytes: int) -> Change:
     size = F.col("size_bytes")
     bytes_before = F.sum(size).over(Window.partitionBy("date").orderBy("file_name")) - size
     groups = (
-        catalog.file_sizes()
+        catalog.file_sizes(dates)
         .where(size * 2 < target_bytes)
         .withColumn("group", F.floor(bytes_before / target_bytes))
         .groupBy("date", "group")

@@ -1,13 +1,15 @@
 """The detection catalog: plain Parquet with one folder per capture date.
 
     detections/date=YYYY-MM-DD/    the rows, readable by any Parquet engine
+    detections/_rewrites/          marks that tell followers when stored files have been superseded
     _history/{change}/{attempt}/   where a change writes its files, and keeps those it supersedes
     _pending/{change}              the record of a change whose files are being moved into place
 
 A change rewrites only the files that hold affected rows. It commits when its record, one small
 file, appears in `_pending`, so no folder has to be renamed atomically. `Catalog.read` sees all of
 a change from then on and none of it before, and the next writer finishes what a stopped one left
-pending. Nothing is deleted.
+pending. Registered tables switch in one step too. A change puts each clip-day into one file, so even
+a reader of the bare folders never sees half of one. Superseded files are kept.
 
 A catalog takes one writer at a time. There is no lock, but a writer that finds just before its
 commit that another has changed the same dates fails rather than double their rows.
@@ -15,9 +17,11 @@ commit that another has changed the same dates fails rather than double their ro
 
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -25,13 +29,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS
-from framewell.session import no_rows
+from framewell.session import estimated_bytes, no_rows
+from framewell.sources import folder_tree
 from framewell.sources.location import VISIBLE, Location, unique_name
 from framewell.sources.named_table import refresh_tables
 
 logger = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "catalog/"
+REWRITES = "_rewrites"
+
+# A busy date is dealt by clip into files of about this many rows, or some 100 MB.
+ROWS_PER_FILE = 4_000_000
 
 # The ids of replaced clip-days are broadcast up to this size in memory, and shuffled beyond it.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -46,19 +55,41 @@ class ConcurrentChangeError(RuntimeError):
     """Another writer changed the files that a change was worked out from. Run it again."""
 
 
+class _Archive(NamedTuple):
+    """Superseded files: the folder that keeps them, and their paths below it and the data folder."""
+
+    folder: Location
+    files: Sequence[str]
+
+
+def _below_data(path: str) -> str:
+    return "/".join(path.split("/")[-2:])
+
+
 @dataclass(frozen=True)
 class Change:
-    """The data files that one write added, and the folder that keeps those it superseded."""
+    """The data files that one or more writes added, and those that they superseded."""
 
     spark: SparkSession
     files_written: Sequence[str] = ()
-    superseded: Location | None = None
+    superseded: Sequence[_Archive] = ()
 
     def superseded_rows(self) -> DataFrame:
         """Read the files that the change took out of the catalog, as they were."""
-        if self.superseded is None:
-            return no_rows(self.spark, DETECTIONS)
-        return self.superseded.read_parquet(DETECTIONS)
+        parts = (folder.read_parquet(DETECTIONS, files) for folder, files in self.superseded)
+        return reduce(DataFrame.unionByName, parts, no_rows(self.spark, DETECTIONS))
+
+
+def net_change(changes: Sequence[Change]) -> Change:
+    """Sum up consecutive changes, leaving out files that one added and a later one superseded."""
+    written = {_below_data(path): path for change in changes for path in change.files_written}
+    archives = [archive for change in changes for archive in change.superseded]
+    gone = {file for archive in archives for file in archive.files}
+    return Change(
+        changes[0].spark,
+        [path for file, path in written.items() if file not in gone],
+        [_Archive(folder, sorted(files - written.keys())) for folder, files in archives],
+    )
 
 
 class _Record(NamedTuple):
@@ -88,9 +119,25 @@ def in_storage_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions("date", *CLIP, "frame_id")
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    # Rebalancing gathers a quiet date into one file and splits a busy one over many tasks.
-    return in_storage_order(rows.select(*DETECTIONS.names).hint("rebalance", "date"))
+def _busy_dates(rows: DataFrame) -> dict[date, int]:
+    """Count the rows of the dates that need several files. Small tables are not even scanned."""
+    if estimated_bytes(rows) <= 4 * ROWS_PER_FILE:
+        return {}
+    return dict(rows.groupBy("date").count().where(F.col("count") > ROWS_PER_FILE).collect())
+
+
+def _with_file_numbers(rows: DataFrame, rows_per_date: Mapping[date, int]) -> DataFrame:
+    """Say which `file` of its date each row goes to. All rows of a clip-day go to the same."""
+    shares = (
+        F.when(F.col("date") == day, F.pmod(F.xxhash64(*CLIP), math.ceil(count / ROWS_PER_FILE)))
+        for day, count in rows_per_date.items()
+        if count > ROWS_PER_FILE
+    )
+    return rows.select(*DETECTIONS.names, F.coalesce(*shares, F.lit(0)).cast("long").alias("file"))
+
+
+def _laid_out(numbered: DataFrame) -> DataFrame:
+    return in_storage_order(numbered.repartition("date", "file").drop("file"))
 
 
 class Catalog:
@@ -128,15 +175,15 @@ class Catalog:
         """Name the data files of all or some date folders, as `date=YYYY-MM-DD/{name}`."""
         return self.data.glob(f"{{{','.join(folders)}}}/{VISIBLE}") if folders else []
 
-    def file_sizes(self) -> DataFrame:
-        """List `date`, `file_name` and `size_bytes` of each data file, without opening any."""
+    def file_sizes(self, dates: Collection[date] | None = None) -> DataFrame:
+        """List `date`, `file_name` and `size_bytes` of all or some dates' files, opening none."""
         if not self.has_data():
             return no_rows(self.spark, "date date, file_name string, size_bytes bigint")
-        return (
-            self.spark.read.format("binaryFile")
-            .load(self.data.pattern)
-            .select(F.col("date").cast("date"), scanned_file(), F.col("length").alias("size_bytes"))
-        )
+        folders = [""] if dates is None else [f"date={day}" for day in dates]
+        paths = [(self.data / folder).pattern for folder in folders]
+        day = F.regexp_extract("path", "/date=([^/]*)/[^/]*$", 1).cast("date").alias("date")
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.select(day, scanned_file(), F.col("length").alias("size_bytes"))
 
     def dates(self) -> list[date]:
         """List the dates that have a folder."""
@@ -151,35 +198,38 @@ class Catalog:
         self.recover()
         if change_id is not None and (self._history / change_id).glob("*/finished.json"):
             return Change(self.spark)
-        return self._commit(_laid_out(rows), change_id=change_id)
+        numbered = _with_file_numbers(rows, _busy_dates(rows))
+        return self._commit(_laid_out(numbered), change_id=change_id)
 
     def replace(self, rows: DataFrame, clip_days: DataFrame | None = None) -> Change:
         """Put `rows` in place of all stored rows of some clip-days, leaving the others alone.
 
         `clip_days` defaults to those that `rows` hold. Only their date folders are searched, on
-        the identifying columns alone. If none of them is stored, this is a plain append.
+        the identifying columns alone. If none of them is stored, this is a plain append. A column
+        `detections` with about how many new rows each has saves counting them.
         """
         self.recover()
         if clip_days is None:
-            clip_days = rows.select(*CLIP_DAY).distinct()
+            clip_days = rows.groupBy(*CLIP_DAY).agg(F.count("*").alias("detections"))
+        is_counted = "detections" in clip_days.columns
         size = F.sum(F.octet_length(F.concat(*CLIP)) + _BYTES_PER_CLIP_DAY)
-        bytes_per_date = dict(clip_days.groupBy("date").agg(size).collect())
-        if not bytes_per_date:
+        count = F.sum("detections" if is_counted else F.lit(0))
+        totals = clip_days.groupBy("date").agg(size, count).collect()
+        if not totals:
             return Change(self.spark)
-        is_small = sum(bytes_per_date.values()) <= MAX_BROADCAST_BYTES
-        if is_small:
+        days, sizes, counts = zip(*totals, strict=True)
+        clip_days = clip_days.select(*CLIP_DAY)
+        if sum(sizes) <= MAX_BROADCAST_BYTES:
             clip_days = F.broadcast(clip_days)
 
-        folders = [f"date={day}" for day in bytes_per_date]
+        folders = [f"date={day}" for day in days]
         stored = self.files(folders)
         affected = self._files_holding(clip_days, sorted(_folders(stored)))
-        neighbours = self.read_files(affected).join(clip_days, list(CLIP_DAY), "left_anti")
-        if is_small:
-            # The neighbours are still laid out as they were stored, and need no shuffle at all.
-            merged = _laid_out(rows).unionByName(neighbours)
-        else:
-            merged = _laid_out(rows.select(*DETECTIONS.names).unionByName(neighbours))
-        return self._commit(merged, affected, lambda: self.files(folders) == stored)
+        rows = _with_file_numbers(rows, dict(zip(days, counts)) if is_counted else _busy_dates(rows))
+        if affected:
+            old = self.read_files(affected).withColumn("file", F.xxhash64(scanned_file()))
+            rows = rows.unionByName(old.join(clip_days, list(CLIP_DAY), "left_anti"))
+        return self._commit(_laid_out(rows), affected, lambda: self.files(folders) == stored)
 
     def remove(self, clip_days: DataFrame) -> Change:
         """Take all rows of some clip-days out of the catalog."""
@@ -238,14 +288,27 @@ class Catalog:
         if not self.data.exists():
             new_files.move_to(self.data)
         in_place = set(self.files(_folders([*record.added, *record.superseded])))
-        new_files.move_files([file for file in record.added if file not in in_place], self.data)
-        self.data.move_files([file for file in record.superseded if file in in_place], archive)
+        if record.superseded:
+            self._mark_rewrite()
+        if arriving := [file for file in record.added if file not in in_place]:
+            refresh_tables(self.data, hidden=record.added)
+            folder_tree.move(new_files, arriving, self.data)
+        if leaving := [file for file in record.superseded if file in in_place]:
+            refresh_tables(self.data, hidden=record.superseded)
+            folder_tree.move(self.data, leaving, archive)
+        if record.superseded:
+            self._mark_rewrite()
         refresh_tables(self.data)
         (self._pending / change).move_to(folder / "finished.json")
 
         counts = len(record.added), len(record.superseded)
         logger.info("%s gained %d data file(s) in place of %d", self.data, *counts)
-        return Change(self.spark, [str(self.data / file) for file in record.added], archive)
+        written = [str(self.data / file) for file in record.added]
+        return Change(self.spark, written, [_Archive(archive, record.superseded)])
+
+    def _mark_rewrite(self) -> None:
+        """Leave a mark before and after the moves, so that a follower started between sees one."""
+        (self.data / REWRITES / unique_name()).write_text("")
 
 
 def open_catalog(spark: SparkSession, location: str | Location) -> DataFrame:

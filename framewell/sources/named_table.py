@@ -1,17 +1,21 @@
 """The catalog's data folder as a named external table.
 
-A table shows the date folders from its start date through today, because only those are
-registered as its partitions. Each table leaves a marker beside the data, which lets every
-writer bring it up to date: readers never have to repair or refresh anything.
+The table `{name}_files` has every date folder as a partition. The name itself is a view of it that
+shows the dates from a start date through today, so a day that was stored ahead of time appears by
+itself once it has come. While a change moves its files, the view hides first those that arrive and
+then those that leave, and so switches from all old rows to all new ones in one step.
+
+Each table leaves a marker beside the data, which lets every writer that shares its metastore keep
+it up to date: readers never have to repair or refresh anything.
 """
 
 import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from framewell.functions.instants import today_or
 from framewell.schema import DETECTIONS
 from framewell.sources.location import Location
 
@@ -22,6 +26,10 @@ _MARKERS = "_tables"
 _FIRST_DATE = "framewell.first_date"
 _LAST_DATE = "framewell.last_date"
 
+# The present UTC date whatever a reader's time zone, and a row's path below the data folder.
+TODAY = "date_from_unix_date(int(unix_seconds(current_timestamp()) DIV 86400))"
+_FILE = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
+
 
 def _quoted_name(*parts: str) -> str:
     for part in parts:
@@ -30,6 +38,10 @@ def _quoted_name(*parts: str) -> str:
     return ".".join(f"`{part}`" for part in parts)
 
 
+def _view_and_table(database: str, table: str) -> tuple[str, str]:
+    return _quoted_name(database, table), _quoted_name(database, f"{table}_files")
+
+
 def _quoted_text(value: object) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", str(value)) + "'"
 
@@ -62,7 +74,7 @@ def register_table(
     date is too early.
     """
     data = Location(spark, location).make_folder()
-    name = _quoted_name(database, table)
+    view, name = _view_and_table(database, table)
     place = "" if database_location is None else f"LOCATION {_quoted_text(database_location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted_name(database)} {place}")
     spark.sql(
@@ -73,31 +85,41 @@ def register_table(
     marker = data / _MARKERS / f"{database}.{table}"
     if not marker.exists():
         marker.write_text("")
-    _show_new_dates(data, name)
+    _add_new_dates(data, name)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_shown_rows(spark, name)}")
     return f"{database}.{table}"
 
 
 def drop_table(spark: SparkSession, database: str, table: str = "detections") -> None:
     """Forget a table's name. Its files stay."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted_name(database, table)}")
+    view, name = _view_and_table(database, table)
+    if spark.catalog.databaseExists(database):
+        spark.sql(f"DROP VIEW IF EXISTS {view}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def refresh_tables(data: Location) -> None:
-    """Make new and changed date folders visible in every table registered over them."""
+def refresh_tables(data: Location, hidden: Sequence[str] = ()) -> None:
+    """Make every table registered over a data folder show all files in it but the `hidden` ones."""
+    spark = data.spark
     for marker in (data / _MARKERS).glob():
-        name = _quoted_name(*marker.split("."))
-        if data.spark.catalog.tableExists(name):
-            _show_new_dates(data, name)
+        view, name = _view_and_table(*marker.split("."))
+        if spark.catalog.tableExists(name):
+            _add_new_dates(data, name)
+            spark.sql(f"ALTER VIEW {view} AS {_shown_rows(spark, name, hidden)}")
 
 
-def _show_new_dates(data: Location, name: str) -> None:
-    spark = data.spark
+def _shown_rows(spark: SparkSession, name: str, hidden: Sequence[str] = ()) -> str:
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    first = properties.get(_FIRST_DATE) or date.min.isoformat()
-    last = properties.get(_LAST_DATE) or today_or(None).isoformat()
-    shown = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    days = [folder.removeprefix("date=") for folder in data.glob("date=*") if folder not in shown]
-    partitions = " ".join(f"PARTITION (date = '{day}')" for day in days if first <= day <= last)
-    if partitions:
+    first = f"DATE '{properties[_FIRST_DATE] or date.min}'"
+    last = f"DATE '{properties[_LAST_DATE]}'" if properties[_LAST_DATE] else TODAY
+    rows = f"SELECT * FROM {name} WHERE date >= {first} AND date <= {last}"
+    return f"{rows} AND {_FILE} NOT IN ({', '.join(map(_quoted_text, hidden))})" if hidden else rows
+
+
+def _add_new_dates(data: Location, name: str) -> None:
+    spark = data.spark
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    days = [folder.removeprefix("date=") for folder in data.glob("date=*") if folder not in known]
+    if partitions := " ".join(f"PARTITION (date = '{day}')" for day in days):
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
     spark.catalog.refreshTable(name)

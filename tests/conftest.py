@@ -9,6 +9,9 @@ from framewell.sources.catalog import Catalog
 from framewell.sources.ledger import Ledger
 from tests.awkward import write_awkward_snapshot, write_snapshot
 
+# Tests run thousands of tiny jobs, which never repay the work of the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
@@ -51,6 +55,7 @@ def as_if_large(set_conf, monkeypatch):
     set_conf("spark.sql.shuffle.partitions", 3)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     monkeypatch.setattr("framewell.sources.catalog.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("framewell.sources.catalog.ROWS_PER_FILE", 200)
     monkeypatch.setattr("framewell.analytics.clips.MAX_CUT_MINUTES", 0)
 
 

@@ -11,9 +11,10 @@ from framewell.sources.catalog import (
     EmptyCatalogError,
     open_catalog,
 )
+from framewell.sources.location import Location
 from tests.builders import arrow_table, at, detection, table, visible_files
-from tests.compare import assert_same_rows, stored_rows
-from tests.faults import stopping_after
+from tests.compare import assert_same_rows, rows_of, stored_rows
+from tests.faults import stop, stopping_after
 
 TODAY, TOMORROW = detection(), detection(timestamp=at(days=1))
 NEIGHBOURS = [detection(clip_id="c2"), detection(tier="near_misses")]
@@ -128,3 +129,23 @@ def test_a_rename_that_copied_but_did_not_delete_is_recovered(spark, catalog, tm
     assert_holds(catalog, [*REDONE, *NEIGHBOURS])
     catalog.recover()
     assert_holds(catalog, [*REDONE, *NEIGHBOURS])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_date_has_many_files_but_each_clip_day_is_in_one(spark, catalog, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = [detection(clip_id=f"c{n % 30}", frame_id=n) for n in range(1200)]
+    catalog.append(table(spark, rows).coalesce(3))
+    catalog.replace(table(spark, rows[::2]).coalesce(3))
+    assert_holds(catalog, rows)
+    places = set(rows_of(catalog.read(), "clip_id", "_metadata.file_name"))
+    assert len(places) == 30 and len({file for _, file in places}) > 1
+
+
+def test_tasks_move_the_files_of_a_large_change(spark, catalog, monkeypatch):
+    catalog.append(table(spark, [TODAY, TOMORROW, *NEIGHBOURS]))
+    monkeypatch.setattr("framewell.sources.folder_tree.FEW_FILES", 0)
+    monkeypatch.setattr(Location, "move_files", stop)
+    change = catalog.replace(table(spark, REDONE))
+    assert_holds(catalog, [*REDONE, *NEIGHBOURS])
+    assert change.superseded_rows().count() == 4

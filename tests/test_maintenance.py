@@ -61,6 +61,16 @@ def test_compaction_merges_small_files_across_a_stop_and_then_rests(spark, catal
     assert visible_files(tmp_path) == before
 
 
+def test_compaction_commits_a_few_dates_at_a_time(spark, catalog):
+    rows = [detection(timestamp=at(days=day)) for day in range(3)]
+    for _ in range(2):
+        catalog.append(table(spark, rows))
+    change = compact_catalog(catalog, dates_at_once=2)
+    assert [len(archive.files) for archive in change.superseded] == [4, 2]
+    assert len(change.files_written) == len(catalog.files()) == 3
+    assert_same_rows(catalog.read().toArrow(), arrow_table(rows * 2, DETECTIONS))
+
+
 def test_a_refresh_upserts_only_the_rewritten_clips(spark, catalog, tmp_path):
     rows = [detection(confidence=0.9), detection(timestamp=at(days=3)), detection(clip_id="c2")]
     catalog.append(table(spark, rows))

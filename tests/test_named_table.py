@@ -1,11 +1,16 @@
 """The catalog as a named external table."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql.types import StructType
 
 from framewell.schema import DETECTIONS
+from framewell.sources.location import Location
 from framewell.sources.named_table import column_definitions, drop_table, register_table
 from tests.builders import NOON, at, detection, table, visible_files
+from tests.compare import rows_of
+from tests.faults import stopping_after
 
 
 def on_days(spark, *days):
@@ -18,9 +23,10 @@ def test_the_table_follows_the_schema_and_dropping_it_keeps_the_files(spark, cat
     for _ in range(2):
         name = register_table(spark, catalog.data, "kept", today=NOON.date())
     assert spark.table(name).schema == DETECTIONS
-    assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["date"]
+    assert spark.catalog.getTable(f"{name}_files").tableType == "EXTERNAL"
+    assert [c.name for c in spark.catalog.listColumns(f"{name}_files") if c.isPartition] == ["date"]
     drop_table(spark, "kept")
-    assert not spark.catalog.tableExists(name)
+    assert not spark.catalog.tableExists(name) and not spark.catalog.tableExists(f"{name}_files")
     assert visible_files(tmp_path) == before
     catalog.append(on_days(spark, 1))
 
@@ -38,6 +44,65 @@ def test_new_and_grown_days_in_range_show_without_any_refresh(spark, catalog):
     assert shown() == [10, 10, 11]
 
 
+def test_a_day_stored_ahead_of_time_shows_once_it_has_come(spark, catalog, monkeypatch):
+    clock = "to_date(java_method('java.lang.System', 'getProperty', 'made.up.today'))"
+    monkeypatch.setattr("framewell.sources.named_table.TODAY", clock)
+    catalog.append(on_days(spark, 0, 1))
+    name = register_table(spark, catalog.data, "ahead")
+    for today, rows in [("2026-08-10", 1), ("2026-08-11", 2)]:
+        spark._jvm.System.setProperty("made.up.today", today)
+        assert spark.table(name).count() == rows
+
+
+def test_without_a_last_date_the_table_ends_with_the_present_day(spark, catalog):
+    catalog.append(table(spark, [detection(timestamp=NOON.replace(year=y)) for y in (2020, 2999)]))
+    shown = spark.table(register_table(spark, catalog.data, "present"))
+    assert [day.year for (day,) in rows_of(shown, "date")] == [2020]
+
+
+def clips(version, *names):
+    days = [at(days=day) for day in (0, 1)]
+    return [detection(clip_id=name, timestamp=t, frame_id=version) for name in names for t in days]
+
+
+def versions(spark, name):
+    return Counter(rows_of(spark.table(name), "clip_id", "frame_id"))
+
+
+OLD = Counter({("a", 1): 2, ("b", 1): 2, ("c", 1): 2})
+NEW = Counter({("a", 2): 2, ("b", 1): 2, ("c", 2): 2, ("d", 2): 2})
+
+
+def test_after_every_rename_the_table_is_all_old_or_all_new(spark, catalog, tmp_path, monkeypatch):
+    for names in ("ab", "c"):
+        catalog.append(table(spark, clips(1, *names)))
+    oddly_named = next(tmp_path.glob("catalog/detections/*/part-*"))
+    oddly_named.rename(oddly_named.with_name("it's 50%41+é.parquet"))
+    name, seen = register_table(spark, catalog.data, "switched", today=at(days=1).date()), []
+    move_to = Location.move_to
+
+    def watched(source, target):
+        move_to(source, target)
+        seen.append(versions(spark, name))
+
+    monkeypatch.setattr("framewell.sources.location._REQUESTS_AT_ONCE", 1)
+    monkeypatch.setattr(Location, "move_to", watched)
+    catalog.replace(table(spark, clips(2, *"acd")))
+    switch = seen.index(NEW)
+    assert len(seen) >= 8 and seen == [OLD] * switch + [NEW] * (len(seen) - switch)
+
+
+@pytest.mark.parametrize(("renames", "expected"), [(2, OLD), (4, NEW)])
+def test_a_stopped_change_stays_whole_until_it_is_finished(spark, catalog, renames, expected):
+    catalog.append(table(spark, clips(1, *"abc")))
+    name = register_table(spark, catalog.data, f"stopped_{renames}", today=at(days=1).date())
+    with stopping_after(renames):
+        catalog.replace(table(spark, clips(2, *"acd")))
+    assert versions(spark, name) == expected
+    catalog.recover()
+    assert versions(spark, name) == NEW
+
+
 def test_a_location_may_hold_quotes_but_a_name_may_not(spark, tmp_path):
     assert spark.table(register_table(spark, tmp_path / "it's", "quoted")).isEmpty()
     with pytest.raises(ValueError, match="letters"):
