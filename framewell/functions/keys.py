@@ -13,6 +13,11 @@ def as_prefix(prefix: str) -> str:
     return prefix if not prefix or prefix.endswith("/") else prefix + "/"
 
 
+def percent_decoded(path: Column) -> Column:
+    """Undo the encoding of the paths in Spark's `_metadata` column, where `+` stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def segments(key: Column, prefix: str = RAW_PREFIX) -> Column:
     """Split what follows the prefix at each slash."""
     return F.split(F.substr(key, F.lit(len(as_prefix(prefix)) + 1)), "/")

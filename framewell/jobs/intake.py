@@ -1,12 +1,14 @@
 """The step that all loads share: decode some clip files once and store what each contributes.
 
 A file counts whole or not at all. The unit of replacement is the clip-day, and where several
-sound files hold one, the greatest key wins it.
+sound files hold one, the greatest key wins it. A large load is committed in slices of ascending key,
+which keeps that rule, so a stop loses only the slice that was under way.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,11 +19,19 @@ from framewell.operators.skew import join_totals
 from framewell.operators.validate import catalog_columns, check_packets, count_packets
 from framewell.schema import CLIP_DAY, DETECTIONS
 from framewell.session import side_by_side
-from framewell.sources.catalog import Catalog, Change
+from framewell.sources.catalog import Catalog, Change, net_change
 from framewell.sources.location import Location
 from framewell.sources.quarantine import set_aside
+from framewell.sources.raw_area import RawArea
 from framewell.sources.scratch import materialize, materialize_split, temporary_folder
 
+SLICE_BYTES = 64 * 2**30
+
+# Even an empty file counts for this much of a slice, which bounds the number of files in it.
+MIN_FILE_BYTES = 64 * 2**10
+
+_KEYS_DRAWN_PER_SLICE = 64
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -118,6 +128,7 @@ def take_in(
     strict: bool = False,
     dates: tuple[date, date] | None = None,
     earlier_claims: Callable[[DataFrame], DataFrame] | None = None,
+    halted_at: Row | None = None,
 ) -> Intake:
     """Load the sound files among some `key` and `content`, and quarantine the faulty ones.
 
@@ -125,15 +136,66 @@ def take_in(
     faulty file by key is `halted` and the readable ones after it are `waiting`. With `dates`, only
     rows from the first through the last date are taken, though files are still judged whole.
     `earlier_claims` lets files of other batches compete: given clip-days, it adds their `key`.
+    `halted_at` is the `first_fault` of an earlier slice.
     """
     with temporary_folder(catalog.spark) as folder:
         packets = materialize(_decode(files, dates), folder)
-        first_fault = _first_fault(packets) if strict else None
-        rivals = earlier_claims(packets.select(*CLIP_DAY)) if earlier_claims else None
-        won, lost = _won_and_lost(_claims(packets, first_fault), rivals)
+        first_fault = halted_at or (_first_fault(packets) if strict else None)
+        claims, rivals = _claims(packets, first_fault), None
+        if earlier_claims:
+            claims = materialize(claims)
+            rivals = earlier_claims(claims.select(*CLIP_DAY))
+        won, lost = _won_and_lost(claims, rivals)
+        clip_days = won.select(*CLIP_DAY, F.col("packets").alias("detections"))
         change, _ = side_by_side(
             catalog.spark,
-            lambda: catalog.replace(_winning_rows(packets, lost), won.select(*CLIP_DAY)),
+            lambda: catalog.replace(_winning_rows(packets, lost), clip_days),
             lambda: quarantine_files(lost, catalog.location),
         )
     return Intake(won, lost, change, first_fault)
+
+
+def _slices(listing: DataFrame, slice_bytes: int) -> Iterator[DataFrame]:
+    """Cut a listing into ranges of keys. The cuts come from a few keys, drawn by their size."""
+    key, unit = F.col("key"), slice_bytes // _KEYS_DRAWN_PER_SLICE + 1
+    size = F.greatest("size_bytes", F.lit(MIN_FILE_BYTES))
+    drawn = listing.where(F.pmod(F.xxhash64(key), F.lit(unit)) < size)
+    start, filled = "", 0
+    for cut, weight in sorted(drawn.select(key, F.greatest(size, F.lit(unit))).collect()):
+        if filled >= slice_bytes:
+            yield listing.where((key >= start) & (key < cut))
+            start, filled = cut, 0
+        filled += weight
+    yield listing.where(key >= start)
+
+
+def take_in_slices(
+    area: RawArea,
+    listing: DataFrame,
+    catalog: Catalog,
+    slice_bytes: int = SLICE_BYTES,
+    after_slice: Callable[[Intake], object] = lambda intake: None,
+    **options,
+) -> Intake:
+    """Fetch and `take_in` all listed files, committing about `slice_bytes` of them at a time.
+
+    The rows stored and the result are the same for any size of slice.
+    """
+    parts, halt = [], None
+    for keys in _slices(listing, slice_bytes):
+        files = area.fetch(keys.select("key"))
+        if halt:
+            # Nothing more is stored, and all there is to learn is which files are available.
+            emptied = files.withColumn("content", F.when(F.isnotnull("content"), b""))
+            parts.append(take_in(emptied, catalog, halted_at=halt))
+        else:
+            parts.append(take_in(files, catalog, **options))
+            after_slice(parts[-1])
+            halt = parts[-1].first_fault
+    if len(parts) == 1:
+        return parts[0]
+
+    wins = reduce(DataFrame.unionByName, (part.won.drop("winner") for part in parts))
+    won, overtaken = _won_and_lost(wins, None)
+    lost = reduce(DataFrame.unionByName, (part.lost for part in parts), overtaken)
+    return Intake(won, lost, net_change([part.change for part in parts]), halt)

@@ -1,7 +1,8 @@
 """Loads from the raw area into the catalog: new files, changed files and ranges of dates.
 
 Data is committed before its ledger entries are written, and loading a file replaces the clip-days
-it holds. So a load that stops anywhere is repaired by running it again.
+it holds. So a load that stops anywhere is repaired by running it again. Each load takes
+`slice_bytes`, about how many bytes of clip files it commits and records at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from framewell.analytics.clips import summarize_clip_days
 from framewell.functions.instants import as_utc
 from framewell.functions.keys import RAW_PREFIX, is_clip_key
-from framewell.jobs.intake import quarantine_files, take_in
+from framewell.jobs.intake import SLICE_BYTES, Intake, quarantine_files, take_in_slices
 from framewell.operators.validate import judge_files
 from framewell.schema import CLIP_DAY, DETECTIONS
-from framewell.session import no_rows, side_by_side
+from framewell.session import no_rows
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog, Change
+from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.ledger import Ledger
 from framewell.sources.location import Location
 from framewell.sources.raw_area import FolderArea, RawArea
@@ -85,6 +87,8 @@ def sync(
     strict_ledger: bool = False,
     now: datetime | None = None,
     after_data: Callable[[Change], None] | None = None,
+    slice_bytes: int = SLICE_BYTES,
+    owners: KeyedTable | None = None,
 ) -> SyncResult:
     """Load the clip files that the ledger lacks, then record them.
 
@@ -98,29 +102,35 @@ def sync(
         strict: Commit the files before the first faulty one by key, then raise `FaultyClipError`.
         strict_ledger: Raise `DamagedLedgerError` instead of quarantining damaged ledger lines.
         now: The time to record; the present by default.
-        after_data: Called between the data commit and the ledger entries. If it raises, nothing
-            is recorded and the next pass repeats the work, so it hears of all data at least once.
+        after_data: Called between a slice's data and its ledger entries. If it raises, those are
+            not recorded and the next pass repeats the work, so it hears of all data at least once.
+        owners: Remembers the file of each clip-day, so that a lesser key of a later pass loses.
     """
     root = Location(spark, root)
     area = area or FolderArea(spark, root)
     catalog, ledger = Catalog(spark, root / catalog_prefix), Ledger(spark, root / catalog_prefix)
-    listed = _clip_listing(area, raw_prefix).select("key")
-    recorded = ledger.keys(strict=strict_ledger)
+    listed = _clip_listing(area, raw_prefix).select("key", "size_bytes")
+    recorded = ledger.keys(strict=strict_ledger, quarantine=not dry_run)
 
     if dry_run:
         marked = listed.join(recorded.withColumn("done", F.lit(True)), "key", "left")
         status = F.when(F.col("done"), "already_done").otherwise("pending")
         return SyncResult(_unread(marked, status), no_rows(spark, DETECTIONS).select(*CLIP_DAY))
 
-    pending, _ = side_by_side(
-        spark,
-        lambda: materialize(listed.join(recorded, "key", "left_anti")),
-        ledger.quarantine_damaged_lines,
+    ledger_files = []
+
+    def record(part: Intake) -> None:
+        if after_data is not None:
+            after_data(part.change)
+        if owners is not None:
+            owners.upsert(part.won)
+        ledger_files.extend(ledger.append(part.finished_keys(), now))
+
+    pending = materialize(listed.join(recorded, "key", "left_anti"))
+    rivals = owners and (lambda clip_days: owners.read(keys=clip_days))
+    intake = take_in_slices(
+        area, pending, catalog, slice_bytes, record, strict=strict, earlier_claims=rivals
     )
-    intake = take_in(area.fetch(pending), catalog, strict=strict)
-    if after_data is not None:
-        after_data(intake.change)
-    ledger_files = ledger.append(intake.finished_keys(), now)
 
     done = _unread(listed.join(pending, "key", "left_anti"), "already_done")
     result = SyncResult(
@@ -135,7 +145,11 @@ def sync(
 
 
 def reload_changed(
-    area: RawArea, catalog: Catalog, raw_prefix: str = RAW_PREFIX, now: datetime | None = None
+    area: RawArea,
+    catalog: Catalog,
+    raw_prefix: str = RAW_PREFIX,
+    now: datetime | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Load again the files that were uploaded after their latest recorded load.
 
@@ -148,10 +162,10 @@ def reload_changed(
         _clip_listing(area, raw_prefix)
         .join(loads, "key")
         .where(F.col("modified_at") > F.col("processed_at"))
-        .select("key", "modified_at", "processed_at")
     )
-    intake = take_in(area.fetch(changed.select("key")), catalog)
-    ledger.append(intake.finished_keys(), now)
+    intake = take_in_slices(
+        area, changed, catalog, slice_bytes, lambda part: ledger.append(part.finished_keys(), now)
+    )
 
     replaced = (
         summarize_clip_days(intake.change.superseded_rows())
@@ -164,7 +178,9 @@ def reload_changed(
         .join(replaced, "key", "left")
         .replace("loaded", "reloaded", "status")
         .select(
-            *changed.columns,
+            "key",
+            "modified_at",
+            "processed_at",
             "status",
             "rows_stored",
             F.zeroifnull("rows_replaced").alias("rows_replaced"),
@@ -173,7 +189,12 @@ def reload_changed(
 
 
 def backfill(
-    area: RawArea, catalog: Catalog, first: date, last: date, raw_prefix: str = RAW_PREFIX
+    area: RawArea,
+    catalog: Catalog,
+    first: date,
+    last: date,
+    raw_prefix: str = RAW_PREFIX,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Rebuild the capture dates from `first` through `last` from all sound clip files.
 
@@ -182,7 +203,8 @@ def backfill(
     """
     if first > last:
         raise ValueError(f"the first date, {first}, lies after the last, {last}")
-    intake = take_in(area.clip_files(raw_prefix), catalog, dates=(first, last))
+    listing = _clip_listing(area, raw_prefix)
+    intake = take_in_slices(area, listing, catalog, slice_bytes, dates=(first, last))
 
     written = intake.won.select(*CLIP_DAY, F.lit(True).alias("written"))
     earlier = intake.change.superseded_rows().select(*CLIP_DAY, F.lit(True).alias("stored"))

@@ -1,7 +1,8 @@
 """Sorts the lines of ledger files into entries, blank lines and damaged lines.
 
 An entry is a line that is exactly one valid JSON object whose `key` member is a string. A blank
-line holds only spaces and tabs. Any other line is damaged and marks nothing.
+line holds only spaces and tabs. Any other line is damaged and marks nothing. So is a line beyond
+the JSON parser's safety limits: a number of over 1,000 digits, or about 1,000 levels of nesting.
 """
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_key", (F.col("index") + 1).alias("line_no"), "line")
 
 
-def _with_members(lines: DataFrame) -> DataFrame:
+def parse(lines: DataFrame) -> DataFrame:
     """Drop blank lines and add `key` and `time_text`. The key is null for a damaged line."""
     parsed = F.coalesce(F.from_json(F.expr(_WRAPPED_LINE), _OBJECTS, _STANDARD_JSON), F.array())
     return (
@@ -50,22 +51,20 @@ def _with_members(lines: DataFrame) -> DataFrame:
     )
 
 
-def entries(lines: DataFrame) -> DataFrame:
-    """Return `key` and `processed_at` of each entry. An absent or invalid time is null."""
-    found = _with_members(lines).where("key IS NOT NULL").select("key", "time_text")
-    return with_parsed_time(found, "time_text", "time").selectExpr(
-        "key", "time.instant AS processed_at"
-    )
+def with_times(found: DataFrame) -> DataFrame:
+    """Turn `key` and `time_text` into `key` and `processed_at`. An invalid time is null."""
+    timed = with_parsed_time(found.select("key", "time_text"), "time_text", "time")
+    return timed.selectExpr("key", "time.instant AS processed_at")
 
 
-def distinct_keys(lines: DataFrame) -> DataFrame:
-    """Return each recorded `key` once, without the cost of reading times."""
-    return _with_members(lines).select("key").dropna().distinct()
+def entries(lines: DataFrame) -> DataFrame:
+    """Return `key` and `processed_at` of each entry."""
+    return with_times(parse(lines).where("key IS NOT NULL"))
 
 
 def damaged(lines: DataFrame) -> DataFrame:
     """Keep the damaged lines, with their columns unchanged."""
-    return _with_members(lines).where("key IS NULL").select(*lines.columns)
+    return parse(lines).where("key IS NULL").select(*lines.columns)
 
 
 def marks_per_key(ledger_entries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from framewell.operators import ledger_lines
 from framewell.schema import LISTING
 from framewell.session import side_by_side
+from framewell.sources import folder_tree
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog, EmptyCatalogError
 from framewell.sources.ledger import Ledger
 from framewell.sources.raw_area import TableArea
@@ -64,13 +65,23 @@ class Site:
 
     def with_ledger(self) -> "Site":
         """Restore the ledger's lines as they are, damaged ones included, many to a file."""
-        files = read_table(self._spark, self._snapshot, "ledger_files")
+        self._ledger_files().select("content").write.text(str(self.ledger.folder))
+        return self
 
-        # Starting on a new line keeps a byte order mark part of its line instead of the file's.
-        files.select(F.concat(F.lit("\n"), "body")).write.text(str(self.ledger.folder))
+    def with_ledger_files(self) -> "Site":
+        """Restore the ledger file by file, as the many small files that it is."""
+        files = self._ledger_files().withColumn("content", F.col("content").cast("binary"))
+        folder_tree.write(self.ledger.folder, folder_tree.spread(files))
         return self
 
     def with_catalog_and_ledger(self) -> "Site":
-        """Restore both."""
+        """Restore the detections and the ledger's lines."""
         side_by_side(self._spark, self.with_catalog, self.with_ledger)
         return self
+
+    def _ledger_files(self) -> DataFrame:
+        # Starting on a new line keeps a byte order mark part of its line instead of the file's.
+        return read_table(self._spark, self._snapshot, "ledger_files").select(
+            F.concat(F.sha1("file_key"), F.lit(".jsonl")).alias("key"),
+            F.concat(F.lit("\n"), "body").alias("content"),
+        )

@@ -134,9 +134,7 @@ def new_partition_visibility(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def ledger_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     """Read the ledger folder into its keys, setting damaged lines aside."""
-    ledger = Site(spark, snapshot).with_ledger().ledger
-    ledger.quarantine_damaged_lines()
-    return ledger.marks()
+    return Site(spark, snapshot).with_ledger().ledger.marks(quarantine=True)
 
 
 def ledger_damaged_lines(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -153,7 +151,7 @@ def ledger_append(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def ledger_compaction(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Fold the ledger into one entry per key, and read it back."""
-    ledger = Site(spark, snapshot).with_ledger().ledger
+    """Fold the ledger's many files into one entry per key, and read it back."""
+    ledger = Site(spark, snapshot).with_ledger_files().ledger
     ledger.compact()
     return ledger.entries()

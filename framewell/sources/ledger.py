@@ -1,25 +1,43 @@
-"""The ledger: an append-only folder of JSON lines that records which clip files are loaded."""
+"""The ledger: an append-only folder of JSON lines that records which clip files are loaded.
+
+Spark's text source reads a ledger of a few files. One that has grown to many, as where each clip
+was recorded by itself, is listed, read and compacted by tasks, so no process holds its names.
+"""
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewell.functions.instants import ISO_FORMAT, now_or
+from framewell.functions.keys import percent_decoded
 from framewell.operators import ledger_lines
 from framewell.session import no_rows
+from framewell.sources import folder_tree
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
-from framewell.sources.scratch import materialize
+from framewell.sources.scratch import materialize, materialize_split
 
 logger = logging.getLogger(__name__)
 
+_ENTRIES_PER_FILE = 500_000
+
 
 class DamagedLedgerError(ValueError):
     """A strict read met a line that is neither blank nor an entry."""
 
 
+def _line(value: str) -> Column:
+    without_return = F.left(value, F.length(value) - 1)
+    return F.when(F.col(value).endswith("\r"), without_return).otherwise(F.col(value)).alias("line")
+
+
+def _refuse(damaged: DataFrame) -> None:
+    if found := damaged.first():
+        raise DamagedLedgerError(f"{found.file_key} has a damaged line: {found.line!r}")
+
+
 class Ledger:
     """Reads and extends the ledger in the `_manifest` folder of one catalog."""
 
@@ -28,30 +46,26 @@ class Ledger:
         self._catalog = Location(spark, catalog_location)
         self.folder = self._catalog / "_manifest"
 
-    def entries(self, *, strict: bool = False) -> DataFrame:
+    def entries(self, *, strict: bool = False, quarantine: bool = False) -> DataFrame:
         """Read `key` and `processed_at` of each entry. A missing ledger has none.
 
-        Damaged lines mark nothing; with `strict`, one of them fails the read.
+        Damaged lines mark nothing. With `strict`, one of them fails the read. With `quarantine`,
+        the ledger is parsed once, now, and they are copied to `_quarantine/ledger_lines`.
         """
-        return ledger_lines.entries(self._lines(strict=strict))
+        return ledger_lines.with_times(self._sound(self._lines(), strict, quarantine))
 
-    def keys(self, *, strict: bool = False) -> DataFrame:
-        """Return the `key` of the entries, once each."""
-        return ledger_lines.distinct_keys(self._lines(strict=strict))
+    def keys(self, *, strict: bool = False, quarantine: bool = False) -> DataFrame:
+        """Return the `key` of the `entries`, once each, without the cost of reading times."""
+        return self._sound(self._lines(), strict, quarantine).select("key").distinct()
 
-    def marks(self, *, strict: bool = False) -> DataFrame:
-        """Return one row per recorded key, with how often and when it was recorded."""
-        return ledger_lines.marks_per_key(self.entries(strict=strict))
+    def marks(self, *, strict: bool = False, quarantine: bool = False) -> DataFrame:
+        """Return one row per key of the `entries`, with how often and when it was recorded."""
+        return ledger_lines.marks_per_key(self.entries(strict=strict, quarantine=quarantine))
 
     def damaged_lines(self) -> DataFrame:
         """Return `file_key` and `line` of each damaged line."""
         return ledger_lines.damaged(self._lines())
 
-    def quarantine_damaged_lines(self) -> None:
-        """Copy damaged lines to `_quarantine/ledger_lines`. The ledger itself is not changed."""
-        if self.folder.exists():
-            self._quarantine(self._lines())
-
     def append(self, keys: DataFrame, now: datetime | None = None) -> list[str]:
         """Record each `key` with one shared time, and name the new files. No keys, no file."""
         return self._write(keys.select("key", F.lit(now_or(now)).alias("processed_at")))
@@ -63,32 +77,51 @@ class Ledger:
         The old files go to `_history` once the new ones are written. A stop in between leaves
         keys marked twice, which means the same as once.
         """
-        names = self.folder.glob()
-        if not names:
-            return
-        lines = self._read([(self.folder / name).pattern for name in names])
-        self._quarantine(lines)
+        files = self._files()
+        entries = ledger_lines.with_times(self._sound(self._read(files), False, True))
         latest = F.max("processed_at").alias("processed_at")
-        self._write(materialize(ledger_lines.entries(lines).groupBy("key").agg(latest)))
-        self.folder.move_files(names, self._catalog / "_history" / unique_name() / "ledger")
-
-    def _lines(self, *, strict: bool = False) -> DataFrame:
-        if not self.folder.exists():
+        self._write(materialize(entries.groupBy("key").agg(latest)))
+        folder_tree.move(self.folder, files, self._catalog / "_history" / unique_name() / "ledger")
+
+    def _files(self) -> DataFrame | list[str]:
+        if not self.folder.holds_more_than(folder_tree.FEW_FILES):
+            return self.folder.glob()
+        return folder_tree.walk(self.folder).where(~F.col("key").rlike("(^|/)[_.]"))
+
+    def _lines(self) -> DataFrame:
+        return self._read(self._files())
+
+    def _read(self, files: DataFrame | list[str]) -> DataFrame:
+        """Give `file_key` and `line`. Both readers drop the byte order mark that starts a file."""
+        if isinstance(files, DataFrame):
+            gone = F.raise_error(F.concat(F.lit("a ledger file is gone or archived: "), "key"))
+            body = F.regexp_replace(F.coalesce("content", gone).cast("string"), "^﻿", "")
+            name = F.substring_index("key", "/", -1)
+            lines = folder_tree.read(self.folder, files)
+            lines = lines.select("key", F.explode_outer(F.split(body, "\n")).alias("value"))
+        elif files:
+            paths = [(self.folder / name).pattern for name in files]
+            name = percent_decoded(F.col("_metadata.file_name"))
+            lines = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        else:
             return no_rows(self.spark, "file_key string, line string")
-        lines = self._read([self.folder.pattern])
-        if strict and (damaged := ledger_lines.damaged(lines).first()):
-            raise DamagedLedgerError(f"{damaged.file_key} has a damaged line: {damaged.line!r}")
-        return lines
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_key",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
-
-    def _quarantine(self, lines: DataFrame) -> None:
-        folder = self._catalog / "_quarantine" / "ledger_lines"
-        set_aside(ledger_lines.damaged(lines), folder, ["file_key", "line"])
+        return lines.select(name.alias("file_key"), _line("value"))
+
+    def _sound(self, lines: DataFrame, strict: bool, quarantine: bool) -> DataFrame:
+        """Keep `key` and `time_text` of the lines that are entries."""
+        is_entry = F.col("key").isNotNull()
+        flaw = F.when(~is_entry, F.struct("file_key", "line")).alias("flaw")
+        parsed = ledger_lines.parse(lines).select("key", "time_text", flaw)
+        if quarantine:
+            sound, damaged = materialize_split(parsed, is_entry)
+        else:
+            sound, damaged = parsed.where(is_entry), parsed.where(~is_entry)
+        damaged = damaged.select("flaw.*")
+        if strict:
+            _refuse(damaged)
+        elif quarantine:
+            set_aside(damaged, self._catalog / "_quarantine" / "ledger_lines", damaged.columns)
+        return sound.drop("flaw")
 
     def _write(self, entries: DataFrame) -> list[str]:
         """Add entries in files that appear whole, and in ascending order of key.
@@ -99,8 +132,8 @@ class Ledger:
         if entries.isEmpty():
             return []
         drafts = self._catalog / "_history" / unique_name()
-        writer = entries.orderBy("key").write.option("timeZone", "UTC")
-        writer.json(str(drafts), timestampFormat=ISO_FORMAT)
+        writer = entries.orderBy("key").write.option("maxRecordsPerFile", _ENTRIES_PER_FILE)
+        writer.option("timeZone", "UTC").json(str(drafts), timestampFormat=ISO_FORMAT)
         names = drafts.glob()
         self.folder.make_folder()
         for name in names:

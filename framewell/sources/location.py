@@ -65,6 +65,13 @@ class Location:
         """Tell whether anything is stored here."""
         return self._files.exists(self._handle())
 
+    def holds_more_than(self, count: int) -> bool:
+        """Tell whether this is a folder with over `count` entries, without fetching them all."""
+        if not self.exists():
+            return False
+        entries = self._files.listStatusIterator(self._handle())
+        return all(entries.hasNext() and entries.next() is not None for _ in range(count + 1))
+
     def glob(self, pattern: str = VISIBLE) -> list[str]:
         """List the matching paths below this folder, sorted and relative to it."""
         matches = self._files.globStatus(self._new_path(f"{self.pattern}/{pattern}"))

@@ -10,6 +10,12 @@ from tests.compare import rows_of, stored_rows
 from tests.faults import stopping_after
 
 
+@pytest.fixture(params=["few files", "many files"])
+def any_size(request, monkeypatch):
+    if request.param == "many files":
+        monkeypatch.setattr("framewell.sources.folder_tree.FEW_FILES", 0)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return tmp_path / "catalog/_manifest"
@@ -37,6 +43,7 @@ def test_entries_are_json_lines_in_files_that_never_change(spark, ledger, folder
     assert sorted(rows_of(ledger.marks())) == [("b", 1, at(1), at(1)), (odd, 2, NOON, at(1))]
 
 
+@pytest.mark.usefixtures("any_size")
 def test_damaged_lines_mark_nothing_and_fail_a_strict_read(ledger, folder):
     upload(folder, {"1.jsonl": b'{"key": "a"}\r\n \t\n\n{"key": 7}\n{"key": "b"} x\n{"key": "c'})
     assert rows_of(ledger.entries()) == [("a", None)]
@@ -45,6 +52,7 @@ def test_damaged_lines_mark_nothing_and_fail_a_strict_read(ledger, folder):
         ledger.entries(strict=True)
 
 
+@pytest.mark.usefixtures("any_size")
 def test_compaction_keeps_each_key_once_and_sets_damage_aside(spark, ledger, folder):
     ledger.append(keys(spark, "a", "b"), NOON)
     ledger.append(keys(spark, "a"), at(0.000001))
@@ -56,6 +64,7 @@ def test_compaction_keeps_each_key_once_and_sets_damage_aside(spark, ledger, fol
     assert stored_rows(folder.with_name("_quarantine") / "ledger_lines", "line") == [("oops",)]
 
 
+@pytest.mark.usefixtures("any_size")
 def test_compaction_keeps_entries_appended_meanwhile(spark, ledger, folder, monkeypatch):
     ledger.append(keys(spark, "a"), NOON)
     write = Ledger._write
@@ -83,3 +92,19 @@ def test_a_stopped_append_has_recorded_the_lesser_keys(spark, ledger):
         ledger.append(keys(spark, *"fbdaec"))
     recorded = "".join(sorted(key for (key,) in rows_of(ledger.keys(), "key")))
     assert recorded and "abcde".startswith(recorded)
+
+
+@pytest.mark.usefixtures("any_size")
+def test_byte_order_marks_hidden_files_and_odd_names_are_read_alike(ledger, folder):
+    marked = '\ufeff{"key": "a"}\n\ufeff{"key": "b"}\r'.encode()
+    upload(folder, {"50% +é": marked, "sub/2": b'{"key": "c"}', "_note": b"x", "empty": b""})
+    assert sorted(rows_of(ledger.keys())) == [("a",), ("c",)]
+    assert rows_of(ledger.damaged_lines()) == [("50% +é", '\ufeff{"key": "b"}')]
+
+
+def test_a_read_that_quarantines_parses_the_ledger_once(ledger, folder):
+    upload(folder, {"1.jsonl": b'{"key": "a"}\noops'})
+    recorded = ledger.keys(quarantine=True)
+    upload(folder, {"1.jsonl": b""})
+    assert rows_of(recorded) == [("a",)]
+    assert stored_rows(folder.with_name("_quarantine") / "ledger_lines", "line") == [("oops",)]

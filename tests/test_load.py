@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from framewell.jobs import load
+from framewell.jobs.intake import MIN_FILE_BYTES, SLICE_BYTES
 from framewell.sources.catalog import Catalog
 from framewell.sources.ledger import DamagedLedgerError
 from framewell.sources.raw_area import FolderArea
@@ -107,11 +108,14 @@ def test_a_pass_stopped_before_its_ledger_entries_is_redone(spark, tmp_path, cat
     assert (frames(catalog), recorded(ledger)) == ([("c1", 2), ("c1", 5)], [key("a"), key("b")])
 
 
-def test_a_strict_pass_commits_what_comes_before_the_first_fault(spark, tmp_path, catalog, ledger):
+@pytest.mark.parametrize("slice_bytes", [2 * MIN_FILE_BYTES, SLICE_BYTES])
+def test_a_strict_pass_commits_what_comes_before_the_first_fault(
+    spark, tmp_path, catalog, ledger, slice_bytes
+):
     upload(tmp_path, {key("a"): packet(), key("b"): BROKEN, key("c"): packet(frame_id=9)})
     for first in ("loaded", "already_done"):
         with pytest.raises(load.FaultyClipError, match=f"{key('b')}: cut_header") as halt:
-            load.sync(spark, tmp_path, strict=True)
+            load.sync(spark, tmp_path, strict=True, slice_bytes=slice_bytes)
         expected = {key("a"): first, key("b"): "halted", key("c"): "waiting"}
         assert statuses(halt.value.result) == expected
         assert (frames(catalog), recorded(ledger)) == ([("c1", 3)], [key("a")])
@@ -143,3 +147,44 @@ def test_a_backfill_writes_its_dates_only_and_leaves_the_ledger(tmp_path, area,
         assert (frames(catalog), recorded(ledger)) == ([("c1", 4)], [])
     with pytest.raises(ValueError, match="lies after"):
         load.backfill(area, catalog, day, NOON.date())
+
+
+RIVALS = {
+    key("a"): packet(frame_id=1) + packet(frame_id=2, timestamp=NEXT_DAY),
+    key("b"): packet(clip_id="c2"),
+    key("c"): BROKEN,
+    key("d"): packet(frame_id=4) * 2,
+}
+
+
+@pytest.mark.parametrize(("files_per_slice", "commits"), [(2, 2), (99, 1)])
+def test_rows_and_counts_do_not_depend_on_slices(spark, tmp_path, catalog, files_per_slice, commits):
+    upload(tmp_path, RIVALS)
+    changes, size = [], files_per_slice * MIN_FILE_BYTES
+    result = load.sync(spark, tmp_path, slice_bytes=size, after_data=changes.append)
+    assert len(changes) == commits
+    assert frames(catalog) == [("c1", 2), ("c1", 4), ("c1", 4), ("c2", 3)]
+    assert sorted(rows_of(result.files)) == [
+        (key("a"), "loaded", None, 2, 1, 1),
+        (key("b"), "loaded", None, 1, 1, 1),
+        (key("c"), "failed", "cut_header", 0, 0, 0),
+        (key("d"), "loaded", None, 2, 2, 1),
+    ]
+    assert sorted(result.files_written) == [str(catalog.data / file) for file in catalog.files()]
+
+
+def test_a_stop_keeps_the_finished_slices(spark, tmp_path, area, ledger):
+    upload(tmp_path, RIVALS)
+    reactions = iter([id, stop])
+    with pytest.raises(Stopped):
+        options = {"slice_bytes": 2 * MIN_FILE_BYTES, "after_data": lambda c: next(reactions)(c)}
+        load.sync(spark, tmp_path, **options)
+    assert recorded(ledger) == [key("a"), key("b")]
+    load.sync(spark, tmp_path, area=area)
+    assert area.fetched == [key("c"), key("d")]
+
+
+def test_a_backfill_does_not_take_its_own_earlier_slices_for_stored_rows(tmp_path, area, catalog):
+    upload(tmp_path, RIVALS)
+    days = load.backfill(area, catalog, NOON.date(), NOON.date(), slice_bytes=2 * MIN_FILE_BYTES)
+    assert sorted(rows_of(days, "outcome", "detections")) == [("added", 1), ("added", 2)]
