@@ -12,6 +12,7 @@ from framewell.analytics.clips import run_sql
 from framewell.analytics.folders import describe_folders
 from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs import load, maintenance, report
+from framewell.jobs.intake import SLICE_BYTES
 from framewell.plans.registry import all_plans
 from framewell.session import session_builder
 from framewell.sources.catalog import (
@@ -25,8 +26,7 @@ from framewell.sources.ledger import DamagedLedgerError, Ledger
 from framewell.sources.location import Location
 from framewell.sources.named_table import register_table
 from framewell.sources.raw_area import FolderArea
-from framewell.streaming.ingest import load_arriving_files
-from framewell.streaming.runner import read_uploads
+from framewell.streaming.ingest import follow_uploads
 
 _ROWS_SHOWN = 50
 
@@ -44,6 +44,11 @@ def _catalog(spark: SparkSession, args: Namespace) -> Catalog:
     return Catalog(spark, Location(spark, args.root) / args.catalog_prefix)
 
 
+def _area(spark: SparkSession, args: Namespace) -> FolderArea:
+    inventory = spark.read.parquet(args.inventory) if args.inventory else None
+    return FolderArea(spark, args.root, inventory)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -58,6 +63,8 @@ def sync(spark: SparkSession, args: Namespace) -> None:
         args.root,
         args.raw_prefix,
         args.catalog_prefix,
+        area=_area(spark, args),
+        slice_bytes=args.slice_bytes,
         dry_run=args.dry_run,
         strict=args.strict,
         strict_ledger=args.strict,
@@ -71,29 +78,37 @@ def sync(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Load clip files as they arrive, until stopped."""
-    uploads = read_uploads(spark, args.root, args.raw_prefix)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    job = load_arriving_files(uploads, _catalog(spark, args).location, args.raw_prefix, **trigger)
+    job = follow_uploads(
+        spark,
+        args.root,
+        args.raw_prefix,
+        args.catalog_prefix,
+        open_area=lambda: _area(spark, args),
+        slice_bytes=args.slice_bytes,
+        **trigger,
+    )
     job.query.awaitTermination()
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """List and quarantine the faulty clip files, loading nothing."""
-    area = FolderArea(spark, args.root)
-    verdicts = load.validate_files(area, _catalog(spark, args), args.raw_prefix)
+    verdicts = load.validate_files(_area(spark, args), _catalog(spark, args), args.raw_prefix)
     _deliver(verdicts.dropna(subset="fault"), args)
 
 
 def reload(spark: SparkSession, args: Namespace) -> None:
     """Load again the clip files that changed after their load."""
-    area = FolderArea(spark, args.root)
-    _deliver(load.reload_changed(area, _catalog(spark, args), args.raw_prefix), args)
+    area, catalog = _area(spark, args), _catalog(spark, args)
+    files = load.reload_changed(area, catalog, args.raw_prefix, slice_bytes=args.slice_bytes)
+    _deliver(files, args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of capture dates from the clip files."""
-    area, catalog = FolderArea(spark, args.root), _catalog(spark, args)
-    _deliver(load.backfill(area, catalog, args.first, args.last, args.raw_prefix), args)
+    area, catalog = _area(spark, args), _catalog(spark, args)
+    days = load.backfill(area, catalog, args.first, args.last, args.raw_prefix, args.slice_bytes)
+    _deliver(days, args)
 
 
 def remove_orphans(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +185,10 @@ def _parser() -> ArgumentParser:
     site.add_argument("root", help="the folder or bucket that holds the uploads and the catalog")
     site.add_argument("--raw-prefix", default=RAW_PREFIX, help="default: %(default)s")
     site.add_argument("--catalog-prefix", default=CATALOG_PREFIX, help="default: %(default)s")
+    listing = ArgumentParser(add_help=False, parents=[site])
+    listing.add_argument("--inventory", metavar="TABLE", help="a Parquet listing of the uploads")
+    loading = ArgumentParser(add_help=False, parents=[listing])
+    loading.add_argument("--slice-bytes", type=int, default=SLICE_BYTES, help="per commit")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", metavar="FOLDER", help="a new folder for the whole result")
 
@@ -185,18 +204,20 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    option = command(sync, site, output)
+    option = command(sync, loading, output)
     option("--dry-run", action="store_true", help="count pending files and change nothing")
     option("--strict", action="store_true", help="fail at a faulty file or damaged ledger line")
 
-    option = command(follow, site)
+    option = command(follow, loading)
     option("--every", default="1 minute", help="how often to look; default: %(default)s")
     option("--once", action="store_true", help="stop when all files present now are loaded")
 
-    for run in (validate, reload, remove_orphans, restore, describe):
+    command(validate, listing, output)
+    command(reload, loading, output)
+    for run in (remove_orphans, restore, describe):
         command(run, site, output)
 
-    option = command(backfill, site, output)
+    option = command(backfill, loading, output)
     option("first", type=date.fromisoformat, help="the first capture date, as YYYY-MM-DD")
     option("last", type=date.fromisoformat, help="the last capture date, included")
 

@@ -2,12 +2,13 @@
 
 Spark's session windows keep all of a camera in one task, and without a watermark they can only
 emit their whole result again. Here the stream totals each clip per time slot, which spreads
-evenly, and the cameras that a batch touches get their bursts redrawn from those totals.
+evenly. Totals and bursts are stored by period, a fixed number of slots, and a batch redraws only
+the bursts that reach into the periods around its rows.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.analytics.clips import span_and_count
@@ -16,8 +17,24 @@ from framewell.operators.spans import merged_span, number_runs
 from framewell.schema import CLIP
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import Location
+from framewell.sources.scratch import materialize
 from framewell.streaming.runner import RunningJob, start_stream
 
+SLOTS_PER_PERIOD = 128
+
+_PLACE = ["period", "session_id"]
+_BURST = [*_PLACE, "started_at"]
+
+
+def _period(instant: str, gap: int, shift: int = 0) -> Column:
+    return time_slot(F.unix_micros(instant) + shift, SLOTS_PER_PERIOD * gap)
+
+
+def _in_periods(spans: DataFrame, gap: int, margin: int = 0) -> DataFrame:
+    """Repeat each distinct span for every `period` that it comes within `margin` of."""
+    periods = F.sequence(_period("started_at", gap, -margin), _period("ended_at", gap, margin))
+    return spans.drop("period").distinct().withColumn("period", F.explode(periods))
+
 
 def _draw_bursts(slots: DataFrame, gap: int) -> DataFrame:
     runs = number_runs(slots, "session_id", gap, totals=[]).select("session_id", "slot", "run")
@@ -37,18 +54,31 @@ def follow_bursts(
 ) -> RunningJob:
     """Keep each session's bursts, with their span, rows and distinct clips.
 
-    A new burst starts after `quiet_spell` or more without a row. A session's bursts are replaced
-    together, so two that a late row joins leave no stale row behind.
+    A new burst starts after `quiet_spell` or more without a row. Bursts that a late row extends or
+    joins are struck out in the same upsert that stores the new one.
     """
     location, gap = Location(detections.sparkSession, location), in_micros(quiet_spell)
     slot = time_slot(F.unix_micros("timestamp"), gap).alias("slot")
     totals = detections.groupBy(*CLIP, slot).agg(*span_and_count())
-    slots = KeyedTable(location / "slots", totals.schema, [*CLIP, "slot"])
-    bursts = KeyedTable(location / "bursts", _draw_bursts(slots.read(), gap).schema, ["session_id"])
+    totals = totals.withColumn("period", _period("started_at", gap))
+    slots = KeyedTable(location / "slots", totals.schema, ["period", *CLIP, "slot"])
+    schema = _in_periods(_draw_bursts(slots.read(), gap), gap).schema
+    bursts = KeyedTable(location / "bursts", schema, _BURST)
+
+    def stored(**lookup: DataFrame | int) -> DataFrame:
+        return bursts.read(**lookup).dropna(subset="ended_at")
 
     def store(changed: DataFrame, batch: int) -> None:
-        changed = slots.upsert(changed, batch)
-        touched = slots.read(keys=changed.select("session_id"))
-        bursts.upsert(_draw_bursts(touched, gap), batch)
+        spans = slots.upsert(changed, batch).groupBy(*_PLACE).agg(*merged_span([]))
+        near = materialize(_in_periods(spans, gap, margin=gap).select(*_PLACE))
+        old = materialize(_in_periods(stored(before=batch, keys=near), gap).select(*_BURST))
+
+        # A burst near a change consists of changed slots and old bursts, so it is drawn whole.
+        around = materialize(slots.read(keys=near.unionByName(old.select(*_PLACE))))
+        drawn = _in_periods(_draw_bursts(around, gap), gap).join(near, _PLACE, "left_semi")
+        bursts.upsert(_in_periods(drawn, gap).join(old, _BURST, "full"), batch)
+
+    def read() -> DataFrame:
+        return stored().where(F.col("period") == _period("started_at", gap)).drop("period")
 
-    return RunningJob(start_stream(totals, store, location / "_progress", **trigger), bursts.read)
+    return RunningJob(start_stream(totals, store, location / "_progress", **trigger), read)

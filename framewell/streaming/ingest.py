@@ -1,25 +1,58 @@
 """Continuous loading into a catalog, from clip files or from the live feed."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from framewell.functions.keys import RAW_PREFIX
-from framewell.jobs.intake import take_in
+from framewell.jobs.intake import SLICE_BYTES, take_in
+from framewell.jobs.load import sync
 from framewell.operators.validate import normalize_feed
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, RAW_OBJECTS
 from framewell.session import side_by_side
-from framewell.sources.catalog import Catalog
+from framewell.sources.catalog import CATALOG_PREFIX, Catalog
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.ledger import Ledger
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
-from framewell.sources.raw_area import TableArea
-from framewell.sources.scratch import materialize
+from framewell.sources.raw_area import RawArea, TableArea
+from framewell.sources.scratch import materialize, scratch_folder
 from framewell.streaming.runner import RunningJob, start_stream
 
 _OWNERS = StructType([RAW_OBJECTS["key"], *(DETECTIONS[name] for name in CLIP_DAY)])
 
 
+def follow_uploads(
+    spark: SparkSession,
+    root: str | Location,
+    raw_prefix: str = RAW_PREFIX,
+    catalog_prefix: str = CATALOG_PREFIX,
+    *,
+    open_area: Callable[[], RawArea | None] = lambda: None,
+    slice_bytes: int = SLICE_BYTES,
+    **trigger: bool | str,
+) -> RunningJob:
+    """Load the clip files of a folder tree as they arrive, looking once a minute by default.
+
+    At each trigger, tasks list the tree and the listing is joined with the ledger, just as in
+    `sync`. So no file is missed for its size, name or age, and the ledger is the only saved
+    progress. The greatest key wins a clip-day whichever file arrives first.
+
+    `open_area` is called at each trigger, and can supply an area with the latest inventory.
+    """
+    catalog = Catalog(spark, Location(spark, root) / catalog_prefix)
+    owners = KeyedTable(catalog.location / "_streams" / "uploads", _OWNERS, ["date", *CLIP])
+
+    def load(tick: DataFrame, batch: int) -> None:
+        options = {"area": open_area(), "slice_bytes": slice_bytes, "owners": owners}
+        sync(spark, root, raw_prefix, catalog_prefix, **options)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    trigger = trigger or {"processingTime": "1 minute"}
+    return RunningJob(start_stream(ticks, load, scratch_folder(spark), **trigger), catalog.read)
+
+
 def load_arriving_files(
     objects: DataFrame,
     catalog_location: str | Location,

@@ -5,12 +5,11 @@ from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from framewell.functions.keys import CLIP_ENDING, RAW_PREFIX
 from framewell.session import fixed_task_count
+from framewell.sources.catalog import REWRITES
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.location import VISIBLE, Location
 from framewell.sources.scratch import short_lived_scratch
@@ -34,11 +33,8 @@ class RunningJob(NamedTuple):
     read: Callable[[], DataFrame]
 
 
-def _file_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader
+class RewrittenCatalogError(RuntimeError):
+    """Files of a followed catalog were superseded, so its follower would count rows twice."""
 
 
 def read_stream(
@@ -49,34 +45,36 @@ def read_stream(
 ) -> DataFrame:
     """Follow the Parquet files that arrive in the subfolders of a folder.
 
-    This also reads a catalog's `detections` folder. A stream takes every new file as new rows,
-    so follow only a catalog that is appended to and never rewritten.
+    This also reads a catalog's `detections` folder. A stream takes every new file as new rows, so
+    a job fails with `RewrittenCatalogError` once clips are replaced or removed or files compacted.
     """
     folder = Location(spark, folder).make_folder()
-    reader = _file_reader(spark, max_files_per_batch).option("basePath", str(folder))
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, basePath=str(folder))
+    if max_files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.schema(schema).parquet(f"{folder.pattern}/{VISIBLE}")
 
 
-def read_uploads(
-    spark: SparkSession,
-    root: str | Location,
-    raw_prefix: str = RAW_PREFIX,
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
-    """Follow the clip files that arrive in a folder tree, as `key` and `content`.
+def _followed_folders(stream: DataFrame) -> Iterator[Location]:
+    """Find the folders given to `read_stream` that a stream is derived from."""
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "StreamingRelation":
+            folder = leaf.dataSource().options().get("basePath")
+            if folder.isDefined():
+                yield Location(stream.sparkSession, folder.get())
 
-    Spark's file source passes over empty files and names that start with `_` or `.`, so those
-    are left to an occasional `sync` between runs of the stream.
-    """
-    root = Location(spark, root)
-    files = _file_reader(spark, max_files_per_batch).load(
-        (root / raw_prefix).make_folder().pattern,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{CLIP_ENDING}",
-    )
-    return files.select(F.substr("path", F.lit(len(f"{root}/") + 1)).alias("key"), "content")
+
+def _refuse_rewrites(folders: list[Location], progress: Location) -> None:
+    """Fail if any folder has been rewritten since the job that saves this progress first ran."""
+    marks = [str(sum(len((folder / REWRITES).glob()) for folder in folders))]
+    at_start = progress / "rewrites"
+    if not at_start.glob():
+        (at_start / marks[0]).write_text("")
+    elif at_start.glob() != marks:
+        raise RewrittenCatalogError(
+            f"{', '.join(map(str, folders))} has been rewritten; start the job in a new location"
+        )
 
 
 @contextmanager
@@ -105,8 +103,11 @@ def start_stream(
 
     `trigger` goes to `DataStreamWriter.trigger`, as in `availableNow=True`.
     """
+    folders = list(_followed_folders(stream))
+    _refuse_rewrites(folders, progress)
 
     def handle(rows: DataFrame, batch: int) -> None:
+        _refuse_rewrites(folders, progress)
         with short_lived_scratch():
             handle_batch(rows, batch)
 

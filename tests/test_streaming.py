@@ -1,12 +1,15 @@
 """Streaming jobs, batch by batch and across stops. Broken files are made up for these tests."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from framewell.functions.boxes import PICTURE
+from framewell.jobs.load import sync
+from framewell.jobs.maintenance import compact_catalog
 from framewell.schema import DETECTIONS, EDGE_FEED, LISTING, RAW_OBJECTS
 from framewell.sources.catalog import Catalog
 from framewell.sources.keyed_table import KeyedTable
@@ -15,7 +18,7 @@ from framewell.streaming import ingest, views
 from framewell.streaming.alerts import follow_dwell_alerts
 from framewell.streaming.bursts import follow_bursts
 from framewell.streaming.feed_health import follow_feed_health
-from framewell.streaming.runner import read_stream, read_uploads
+from framewell.streaming.runner import RewrittenCatalogError, read_stream
 from tests.builders import (
     NOON,
     arrow_table,
@@ -110,6 +113,72 @@ def test_a_catalog_can_be_followed_from_before_its_first_load(spark, catalog, tm
     assert rows_of(job.read(), "detections") == [(1,)]
 
 
+@pytest.mark.parametrize("rewrite", ["replace", "remove", "compact"])
+def test_a_follower_fails_rather_than_miscount_after_a_rewrite(spark, catalog, tmp_path, rewrite):
+    def follow(view):
+        stream = read_stream(spark, catalog.data, DETECTIONS)
+        job = views.follow_clips(stream, tmp_path / view, availableNow=True)
+        job.query.awaitTermination()
+        return sorted(rows_of(job.read(), "clip_id", "detections"))
+
+    for clip in ("c1", "c2"):
+        catalog.replace(table(spark, [detection(clip_id=clip)]))
+    assert follow("view") == [("c1", 1), ("c2", 1)]
+    if rewrite == "compact":
+        compact_catalog(catalog)
+    else:
+        getattr(catalog, rewrite)(table(spark, [detection(clip_id="c2")]))
+    with pytest.raises(RewrittenCatalogError):
+        follow("view")
+    assert follow("new view") == [("c1", 1), ("c2", 1)][: 1 if rewrite == "remove" else 2]
+
+
+def test_a_running_follower_stops_before_it_counts_a_rewritten_file(spark, catalog, tmp_path):
+    catalog.append(table(spark, [detection()]))
+    job = views.follow_clips(read_stream(spark, catalog.data, DETECTIONS), tmp_path / "view")
+    job.query.processAllAvailable()
+    catalog.replace(table(spark, [detection()]))
+    with pytest.raises(StreamingQueryException, match="rewritten"):
+        job.query.awaitTermination(60)
+    assert rows_of(job.read(), "detections") == [(1,)]
+
+
+def test_each_row_counts_in_four_sliding_windows(inbox):
+    inbox.open(DETECTIONS, views.follow_class_windows)
+    inbox.deliver(detection(timestamp=at(900), tier="near_misses", confidence=0.75))
+    windows = inbox.deliver(detection(timestamp=at(899)))
+    assert sorted(rows_of(windows.drop("window_end", "class_name"))) == [
+        (at(-2700), 1, 0, 0.5),
+        *[(at(start), 2, 1, 0.75) for start in (-1800, -900, 0)],
+        (at(900), 1, 1, 0.75),
+    ]
+
+
+def test_a_batch_rewrites_only_the_bursts_near_it(inbox, tmp_path):
+    inbox.open(DETECTIONS, follow_bursts)
+    inbox.deliver(*(detection(timestamp=at(days=day)) for day in range(20)))
+    assert inbox.deliver(detection(timestamp=at(5, days=7))).count() == 20
+    (upsert,) = tmp_path.glob("catalog/bursts/000000000001-*")
+    assert stored_rows(upsert, "started_at", "detections") == [(at(days=7), 2)]
+
+
+def test_bursts_that_span_many_periods_agree_with_brute_force(inbox, monkeypatch):
+    monkeypatch.setattr("framewell.streaming.bursts.SLOTS_PER_PERIOD", 2)
+    chance, seconds = random.Random(0), []
+    inbox.open(DETECTIONS, follow_bursts)
+    for size in (300, 12, 12):
+        seconds += (new := [chance.randrange(4000) for _ in range(size)])
+        result = inbox.deliver(*(detection(timestamp=at(s), clip_id=str(s // 99)) for s in new))
+
+    bursts = []
+    for second in sorted(seconds):
+        if not bursts or second - bursts[-1][-1] >= 30:
+            bursts.append([])
+        bursts[-1].append(second)
+    expected = [("yard", at(b[0]), at(b[-1]), len(b), len({s // 99 for s in b})) for b in bursts]
+    assert sorted(rows_of(result)) == expected
+
+
 def test_a_late_row_joins_two_bursts(inbox):
     inbox.open(DETECTIONS, follow_bursts)
     assert inbox.deliver(detection(), detection(timestamp=at(30))).count() == 2
@@ -171,17 +240,34 @@ def test_a_file_that_comes_again_broken_leaves_its_rows_as_they_were(inbox):
     assert rows_of(rows, "frame_id") == [(1,)]
 
 
-def test_a_folder_tree_is_followed_whatever_the_age_of_a_new_file(spark, catalog, tmp_path):
+def test_a_folder_tree_is_followed_whatever_the_age_of_a_new_file(spark, tmp_path):
     def load_new_uploads():
-        uploads = read_uploads(spark, root)
-        job = ingest.load_arriving_files(uploads, catalog.location, availableNow=True)
+        job = ingest.follow_uploads(spark, root, availableNow=True)
         job.query.awaitTermination()
         return sorted(tier for (tier,) in rows_of(job.read(), "tier"))
 
     root = tmp_path / "a b%41[1]"
-    upload(tmp_path, {"catalog/_manifest/1.jsonl": b'{"key": "raw/yard/recorded/c.klv"}'})
+    upload(root, {"catalog/_manifest/1.jsonl": b'{"key": "raw/yard/recorded/c.klv"}'})
     upload(root, {f"raw/yard/{tier}/c.klv": packet() for tier in ("recorded", "new %20+[1]")})
     assert load_new_uploads() == ["new %20+[1]"]
     upload(root, {"raw/yard/old/c.klv": packet()})
     os.utime(root / "raw/yard/old/c.klv", (1, 1))
     assert load_new_uploads() == ["new %20+[1]", "old"]
+
+
+def test_following_a_folder_tree_ends_like_one_load_of_it(spark, tmp_path):
+    first = {"raw/yard/hits/z.klv": packet(frame_id=9), "raw/yard/hits/empty.klv": b""}
+    later = {
+        "raw/yard/hits/lesser rival.klv": packet(frame_id=1),
+        "raw/_yard/hits/_c.klv": packet(clip_id="c2"),
+        "raw/yard/.hits/.c.klv": packet(clip_id="c3"),
+    }
+    for files in (first, later):
+        upload(tmp_path, files)
+        ingest.follow_uploads(spark, tmp_path, availableNow=True).query.awaitTermination()
+    sync(spark, tmp_path, catalog_prefix="batch/")
+
+    for name in ("catalog", "batch"):
+        stored = rows_of(Catalog(spark, tmp_path / name).read(), "clip_id", "frame_id")
+        assert sorted(stored) == [("c1", 9), ("c2", 3), ("c3", 3)]
+        assert sorted(rows_of(Ledger(spark, tmp_path / name).keys())) == sorted(zip(first | later))
