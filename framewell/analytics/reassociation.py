@@ -11,10 +11,6 @@ Matching is a distance join that feeds straight into a partial aggregate, so can
 never shuffled or stored. Clips and boxes travel as 64-bit hashes of their identifying columns.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +26,7 @@ from framewell.sources.scratch import materialize, temporary_folder
 _COST_LIMIT = 1.5
 _COST_PER_SKIPPED_FRAME = 0.05
 
-# How far a fragment can reach in a crowded clip before it has to be matched with the next.
+# The links of a crowded clip are dealt to tasks in blocks of this size. That changes no result.
 _CROWDED_BLOCK = {"frame_id": 64, "x": 256, "y": 256}
 
 _SHAPE = ("x", "y", "log_width", "log_height")
@@ -91,6 +87,7 @@ def _propose(boxes: DataFrame, earlier: DataFrame, radius: float, max_gap: int =
         radius=radius,
         how="left",
         cell_radii=cell_radii_for_crowding(),
+        crowded=F.col("crowded"),
     )
     return (
         pairs.select("*", "box.*", _cost().alias("cost"))
@@ -105,30 +102,22 @@ def _propose(boxes: DataFrame, earlier: DataFrame, radius: float, max_gap: int =
     )
 
 
-def _accept(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """Hand each fragment's id on to the first box that proposes to its end, or start a new one."""
-    current_block, fragment_of = None, {}
-    for columns in batches:
-        fragments = []
-        for block, node, parent in np.column_stack(columns).tolist():
-            if block != current_block:
-                current_block, fragment_of = block, {}
-            fragment_of[node] = fragment_of.pop(parent, node)
-            fragments.append(fragment_of[node])
-        yield pa.array(fragments, pa.int64())
+def _accepted(proposals: DataFrame, vicinity: Column) -> DataFrame:
+    """Link each parent with the best of the boxes that propose to it."""
+    return (
+        proposals.dropna(subset="parent")
+        .groupBy("parent", "clip")
+        .agg(F.min_by("node", "rank").alias("node"), F.min_by(vicinity, "rank").alias("vicinity"))
+        .select("node", "parent", "vicinity")
+    )
 
 
 def _fragments(proposals: DataFrame) -> DataFrame:
-    """Chain boxes within blocks, so that a long or crowded clip is shared by many tasks."""
+    """Name each box's chain of accepted proposals. Many tasks share a long or crowded clip."""
     tile = F.struct(*(grid_cell(F.col(axis), size) for axis, size in _CROWDED_BLOCK.items()))
     block = F.xxhash64("clip", frame_block(F.col("frame_id")), F.when(F.col("crowded"), tile))
-    accept = F.arrow_udf(_accept, "long").asNondeterministic()
-    return (
-        proposals.withColumn("block", block)
-        .repartition("block")
-        .sortWithinPartitions("block", "frame_id", "rank")
-        .select(*_BOX, accept("block", "node", F.coalesce("parent", "node")).alias("fragment"))
-    )
+    chained = proposals.join(connected_components(_accepted(proposals, block)), "node", "left")
+    return chained.select(*_BOX, F.coalesce("root", "node").alias("fragment"))
 
 
 def _bridges(boxes: DataFrame, radius: float, max_gap: int) -> DataFrame:
@@ -144,13 +133,8 @@ def _bridges(boxes: DataFrame, radius: float, max_gap: int) -> DataFrame:
         F.struct(*(F.max_by(name, "frame_id").alias(name) for name in fields)).alias("last"),
     )
     ends = fragments.select("*", "last.*", velocity("x").alias("vx"), velocity("y").alias("vy"))
-    return (
-        _propose(fragments.select("*", "first.*"), ends, radius, max_gap)
-        .dropna(subset="parent")
-        .groupBy("parent", "clip")
-        .agg(F.min_by("node", "rank").alias("node"))
-        .select("node", "parent", "clip")
-    )
+    proposals = _propose(fragments.select("*", "first.*"), ends, radius, max_gap)
+    return _accepted(proposals, F.col("clip"))
 
 
 def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15) -> DataFrame:
@@ -162,8 +146,10 @@ def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15)
     """
     resting = _resting_boxes(detections)
     with temporary_folder(detections.sparkSession) as folder:
-        moving = materialize(_propose(resting, resting, radius).select(*_BOX, "vx", "vy"), folder)
-        boxes = materialize(_fragments(_propose(moving, moving, radius)))
+        moving = _propose(resting, resting, radius).select(*_BOX, "vx", "vy")
+        moving = materialize(moving, folder / "moving")
+        proposals = materialize(_propose(moving, moving, radius), folder / "proposals")
+        boxes = materialize(_fragments(proposals))
     roots = connected_components(_bridges(boxes, radius, max_gap)).toDF("fragment", "root")
     labels = boxes.join(roots, "fragment", "left").select(
         "node", "clip", F.coalesce("root", "fragment").alias("rebuilt_track_id")

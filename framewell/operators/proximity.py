@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.functions.boxes import distance, grid_cell
-from framewell.operators.skew import split_hot
+from framewell.operators.skew import max_group_rows, split_hot
+from framewell.session import fixed_task_count, is_known_empty
+from framewell.sources.scratch import materialize_rare
 
 # A clip is crowded if a stretch of this many frames holds more than about 8,000 boxes.
 _FRAMES_PER_STRETCH = 64
 _CROWD_WEIGHT = 32
 
+# Comparing this many pairs is about as much work for a task as one row of a group.
+_PAIRS_PER_ROW = 16
+
 
 def mark_crowds(boxes: DataFrame, clip: Sequence[str]) -> DataFrame:
     """Add `crowded`, true in clips with very full frames, and drop repeated rows from those."""
@@ -27,6 +32,39 @@ def cell_radii_for_crowding() -> Column:
     return F.when(F.col("crowded"), 1).otherwise(64)
 
 
+def _share_dense_cells(
+    left: DataFrame, right: DataFrame, on: Sequence[str], crowded: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the left rows of each dense `cell` to several new cells, and copy its right rows."""
+    if is_known_empty(left.where(crowded)):
+        return left, right
+    tasks = fixed_task_count(left.sparkSession)
+    pairs = F.count_if("is_left") * F.count_if(~F.col("is_left"))
+    needed = F.ceil(pairs / (_PAIRS_PER_ROW * max_group_rows(left.sparkSession)))
+    dense = materialize_rare(
+        left.where(crowded)
+        .select("cell", F.lit(True).alias("is_left"))
+        .union(right.where(crowded).select("cell", F.lit(False)))
+        .groupBy("cell")
+        .agg(F.least(needed, F.lit(4 * tasks)).alias("shares"))
+        .where(F.col("shares") > 1)
+    )
+    if dense.isEmpty():
+        return left, right
+
+    # These rows are small beside their work, so adaptive execution must not merge their tasks.
+    def dealt(rows: DataFrame, share: Column) -> DataFrame:
+        shared = rows.join(dense, "cell", "left").withColumn("share", share)
+        renamed = shared.withColumn("cell", F.xxhash64("cell", "share")).drop("share", "shares")
+        return renamed.repartition(tasks, "cell", *on)
+
+    shares = F.coalesce("shares", F.lit(1))
+    return (
+        dealt(left, F.pmod(F.xxhash64(*left.columns), shares)),
+        dealt(right, F.explode(F.sequence(F.lit(0), shares - 1))),
+    )
+
+
 def join_within(
     left: DataFrame,
     right: DataFrame,
@@ -35,6 +73,7 @@ def join_within(
     positions: tuple[str, str],
     radius: float,
     cell_radii: Column | float = 2,
+    crowded: Column | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join rows that agree in `on` and lie at most `radius` apart; `how` is `inner` or `left`.
@@ -43,7 +82,8 @@ def join_within(
     that their circle touches, so the smaller table belongs on the right.
 
     `cell_radii` is the width of a cell. Narrow cells spare comparisons and wide ones spare copies.
-    A column is read on both sides, and must be the same wherever `on` is.
+    A column is read on both sides, and must be the same wherever `on` is. So must `crowded`, which
+    marks the rows whose cells are counted now, and are shared by many tasks if they are dense.
     """
     size = cell_radii * radius
     reach = radius * (1 + 1e-9)
@@ -61,9 +101,10 @@ def join_within(
         right.withColumn("cell_x", cells_near(there["x"]))
         .withColumn("cell_y", cells_near(there["y"]))
         .withColumn("cell", F.xxhash64(*on, "cell_x", "cell_y"))
-        .withColumnsRenamed(their_keys)
-        .drop("cell_x", "cell_y", *left.columns)
     )
+    if crowded is not None:
+        left, right = _share_dense_cells(left, right, on, crowded)
+    right = right.withColumnsRenamed(their_keys).drop("cell_x", "cell_y", *left.columns)
     same_cell = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in their_keys.items()))
     pairs = left.join(right, same_cell & (distance(*positions) <= radius), how)
     return pairs.drop("cell", *their_keys.values())

@@ -13,6 +13,7 @@ from framewell.operators.ranks import exact_percentiles
 from framewell.operators.sequences import FRAMES_PER_BLOCK, steps
 from framewell.operators.skew import MAX_GROUP_ROWS, split_hot
 from framewell.operators.spans import overlapping_pairs
+from framewell.session import fixed_task_count
 from tests.builders import at
 from tests.compare import rows_of
 
@@ -71,6 +72,19 @@ def test_the_distance_join_finds_each_near_pair_once(spark, chance, width):
     ]
 
 
+def test_a_dense_cell_is_shared_by_many_tasks(spark, set_conf):
+    set_conf(MAX_GROUP_ROWS, 100)
+    spot = "struct(double(id % 3) AS x, if(id < 300, 0D, 99D) AS y)"
+    left = spark.range(301).selectExpr("id AS a_id", "0 AS frame", f"{spot} AS a")
+    right = left.where("a_id < 300").toDF("b_id", "frame", "b")
+    options = {"on": ["frame"], "positions": ("a", "b"), "radius": 1.5, "cell_radii": 9}
+    pairs = join_within(left, right, **options, crowded=F.lit(True), how="left")
+    found = rows_of(pairs, "a_id", "b_id", F.spark_partition_id())
+    near = [(a, b) for a, b in product(range(300), repeat=2) if abs(a % 3 - b % 3) < 2]
+    assert sorted(pair[:2] for pair in found) == [*near, (300, None)]
+    assert len({task for _, b, task in found if b is not None}) > fixed_task_count(spark) / 2
+
+
 def test_spans_of_any_length_meet_exactly_those_they_overlap(spark, chance):
     def span(number):
         start = chance.choice([0, -2e9]) + chance.randrange(300)

@@ -8,6 +8,7 @@ import pytest
 
 from framewell.analytics.reassociation import rebuild_tracks
 from framewell.operators.sequences import FRAMES_PER_BLOCK
+from framewell.operators.skew import MAX_GROUP_ROWS
 from framewell.plans.inputs import detections
 from framewell.schema import CORNERS, FRAME
 from tests.builders import box, detection, table
@@ -50,3 +51,11 @@ def test_awkward_rows_all_stay_and_no_id_is_in_two_places_at_once(spark, awkward
     assert_same_rows(rebuilt.drop("rebuilt_track_id").toArrow(), rows.toArrow())
     boxes = rebuilt.dropna(subset="rebuilt_track_id").dropDuplicates([*FRAME, *CORNERS])
     assert set(Counter(rows_of(boxes, *FRAME, "rebuilt_track_id")).values()) == {1}
+
+
+def test_tracks_are_the_same_when_every_clip_counts_as_crowded(spark, sample_snapshot, set_conf):
+    rows = detections(spark, sample_snapshot)
+    expected = rebuild_tracks(rows).toArrow()
+    set_conf(MAX_GROUP_ROWS, 4)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert_same_rows(rebuild_tracks(rows).toArrow(), expected)
