@@ -1,20 +1,25 @@
 """Greedy non-maximum suppression: one box per object.
 
 Whether a box stays depends on all stronger boxes of its frame and class, which no built-in
-function expresses. So Spark sorts each such group by strength and NumPy sweeps through it. A group
-too large for one task is settled in passes instead, with the same result.
+function expresses. So Spark sorts each such group by strength and NumPy sweeps through it.
+
+Very full frames are first cut into clusters of boxes that overlap, found on a grid, which cannot
+affect each other. A cluster that is still too large for one task is settled in passes. The result
+is the same either way.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewell.functions.boxes import has_proper_box, overlap
 from framewell.functions.numbers import has_valid_confidence
+from framewell.operators.components import connected_components
 from framewell.operators.skew import split_hot
 from framewell.schema import CLIP, CORNERS, DETECTIONS, FRAME
 from framewell.sources.scratch import materialize
@@ -26,9 +31,12 @@ BOXES_PER_PASS = 1000
 _FRAMES_TOGETHER = 16
 
 # A box is compared with many others, so a task is given fewer of them than of plain rows.
-_BOX_WEIGHT = 16
+_BOX_WEIGHT = 128
+
+# Boxes whose corners agree to this many bits of their size count as one while clusters are found.
+_STACK_BITS = 3
 
-_GROUP = [*FRAME, "class_name"]
+_GROUP = [*FRAME, "class_name", "cluster"]
 _STRENGTH = ["weakness", "track_id", *CORNERS, "timestamp"]
 
 
@@ -49,6 +57,10 @@ def _survivors(group: np.ndarray, corners: np.ndarray, max_overlap: float) -> np
     return stays
 
 
+def _neighbouring_frames() -> list[Column | str]:
+    return [*CLIP, F.floor(F.col("frame_id") / _FRAMES_TOGETHER)]
+
+
 def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
     def sweep(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         group, corners = np.empty(0, np.int64), np.empty((len(CORNERS), 0))
@@ -68,11 +80,11 @@ def _settle(boxes: DataFrame, max_overlap: float) -> DataFrame:
     # A leading number spares the sort most comparisons of names, and keeps a clip's rows together.
     sort_prefix = F.shiftleft(F.hash(*CLIP).cast("long"), 32) + F.col("frame_id")
     return (
-        boxes.repartition(*CLIP, "class_name", F.floor(F.col("frame_id") / _FRAMES_TOGETHER))
+        boxes.repartition(*_neighbouring_frames(), "class_name", "cluster")
         .withColumn("sort_prefix", sort_prefix)
         .sortWithinPartitions("sort_prefix", *_GROUP, *_STRENGTH)
         .where(stays(F.xxhash64(*_GROUP), *CORNERS))
-        .select(*DETECTIONS.names)
+        .select(*DETECTIONS.names, "cluster")
     )
 
 
@@ -89,6 +101,55 @@ def _settle_in_passes(boxes: DataFrame, max_overlap: float, per_pass: int) -> It
         yield kept
 
 
+def _touching_stacks(stacks: DataFrame, max_overlap: float) -> DataFrame:
+    """Link the stacks that may hold two boxes which overlap too much.
+
+    A stack is filed in a grid of cells as wide as 2 to the power of its `level`, and looks for
+    others in that grid and the coarser ones in which a box can still be small enough.
+    """
+
+    def in_cells(rows: DataFrame, name: str) -> DataFrame:
+        size = F.pow(2.0, "level")
+        for axis in "xy":
+            first, last = (F.floor(F.col(f"{axis}{end}") / size) for end in "12")
+            rows = rows.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        cell = F.xxhash64("scene", "level", "cell_x", "cell_y").alias("cell")
+        return rows.select(cell, F.struct("stack", "area", *CORNERS).alias(name))
+
+    (top_level,) = stacks.agg(F.max("level")).first()
+    reach = 1 + math.floor(-math.log2(max_overlap or math.ulp(0)))
+    levels = F.sequence("level", F.least(F.col("level") + reach, F.lit(top_level)))
+    probes = in_cells(stacks.withColumn("level", F.explode(levels)), "a")
+    width, height = (
+        F.expr(f"greatest(least(a.{axis}2, b.{axis}2) - greatest(a.{axis}1, b.{axis}1), 0)")
+        for axis in "xy"
+    )
+    most_shared = width * height * (1 + 1e-9)
+    least_union = F.col("a.area") + F.col("b.area") - most_shared
+    return (
+        probes.join(in_cells(stacks, "b"), "cell")
+        .where((F.col("a.stack") != F.col("b.stack")) & (most_shared > max_overlap * least_union))
+        .select(F.col("a.stack").alias("one"), F.col("b.stack").alias("other"), "cell")
+    )
+
+
+def _with_clusters(boxes: DataFrame, max_overlap: float) -> DataFrame:
+    """Give boxes that overlap too much the same `cluster`, without comparing all that pile up."""
+    x1, y1, x2, y2 = corners = [F.col(name).cast("double") for name in CORNERS]
+    level = F.ceil(F.log2(F.greatest(x2 - x1, y2 - y1)))
+    scene = F.xxhash64(*FRAME, "class_name")
+    rounded = (F.floor(corner / F.pow(2.0, level - _STACK_BITS)) for corner in corners)
+    boxes = boxes.withColumn("stack", F.xxhash64(scene, level, *rounded))
+    stacks = materialize(
+        boxes.groupBy("stack", scene, level)
+        .agg(F.min((x2 - x1) * (y2 - y1)), F.min(x1), F.min(y1), F.max(x2), F.max(y2))
+        .toDF("stack", "scene", "level", "area", *CORNERS)
+    )
+    roots = connected_components(_touching_stacks(stacks, max_overlap)).toDF("stack", "root")
+    rooted = boxes.join(roots, "stack", "left").withColumn("cluster", F.coalesce("root", "stack"))
+    return materialize(rooted.drop("stack", "root"))
+
+
 def suppress_boxes(
     detections: DataFrame, max_overlap: float = 0.5, boxes_per_pass: int = BOXES_PER_PASS
 ) -> DataFrame:
@@ -100,7 +161,11 @@ def suppress_boxes(
     if not 0 <= max_overlap < 1:
         raise ValueError(f"max_overlap must be at least 0 and below 1, not {max_overlap}")
     boxes = detections.where(has_proper_box() & has_valid_confidence())
-    boxes = boxes.withColumn("weakness", -F.col("confidence"))
-    ordinary, hot = split_hot(boxes, _GROUP, weight=_BOX_WEIGHT)
-    passes = _settle_in_passes(hot, max_overlap, boxes_per_pass)
-    return reduce(DataFrame.unionByName, passes, _settle(ordinary, max_overlap))
+    boxes = boxes.withColumns({"weakness": -F.col("confidence"), "cluster": F.lit(0).cast("long")})
+    ordinary, full = split_hot(boxes, _neighbouring_frames(), weight=_BOX_WEIGHT)
+    parts = [_settle(ordinary, max_overlap)]
+    if not full.isEmpty():
+        small, large = split_hot(_with_clusters(full, max_overlap), _GROUP, weight=_BOX_WEIGHT)
+        parts.append(_settle(small, max_overlap))
+        parts.extend(_settle_in_passes(large, max_overlap, boxes_per_pass))
+    return reduce(DataFrame.unionByName, parts).drop("cluster")
