@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, StringType, StructType
 
@@ -73,14 +73,15 @@ def heavy_sessions(detections: DataFrame, min_share: float = 0.005) -> DataFrame
     """Find the session and class pairs that hold at least `min_share` of all rows.
 
     A first scan keeps about 2/`min_share` counters (Misra and Gries, 1982), which cannot miss such
-    a pair. A second scan counts just those candidates, so the counts returned are exact.
+    a pair. A second scan counts those candidates exactly, and all other rows as one group.
     """
     pair = F.xxhash64("session_id", "class_name")
     (candidates,) = detections.select(pair.alias("pair")).freqItems(["pair"], min_share / 2).first()
+    candidate = F.when(pair.isin(candidates), F.struct("session_id", "class_name"))
+    counts = detections.groupBy(candidate.alias("pair")).agg(F.count("*").alias("detections"))
+    total = F.sum("detections").over(Window.partitionBy()).alias("total_rows")
     return (
-        detections.where(pair.isin(candidates))
-        .groupBy("session_id", "class_name")
-        .agg(F.count("*").alias("detections"))
-        .withColumn("total_rows", F.lit(detections.count()).cast("long"))
-        .where(F.col("detections") / F.col("total_rows") >= min_share)
+        counts.select("*", total)
+        .where(F.isnotnull("pair") & (F.col("detections") / F.col("total_rows") >= min_share))
+        .select("pair.*", "detections", "total_rows")
     )

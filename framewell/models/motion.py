@@ -53,32 +53,39 @@ def _cases(detections: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def _fit(cases: DataFrame) -> list[float]:
+def _fit(cases: DataFrame, wild_leap: float) -> list[float]:
     """Weigh the velocities by least squares, alike for both axes, from sums taken in one scan."""
     terms = {axis: [*_velocities(axis), F.col(f"actual_{axis}") - F.col(axis)] for axis in _AXES}
 
-    # A leap longer than the picture is a broken box, and its square would outweigh all else.
+    # Every case counts, but the square of a broken box's leap must not outweigh all else.
     leap = F.greatest(*(F.abs(term) for axis in _AXES for term in terms[axis]))
+    trust = 1 / (1 + (leap / wild_leap) ** 4)
     size = len(_LOOKBACKS)
     sums = [
-        F.zeroifnull(F.sum(sum(terms[axis][row] * terms[axis][column] for axis in _AXES)))
+        F.zeroifnull(F.sum(trust * sum(terms[axis][row] * terms[axis][column] for axis in _AXES)))
         for row in range(size)
         for column in range(size + 1)
     ]
-    equations = np.reshape(cases.where(leap <= PICTURE.right).agg(*sums).first(), (size, size + 1))
+    equations = np.reshape(cases.agg(*sums).first(), (size, size + 1))
     return np.linalg.lstsq(equations[:, :-1], equations[:, -1])[0].tolist()
 
 
-def predict_positions(detections: DataFrame, train_before: datetime, horizon: int = 5) -> Scored:
+def predict_positions(
+    detections: DataFrame,
+    train_before: datetime,
+    horizon: int = 5,
+    wild_leap: float = PICTURE.right / 4,
+) -> Scored:
     """Learn from points before an instant, and predict the others `horizon` frames ahead.
 
     The prediction is the present position plus a learned mix of recent velocities. Quality is its
-    `mean_error_px`, beside the `baseline_error_px` of predicting no movement.
+    `mean_error_px`, beside the `baseline_error_px` of predicting no movement. All earlier points
+    are learned from; one that moves `wild_leap` pixels counts half, and wilder ones far less.
     """
     earlier, later = materialize_split(
         _cases(detections, horizon), F.col("timestamp") < as_utc(train_before)
     )
-    weights = _fit(earlier)
+    weights = _fit(earlier, wild_leap)
 
     def predicted(axis: str) -> Column:
         return F.col(axis) + sum(v * w for v, w in zip(_velocities(axis), weights, strict=True))

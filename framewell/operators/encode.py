@@ -1,7 +1,9 @@
-"""Turns feed records or catalog rows into clip files, with Spark's own functions alone."""
+"""Turns feed records or catalog rows into clip files."""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ def _big_endian(number: Column, size: int) -> Column:
     return F.unhex(F.lpad(F.hex(number), 2 * size, "0"))
 
 
+def _bits_of(floats: pa.Array) -> pa.Array:
+    values = floats.to_numpy(zero_copy_only=False)
+    return pa.array(np.where(np.isnan(values), 0x7FC00000, values.view(np.uint32)), pa.int64())
+
+
 def _float_bits(value: Column) -> Column:
     """Give the bits of the nearest 32-bit float. Every NaN becomes 7FC00000."""
-    signed = F.java_method(F.lit("java.lang.Float"), F.lit("floatToIntBits"), value.cast("float"))
-    return signed.cast("long").bitwiseAND(0xFFFFFFFF)
+    return F.arrow_udf(_bits_of, "long")(value.cast("float"))
 
 
 def _field(name: str) -> Column:
