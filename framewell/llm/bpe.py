@@ -7,6 +7,7 @@ bounded number of frequent words is broadcast, and only the rare ones are shuffl
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from framewell.llm.tokenizer import (
 
 _OUTLINE_BYTES_AT_ONCE = 1 << 19
 _LONGEST_FREQUENT_WORD = 32
+_GRADES_PER_DOUBLING = 16
 
 # A row costs Spark far more than a join lookup does, so each row carries this many ids to decode.
 _IDS_PER_ROW = 16
@@ -56,6 +58,17 @@ def word_table(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     )
 
 
+def _commonest(table: DataFrame, limit: int) -> list[pa.Array]:
+    """Fetch at most `limit` of the commonest short words and their ids. A histogram finds them."""
+    short = table.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
+    sizes = sorted(short.groupBy(grade).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    grades = [own for (own, _), total in zip(sizes, totals) if total <= limit]
+    commonest = short.where(grade.isin(grades)).toArrow().sort_by([("count", "descending")])
+    return [commonest[name].combine_chunks().cast(pa.binary()) for name in ("word", "ids")]
+
+
 def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
     """List the words that are not frequent, each with its text's identity and its position there."""
     for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
@@ -113,15 +126,7 @@ def encode(
         frequent_words: How many words of up to 32 bytes are broadcast. It changes no result.
     """
     table = checkpointed(word_table(docs, tokenizer))
-    commonest = (
-        table.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-        .orderBy(F.desc("count"))
-        .limit(frequent_words)
-        .select("word", "ids")
-        .toArrow()
-    )
-    frequent, frequent_ids = (column.combine_chunks().cast(pa.binary()) for column in commonest)
-
+    frequent, frequent_ids = _commonest(table, frequent_words)
     texts = docs.select(identity(), F.col("text").cast("binary").alias("text"))
     key = f"identity {texts.dtypes[0][1]}"
     rare = checkpointed(
