@@ -13,8 +13,13 @@ _BUCKETS_PER_TASK = 8
 
 
 def identity() -> Column:
-    """Tell documents apart by id and text, as a key that joins even where ids are null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
+    """Tell documents apart by id and text, as a key that joins even where either is null.
+
+    Its type is the one that it has when read back from Parquet. Otherwise joins would cast it, and
+    could not reuse a shuffle on it.
+    """
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("identity")
 
 
 def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
