@@ -9,7 +9,7 @@ the threshold to be trusted have their sites counted exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.llm.rows import checkpointed, identity, let, unwrapped, wrapped
+from framewell.llm.rows import checkpointed, identity, join_decisions, let, unwrapped, wrapped
 
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -49,7 +49,7 @@ def _widespread(occurrences: DataFrame, min_sites: int, precision: int) -> DataF
 def find_boilerplate(
     docs: DataFrame, site: Column | str = "source", min_sites: int = 10, *, precision: int = 12
 ) -> DataFrame:
-    """List the lines on `min_sites` sites or more: `line_hash`, `sites` and whether that `is_exact`.
+    """List the lines on `min_sites` sites or more: `line_hash`, `sites` and if that `is_exact`.
 
     The hash is `xxhash64` of the trimmed line. See `remove_boilerplate` for the arguments.
     """
@@ -90,7 +90,7 @@ def remove_boilerplate(
 
     text = F.col("row.text")
     return unwrapped(
-        wrapped(docs, identity()).join(removals, "identity", "left"),
+        join_decisions(wrapped(docs, identity()), removals, ["identity"], "left"),
         text=F.when(F.isnull("removed"), text).otherwise(let(F.split(text, "\n"), remainder)),
         **({report: F.coalesce("removed", F.array())} if report else {}),
     )

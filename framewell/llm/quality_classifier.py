@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.llm.learning import fit_logistic, sample_labelled
-from framewell.llm.rows import checkpointed, identity, unwrapped, wrapped
+from framewell.llm.rows import checkpointed, identity, join_decisions, unwrapped, wrapped
 
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,;:", "!?", string.punctuation, "\n")
 _CLASS_OF_BYTE = bytes(
@@ -211,4 +211,4 @@ def drop_low_quality(
     rejected = checkpointed(rejected.select("identity", "site").distinct())
     site = F.struct(*levels).cast(rejected.schema["site"].dataType).alias("site")
     keyed = wrapped(docs, identity(), site)
-    return unwrapped(keyed.join(rejected, ["identity", "site"], "left_anti"))
+    return unwrapped(join_decisions(keyed, rejected, ["identity", "site"], "left_anti"))

@@ -35,6 +35,15 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def join_decisions(rows: DataFrame, decisions: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join whole documents with a narrow table of what was decided about them.
+
+    That table grows with the corpus, so it is never broadcast. But each task's share of it is tiny
+    beside the texts, so it is hashed, which spares sorting them.
+    """
+    return rows.join(decisions.hint("shuffle_hash"), list(on), how)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once for an expression that uses it many times, such as inside a loop."""
     return F.transform(F.array(value), body)[0]

@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from framewell.llm.batches import whole_groups
 from framewell.llm.bit_slices import BITS, link_buckets
-from framewell.llm.rows import checkpointed, identity, unwrapped, wrapped
+from framewell.llm.rows import checkpointed, identity, join_decisions, unwrapped, wrapped
 from framewell.operators.components import connected_components
 from framewell.operators.skew import join_totals
 
@@ -85,7 +85,7 @@ def _bucket_starts(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def link_fingerprints(distinct: DataFrame, radius: int, bucket_rows: int = 16_384) -> DataFrame:
-    """Map each `fingerprint` that is linked to a smaller one, directly or not, to the least: `root`.
+    """Give each `fingerprint` its `root`, the least that its links reach. Roots get no row.
 
     Fingerprints link if they differ in at most `radius` bits. No task compares more than
     `bucket_rows` of them with each other; that number changes no result.
@@ -150,4 +150,4 @@ def drop_near_duplicates(
     other_columns = F.to_json(F.col("row").dropFields("text"))
     repeat_number = F.row_number().over(Window.partitionBy("identity").orderBy(other_columns))
     once = wrapped(docs, identity()).withColumn("repeat", repeat_number).where("repeat = 1")
-    return unwrapped(once.join(kept, "identity"))
+    return unwrapped(join_decisions(once, kept, ["identity"], "left_semi"))
