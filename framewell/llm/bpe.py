@@ -70,7 +70,7 @@ def _commonest(table: DataFrame, limit: int) -> list[pa.Array]:
 
 
 def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
-    """List the words that are not frequent, each with its text's identity and its position there."""
+    """List the words that are not frequent, each with its text and its position there."""
     for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
         words = split_words(batch["text"])
         rare = np.flatnonzero(~pc.is_in(words.values, frequent).to_numpy(False))

@@ -1,6 +1,6 @@
 """A linear-chain conditional random field with two tags, over many sequences laid end to end.
 
-A tagging scores the `log_odds` of each token that it marks, plus the `coupling` of each marked token
+A tagging scores the `log_odds` of the tokens that it marks, plus the `coupling` of each of them
 whose predecessor is marked too. With two tags, that is all a table of transitions can express. The
 coupling is 0 at the first token of a sequence, which makes the sequences independent. See Lafferty,
 McCallum and Pereira, "Conditional Random Fields" (2001).
@@ -23,7 +23,7 @@ def _messages(odds: np.ndarray, bonds: np.ndarray) -> np.ndarray:
     """Run the forward pass: by what factor do the tokens before each token change its odds?
 
     Each step is a 2 by 2 matrix. The tokens are cut into about √n stretches, whose matrices are
-    multiplied up side by side, so even one very long sequence takes only about √n array operations.
+    multiplied up side by side, so even one long sequence takes only about √n array operations.
     """
     size = len(odds)
     width = math.isqrt(size) + 1

@@ -1,7 +1,7 @@
 """Turning HTML into a balanced stream of block tags and texts, held as nested lists.
 
-An element is `[label, children]`, and a text is `[TEXT, words, characters in links]`. A label is the
-tag with the names that the page gives the element, such as `div.post-body`. Inline markup dissolves
+An element is `[label, children]`, and a text is `[TEXT, words, characters in links]`. A label is
+the tag with the names that the page gives it, such as `div.post-body`. Inline markup dissolves
 into the text around it, and end tags that a page leaves out are supplied.
 """
 
@@ -124,7 +124,7 @@ class _Stream:
 
 
 def tokenize(html: str) -> list:
-    """Return the whole page as one element. Scripts, styles, comments and the title are left out."""
+    """Return the whole page as one element, without its scripts, styles, comments and title."""
     stream, position = _Stream(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:

@@ -44,7 +44,7 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
-    """Find by Newton's method the weights whose sum over a row of inputs is its label's log odds."""
+    """Find by Newton's method the weights that turn a row of inputs into its label's log odds."""
     weights = np.zeros(inputs.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(inputs @ weights)

@@ -205,7 +205,7 @@ def _as_literal(profiles: Sequence[LanguageProfile], size: int) -> Column:
 
 
 def _measured(docs: DataFrame, profiles: Sequence[LanguageProfile], language: str) -> DataFrame:
-    """Measure texts in steps, so that each array is made once and most are made by compiled code."""
+    """Measure texts in steps, so that each array is made once, and mostly by compiled code."""
     text, hashes, windows, profile = map(F.col, ("text", "hashes", "windows", "profile"))
     size = max((len(profile.common_words) for profile in profiles), default=1)
     known = _as_literal(profiles, size)

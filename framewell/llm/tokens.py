@@ -72,7 +72,7 @@ class Tokens:
         return np.diff(self.texts, prepend=np.int32(-1)) == 0
 
     def features(self) -> list[pa.Array]:
-        """Describe each word by itself and by ever shorter prefixes, which its inflections share."""
+        """Describe each word by itself and by ever shorter prefixes, which inflections share."""
         lengths = pc.utf8_length(self.words)
         prefixes = (
             pc.if_else(

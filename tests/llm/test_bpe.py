@@ -12,6 +12,8 @@ from framewell.llm import bpe
 from framewell.llm.tokenizer import WordEncoder, read_tokenizer
 from tests.llm.texts import awkward_rows, bag, documents, with_clashing_columns
 
+TEXTS = st.text() | st.text("abEsSté'ßÿÀ×.,!)|<>1 \n\u0301\xa0") | st.text("aah ")
+
 
 @pytest.fixture(scope="module")
 def encoder():
@@ -19,7 +21,7 @@ def encoder():
 
 
 @settings(max_examples=150, deadline=None)
-@given(texts=st.lists(st.text() | st.text("abEsSté'ßÿÀ×.,!)|<>1 \n\u0301\xa0") | st.text("aah ")))
+@given(texts=st.lists(TEXTS))
 def test_word_by_word_equals_the_library(encoder, library_tokenizer, texts):
     packed = encoder.encode(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
     expected = [library_tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -51,11 +51,12 @@ def page(layout, n):
     """Return the markup of a page and the text of its article."""
     title = f"Story {n} <&> more"
     paragraphs = [" ".join(prose(10 * n + k, 40).split()) for k in range(2 + n % 4)]
+    links = "".join(f"<li><a href='/{k}'>Topic {k}</a>" for k in range(3 + n % 3))
     html = LAYOUTS[layout].format(
         n=n,
         title=escape(title),
         body="".join(f"<p>\n {text.replace(' ', ' <b>', 1)}" for text in paragraphs) + "</p>",
-        menu="<ul>" + "".join(f"<li><a href='/{k}'>Topic {k}</a>" for k in range(3 + n % 3)) + "</ul>",
+        menu=f"<ul>{links}</ul>",
         advert=prose(n % 2, 12),
         teaser=prose(-n, 15),
         comments="".join(
@@ -81,11 +82,11 @@ def test_mismatches_become_slots_optionals_and_repeats():
     )
 
 
-FRAGMENTS = "<p> </p> <div> </div> <ul> <li> </ul> <h1> <td> <br> <!-- --> < > a b &amp; &#0;".split()
+PARTS = "<p> </p> <div> </div> <ul> <li> </ul> <h1> <td> <br> <!-- --> < > a b &amp; &#0;".split()
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14), min_size=1, max_size=5))
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=14), min_size=1, max_size=5))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(fragments):
     def pattern(term):
         inside = "".join(

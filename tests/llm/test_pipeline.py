@@ -32,9 +32,9 @@ def test_shards_hold_just_the_clean_originals(spark, corpus, tmp_path, library_t
     corpus_pipeline.main([corpus, str(tmp_path / "shards"), "--shards", "3"])
     sequences = spark.read.parquet(str(tmp_path / "shards")).collect()
     packed = Counter(
-        (doc_id, *ids)
+        (n, *ids)
         for row in sequences
-        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for n, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
     )
     assert packed == Counter(
         (n, *library_tokenizer.encode(prose(n)).ids, 1) for n in range(300) if n % 10 > 1

@@ -1,4 +1,4 @@
-"""Made-up documents for the tests. None of this text is real, and the insults are invented words."""
+"""Made-up documents for the tests. No text here is real, and the insults are invented words."""
 
 import random
 from collections import Counter
