@@ -91,11 +91,14 @@ class WordEncoder:
         )
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         left, right, self._merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).T
-        self._pairs = pa.array(left << 32 | right)
+        self._pairs, self._rank_of_pair = np.unique(left << 32 | right, return_index=True)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = pc.index_in(left.astype(np.int64) << 32 | right, self._pairs)
-        return found.fill_null(_NO_MERGE).to_numpy().copy()
+        pairs = pa.array(left.astype(np.int64) << 32 | right).dictionary_encode()
+        distinct = pairs.dictionary.to_numpy()
+        found = np.searchsorted(self._pairs[:-1], distinct)
+        ranks = np.where(self._pairs[found] == distinct, self._rank_of_pair[found], _NO_MERGE)
+        return ranks.astype(np.int32)[pairs.indices.to_numpy()]
 
     def _merge(self, words: pa.Array) -> pa.Array:
         """In every unfinished word, merge the first of the best-ranked pairs, and repeat."""
