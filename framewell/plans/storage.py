@@ -1,6 +1,7 @@
 """Plans that write, publish and maintain the stored catalog and its ledger."""
 
 from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +21,29 @@ from framewell.plans.inputs import (
     raw_area,
 )
 from framewell.schema import CLIP, HITS, NEAR_MISSES
-from framewell.sources.named_table import drop_table, register_table
+from framewell.sources.named_table import drop_table, register_table, set_clock
 from framewell.sources.scratch import materialize
 from framewell.sources.snapshot import read_table
 
 FIRST_DATE_SHOWN = date(2026, 7, 1)
+ASKED_AT = (
+    datetime(2026, 8, 12, 23, 59, 59, tzinfo=UTC),
+    datetime(2026, 8, 13, tzinfo=UTC),
+    datetime(2026, 8, 16, 12, tzinfo=UTC),
+)
 
 
 def _database(site: Site) -> str:
     return site.root.name.replace("-", "_")
 
 
-def _register(spark: SparkSession, site: Site) -> str:
+def _register(spark: SparkSession, site: Site, today: date = TODAY) -> str:
     return register_table(
         spark,
         site.catalog.data,
         _database(site),
         start_date=FIRST_DATE_SHOWN,
-        today=TODAY,
+        today=today,
         database_location=site.root / "warehouse",
     )
 
@@ -132,6 +138,18 @@ def new_partition_visibility(spark: SparkSession, snapshot: str) -> DataFrame:
     return first.unionByName(shown(2))
 
 
+def table_day_rollover(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Publish the catalog once, and count what its name shows as the clock passes midnight."""
+    table = _register(spark, Site(spark, snapshot).with_catalog(), ASKED_AT[0].date())
+
+    def shown_at(now: datetime) -> DataFrame:
+        set_clock(spark, table, now)
+        days = spark.table(table).groupBy("date").agg(F.count("*").alias("detections"))
+        return materialize(days.select(F.lit(now).alias("asked_at"), "*"))
+
+    return reduce(DataFrame.unionByName, map(shown_at, ASKED_AT))
+
+
 def ledger_keys(spark: SparkSession, snapshot: str) -> DataFrame:
     """Read the ledger folder into its keys, setting damaged lines aside."""
     return Site(spark, snapshot).with_ledger().ledger.marks(quarantine=True)

@@ -1,9 +1,10 @@
 """The catalog's data folder as a named external table.
 
 The table `{name}_files` has every date folder as a partition. The name itself is a view of it that
-shows the dates from a start date through today, so a day that was stored ahead of time appears by
-itself once it has come. While a change moves its files, the view hides first those that arrive and
-then those that leave, and so switches from all old rows to all new ones in one step.
+shows the dates from a start date through the day that the view `{name}_clock` gives, so a day that
+was stored ahead of time appears by itself once it has come. While a change moves its files, the
+name hides first those that arrive and then those that leave, and so switches from all old rows to
+all new ones in one step.
 
 Each table leaves a marker beside the data, which lets every writer that shares its metastore keep
 it up to date: readers never have to repair or refresh anything.
@@ -11,11 +12,12 @@ it up to date: readers never have to repair or refresh anything.
 
 import re
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from framewell.functions.instants import as_utc
 from framewell.schema import DETECTIONS
 from framewell.sources.location import Location
 
@@ -24,10 +26,9 @@ PORTABLE_TYPES = ("string", "int", "bigint", "float", "timestamp", "date")
 
 _MARKERS = "_tables"
 _FIRST_DATE = "framewell.first_date"
-_LAST_DATE = "framewell.last_date"
 
 # The present UTC date whatever a reader's time zone, and a row's path below the data folder.
-TODAY = "date_from_unix_date(int(unix_seconds(current_timestamp()) DIV 86400))"
+_TODAY = "date_from_unix_date(int(unix_seconds(current_timestamp()) DIV 86400))"
 _FILE = "url_decode(replace(substring_index(_metadata.file_path, '/', -2), '+', '%2B'))"
 
 
@@ -38,8 +39,13 @@ def _quoted_name(*parts: str) -> str:
     return ".".join(f"`{part}`" for part in parts)
 
 
-def _view_and_table(database: str, table: str) -> tuple[str, str]:
-    return _quoted_name(database, table), _quoted_name(database, f"{table}_files")
+def _names(database: str, table: str) -> list[str]:
+    """Name the view that readers use, the table of all files and the clock."""
+    return [_quoted_name(database, table + ending) for ending in ("", "_files", "_clock")]
+
+
+def _clock_at(today: date | None) -> str:
+    return f"SELECT {_TODAY if today is None else f'DATE {_quoted_text(today)}'} AS today"
 
 
 def _quoted_text(value: object) -> str:
@@ -74,27 +80,35 @@ def register_table(
     date is too early.
     """
     data = Location(spark, location).make_folder()
-    view, name = _view_and_table(database, table)
+    view, name, clock = _names(database, table)
     place = "" if database_location is None else f"LOCATION {_quoted_text(database_location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted_name(database)} {place}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({column_definitions(DETECTIONS)}) USING parquet "
         f"PARTITIONED BY (date) LOCATION {_quoted_text(data)} "
-        f"TBLPROPERTIES ('{_FIRST_DATE}' = '{start_date or ''}', '{_LAST_DATE}' = '{today or ''}')"
+        f"TBLPROPERTIES ('{_FIRST_DATE}' = '{start_date or date.min}')"
     )
     marker = data / _MARKERS / f"{database}.{table}"
     if not marker.exists():
         marker.write_text("")
     _add_new_dates(data, name)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_shown_rows(spark, name)}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {clock} AS {_clock_at(today)}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_shown_rows(spark, name, clock)}")
     return f"{database}.{table}"
 
 
+def set_clock(spark: SparkSession, name: str, now: datetime | None) -> None:
+    """Make a registered table take an instant for the present, or with None the real time again."""
+    *_, clock = _names(*name.split("."))
+    spark.sql(f"ALTER VIEW {clock} AS {_clock_at(now and as_utc(now).date())}")
+
+
 def drop_table(spark: SparkSession, database: str, table: str = "detections") -> None:
     """Forget a table's name. Its files stay."""
-    view, name = _view_and_table(database, table)
+    view, name, clock = _names(database, table)
     if spark.catalog.databaseExists(database):
         spark.sql(f"DROP VIEW IF EXISTS {view}")
+        spark.sql(f"DROP VIEW IF EXISTS {clock}")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
@@ -102,17 +116,15 @@ def refresh_tables(data: Location, hidden: Sequence[str] = ()) -> None:
     """Make every table registered over a data folder show all files in it but the `hidden` ones."""
     spark = data.spark
     for marker in (data / _MARKERS).glob():
-        view, name = _view_and_table(*marker.split("."))
+        view, name, clock = _names(*marker.split("."))
         if spark.catalog.tableExists(name):
             _add_new_dates(data, name)
-            spark.sql(f"ALTER VIEW {view} AS {_shown_rows(spark, name, hidden)}")
+            spark.sql(f"ALTER VIEW {view} AS {_shown_rows(spark, name, clock, hidden)}")
 
 
-def _shown_rows(spark: SparkSession, name: str, hidden: Sequence[str] = ()) -> str:
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    first = f"DATE '{properties[_FIRST_DATE] or date.min}'"
-    last = f"DATE '{properties[_LAST_DATE]}'" if properties[_LAST_DATE] else TODAY
-    rows = f"SELECT * FROM {name} WHERE date >= {first} AND date <= {last}"
+def _shown_rows(spark: SparkSession, name: str, clock: str, hidden: Sequence[str] = ()) -> str:
+    first = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())[_FIRST_DATE]
+    rows = f"SELECT * FROM {name} WHERE date >= '{first}' AND date <= (SELECT today FROM {clock})"
     return f"{rows} AND {_FILE} NOT IN ({', '.join(map(_quoted_text, hidden))})" if hidden else rows
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from framewell.schema import DETECTIONS
 from framewell.sources.location import Location
-from framewell.sources.named_table import column_definitions, drop_table, register_table
+from framewell.sources.named_table import column_definitions, drop_table, register_table, set_clock
 from tests.builders import NOON, at, detection, table, visible_files
 from tests.compare import rows_of
 from tests.faults import stopping_after
@@ -44,13 +44,14 @@ def test_new_and_grown_days_in_range_show_without_any_refresh(spark, catalog):
     assert shown() == [10, 10, 11]
 
 
-def test_a_day_stored_ahead_of_time_shows_once_it_has_come(spark, catalog, monkeypatch):
-    clock = "to_date(java_method('java.lang.System', 'getProperty', 'made.up.today'))"
-    monkeypatch.setattr("framewell.sources.named_table.TODAY", clock)
-    catalog.append(on_days(spark, 0, 1))
+def test_a_day_stored_ahead_of_time_shows_once_it_has_come(spark, catalog, tmp_path):
+    catalog.append(on_days(spark, 0, 1, 2))
     name = register_table(spark, catalog.data, "ahead")
-    for today, rows in [("2026-08-10", 1), ("2026-08-11", 2)]:
-        spark._jvm.System.setProperty("made.up.today", today)
+
+    # The last day's file is ruined on purpose, so that opening it too early would fail the query.
+    next(tmp_path.glob("catalog/detections/date=2026-08-12/part-*")).write_bytes(b"not Parquet")
+    for now, rows in [(at(12 * 3600 - 1), 1), (at(12 * 3600), 2)]:
+        set_clock(spark, name, now)
         assert spark.table(name).count() == rows
 
 
