@@ -1,8 +1,8 @@
 """The step that all loads share: decode some clip files once and store what each contributes.
 
 A file counts whole or not at all. The unit of replacement is the clip-day, and where several
-sound files hold one, the greatest key wins it. A large load is committed in slices of ascending key,
-which keeps that rule, so a stop loses only the slice that was under way.
+sound files hold one, the greatest key wins it. A large load is committed in slices of ascending
+key, which keeps that rule, so a stop loses only the slice that was under way.
 """
 
 from collections.abc import Callable, Iterator

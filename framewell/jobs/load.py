@@ -11,13 +11,14 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from framewell.analytics.clips import summarize_clip_days
 from framewell.functions.instants import as_utc
 from framewell.functions.keys import RAW_PREFIX, is_clip_key
 from framewell.jobs.intake import SLICE_BYTES, Intake, quarantine_files, take_in_slices
 from framewell.operators.validate import judge_files
-from framewell.schema import CLIP_DAY, DETECTIONS
+from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, RAW_OBJECTS
 from framewell.session import no_rows
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog, Change
 from framewell.sources.keyed_table import KeyedTable
@@ -75,6 +76,12 @@ def _unread(keys: DataFrame, status: Column | str) -> DataFrame:
     )
 
 
+def open_owners(location: Location) -> KeyedTable:
+    """Open a table of which file, by `key`, each stored clip-day came from."""
+    schema = StructType([RAW_OBJECTS["key"], *(DETECTIONS[name] for name in CLIP_DAY)])
+    return KeyedTable(location, schema, ["date", *CLIP])
+
+
 def sync(
     spark: SparkSession,
     root: str | Location,
@@ -89,6 +96,7 @@ def sync(
     after_data: Callable[[Change], None] | None = None,
     slice_bytes: int = SLICE_BYTES,
     owners: KeyedTable | None = None,
+    ignored: DataFrame | None = None,
 ) -> SyncResult:
     """Load the clip files that the ledger lacks, then record them.
 
@@ -105,11 +113,14 @@ def sync(
         after_data: Called between a slice's data and its ledger entries. If it raises, those are
             not recorded and the next pass repeats the work, so it hears of all data at least once.
         owners: Remembers the file of each clip-day, so that a lesser key of a later pass loses.
+        ignored: Each `key` in this table is treated as if it were not listed.
     """
     root = Location(spark, root)
     area = area or FolderArea(spark, root)
     catalog, ledger = Catalog(spark, root / catalog_prefix), Ledger(spark, root / catalog_prefix)
     listed = _clip_listing(area, raw_prefix).select("key", "size_bytes")
+    if ignored is not None:
+        listed = listed.join(ignored, "key", "left_anti")
     recorded = ledger.keys(strict=strict_ledger, quarantine=not dry_run)
 
     if dry_run:

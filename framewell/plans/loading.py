@@ -1,7 +1,7 @@
 """Plans that load clip files into a catalog."""
 
 from contextlib import suppress
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from framewell.analytics.clips import recent_near_misses, summarize_clip_days
 from framewell.functions.keys import RAW_PREFIX, discover_clips
-from framewell.jobs.load import FaultyClipError, backfill, reload_changed, sync
+from framewell.jobs.intake import MIN_FILE_BYTES
+from framewell.jobs.load import FaultyClipError, backfill, open_owners, reload_changed, sync
+from framewell.jobs.retries import open_attempts, sync_with_retries
+from framewell.operators.validate import judge_files
 from framewell.plans.inputs import MONTH_START, NOW, Site, raw_area
-from framewell.schema import CLIP
+from framewell.schema import CLIP, CLIP_DAY
 from framewell.sources.catalog import Catalog, Change
 from framewell.sources.raw_area import FolderArea, TableArea
 from framewell.sources.scratch import materialize
@@ -24,6 +27,16 @@ class _PlannedStop(Exception):
     """Ends a pass between its data and its ledger entries."""
 
 
+class _WatchedArea(TableArea):
+    """Notes the greatest key that has been fetched, to tell how far a load has come."""
+
+    reached = ""
+
+    def fetch(self, keys: DataFrame) -> DataFrame:
+        self.reached = keys.agg(F.max("key")).first()[0] or self.reached
+        return super().fetch(keys)
+
+
 def sync_first_load(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build a catalog and its ledger from a folder tree of uploads; return all catalog rows."""
     site = Site(spark, snapshot)
@@ -58,6 +71,45 @@ def sync_crash_replay(spark: SparkSession, snapshot: str) -> DataFrame:
     return summarize_clip_days(site.catalog.read())
 
 
+def sync_resume_backlog(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Stop a sliced load before it records its last file, resume it, and report each sound file."""
+    site = Site(spark, snapshot).with_catalog_and_ledger()
+    area = _WatchedArea(read_table(spark, snapshot, "raw_objects"))
+    pending = discover_clips(area.listing(RAW_PREFIX)).join(site.ledger.keys(), "key", "left_anti")
+    verdicts = judge_files(area.fetch(materialize(pending)).dropna()).where("fault IS NULL")
+    sound = materialize(verdicts.withColumnRenamed("good_packets", "packets"))
+    count, last_key = sound.agg(F.count("*"), F.max("key")).first()
+
+    def stop_at_last_file(change: Change) -> None:
+        if count and area.reached >= last_key:
+            raise _PlannedStop
+
+    owners = open_owners(site.catalog.location / "_owners")
+    options = {"area": area, "owners": owners, "slice_bytes": max(1, count // 4) * MIN_FILE_BYTES}
+    with suppress(_PlannedStop):
+        sync(spark, site.root, now=NOW, after_data=stop_at_last_file, **options)
+    sync(spark, site.root, now=NOW + timedelta(hours=1), **options)
+
+    clip_days = summarize_clip_days(site.catalog.read()).join(owners.read(), list(CLIP_DAY))
+    stored = clip_days.groupBy("key").agg(F.sum("detections").alias("rows_stored"))
+    run = F.when(F.col("last_processed_at") == NOW, 1).otherwise(2).alias("run_no")
+    return (
+        sound.join(site.ledger.marks(), "key")
+        .join(stored, "key", "left")
+        .select("key", run, "marks", "packets", F.zeroifnull("rows_stored").alias("rows_stored"))
+    )
+
+
+def sync_retry_tracking(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load on three days, giving up on a file after two failures, and list each file's attempts."""
+    site = Site(spark, snapshot).with_catalog_and_ledger()
+    objects = read_table(spark, snapshot, "raw_objects")
+    for now in (NOW - timedelta(days=ago) for ago in (2, 1, 0)):
+        uploaded = TableArea(objects.where(F.col("modified_at") < now))
+        sync_with_retries(spark, site.root, max_attempts=2, area=uploaded, now=now)
+    return open_attempts(site.catalog.location).read()
+
+
 def sync_rerun_totals(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load twice and give each pass's totals, which show that the second does nothing."""
     site, area = Site(spark, snapshot).with_catalog_and_ledger(), raw_area(spark, snapshot)

@@ -8,8 +8,8 @@
 A change rewrites only the files that hold affected rows. It commits when its record, one small
 file, appears in `_pending`, so no folder has to be renamed atomically. `Catalog.read` sees all of
 a change from then on and none of it before, and the next writer finishes what a stopped one left
-pending. Registered tables switch in one step too. A change puts each clip-day into one file, so even
-a reader of the bare folders never sees half of one. Superseded files are kept.
+pending. Registered tables switch in one step too. A change puts each clip-day into one file, so
+even a reader of the bare folders never sees half of one. Superseded files are kept.
 
 A catalog takes one writer at a time. There is no lock, but a writer that finds just before its
 commit that another has changed the same dates fails rather than double their rows.
@@ -56,7 +56,7 @@ class ConcurrentChangeError(RuntimeError):
 
 
 class _Archive(NamedTuple):
-    """Superseded files: the folder that keeps them, and their paths below it and the data folder."""
+    """Superseded files: the folder that keeps them, and their paths below it."""
 
     folder: Location
     files: Sequence[str]
@@ -225,7 +225,8 @@ class Catalog:
         folders = [f"date={day}" for day in days]
         stored = self.files(folders)
         affected = self._files_holding(clip_days, sorted(_folders(stored)))
-        rows = _with_file_numbers(rows, dict(zip(days, counts)) if is_counted else _busy_dates(rows))
+        rows_per_date = dict(zip(days, counts)) if is_counted else _busy_dates(rows)
+        rows = _with_file_numbers(rows, rows_per_date)
         if affected:
             old = self.read_files(affected).withColumn("file", F.xxhash64(scanned_file()))
             rows = rows.unionByName(old.join(clip_days, list(CLIP_DAY), "left_anti"))

@@ -3,16 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from framewell.functions.keys import RAW_PREFIX
 from framewell.jobs.intake import SLICE_BYTES, take_in
-from framewell.jobs.load import sync
+from framewell.jobs.load import open_owners, sync
 from framewell.operators.validate import normalize_feed
-from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, RAW_OBJECTS
 from framewell.session import side_by_side
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog
-from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.ledger import Ledger
 from framewell.sources.location import Location, unique_name
 from framewell.sources.quarantine import set_aside
@@ -20,8 +17,6 @@ from framewell.sources.raw_area import RawArea, TableArea
 from framewell.sources.scratch import materialize, scratch_folder
 from framewell.streaming.runner import RunningJob, start_stream
 
-_OWNERS = StructType([RAW_OBJECTS["key"], *(DETECTIONS[name] for name in CLIP_DAY)])
-
 
 def follow_uploads(
     spark: SparkSession,
@@ -42,7 +37,7 @@ def follow_uploads(
     `open_area` is called at each trigger, and can supply an area with the latest inventory.
     """
     catalog = Catalog(spark, Location(spark, root) / catalog_prefix)
-    owners = KeyedTable(catalog.location / "_streams" / "uploads", _OWNERS, ["date", *CLIP])
+    owners = open_owners(catalog.location / "_streams" / "uploads")
 
     def load(tick: DataFrame, batch: int) -> None:
         options = {"area": open_area(), "slice_bytes": slice_bytes, "owners": owners}
@@ -72,7 +67,7 @@ def load_arriving_files(
     catalog = Catalog(objects.sparkSession, catalog_location)
     ledger = Ledger(objects.sparkSession, catalog_location)
     state = catalog.location / "_streams" / "clip_files"
-    owners = KeyedTable(state / "owners", _OWNERS, ["date", *CLIP])
+    owners = open_owners(state / "owners")
 
     def load(files: DataFrame, batch: int) -> None:
         intake = take_in(

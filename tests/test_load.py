@@ -7,6 +7,7 @@ import pytest
 
 from framewell.jobs import load
 from framewell.jobs.intake import MIN_FILE_BYTES, SLICE_BYTES
+from framewell.jobs.retries import open_attempts, sync_with_retries
 from framewell.sources.catalog import Catalog
 from framewell.sources.ledger import DamagedLedgerError
 from framewell.sources.raw_area import FolderArea
@@ -158,7 +159,7 @@ RIVALS = {
 
 
 @pytest.mark.parametrize(("files_per_slice", "commits"), [(2, 2), (99, 1)])
-def test_rows_and_counts_do_not_depend_on_slices(spark, tmp_path, catalog, files_per_slice, commits):
+def test_results_do_not_depend_on_slices(spark, tmp_path, catalog, files_per_slice, commits):
     upload(tmp_path, RIVALS)
     changes, size = [], files_per_slice * MIN_FILE_BYTES
     result = load.sync(spark, tmp_path, slice_bytes=size, after_data=changes.append)
@@ -188,3 +189,15 @@ def test_a_backfill_does_not_take_its_own_earlier_slices_for_stored_rows(tmp_pat
     upload(tmp_path, RIVALS)
     days = load.backfill(area, catalog, NOON.date(), NOON.date(), slice_bytes=2 * MIN_FILE_BYTES)
     assert sorted(rows_of(days, "outcome", "detections")) == [("added", 1), ("added", 2)]
+
+
+def test_a_file_is_retried_until_it_loads_or_is_given_up(spark, tmp_path, area, catalog):
+    upload(tmp_path, {key("mended"): BROKEN, key("ruined"): BROKEN})
+    for day in range(3):
+        sync_with_retries(spark, tmp_path, max_attempts=2, area=area, now=at(days=day))
+        upload(tmp_path, {key("mended"): packet()})
+    assert area.fetched == []
+    assert sorted(rows_of(open_attempts(catalog.location).read())) == [
+        (key("mended"), "done", 2, NOON, at(days=1), None),
+        (key("ruined"), "given_up", 2, NOON, at(days=1), "cut_header"),
+    ]

@@ -41,6 +41,18 @@ def test_plan_for_large_data_agrees_with_sql(spark, awkward_snapshot, name):
     check(spark, awkward_snapshot, name)
 
 
+def test_a_resumed_load_kept_most_of_its_work_and_ends_like_an_unbroken_one(spark, sample_snapshot):
+    files = all_plans()["sync_resume_backlog"](spark, sample_snapshot).toArrow().sort_by("key")
+    runs = files["run_no"].to_pylist()
+    assert runs == sorted(runs) and len(runs) // 2 <= runs.count(1) < len(runs)
+    unbroken = f"""
+        SELECT key, 1::LONG AS marks, packets, rows_stored
+        FROM ({equivalent_sql("sync_incremental")})
+        WHERE status IN ('loaded', 'empty')
+    """
+    assert_same_rows(files.drop_columns("run_no"), duckdb_table(sample_snapshot, unbroken))
+
+
 @pytest.mark.parametrize("name", all_plans())
 def test_plan_accepts_tables_without_rows(spark, empty_snapshot, name):
     result = all_plans()[name](spark, empty_snapshot).toArrow()
