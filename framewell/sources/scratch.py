@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from framewell.session import is_local
@@ -49,10 +49,16 @@ def temporary_folder(spark: SparkSession) -> Iterator[Location]:
         yield _new_folder(spark, scope)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # Nobody looks for a marker of success here, so that request to storage is saved.
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    return rows.write.mode("append").options(**unmarked)
+
+
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute rows once, now, into an empty folder, and return them as a table without lineage."""
     table = folder or scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(str(table))
+    _writer(rows).parquet(str(table))
     return table.read_parquet(rows.schema)
 
 
@@ -60,7 +66,7 @@ def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, Da
     """Compute rows once, now, into two tables: those that meet a condition, and the others."""
     table = scratch_folder(rows.sparkSession)
     sides = rows.withColumn("condition", F.when(condition, "met").otherwise("unmet"))
-    sides.write.mode("append").partitionBy("condition").parquet(str(table))
+    _writer(sides).partitionBy("condition").parquet(str(table))
     return (
         (table / "condition=met").read_parquet(rows.schema),
         (table / "condition=unmet").read_parquet(rows.schema),
