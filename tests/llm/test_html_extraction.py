@@ -138,7 +138,7 @@ def test_near_copies_of_one_article_are_not_taken_for_the_template():
         ("<p>kept<script>never closed <p>lost", "kept"),
         ("<nav>menu</nav><article></article><footer>imprint</footer>", ""),
         pytest.param("<div>" * 5000 + "deep" + "</span></div>" * 5000, "deep", id="deep"),
-        pytest.param("&#" + "9" * 5000 + ";", "�", id="overlong"),
+        pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="overlong"),
     ],
 )
 def test_odd_markup(html, expected):

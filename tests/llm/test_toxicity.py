@@ -48,7 +48,7 @@ def test_long_sequences_neither_overflow_nor_touch_their_neighbours():
 
 
 def test_tokens_are_located_in_code_points():
-    texts = ["Ça—va? “Über”😀x 1", None, "", "漢字、ça"]
+    texts = ["Ça—va? “Über”😀x\u00a01", None, "", "漢字、ça"]
     tokens = Tokens.of(pa.array(texts, pa.string()).cast(pa.binary()))
     offsets = tokens.offsets(np.arange(len(tokens.kinds)))
     spelled = [texts[text][start:end] for text, (start, end) in zip(tokens.texts, offsets)]

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS",
     "it's 42 o'clock... we'll see!!! (x86_64) #1 $5, a.b,c",
-    "no break em\u0085next line\x1cfile\x00null",
-    "é É İstanbul ΟΔΟΣ J̌ ǅ ß ÿ×÷",
+    "no\u00a0break\u2003em\u0085next line\x1cfile\x00null",
+    "e\u0301 É İstanbul ΟΔΟΣ J\u030c ǅ ß ÿ×÷",
     "漢字とかな、한글。 😀👍🏽 \U00031350",
     "<|endoftext|> x<|startoftext|>. <|ENDOFTEXT|>",
     "a\r\nb\r\na\r\n\r\n\n \na",
