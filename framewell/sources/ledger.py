@@ -95,7 +95,7 @@ class Ledger:
         """Give `file_key` and `line`. Both readers drop the byte order mark that starts a file."""
         if isinstance(files, DataFrame):
             gone = F.raise_error(F.concat(F.lit("a ledger file is gone or archived: "), "key"))
-            body = F.regexp_replace(F.coalesce("content", gone).cast("string"), "^﻿", "")
+            body = F.regexp_replace(F.coalesce("content", gone).cast("string"), "^\ufeff", "")
             name = F.substring_index("key", "/", -1)
             lines = folder_tree.read(self.folder, files)
             lines = lines.select("key", F.explode_outer(F.split(body, "\n")).alias("value"))
