@@ -4,9 +4,13 @@ A word or prefix is a cue if it is far more often in toxic texts than in clean o
 for chance even among so many words. Near copies count once, as they would otherwise turn every rare
 word of one toxic text into a cue. A prefix is judged without the words that are cues already, so
 that it cannot borrow their guilt. The cues in toxic texts are the toxic tokens.
+
+A toxic text with a cue is explained. The search is repeated on the toxic texts that are not, for
+among those few a rare insult, or one of a small language, stands out from chance.
 """
 
 import numpy as np
+import pyarrow as pa
 
 from framewell.llm.tokens import Tokens
 
@@ -54,16 +58,28 @@ def _are_cues(in_toxic: np.ndarray, in_all: np.ndarray, usual_share: float) -> n
     return has_lift & (rivals * np.exp(-surprise) <= _MAX_FALSE_CUES)
 
 
-def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
-    """Mark the tokens that make their texts toxic. That takes words in texts of both classes."""
-    counted = _originals(tokens)[tokens.texts]
-    texts, words = _distinct_pairs(tokens.texts[counted], tokens.kinds[counted])
-    has_cue = np.zeros(len(tokens.words), bool)
+def _cue_words(
+    features: list[pa.Array], texts: np.ndarray, words: np.ndarray, is_toxic: np.ndarray
+) -> np.ndarray:
+    """Tell which words have a cue, given the distinct pairs of a text and one of its words."""
+    has_cue = np.zeros(len(features[0]), bool)
     if is_toxic[texts].any() and not is_toxic[texts].all():
-        for feature in tokens.features():
+        for feature in features:
             of_word = feature.dictionary_encode().indices.fill_null(-1).to_numpy()
             is_open = (of_word >= 0) & ~has_cue
             text, found = _distinct_pairs(texts[is_open[words]], of_word[words[is_open[words]]])
             counts = (np.bincount(f, None, len(of_word)) for f in (found[is_toxic[text]], found))
             has_cue |= _are_cues(*counts, is_toxic[texts].mean())[of_word] & is_open
+    return has_cue
+
+
+def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
+    """Mark the tokens that make their texts toxic. That takes words in texts of both classes."""
+    counted, features = _originals(tokens)[tokens.texts], tokens.features()
+    texts, words = _distinct_pairs(tokens.texts[counted], tokens.kinds[counted])
+    has_cue = np.zeros(len(tokens.words), bool)
+    while (found := _cue_words(features, texts, words, is_toxic)).any():
+        has_cue |= found
+        is_explained = is_toxic & (np.bincount(texts[found[words]], None, len(is_toxic)) > 0)
+        texts, words = texts[~is_explained[texts]], words[~is_explained[texts]]
     return has_cue[tokens.kinds] & is_toxic[tokens.texts]

@@ -64,6 +64,15 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_get_no_blame():
     assert set(marked.to_pylist()) == set(INSULTS)
 
 
+def test_a_rare_insult_is_found_among_the_texts_that_common_ones_leave_unexplained():
+    # The rare insult is made up for the test.
+    texts = mixed_texts(0, 500) + [f"{prose(n, 40)} quaxdolt" for n in range(900, 904)]
+    tokens = Tokens.of(pa.array([text.encode() for text in texts]))
+    is_toxic = np.array([n % 5 == 0 or n >= 500 for n in range(len(texts))])
+    marked = tokens.words.take(tokens.kinds[label_tokens(tokens, is_toxic)])
+    assert set(marked.to_pylist()) == {*INSULTS, "quaxdolt"}
+
+
 def test_held_out_texts_get_the_right_verdicts_and_spans(spark, tagger):
     texts = [*mixed_texts(1000, 200), f"{prose(1, 20_000)} Ünï {insulting(2).upper()}"]
     for row in score_toxicity(documents(spark, texts), tagger).collect():
