@@ -1,14 +1,16 @@
 """Choosing the slots of a wrapper that hold the article, and reading them for each page.
 
 The article is the element whose slots bring the most text that is new from page to page and is not
-links. What the markup says of an element (a menu, an advert, comments) rules it out or in. Inside
-the article, link lists and the texts that the template repeats on every page are left out.
+links, with its sibling sections and all that leads up to it from the title. What the markup says of
+an element (a menu, an advert, comments) rules it out or in. Inside the article, link lists and the
+texts that the template repeats on every page are left out.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from framewell.llm.html_tokens import TEXT
 from framewell.llm.wrappers import Term
@@ -27,6 +29,14 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# What the heading above reader comments says, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:no|one|readers?'?|user) )?"
+    r"(?:comments?|replies|responses|leave a (?:comment|reply)|kommentare?|commentaires?"
+    r"|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
+
 # A name that starts with one of these describes its element's surroundings or topic.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -51,11 +61,26 @@ class _Part:
     size: int
     linked: int
     novel: int
+    texts: int
+    is_constant: bool
     has_title: bool
     is_furniture: bool = False
+    is_paragraph: bool = False
     score: float = 0.0
 
 
+# A text, with the part that directly holds it.
+_Block = tuple[_Part, str]
+
+
+def _is_headed_as_comments(token: list) -> bool:
+    match token[1]:
+        case [[label, [[_, str(text), _]]], *_]:
+            tag = label.partition(".")[0]
+            return tag in _HEADINGS and tag != "h1" and bool(_COMMENTS_HEADING.fullmatch(text))
+    return False
+
+
 def _measure(term: Term, part_of: dict[int, _Part]) -> _Part:
     tag, *names = term.label.split(".")
     split_names = (re.split("[-_]+", name) for name in names)
@@ -64,13 +89,19 @@ def _measure(term: Term, part_of: dict[int, _Part]) -> _Part:
     if tag == TEXT:
         size = sum(len(text) for _, text, _ in term.tokens)
         linked = sum(linked for _, _, linked in term.tokens)
-        novel = sum({text: len(text) - linked for _, text, linked in term.tokens}.values())
+        distinct = {text: len(text) - linked for _, text, linked in term.tokens}
+        novel, texts = sum(distinct.values()), len(term.tokens)
+        is_constant = len(distinct) == 1 and texts >= _MIN_ARTICLES
     else:
         size = sum(child.size for child in children)
         linked = sum(child.linked for child in children)
         novel = sum(child.novel for child in children)
+        texts = sum(child.texts for child in children)
+        is_constant = all(child.is_constant for child in children)
+        if all(map(_is_headed_as_comments, term.tokens)):
+            words.add("comments")
     has_title = tag in ("h1", "main") or any(child.has_title for child in children)
-    part = _Part(term, tag, words, children, size, linked, novel, has_title)
+    part = _Part(term, tag, words, children, size, linked, novel, texts, is_constant, has_title)
     part_of.update(dict.fromkeys(map(id, term.tokens), part))
     return part
 
@@ -89,39 +120,56 @@ def _is_furniture(part: _Part, page: _Part) -> bool:
     return is_link_list and part.tag not in (TEXT, "p", "li", *_HEADINGS)
 
 
-def _score(part: _Part, page: _Part, weight: int = 1) -> int:
+def _paragraph_divs(part: _Part) -> list[_Part]:
+    """Find the divisions that stand in for paragraphs: they repeat, and each holds one text."""
+    divs = [child for child in part.children if child.tag == "div" and not child.is_furniture]
+    counts = Counter(div.term.label for div in divs for _ in div.term.tokens)
+    repeated = {label for label, count in counts.items() if count > len(part.term.tokens)}
+    repeated -= {div.term.label for div in divs if div.texts > len(div.term.tokens)}
+    return [div for div in divs if div.term.label in repeated]
+
+
+def _score(part: _Part, page: _Part, weight: int = 1, in_article: bool = False) -> int:
     """Rate elements as holders of the article. Returns the novel prose that the parent inherits."""
     if part.tag == TEXT:
         return part.novel
-    part.is_furniture = _is_furniture(part, page)
+
+    # In HTML, an article within an article is a comment on it.
+    is_comment = in_article and part.tag == "article" and not part.has_title
+    part.is_furniture = is_comment or _is_furniture(part, page)
     if part.is_furniture:
         return 0
+    in_article |= part.tag == "article" and part.has_title
     if part.tag in ("article", "main") or part.words & _ARTICLE_WORDS:
         weight = _HINT_WEIGHT
-    prose = sum(_score(child, page, weight) for child in part.children)
+    inherited = {child: _score(child, page, weight, in_article) for child in part.children}
+
+    # A list of short records can look the same, so these count for less than true paragraphs.
+    for div in _paragraph_divs(part):
+        div.is_paragraph, inherited[div] = True, max(inherited[div], (div.novel + 1) // 2)
+    prose = sum(inherited.values())
     if part.tag in _PROSE_TAGS:
         return prose
     title_weight = _HINT_WEIGHT if any(child.tag == "h1" for child in part.children) else 1
     part.score = weight * title_weight * prose / len(part.term.tokens)
-    is_paragraph = all(child.tag == TEXT for child in part.children)
-    return prose if is_paragraph and weight > 1 else 0
+    is_bare_text = all(child.tag == TEXT for child in part.children)
+    return prose if is_bare_text and weight > 1 else 0
 
 
 def _best_path(token: list, part_of: dict[int, _Part]) -> tuple[float, list[list]]:
     """Find the best-rated element at or below one, with its ancestors from the inside out."""
     best, path = part_of[id(token)].score, []
     for child in token[1]:
-        if child[0] != TEXT and not part_of[id(child)].is_furniture:
+        part = part_of[id(child)]
+        if part.tag != TEXT and not part.is_furniture and not part.is_paragraph:
             score, inner = _best_path(child, part_of)
             if score > best:
                 best, path = score, inner
     return best, [*path, token]
 
 
-def _blocks(
-    token: list, part_of: dict[int, _Part], titles_only: bool = False
-) -> Iterator[tuple[_Part, str]]:
-    """List the texts in an element in page order, each with the part that directly holds it."""
+def _blocks(token: list, part_of: dict[int, _Part], titles_only: bool = False) -> Iterator[_Block]:
+    """List the texts in an element in page order."""
     holder = part_of[id(token)]
     if holder.is_furniture and "header" not in (holder.tag, *holder.words):
         return
@@ -133,30 +181,58 @@ def _blocks(
             yield holder, child[1]
 
 
-def _article_blocks(page: list, part_of: dict[int, _Part]) -> list[tuple[_Part, str]]:
-    """Read the best element of a page, with its sibling sections and the title before it."""
+def _place(token: list, parent: list) -> int:
+    return next(n for n, sibling in enumerate(parent[1]) if sibling is token)
+
+
+def _section_places(path: list[list], part_of: dict[int, _Part]) -> list[int]:
+    """Find an element and its like among its siblings. Nameless ones must follow one title."""
+    best, parent, *above = path
+    own, siblings = part_of[id(best)], [part_of[id(token)] for token in parent[1]]
+    alike = [n for n, part in enumerate(siblings) if part.term.label == own.term.label]
+    if own.tag == "section" or own.words:
+        return alike
+    place = _place(best, parent)
+    titles = [n for n in range(place) if siblings[n].has_title]
+    if above and titles and not own.has_title:
+        return [n for n in alike if n > titles[-1] and siblings[n].score]
+    return [place]
+
+
+def _lead_in(path: list[list], part_of: dict[int, _Part]) -> list[_Block]:
+    """Read from the nearest title before an element up to it. The name of the site is no title."""
+    blocks = []
+    for inner, outer in pairwise(path):
+        before = [token for token in outer[1][: _place(inner, outer)] if token[0] != TEXT]
+
+        # A distant header is taken for the site's, unless enough pages can show that it varies.
+        is_in_doubt = len(part_of[id(outer)].term.tokens) < _MIN_ARTICLES and outer is not path[1]
+        if outer is path[-1] or is_in_doubt:
+            before = [token for token in before if not part_of[id(token)].is_furniture]
+        blocks[:0] = [block for token in before for block in _blocks(token, part_of)]
+        if titles := [n for n, (holder, _) in enumerate(blocks) if holder.tag == "h1"]:
+            return [] if blocks[titles[-1]][0].is_constant else blocks[titles[-1] :]
+    return []
+
+
+def _article_blocks(page: list, part_of: dict[int, _Part]) -> list[_Block]:
+    """Read the best element of a page, with its sibling sections and what leads up to them."""
     score, path = _best_path(page, part_of)
     if not score:
         return []
     for token in path:
-        if part_of[id(token)].tag == "article":
+        if part_of[id(token)].tag == "article" or len(path) == 1:
             return list(_blocks(token, part_of))
 
-    best, *ancestors = path
-    own = part_of[id(best)]
-    sections = [best]
-    if ancestors and (own.tag == "section" or own.words):
-        sections = [token for token in ancestors[0][1] if token[0] == best[0]]
+    parent, places = path[1], _section_places(path, part_of)
+    sections = [token for token in parent[1][places[0] : places[-1] + 1] if token[0] != TEXT]
     blocks = [block for section in sections for block in _blocks(section, part_of)]
-    if ancestors and not any(holder.tag == "h1" for holder, _ in blocks):
-        outside = [token for token in ancestors[0][1] if token[0] != TEXT]
-        if len(ancestors) == 1:
-            outside = [token for token in outside if not part_of[id(token)].is_furniture]
-        blocks[:0] = [block for token in outside for block in _blocks(token, part_of, True)][-1:]
-    return blocks
+    if any(holder.tag == "h1" for holder, _ in blocks):
+        return blocks
+    return _lead_in([sections[0], *path[1:]], part_of) + blocks
 
 
-def _template_blocks(articles: set[frozenset[tuple[_Part, str]]]) -> set[tuple[_Part, str]]:
+def _template_blocks(articles: set[frozenset[_Block]]) -> set[_Block]:
     """Find the blocks that belong to the template, though they lie inside different articles.
 
     These are texts that nearly all articles have in one slot, and the texts of a slot of its own

@@ -116,6 +116,55 @@ def test_a_lone_page_needs_no_others(layout):
     assert articles(html) == [expected]
 
 
+UNMARKED_LAYOUTS = {
+    "div paragraphs": "<div class=xb><h1>{title}</h1>{divs}</div><div class=xe>{records}</div>",
+    "div paragraphs, no title": "<div class=xb>{divs}</div>",
+    "wrapped paragraphs": "<div class=xb><h1>{title}</h1>{wrapped}</div>",
+    "distant title": "<div class=xm><div><h1>{title}</h1></div><section><div>{body}</div></div>",
+    "lead apart": "<main><h1>{title}</h1><div class=xl>{first}</div><div>{rest}</div></main>",
+    "split body": "<main><h1>{title}</h1><div>{first}</div><aside>Buy</aside><div>{rest}</main>",
+    "site name": "<div class=xt><h1>The Site</h1><p>{n} online</div><div class=xb>{body}</div>",
+    "headed comments": "<div class=xb>{body}</div><div class=xe><h3>Comments</h3>{flat}</div>",
+    "inner comments": "<article><h1>{title}</h1>{body}<div><h3>{n} replies</h3>{records}</article>",
+    "nested articles": "<article><h1>{title}</h1>{body}<section>{nested}</section></article>",
+}
+
+
+@pytest.mark.parametrize("layout", UNMARKED_LAYOUTS.values(), ids=UNMARKED_LAYOUTS)
+def test_articles_are_whole_and_alone_where_no_class_says_what_is_what(layout):
+    def each(markup, texts):
+        return "".join(map(markup.format, texts))
+
+    markup, expected = [], []
+    for n in range(14):
+        paragraphs = [" ".join(prose(10 * n + k, 40).split()) for k in range(2 + n % 4)]
+        comments = [prose(f"{n} {k}", 60) for k in range(n % 7)]
+        middle = layout.format(
+            n=n,
+            title=f"Story {n}",
+            body=each("<p>{}</p>", paragraphs),
+            first=each("<p>{}</p>", paragraphs[:1]),
+            rest=each("<p>{}</p>", paragraphs[1:]),
+            divs=each("<div>{}</div>", paragraphs),
+            wrapped=each("<div><p>{}</p></div>", paragraphs),
+            flat=each("<p>{}</p>", comments),
+            records=each("<div><b>Reader</b><p>{}</p></div>", comments),
+            nested=each("<article><p>{}</p></article>", comments),
+        )
+        markup.append(f"<div class=xa><a href=/>Home</a></div>{middle}<div class=xf>Imprint</div>")
+        expected.append("\n\n".join([f"Story {n}"] * ("{title}" in layout) + paragraphs))
+    assert articles(*markup) == expected
+
+
+def test_a_chapter_about_comments_stays():
+    chapters = [["Syntax", "Comments", "Loops"], ["Types", "Names"], ["Files"]]
+    markup = (
+        "<article>" + "".join(f"<section><h2>{name}</h2><p>On {name}.</section>" for name in names)
+        for names in chapters
+    )
+    assert articles(*markup) == ["\n\n".join(f"{n}\n\nOn {n}." for n in ns) for ns in chapters]
+
+
 def test_one_host_may_use_several_layouts():
     markup, expected = zip(*(page(k, n) for k in ("semantic", "named", "table") for n in range(5)))
     assert articles(*markup) == list(expected)
@@ -135,6 +184,7 @@ def test_near_copies_of_one_article_are_not_taken_for_the_template():
         ("<div>one<br> <br>two<hr>three</div>", "one\n\ntwo\n\nthree"),
         ("<P TITLE='a>b'>1 < 2<!-- <p>no --></P><p hidden>no<p style='display: none'>no", "1 < 2"),
         ("<article><p>same<p>same<ul><li>x<li>y</ul></article>", "same\n\nsame\n\nx\n\ny"),
+        ("<div><header><h1>Site</h1></header><main><div><p>a<p>b</div></main></div>", "a\n\nb"),
         ("<p>kept<script>never closed <p>lost", "kept"),
         ("<nav>menu</nav><article></article><footer>imprint</footer>", ""),
         pytest.param("<div>" * 5000 + "deep" + "</span></div>" * 5000, "deep", id="deep"),
