@@ -1,9 +1,10 @@
 """A Parquet table that takes upserts without being rewritten for each.
 
 Each upsert is a new numbered folder, and a key's rows are those in the newest folder that has the
-key. Every so often the whole table is written as well, in key order, after which older folders are
-no longer read. A folder counts once an empty file of its name is in `_versions`. Writing the latest
-number again has no effect, so a repeated stream batch counts once.
+key. Every so often the newest folders are merged into one, in key order, and are then no longer
+read. A folder that outweighs all later ones is left alone, so a large table is rewritten only once
+as much again has changed. A folder counts once an empty file of its name is in `_versions`. Writing
+the latest number again has no effect, so a repeated stream batch counts once.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,11 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from framewell.operators.skew import join_totals
+from framewell.session import estimated_bytes
 from framewell.sources.location import Location, unique_name
 
 _WHOLE = "whole"
 _CHANGES = "changes"
 
+# A folder of the kind `merged2` stands for all live folders but the first two.
+_MERGED = "merged"
+
 # A lookup with up to this many values of the first key column hands them to the Parquet reader.
 _MAX_PUSHED_VALUES = 1000
 
@@ -26,8 +31,8 @@ def _number(folder: str) -> int:
     return int(folder.split("-")[0])
 
 
-def _is_whole(folder: str) -> bool:
-    return folder.split("-")[1] == _WHOLE
+def _kind(folder: str) -> str:
+    return folder.split("-")[1]
 
 
 class KeyedTable:
@@ -49,15 +54,7 @@ class KeyedTable:
         `keys` holds the first or all key columns. Only matching rows are merged, and blocks that
         hold none of its values of the first column are skipped unread.
         """
-        folders = self._live_folders(before)
-        matching = self._lookup(keys if folders else None)
-        rows = matching(self.location.read_parquet(self._stored_schema, folders[:1]))
-        if len(folders) > 1:
-            later = matching(self.location.read_parquet(self._stored_schema, folders[1:]))
-            newest = later.groupBy(*self._key).agg(F.max("_version").alias("_version"))
-            current = join_totals(later, newest, newest.columns, "left_semi")
-            rows = join_totals(rows, newest, self._key, "left_anti").unionByName(current)
-        return rows.select(*self.schema.names)
+        return self._current(self._live_folders(before), keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put `rows` in place of the stored rows of their keys, and return them as stored.
@@ -81,13 +78,31 @@ class KeyedTable:
             written = [self._write(rows, version, _CHANGES)]
             folders += written
         if len(folders) > self._max_versions:
-            self._write(self.read().orderBy(*self._key), _number(folders[-1]), _WHOLE)
+            self._merge_newest(folders)
         return self.location.read_parquet(self.schema, written)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._write(rows, self._latest_version() + 1, _WHOLE)
 
+    def _current(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        matching = self._lookup(keys if folders else None)
+        rows = matching(self.location.read_parquet(self._stored_schema, folders[:1]))
+        if len(folders) > 1:
+            later = matching(self.location.read_parquet(self._stored_schema, folders[1:]))
+            newest = later.groupBy(*self._key).agg(F.max("_version").alias("_version"))
+            current = join_totals(later, newest, newest.columns, "left_semi")
+            rows = join_totals(rows, newest, self._key, "left_anti").unionByName(current)
+        return rows.select(*self.schema.names)
+
+    def _merge_newest(self, folders: Sequence[str]) -> None:
+        scans = (self.location.read_parquet(self._stored_schema, [folder]) for folder in folders)
+        sizes, kept = list(map(estimated_bytes, scans)), 0
+        while kept < self._max_versions // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._current(folders[kept:]).orderBy(*self._key)
+        self._write(rows, _number(folders[-1]), f"{_MERGED}{kept}" if kept else _WHOLE)
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         folder = f"{version:012d}-{kind}-{unique_name()}"
         numbered = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
@@ -103,8 +118,10 @@ class KeyedTable:
         for folder in self._versions.glob():
             if before is not None and _number(folder) >= before:
                 break
-            if _is_whole(folder):
+            if (kind := _kind(folder)) == _WHOLE:
                 live.clear()
+            elif kind != _CHANGES:
+                del live[int(kind.removeprefix(_MERGED)) :]
             live.append(folder)
         return live
 

@@ -31,6 +31,22 @@ def test_the_newest_version_of_a_key_replaces_all_its_rows(stored):
     assert sorted(rows_of(stored.read(before=2))) == [("a", 3), ("b", 2), ("c", 1)]
 
 
+def test_a_large_table_is_rewritten_only_once_as_much_again_has_changed(spark, stored):
+    large = spark.range(5000).selectExpr("string(id) AS name", "id AS value")
+    stored.upsert(large)
+    for n in range(5):
+        put(stored, ("0", -n), (str(n + 1), -1))
+    assert len(stored.location.glob("*-merged1-*")) == 2 and not stored.location.glob("*-whole-*")
+    changed = [("0", -4), *((str(n), -1) for n in range(1, 6))]
+    assert sorted(rows_of(stored.read())) == sorted(changed + [(str(n), n) for n in range(6, 5000)])
+    assert stored.read(before=5).where("value < 0").count() == 5
+
+    put(stored, ("7", -1))
+    stored.upsert(large)
+    assert len(stored.location.glob("*-whole-*")) == 1
+    assert sorted(rows_of(stored.read())) == sorted(rows_of(large))
+
+
 def test_a_version_counts_once_and_only_when_complete(stored, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Location, "write_text", stop)
