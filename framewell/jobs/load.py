@@ -19,13 +19,13 @@ from framewell.functions.keys import RAW_PREFIX, is_clip_key
 from framewell.jobs.intake import SLICE_BYTES, Intake, quarantine_files, take_in_slices
 from framewell.operators.validate import judge_files
 from framewell.schema import CLIP, CLIP_DAY, DETECTIONS, RAW_OBJECTS
-from framewell.session import no_rows
+from framewell.session import is_known_empty, no_rows
 from framewell.sources.catalog import CATALOG_PREFIX, Catalog, Change
 from framewell.sources.keyed_table import KeyedTable
 from framewell.sources.ledger import Ledger
 from framewell.sources.location import Location
 from framewell.sources.raw_area import FolderArea, RawArea
-from framewell.sources.scratch import materialize
+from framewell.sources.scratch import materialize, materialize_rare
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,8 @@ def sync(
     """Load the clip files that the ledger lacks, then record them.
 
     Faulty files are quarantined and, like unavailable ones, left unrecorded, so the next pass
-    tries them again. An empty or missing raw area is nothing to do.
+    tries them again. An empty or missing raw area is nothing to do, and a pass that finds nothing
+    pending ends once it has compared the listing with the ledger.
 
     Args:
         root: The storage root that holds both prefixes.
@@ -122,11 +123,16 @@ def sync(
     if ignored is not None:
         listed = listed.join(ignored, "key", "left_anti")
     recorded = ledger.keys(strict=strict_ledger, quarantine=not dry_run)
+    no_clip_days = no_rows(spark, DETECTIONS).select(*CLIP_DAY)
 
     if dry_run:
         marked = listed.join(recorded.withColumn("done", F.lit(True)), "key", "left")
         status = F.when(F.col("done"), "already_done").otherwise("pending")
-        return SyncResult(_unread(marked, status), no_rows(spark, DETECTIONS).select(*CLIP_DAY))
+        return SyncResult(_unread(marked, status), no_clip_days)
+
+    pending = materialize_rare(listed.join(recorded, "key", "left_anti"))
+    if is_known_empty(pending):
+        return SyncResult(_unread(listed, "already_done"), no_clip_days)
 
     ledger_files = []
 
@@ -137,7 +143,6 @@ def sync(
             owners.upsert(part.won)
         ledger_files.extend(ledger.append(part.finished_keys(), now))
 
-    pending = materialize(listed.join(recorded, "key", "left_anti"))
     rivals = owners and (lambda clip_days: owners.read(keys=clip_days))
     intake = take_in_slices(
         area, pending, catalog, slice_bytes, record, strict=strict, earlier_claims=rivals

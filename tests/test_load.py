@@ -73,6 +73,15 @@ def test_a_pass_loads_sound_files_whole_and_faulty_ones_not_at_all(
     assert quarantined == [(key("c"), "cut_header")]
 
 
+def test_a_pass_with_nothing_pending_starts_no_intake(spark, tmp_path, monkeypatch):
+    entry = f'{{"key": "{key("a")}"}}'.encode()
+    upload(tmp_path, {key("a"): packet(), "catalog/_manifest/1.jsonl": entry})
+    monkeypatch.setattr(load, "take_in_slices", stop)
+    result = load.sync(spark, tmp_path)
+    assert rows_of(result.totals()) == [(0, 1, 0, 0)]
+    assert result.clip_days.isEmpty()
+
+
 def test_a_dry_run_reads_no_file_and_writes_nothing(spark, tmp_path, area):
     entry = b'{"key": "raw/yard/hits/a.klv"}\nmade-up damage'
     upload(tmp_path, {key("a"): b"", key("b"): BROKEN, "catalog/_manifest/1.jsonl": entry})
