@@ -18,10 +18,14 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def bounded_batches(batches: Batches, column: str, limit: int) -> Batches:
-    """Cut batches, so that each holds `limit` bytes plus one value of a binary column at most."""
+    """Cut batches, so that each holds `limit` bytes plus one value of a binary column at most.
+
+    Spark keeps Python processes for later tasks, so the memory that a batch took is given back.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[part] for part in bounded_slices(sizes, limit))
+        pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

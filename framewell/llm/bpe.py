@@ -27,7 +27,9 @@ from framewell.llm.tokenizer import (
     split_words,
 )
 
-_OUTLINE_BYTES_AT_ONCE = 1 << 19
+# Splitting takes some twenty times a text's size, and each task runs several Python processes.
+_SPLIT_BYTES_AT_ONCE = 2 << 20
+_OUTLINE_BYTES_AT_ONCE = 1 << 18
 _LONGEST_FREQUENT_WORD = 32
 _GRADES_PER_DOUBLING = 16
 
@@ -37,7 +39,8 @@ _IDS_PER_ROW = 16
 
 def _count_words(batches: Batches) -> Batches:
     for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
-        counts = split_words(batch["text"]).values.value_counts()
+        parts = bounded_batches([batch], "text", _SPLIT_BYTES_AT_ONCE)
+        counts = pa.chunked_array(split_words(part["text"]).values for part in parts).value_counts()
         yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
@@ -69,11 +72,24 @@ def _commonest(table: DataFrame, limit: int) -> list[pa.Array]:
     return [commonest[name].combine_chunks().cast(pa.binary()) for name in ("word", "ids")]
 
 
+def _numbered(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """Give words their places, from 1, among the frequent ones, and 0 if they are rare.
+
+    The few distinct words at hand are hashed, rather than all the frequent ones.
+    """
+    distinct = words.dictionary_encode()
+    absent = len(distinct.dictionary)
+    found = pc.index_in(frequent, distinct.dictionary).fill_null(absent).to_numpy()
+    numbers = np.zeros(absent + 1, ID_TYPE)
+    numbers[found] = np.arange(1, len(frequent) + 1, dtype=ID_TYPE)
+    return numbers[distinct.indices.to_numpy()]
+
+
 def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
     """List the words that are not frequent, each with its text and its position there."""
-    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
+    for batch in bounded_batches(batches, "text", _SPLIT_BYTES_AT_ONCE):
         words = split_words(batch["text"])
-        rare = np.flatnonzero(~pc.is_in(words.values, frequent).to_numpy(False))
+        rare = np.flatnonzero(_numbered(words.values, frequent) == 0)
         firsts = words.offsets.to_numpy()
         texts = np.searchsorted(firsts, rare, side="right") - 1
         positions = (rare - firsts[texts]).astype(np.int32)
@@ -84,10 +100,9 @@ def _rare_words(frequent: pa.Array, batches: Batches) -> Batches:
 def _outlines(frequent: pa.Array, batches: Batches) -> Batches:
     """Shrink each text to the numbers, from 1, of its frequent words, with 0 for each rare one."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in bounded_batches(batches, "text", TEXT_BYTES_AT_ONCE):
+    for batch in bounded_batches(batches, "text", _SPLIT_BYTES_AT_ONCE):
         words = split_words(batch["text"])
-        numbers = pc.index_in(words.values, frequent).fill_null(-1).to_numpy() + 1
-        octets = numbers.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize)
+        octets = _numbered(words.values, frequent).view(np.uint8).reshape(-1, ID_TYPE.itemsize)
         parts = np.split(octets, words.offsets.to_numpy()[1:-1])
         outlines = [compress(part.T.tobytes()) for part in parts]
         yield pa.record_batch({"identity": batch["identity"], "outline": outlines})
