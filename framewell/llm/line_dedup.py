@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.llm.rows import checkpointed, identity, join_decisions, let, unwrapped, wrapped
+from framewell.operators.skew import join_totals
 
 _BLANKS = " \t\x0b\x0c\r"
 
@@ -46,6 +47,23 @@ def _widespread(occurrences: DataFrame, min_sites: int, precision: int) -> DataF
     return likely.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(counted)
 
 
+def _originals(occurrences: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Pick for each line one `identity` among the documents that hold nothing but shared lines."""
+    marked = occurrences.join(boilerplate.select("line_hash", "sites"), "line_hash", "left")
+    is_shared = F.isnotnull("sites")
+    copies = (
+        marked.groupBy("identity")
+        .agg(F.bool_and(is_shared).alias("is_copy"), F.max("position").alias("last"))
+        .where("is_copy")
+    )
+    precedence = F.struct(-F.col("last"), F.isnull("identity.doc_id"), "identity")
+    return checkpointed(
+        join_totals(marked.where(is_shared), copies, ["identity"])
+        .groupBy("line_hash")
+        .agg(F.min(precedence)["identity"].alias("identity"))
+    )
+
+
 def find_boilerplate(
     docs: DataFrame, site: Column | str = "source", min_sites: int = 10, *, precision: int = 12
 ) -> DataFrame:
@@ -61,6 +79,7 @@ def remove_boilerplate(
     site: Column | str = "source",
     min_sites: int = 10,
     *,
+    keep_originals: bool = False,
     report: str | None = None,
     precision: int = 12,
 ) -> DataFrame:
@@ -73,15 +92,19 @@ def remove_boilerplate(
 
     Args:
         site: The column or expression that names a document's site.
+        keep_originals: Saves articles that many sites carry whole, which would otherwise vanish.
+            Among the documents that would lose every line, one keeps each line: that with the most
+            lines, and then the smallest id, a null id last. Repeats of that row keep it too.
         report: Names a column to add, with the sorted numbers (from 0) of the lines that went.
         precision: A sketch has 2 to this power registers. Fewer mean more exact counting.
     """
     occurrences = _occurrences(docs, site)
     boilerplate = checkpointed(_widespread(occurrences, min_sites, precision))
+    going = occurrences.join(boilerplate, "line_hash", "left_semi")
+    if keep_originals:
+        going = going.join(_originals(occurrences, boilerplate), ["line_hash", "identity"], "anti")
     removals = checkpointed(
-        occurrences.join(boilerplate, "line_hash", "left_semi")
-        .groupBy("identity")
-        .agg(F.sort_array(F.collect_set("position")).alias("removed"))
+        going.groupBy("identity").agg(F.sort_array(F.collect_set("position")).alias("removed"))
     )
 
     def remainder(lines: Column) -> Column:

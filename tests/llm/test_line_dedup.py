@@ -1,9 +1,10 @@
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from framewell.llm.line_dedup import find_boilerplate, remove_boilerplate
-from tests.llm.texts import awkward_rows, bag, documents
+from tests.llm.texts import awkward_rows, bag, documents, with_clashing_columns
 
 
 def brute_force(rows, min_sites):
@@ -55,5 +56,28 @@ def test_awkward_rows_equal_brute_force_and_keep_their_columns(awkward, as_if_la
     assert expected != Counter(awkward_rows())
 
 
-def test_no_documents_give_no_rows(no_documents):
-    assert remove_boilerplate(no_documents).collect() == []
+def test_the_fullest_copy_of_a_syndicated_article_keeps_its_text(spark, as_if_large):
+    article = "Headline\n\nfirst part\nsecond part"
+    rows = [
+        (1, "Headline\n\nfirst part", "en", "a"),
+        (None, article, "en", "b"),
+        (7, article, "en", "c"),
+        *[(5, article, "en", None)] * 2,
+        (2, f"{article}\nOur view\nAccept cookies", "en", "d"),
+        (3, "one story\nAccept cookies", "en", "a"),
+        (4, "another story\nAccept cookies", "en", "b"),
+        (8, None, "en", "a"),
+        (9, " \n", "en", "a"),
+    ]
+    docs = with_clashing_columns(documents(spark, rows), "sites", "last", "is_copy")
+    cleaned = remove_boilerplate(docs, min_sites=3, keep_originals=True)
+    assert cleaned.dtypes == docs.dtypes
+    assert bag(cleaned.select("doc_id", "text")) == Counter(
+        [(1, ""), (None, ""), (7, ""), (5, article), (5, article), (2, "\nOur view")]
+        + [(3, "one story"), (4, "another story"), (8, None), (9, " \n")]
+    )
+
+
+@pytest.mark.parametrize("keep_originals", [False, True])
+def test_no_documents_give_no_rows(no_documents, keep_originals):
+    assert remove_boilerplate(no_documents, keep_originals=keep_originals).collect() == []
