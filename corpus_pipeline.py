@@ -37,8 +37,12 @@ def keep_harmless_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many sources share, and count `n_chars` anew. Every row stays."""
-    cleaned = remove_boilerplate(docs, "source", corpus.BOILERPLATE_SITES)
+    """Take out the lines that many sources share, and count `n_chars` anew.
+
+    Of an article that many sources carry whole, one copy keeps its text and the others become
+    empty. Every row stays, and a null text stays null.
+    """
+    cleaned = remove_boilerplate(docs, "source", corpus.BOILERPLATE_SITES, keep_originals=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
