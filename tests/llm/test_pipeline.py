@@ -12,7 +12,9 @@ NOTICE = "All rights reserved by the owner of this site."
 
 
 def text_of(n):
-    """Every tenth text is junk, every tenth is rude, and the last ones copy the first."""
+    """Every tenth text is junk and every tenth rude. Some are copied, one of them to all sites."""
+    if n >= 330:
+        return prose(52)
     text = {0: junk(n // 10), 1: insulting(n)}.get(n % 10) or prose(n % 300)
     return f"{text}\n{NOTICE}" if n % 7 == 0 else text
 
@@ -20,7 +22,7 @@ def text_of(n):
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    docs = documents(spark, [(n, text_of(n), "en", f"site{n % 13}") for n in range(330)])
+    docs = documents(spark, [(n, text_of(n), "en", f"site{n % 13}") for n in range(350)])
     docs = docs.withColumn("n_chars", F.length("text").cast("bigint"))
     docs.write.parquet(str(folder / "documents.parquet"))
     labels = ["id AS doc_id", "int(id % 10 != 0) AS quality", "int(id % 10 = 1) AS toxic"]
