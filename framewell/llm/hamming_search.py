@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from framewell.llm.batches import ranges
 from framewell.llm.rows import checkpointed
+from framewell.operators.skew import join_totals
 from framewell.session import fixed_task_count
 
 _SEGMENT_BITS = 16
@@ -79,6 +80,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return coded.where(F.col("id").isNotNull() & (F.col("width") > 0)).distinct()
 
 
+def _in_blocks(asked: DataFrame, blocks: int) -> DataFrame:
+    """Deal queries by another hash than that of shards, so each shard fills all of its blocks."""
+    return asked.withColumn("block", F.pmod(F.hash("code"), F.lit(blocks)))
+
+
 def _search(asked: DataFrame, index: DataFrame, k: int, blocks: int) -> DataFrame:
     """Find each query's nearest codes in the `shard` that it names, a block of queries a task."""
 
@@ -94,7 +100,6 @@ def _search(asked: DataFrame, index: DataFrame, k: int, blocks: int) -> DataFram
         numbers, rows, distances = np.hstack(found)
         return pa.table(
             {
-                "id": queries["id"].take(numbers),
                 "code": queries["code"].take(numbers),
                 "neighbor_id": codes["id"].take(rows),
                 "distance": distances.astype(np.int32),
@@ -102,7 +107,7 @@ def _search(asked: DataFrame, index: DataFrame, k: int, blocks: int) -> DataFram
         )
 
     cell = ["width", "shard", "block"]
-    dealt = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    dealt = _in_blocks(asked, blocks)
     copied = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     # Codes are small beside the work on them, so adaptive execution must not merge their tasks.
@@ -111,7 +116,7 @@ def _search(asked: DataFrame, index: DataFrame, k: int, blocks: int) -> DataFram
         dealt.repartition(tasks, *cell)
         .groupBy(*cell)
         .cogroup(copied.repartition(tasks, *cell).groupBy(*cell))
-        .applyInArrow(search, "id bigint, code binary, neighbor_id bigint, distance int")
+        .applyInArrow(search, "code binary, neighbor_id bigint, distance int")
     )
 
 
@@ -130,8 +135,9 @@ def nearest_codes(
     is a neighbour like any other.
 
     Codes are dealt into shards of about `shard_rows`, and a task searches one shard for a block of
-    about `block_rows` queries at most. A query first searches the shard that its own code belongs
-    in. The distance found there bounds its search of the other shards.
+    about `block_rows` queries at most. Queries with the same code share one search, so a very
+    common code crowds no task. A query first searches the shard that its own code belongs in. The
+    distance found there bounds its search of the other shards.
 
     Rows with a null id or a null or empty code take no part. Repeated rows count once, and an id
     with several codes is searched for, and found, once for each. Only codes of one length are
@@ -143,7 +149,8 @@ def nearest_codes(
     # Ties go to the smaller id, so only the first k holders of a code can ever be an answer.
     holder = F.row_number().over(Window.partitionBy("code").orderBy("id"))
     index = checkpointed(_usable(codes).withColumn("holder", holder).where(F.col("holder") <= k))
-    asked = checkpointed(_usable(queries))
+    askers = checkpointed(_usable(queries))
+    asked = checkpointed(askers.select("code", "width").distinct())
     shards = max(1, math.ceil(index.count() / shard_rows))
     cores = codes.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(asked.count() / block_rows), math.ceil(cores / shards))
@@ -157,16 +164,16 @@ def nearest_codes(
         found = checkpointed(found)
         kth = F.when(F.count("*") == k, F.max("distance")).alias("kth")
         abroad = (
-            asked.join(found.groupBy("id", "code").agg(kth), ["id", "code"], "left")
-            .select("id", "code", "width", F.coalesce("kth", all_bits).alias("within"))
+            asked.join(found.groupBy("code").agg(kth), "code", "left")
+            .select("code", "width", F.coalesce("kth", all_bits).alias("within"))
             .where(F.col("within") > 0)
             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
             .where(F.col("shard") != home)
         )
         found = found.unionByName(_search(abroad, index, k, blocks))
 
-    rank = F.row_number().over(Window.partitionBy("id", "code").orderBy("distance", "neighbor_id"))
-    ranked = found.select(
-        F.col("id").alias("query_id"), rank.alias("rank"), "neighbor_id", "distance"
+    rank = F.row_number().over(Window.partitionBy("code").orderBy("distance", "neighbor_id"))
+    answers = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return join_totals(askers, answers, ["code"]).select(
+        F.col("id").alias("query_id"), "rank", "neighbor_id", "distance"
     )
-    return ranked.where(F.col("rank") <= k)

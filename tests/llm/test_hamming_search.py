@@ -61,6 +61,22 @@ def test_results_equal_brute_force_with_ties_copies_and_odd_rows(spark, layout):
     assert bag(found) == brute_force(queries, rows, 6)
 
 
+def test_a_code_that_a_third_of_the_queries_share_crowds_no_task(spark, monkeypatch):
+    code = "unhex(lpad(hex(xxhash64(if(id % 3 = 0, 0, id))), 16, '0')) AS code"
+    codes = spark.range(600).selectExpr("id", code)
+    dealt, deal = [], hamming_search._in_blocks
+
+    def recording(asked, blocks):
+        dealt.append(deal(asked, blocks))
+        return dealt[-1]
+
+    monkeypatch.setattr(hamming_search, "_in_blocks", recording)
+    found = nearest_codes(codes, codes, 2, shard_rows=150, block_rows=50)
+    assert bag(found) == brute_force(codes.collect(), codes.collect(), 2)
+    loads = [bag(asked.select("shard", "block")) for asked in dealt]
+    assert len(loads) == 2 and all(max(load.values()) <= 75 for load in loads)
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = spark.createDataFrame([(1, b"ab")], CODES), spark.createDataFrame([], CODES)
     assert nearest_codes(some, none).collect() == nearest_codes(none, some).collect() == []
