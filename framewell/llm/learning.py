@@ -3,12 +3,33 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framewell.llm.rows import checkpointed
+
 _NEWTON_STEPS = 30
 
 
+def _picked(labels: DataFrame, max_rows: int) -> DataFrame:
+    label = F.max(F.struct(*labels.drop("doc_id").columns)).alias("label")
+    merged = labels.dropna().groupBy("doc_id").agg(label)
+    return merged.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+
+
+def _examples(
+    docs: DataFrame, picked: DataFrame, describe: Callable[[Column], Column]
+) -> DataFrame:
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(picked), "doc_id")
+        .select(F.xxhash64(text).alias("text_hash"), describe(text).alias("example"), "label")
+        .groupBy("text_hash")
+        .agg(F.first("example").alias("example"), F.max("label").alias("label"))
+    )
+
+
 def sample_labelled(
     docs: DataFrame,
     labels: DataFrame,
@@ -23,19 +44,37 @@ def sample_labelled(
 
     Returns the labels' other columns and `example`, what `describe` makes of a text's UTF-8 bytes.
     """
-    label = F.max(F.struct(*labels.drop("doc_id").columns)).alias("label")
-    picked = labels.dropna().groupBy("doc_id").agg(label).orderBy(F.xxhash64("doc_id"))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(picked.limit(max_rows)), "doc_id")
-        .select(F.xxhash64(text).alias("text_hash"), describe(text).alias("example"), "label")
-        .groupBy("text_hash")
-        .agg(F.first("example").alias("example"), F.max("label").alias("label"))
-        .orderBy("text_hash")
-        .limit(max_rows)
-        .select("example", "label.*")
+    examples = _examples(docs, _picked(labels, max_rows), describe)
+    return examples.orderBy("text_hash").limit(max_rows).select("example", "label.*")
+
+
+def sample_classes(
+    docs: DataFrame, labels: DataFrame, by: str, max_rows: int, max_bytes: int
+) -> DataFrame:
+    """Sample whole texts as `sample_labelled` does, for either value of the boolean label `by`.
+
+    Each class gets at most `max_rows` texts and `max_bytes` bytes. The documents are scanned once,
+    and the choice is made from sizes alone, so no task gathers texts that do not fit.
+
+    Returns the labels' other columns, the text as `example`, and its `text_hash`.
+    """
+
+    def of_each_class(rows: DataFrame, take: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return take(rows.where(F.col(by))).unionByName(take(rows.where(~F.col(by))))
+
+    picked = of_each_class(labels, lambda rows: _picked(rows, max_rows))
+    examples = checkpointed(
+        _examples(docs, picked, lambda text: text).select(
+            "text_hash", "example", "label.*", F.octet_length("example").alias("size")
+        )
+    )
+    sizes = examples.select("text_hash", "size", by).where(F.col("size") <= max_bytes)
+    chosen = (
+        of_each_class(sizes, lambda rows: rows.orderBy("text_hash").limit(max_rows))
+        .withColumn("reached", F.sum("size").over(Window.partitionBy(by).orderBy("text_hash")))
+        .where(F.col("reached") <= max_bytes)
     )
+    return examples.join(F.broadcast(chosen), "text_hash", "left_semi").drop("size")
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -11,12 +11,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framewell.llm.batches import bounded_slices
 from framewell.llm.chain import Tagged, fit_chain, marginals
-from framewell.llm.learning import fit_logistic, sample_labelled, sigmoid
+from framewell.llm.learning import fit_logistic, sample_classes, sigmoid
 from framewell.llm.token_labels import label_tokens
 from framewell.llm.tokens import Tokens
 
@@ -169,15 +169,8 @@ def fit_toxicity_tagger(
     """
     listed = [F.coalesce(spans, F.array()).alias("spans")] if spans else []
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic"), *listed)
-    size, order = F.octet_length("example"), F.xxhash64("example")
-    clean, toxic = (
-        sample_labelled(docs, marks.where(F.col("toxic") == label), max_rows)
-        .where(size <= max_bytes)
-        .withColumns({"order": order, "reached": F.sum(size).over(Window.orderBy(order))})
-        .where(F.col("reached") <= max_bytes)
-        for label in (False, True)
-    )
-    return _fit_sample(clean.unionByName(toxic).toArrow().sort_by("order"))
+    sample = sample_classes(docs, marks, "toxic", max_rows, max_bytes)
+    return _fit_sample(sample.toArrow().sort_by("text_hash"))
 
 
 def score_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from framewell.llm.chain import marginals
+from framewell.llm.learning import sample_classes
 from framewell.llm.token_labels import label_tokens
 from framewell.llm.tokens import Tokens
 from framewell.llm.toxicity import drop_toxic, fit_toxicity_tagger, score_toxicity
@@ -110,5 +111,15 @@ def test_too_few_labels_give_a_tagger_that_finds_nothing(spark, labels):
     assert drop_toxic(docs, blank).count() == 3
 
 
+@pytest.mark.parametrize(("max_rows", "max_bytes", "count"), [(30, 10**4, 30), (90, 1250, 12)])
+def test_each_class_of_the_sample_is_bounded_in_rows_and_bytes(spark, max_rows, max_bytes, count):
+    text = "rpad(string(id), if(id < 200, 20000, 100), '.') AS text"
+    docs = spark.range(600).selectExpr("id % 200 AS doc_id", text)
+    labels = spark.range(200).selectExpr("id AS doc_id", "id % 4 = 0 AS toxic")
+    sample = sample_classes(docs, labels, "toxic", max_rows, max_bytes)
+    sizes = bag(sample.selectExpr("toxic", "length(example)"))
+    assert sizes == {(False, 100): count, (True, 100): count}
+
+
 def test_no_documents_give_no_rows(no_documents, tagger):
     assert score_toxicity(no_documents, tagger).collect() == []
