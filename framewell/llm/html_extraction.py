@@ -21,6 +21,9 @@ from framewell.llm.wrappers import Term, infer_wrapper
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
+# A page with more bytes of compressed tokens counts as several pages in its cohort.
+_PAGE_BYTES = 256 << 10
+
 
 def _host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host")
@@ -55,11 +58,12 @@ def _cohorts(pages: DataFrame, cohort_pages: int) -> GroupedData:
         F.coalesce("html", F.lit("")).cast("binary").alias("html"),
     )
     schema = keyed.drop("html").schema.add("tokens", "binary").add("copies", "integer")
+    weight = F.ceil(F.octet_length("tokens") / _PAGE_BYTES)
     return (
         keyed.mapInArrow(_tokenize, schema)
         .select("*", _host("url"))
         .join(large_hosts, "host", "left")
-        .withColumn("cohort", F.pmod("row_hash", F.coalesce("cohorts", F.lit(1))))
+        .withColumn("cohort", F.pmod("row_hash", weight * F.coalesce("cohorts", F.lit(1))))
         .drop("row_hash", "cohorts")
         .groupBy("host", "cohort")
     )
@@ -106,7 +110,8 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     host. Every row gives one row, also a repeated one or one without an id.
 
     Args:
-        cohort_pages: About how many pages of a host share one wrapper at most.
+        cohort_pages: About how many pages of a host share one wrapper at most. A page of over a
+            megabyte or so of text counts as several, which bounds the memory of a task.
     """
     id_type = pages.select("page_id").dtypes[0][1]
     return (

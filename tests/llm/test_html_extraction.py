@@ -211,5 +211,14 @@ def test_every_row_gets_its_article(spark, as_if_large):
     assert all("(<p>#text</>)+" in row.wrapper for row in cohorts)
 
 
+def test_very_long_pages_form_smaller_cohorts_and_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr("framewell.llm.html_extraction._PAGE_BYTES", 1000)
+    texts = {n: " ".join(prose(n, 3000).split()) for n in range(40)}
+    rows = [(n, f"https://long.example/{n}", f"<article><p>{text}") for n, text in texts.items()]
+    pages = spark.createDataFrame(rows, PAGES).coalesce(2)
+    assert max(row.pages for row in infer_wrappers(pages).collect()) <= 12
+    assert dict(extract_articles(pages).select("page_id", "text").collect()) == texts
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(spark.createDataFrame([], PAGES)).collect() == []
