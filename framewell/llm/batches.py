@@ -17,6 +17,12 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def bounded_parts(texts: pa.Array, limit: int) -> list[pa.Array]:
+    """Cut texts into one or more parts, each of `limit` bytes plus one text at most."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return [texts[part] for part in bounded_slices(sizes, limit)] or [texts]
+
+
 def bounded_batches(batches: Batches, column: str, limit: int) -> Batches:
     """Cut batches, so that each holds `limit` bytes plus one value of a binary column at most.
 

@@ -14,11 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from framewell.llm.batches import bounded_parts
+
 # Ids are packed into bytes as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
 TEXT_BYTES_AT_ONCE = 8 << 20
 
+# Splitting and merging take dozens of times the size of their input, so they get less at a time.
+_WORK_BYTES_AT_ONCE = 1 << 19
+
 _DEFAULT_FILE = "word_bpe_49k.json"
 _PROBE = "  It's a PLAIN Ünïcödé text,\n\tof 42 words... or so!"
 
@@ -133,17 +138,19 @@ class WordEncoder:
     def encode_words(self, words: pa.Array) -> pa.Array:
         """Encode words, as `split_words` gives them."""
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(False)
-        plain = self._merge(pc.utf8_lower(words.filter(is_plain).cast(pa.string())))
+        plain = words.filter(is_plain).cast(pa.string())
+        merged = map(self._merge, map(pc.utf8_lower, bounded_parts(plain, _WORK_BYTES_AT_ONCE)))
         others = pa.array(map(self.encode_alone, words.filter(~is_plain).to_pylist()), pa.binary())
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([plain, others]).take(places)
+        return pa.concat_arrays([*merged, others]).take(places)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Encode whole texts, each of their distinct words once. A null text has no ids."""
-        words = split_words(texts)
+        words = pa.concat_arrays(map(split_words, bounded_parts(texts, _WORK_BYTES_AT_ONCE)))
         distinct = words.values.dictionary_encode()
         ids = self.encode_words(distinct.dictionary).take(distinct.indices)
-        return _binary(ids.buffers()[2], _offsets(ids)[words.offsets.to_numpy()])
+        word_starts = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)
+        return _binary(ids.buffers()[2], word_starts[words.offsets.to_numpy()])
 
 
 def read_tokenizer(path: str | None = None) -> str:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framewell.llm.batches import bounded_slices
+from framewell.llm.batches import bounded_parts, bounded_slices
 from framewell.llm.chain import Tagged, fit_chain, marginals
 from framewell.llm.learning import fit_logistic, sample_classes, sigmoid
 from framewell.llm.token_labels import label_tokens
@@ -64,16 +64,11 @@ class ToxicityTagger:
 
         @F.arrow_udf(_VERDICT)
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._tag(part) for part in _parts(texts)])
+            return pa.concat_arrays(map(self._tag, bounded_parts(texts, _BYTES_AT_ONCE)))
 
         return toxicity(text.cast("binary"))
 
 
-def _parts(texts: pa.Array) -> list[pa.Array]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return [texts[part] for part in bounded_slices(sizes, _BYTES_AT_ONCE)] or [texts]
-
-
 def _text_totals(tokens: Tokens, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's expected number of toxic tokens, and the inputs of its calibration."""
     count = len(tokens.text_starts)
@@ -143,7 +138,7 @@ def _fit_sample(sample: pa.Table) -> ToxicityTagger:
     tagger = _fit_field(tokens, is_marked)
 
     # One empty clean text anchors the calibration where the sample has no short ones.
-    parts = map(Tokens.of, [*_parts(texts), pa.array([b""])])
+    parts = map(Tokens.of, [*bounded_parts(texts, _BYTES_AT_ONCE), pa.array([b""])])
     inputs = np.vstack([_text_totals(part, tagger._chances(part))[1] for part in parts])
     calibration = fit_logistic(inputs, np.append(is_toxic, False), ridge=0.1)
     return replace(tagger, calibration=tuple(calibration))
