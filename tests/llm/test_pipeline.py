@@ -38,6 +38,9 @@ def test_shards_hold_just_the_clean_originals(spark, corpus, tmp_path, library_t
         for row in sequences
         for n, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
     )
+
+    # The emptied copies of the syndicated text are one group of near duplicates, so one stays.
+    assert packed.pop((330, 1)) == 1
     assert packed == Counter(
         (n, *library_tokenizer.encode(prose(n)).ids, 1) for n in range(300) if n % 10 > 1
     )
