@@ -11,6 +11,9 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from os.path import commonprefix
+
+from xxhash import xxh64_intdigest
 
 from framewell.llm.html_tokens import TEXT
 from framewell.llm.wrappers import Term
@@ -47,7 +50,16 @@ _HINT_WEIGHT = 4
 _MAX_LINK_SHARE = 0.7
 
 # How many different articles it takes to see what their template repeats.
-_MIN_ARTICLES = 4
+MIN_ARTICLES = 4
+
+# The share of articles that a constant is in, and the share of a rotating slot's text that recurs.
+NEARLY_ALL = 0.9
+RECURRING_SHARE = 0.8
+
+OUTLINE = (
+    "layout bigint, article bigint, blocks array<struct<position int, path bigint,"
+    " may_rotate boolean, ordinals array<int>, siblings array<int>, text_hash bigint, length int>>"
+)
 
 
 @dataclass(eq=False)
@@ -69,8 +81,11 @@ class _Part:
     score: float = 0.0
 
 
-# A text, with the part that directly holds it.
-_Block = tuple[_Part, str]
+# The token of a text, with the part that directly holds it.
+_Block = tuple[_Part, list]
+
+# The same with just the words, so that it compares from page to page.
+_Wording = tuple[_Part, str]
 
 
 def _is_headed_as_comments(token: list) -> bool:
@@ -91,7 +106,7 @@ def _measure(term: Term, part_of: dict[int, _Part]) -> _Part:
         linked = sum(linked for _, _, linked in term.tokens)
         distinct = {text: len(text) - linked for _, text, linked in term.tokens}
         novel, texts = sum(distinct.values()), len(term.tokens)
-        is_constant = len(distinct) == 1 and texts >= _MIN_ARTICLES
+        is_constant = len(distinct) == 1 and texts >= MIN_ARTICLES
     else:
         size = sum(child.size for child in children)
         linked = sum(child.linked for child in children)
@@ -178,7 +193,7 @@ def _blocks(token: list, part_of: dict[int, _Part], titles_only: bool = False) -
         if child[0] != TEXT:
             yield from _blocks(child, part_of, titles_only)
         elif not titles_only:
-            yield holder, child[1]
+            yield holder, child
 
 
 def _place(token: list, parent: list) -> int:
@@ -206,7 +221,7 @@ def _lead_in(path: list[list], part_of: dict[int, _Part]) -> list[_Block]:
         before = [token for token in outer[1][: _place(inner, outer)] if token[0] != TEXT]
 
         # A distant header is taken for the site's, unless enough pages can show that it varies.
-        is_in_doubt = len(part_of[id(outer)].term.tokens) < _MIN_ARTICLES and outer is not path[1]
+        is_in_doubt = len(part_of[id(outer)].term.tokens) < MIN_ARTICLES and outer is not path[1]
         if outer is path[-1] or is_in_doubt:
             before = [token for token in before if not part_of[id(token)].is_furniture]
         blocks[:0] = [block for token in before for block in _blocks(token, part_of)]
@@ -232,14 +247,18 @@ def _article_blocks(page: list, part_of: dict[int, _Part]) -> list[_Block]:
     return _lead_in([sections[0], *path[1:]], part_of) + blocks
 
 
-def _template_blocks(articles: set[frozenset[_Block]]) -> set[_Block]:
+def _may_rotate(holder: _Part) -> bool:
+    return bool(holder.words or holder.tag == "div") and holder.tag not in _HEADINGS
+
+
+def _template_blocks(articles: set[frozenset[_Wording]]) -> set[_Wording]:
     """Find the blocks that belong to the template, though they lie inside different articles.
 
     These are texts that nearly all articles have in one slot, and the texts of a slot of its own
     that keeps showing the same few, as for adverts. If that is most of the text, the articles are
     near copies of each other instead.
     """
-    if len(articles) < _MIN_ARTICLES:
+    if len(articles) < MIN_ARTICLES:
         return set()
     spread = Counter(block for article in articles for block in article)
     sizes, recurring, uses = Counter(), Counter(), Counter()
@@ -250,21 +269,90 @@ def _template_blocks(articles: set[frozenset[_Block]]) -> set[_Block]:
     rotating = {
         holder
         for holder, size in sizes.items()
-        if (holder.words or holder.tag == "div") and holder.tag not in _HEADINGS
-        if uses[holder] >= _MIN_ARTICLES and recurring[holder] >= 0.8 * size
+        if _may_rotate(holder)
+        if uses[holder] >= MIN_ARTICLES and recurring[holder] >= RECURRING_SHARE * size
     }
-    template = {b for b, count in spread.items() if b[0] in rotating or count > 0.9 * len(articles)}
+    template = {b for b, n in spread.items() if b[0] in rotating or n > NEARLY_ALL * len(articles)}
     template_size = sum(spread[block] * len(block[1]) for block in template)
     return template if 2 * template_size < sizes.total() else set()
 
 
-def read_articles(wrapper: Term) -> list[str]:
-    """Return the article of each page that a wrapper was inferred from, in the same order."""
+def _rated(wrapper: Term) -> dict[int, _Part]:
     part_of: dict[int, _Part] = {}
     root = _measure(wrapper, part_of)
     _score(root, root)
-    articles = [_article_blocks(page, part_of) for page in wrapper.tokens]
+    return part_of
+
+
+def read_articles(wrapper: Term) -> list[str]:
+    """Return the article of each page that a wrapper was inferred from, in the same order.
+
+    Only these pages show what the template is. For a site that is too large for one wrapper, see
+    `outline_articles`.
+    """
+    part_of = _rated(wrapper)
+    articles = [
+        [(holder, token[1]) for holder, token in _article_blocks(page, part_of)]
+        for page in wrapper.tokens
+    ]
     template = _template_blocks({frozenset(article) for article in articles if article})
     return [
         "\n\n".join(block[1] for block in article if block not in template) for article in articles
     ]
+
+
+def _hash(*parts: str) -> int:
+    return xxh64_intdigest("\n".join(parts).encode()) - 2**63
+
+
+def _routes(token: list, above: tuple) -> Iterator[tuple[list, tuple]]:
+    """List the texts in page order, each with the steps that lead to its element.
+
+    A step is a label, the ordinal among the siblings with that label, and their number.
+    """
+    siblings, seen = Counter(child[0] for child in token[1]), {}
+    for child in token[1]:
+        if (label := child[0]) == TEXT:
+            yield child, above
+        else:
+            seen[label] = seen.get(label, 0) + 1
+            yield from _routes(child, (*above, (label, seen[label], siblings[label])))
+
+
+def _outline(host: str, page: list, article: list[_Block]) -> dict:
+    routes = enumerate(_routes(page, ((page[0], 1, 1),)))
+    found = {id(token): (position, *zip(*steps)) for position, (token, steps) in routes}
+
+    # Pages share a layout if the same element holds the whole article.
+    container = list(commonprefix([found[id(token)][1] for _, token in article]))
+    while container and container[-1].partition(".")[0] in _PROSE_TAGS:
+        container.pop()
+    layout = _hash(host, *container)
+
+    blocks = []
+    for holder, token in article:
+        position, labels, ordinals, siblings = found[id(token)]
+        may_rotate = _may_rotate(holder)
+        blocks.append(
+            {
+                "position": position,
+                "path": _hash(str(layout), *labels),
+                "may_rotate": may_rotate,
+                "ordinals": ordinals if may_rotate else (),
+                "siblings": siblings if may_rotate else (),
+                "text_hash": _hash(token[1]),
+                "length": len(token[1]),
+            }
+        )
+    wording = sorted({(block["path"], block["text_hash"]) for block in blocks})
+    return {"layout": layout, "article": _hash(str(wording)), "blocks": blocks}
+
+
+def outline_articles(host: str, wrapper: Term) -> list[dict]:
+    """Describe each page's article as an `OUTLINE`, with the template's texts still in it.
+
+    Blocks are named by their own page's markup, so outlines from different wrappers can be counted
+    together. A `position` counts in the page's `html_tokens.texts`.
+    """
+    part_of = _rated(wrapper)
+    return [_outline(host, page, _article_blocks(page, part_of)) for page in wrapper.tokens]

@@ -3,6 +3,8 @@
 Pages are tokenised where they are read, which sheds scripts and styles, and only their compressed
 tokens are shuffled. A host's pages are dealt into cohorts of bounded size. Each cohort infers its
 own wrapper from all of its pages, so a huge host is as many small groups as it needs to be.
+Cohorts only locate the articles. Which of their texts belong to the template is counted over the
+whole host, and the rest is read in a second scan, so that no copy of the texts has to be stored.
 """
 
 import json
@@ -13,10 +15,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from framewell.llm.articles import read_articles
-from framewell.llm.html_tokens import tokenize
-from framewell.llm.rows import checkpointed
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from framewell.llm.articles import OUTLINE, outline_articles
+from framewell.llm.batches import bounded_batches
+from framewell.llm.html_tokens import texts, tokenize
+from framewell.llm.rows import checkpointed, join_decisions
+from framewell.llm.templates import article_positions
 from framewell.llm.wrappers import Term, infer_wrapper
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -24,6 +30,8 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # A page with more bytes of compressed tokens counts as several pages in its cohort.
 _PAGE_BYTES = 256 << 10
 
+_BATCH_BYTES = 4 << 20
+
 
 def _host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host")
@@ -45,12 +53,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _cohorts(pages: DataFrame, cohort_pages: int) -> GroupedData:
-    large_hosts = checkpointed(
-        pages.groupBy(_host("url"))
-        .agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-        .where(F.col("cohorts") > 1)
-    )
+def _tokenized(pages: DataFrame) -> DataFrame:
+    """Tokenise pages, and key them by `page`: two hashes, as one would collide in a large crawl."""
     keyed = pages.select(
         F.col("page_id").alias("page_id"),
         F.col("url").alias("url"),
@@ -58,13 +62,23 @@ def _cohorts(pages: DataFrame, cohort_pages: int) -> GroupedData:
         F.coalesce("html", F.lit("")).cast("binary").alias("html"),
     )
     schema = keyed.drop("html").schema.add("tokens", "binary").add("copies", "integer")
+    page = F.struct("row_hash", F.xxhash64("url", "tokens").alias("token_hash"))
+    return keyed.mapInArrow(_tokenize, schema).withColumn("page", page).drop("row_hash")
+
+
+def _cohorts(pages: DataFrame, cohort_pages: int) -> GroupedData:
+    large_hosts = checkpointed(
+        pages.groupBy(_host("url"))
+        .agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
+        .where(F.col("cohorts") > 1)
+    )
     weight = F.ceil(F.octet_length("tokens") / _PAGE_BYTES)
     return (
-        keyed.mapInArrow(_tokenize, schema)
-        .select("*", _host("url"))
+        _tokenized(pages)
+        .select("page", "tokens", "copies", _host("url"))
         .join(large_hosts, "host", "left")
-        .withColumn("cohort", F.pmod("row_hash", weight * F.coalesce("cohorts", F.lit(1))))
-        .drop("row_hash", "cohorts")
+        .withColumn("cohort", F.pmod("page.row_hash", weight * F.coalesce("cohorts", F.lit(1))))
+        .drop("cohorts")
         .groupBy("host", "cohort")
     )
 
@@ -78,10 +92,31 @@ def _infer(cohort: pa.Table) -> tuple[Term, list[int]]:
     return wrapper, [numbers[page] for page in tokens]
 
 
-def _extract(cohort: pa.Table) -> pa.Table:
-    wrapper, numbers = _infer(cohort)
-    texts = pa.array(read_articles(wrapper), pa.string()).take(numbers)
-    return cohort.select(["page_id", "url", "copies"]).append_column("text", texts)
+def _outlines(pages: DataFrame, cohort_pages: int) -> DataFrame:
+    """Outline the article of each distinct `page`."""
+    schema = StructType.fromDDL(f"page struct<row_hash bigint, token_hash bigint>, {OUTLINE}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def outline(cohort: pa.Table) -> pa.Table:
+        wrapper, numbers = _infer(cohort)
+        outlines = outline_articles(cohort["host"][0].as_py(), wrapper)
+        keys = (tuple(page.values()) for page in cohort["page"].to_pylist())
+        rows = [{"page": key, **outlines[n]} for key, n in dict(zip(keys, numbers)).items()]
+        return pa.Table.from_pylist(rows, arrow_schema)
+
+    return checkpointed(_cohorts(pages, cohort_pages).applyInArrow(outline, schema))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `tokens` by the `text` that they have at the given `positions`."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in bounded_batches(batches, "tokens", _BATCH_BYTES):
+        articles = []
+        for tokens, positions in zip(batch["tokens"].to_pylist(), batch["positions"].to_pylist()):
+            blocks = list(texts(json.loads(decompress(tokens))))
+            articles.append("\n\n".join(blocks[position] for position in positions))
+        rest = batch.drop_columns(["tokens", "positions"])
+        yield rest.append_column("text", pa.array(articles, pa.string()))
 
 
 def _describe(cohort: pa.Table) -> pa.Table:
@@ -107,16 +142,19 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     Character entities are decoded, white space in a block becomes one space, and blocks are joined
     by an empty line. Broken markup is mended as browsers roughly do. A page with null or empty
     html, or with no article, has the empty text. Pages with no host in their URL count as one
-    host. Every row gives one row, also a repeated one or one without an id.
+    host. Every row gives one row, also a repeated one or one without an id. `pages` is read more
+    than once, and must give the same rows each time.
 
     Args:
         cohort_pages: About how many pages of a host share one wrapper at most. A page of over a
             megabyte or so of text counts as several, which bounds the memory of a task.
     """
     id_type = pages.select("page_id").dtypes[0][1]
+    positions = article_positions(_outlines(pages, cohort_pages))
     return (
-        _cohorts(pages, cohort_pages)
-        .applyInArrow(_extract, f"page_id {id_type}, url string, copies int, text string")
+        join_decisions(_tokenized(pages), positions, ["page"], "left")
+        .select("page_id", "url", "copies", "tokens", "positions")
+        .mapInArrow(_read, f"page_id {id_type}, url string, copies int, text string")
         .select("*", F.explode(F.sequence(F.lit(1), "copies")))
         .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
     )

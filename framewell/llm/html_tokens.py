@@ -7,6 +7,7 @@ into the text around it, and end tags that a page leaves out are supplied.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 TEXT = "#text"
@@ -135,3 +136,12 @@ def tokenize(html: str) -> list:
     stream.text(html[position:])
     stream.end_block()
     return ["html", stream.children]
+
+
+def texts(element: list) -> Iterator[str]:
+    """List all texts in an element in page order."""
+    for child in element[1]:
+        if child[0] == TEXT:
+            yield child[1]
+        else:
+            yield from texts(child)

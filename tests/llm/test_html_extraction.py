@@ -47,7 +47,7 @@ LAYOUTS = {
 }
 
 
-def page(layout, n):
+def page(layout, n, adverts=2):
     """Return the markup of a page and the text of its article."""
     title = f"Story {n} <&> more"
     paragraphs = [" ".join(prose(10 * n + k, 40).split()) for k in range(2 + n % 4)]
@@ -57,7 +57,7 @@ def page(layout, n):
         title=escape(title),
         body="".join(f"<p>\n {text.replace(' ', ' <b>', 1)}" for text in paragraphs) + "</p>",
         menu=f"<ul>{links}</ul>",
-        advert=prose(n % 2, 12),
+        advert=prose(n % adverts, 12),
         teaser=prose(-n, 15),
         comments="".join(
             f"<div><h4>Reader {n}{k}</h4><p>{prose(f'{n} {k}', 30)}</p></div>" for k in range(n % 7)
@@ -211,6 +211,36 @@ def test_every_row_gets_its_article(spark, as_if_large):
     assert all("(<p>#text</>)+" in row.wrapper for row in cohorts)
 
 
+def extracted(spark, markup, **options):
+    rows = [(n, f"https://one.example/{n}", html) for n, html in enumerate(markup)]
+    found = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2), **options)
+    return [row.text for row in sorted(found.collect())]
+
+
+def test_adverts_go_that_recur_only_over_the_whole_host(spark):
+    markup, expected = zip(*(page("opaque", n, adverts=100) for n in range(300)))
+    assert extracted(spark, markup) == list(expected)
+
+
+def test_a_layout_that_is_rare_in_every_cohort_loses_its_template(spark):
+    markup, expected = zip(*(page("semantic" if n % 37 else "opaque", n) for n in range(300)))
+    assert extracted(spark, markup) == list(expected)
+
+
+def test_a_nameless_advert_slot_is_told_from_its_siblings_by_its_place(spark):
+    layout = "<article><h1>{}</h1><div>{}</div><p>{}</p><div>{advert}</div></article>"
+    parts = [[" ".join(prose(f"{n} {k}", k).split()) for k in (4, 30, 80)] for n in range(60)]
+    markup = [layout.format(*own, advert=prose(n % 20, 12)) for n, own in enumerate(parts)]
+    assert extracted(spark, markup, cohort_pages=8) == list(map("\n\n".join, parts))
+
+
+def test_near_copies_in_different_cohorts_are_not_taken_for_the_template(spark):
+    html, text = page("semantic", 3)
+    copies = [html.replace("Story 3", f"Story {n}") for n in range(9)]
+    expected = [text.replace("Story 3", f"Story {n}") for n in range(9)]
+    assert extracted(spark, copies, cohort_pages=3) == expected
+
+
 def test_very_long_pages_form_smaller_cohorts_and_stay_whole(spark, monkeypatch):
     monkeypatch.setattr("framewell.llm.html_extraction._PAGE_BYTES", 1000)
     texts = {n: " ".join(prose(n, 3000).split()) for n in range(40)}
