@@ -6,6 +6,7 @@ an element (a menu, an advert, comments) rules it out or in. Inside the article,
 texts that the template repeats on every page are left out.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -57,7 +58,8 @@ NEARLY_ALL = 0.9
 RECURRING_SHARE = 0.8
 
 OUTLINE = (
-    "layout bigint, article bigint, blocks array<struct<position int, path bigint,"
+    "rank int, title struct<slot bigint, text_hash bigint, body bigint, is_distant boolean>,"
+    " layout bigint, article bigint, blocks array<struct<position int, path bigint,"
     " may_rotate boolean, ordinals array<int>, siblings array<int>, text_hash bigint, length int>>"
 )
 
@@ -214,37 +216,44 @@ def _section_places(path: list[list], part_of: dict[int, _Part]) -> list[int]:
     return [place]
 
 
-def _lead_in(path: list[list], part_of: dict[int, _Part]) -> list[_Block]:
-    """Read from the nearest title before an element up to it. The name of the site is no title."""
+def _lead_in(path: list[list], part_of: dict[int, _Part], min_pages: float) -> list[_Block]:
+    """Read from the nearest title before an element up to it."""
     blocks = []
     for inner, outer in pairwise(path):
         before = [token for token in outer[1][: _place(inner, outer)] if token[0] != TEXT]
 
         # A distant header is taken for the site's, unless enough pages can show that it varies.
-        is_in_doubt = len(part_of[id(outer)].term.tokens) < MIN_ARTICLES and outer is not path[1]
+        is_in_doubt = len(part_of[id(outer)].term.tokens) < min_pages and outer is not path[1]
         if outer is path[-1] or is_in_doubt:
             before = [token for token in before if not part_of[id(token)].is_furniture]
         blocks[:0] = [block for token in before for block in _blocks(token, part_of)]
         if titles := [n for n, (holder, _) in enumerate(blocks) if holder.tag == "h1"]:
-            return [] if blocks[titles[-1]][0].is_constant else blocks[titles[-1] :]
+            return blocks[titles[-1] :]
     return []
 
 
-def _article_blocks(page: list, part_of: dict[int, _Part]) -> list[_Block]:
-    """Read the best element of a page, with its sibling sections and what leads up to them."""
+def _body(page: list, part_of: dict[int, _Part]) -> tuple[list[_Block], list[list]]:
+    """Read a page's best element and its sibling sections. Adds their path if they lack a title."""
     score, path = _best_path(page, part_of)
     if not score:
-        return []
+        return [], []
     for token in path:
         if part_of[id(token)].tag == "article" or len(path) == 1:
-            return list(_blocks(token, part_of))
+            return list(_blocks(token, part_of)), []
 
     parent, places = path[1], _section_places(path, part_of)
     sections = [token for token in parent[1][places[0] : places[-1] + 1] if token[0] != TEXT]
     blocks = [block for section in sections for block in _blocks(section, part_of)]
     if any(holder.tag == "h1" for holder, _ in blocks):
-        return blocks
-    return _lead_in([sections[0], *path[1:]], part_of) + blocks
+        return blocks, []
+    return blocks, [sections[0], *path[1:]]
+
+
+def _article_blocks(page: list, part_of: dict[int, _Part]) -> list[_Block]:
+    """Read the body of a page and what leads up to it. The name of the site is no title."""
+    body, path = _body(page, part_of)
+    lead_in = _lead_in(path, part_of, MIN_ARTICLES)
+    return body if lead_in and lead_in[0][0].is_constant else lead_in + body
 
 
 def _may_rotate(holder: _Part) -> bool:
@@ -319,10 +328,7 @@ def _routes(token: list, above: tuple) -> Iterator[tuple[list, tuple]]:
             yield from _routes(child, (*above, (label, seen[label], siblings[label])))
 
 
-def _outline(host: str, page: list, article: list[_Block]) -> dict:
-    routes = enumerate(_routes(page, ((page[0], 1, 1),)))
-    found = {id(token): (position, *zip(*steps)) for position, (token, steps) in routes}
-
+def _outline(host: str, article: list[_Block], found: dict[int, tuple]) -> dict:
     # Pages share a layout if the same element holds the whole article.
     container = list(commonprefix([found[id(token)][1] for _, token in article]))
     while container and container[-1].partition(".")[0] in _PROSE_TAGS:
@@ -348,11 +354,32 @@ def _outline(host: str, page: list, article: list[_Block]) -> dict:
     return {"layout": layout, "article": _hash(str(wording)), "blocks": blocks}
 
 
-def outline_articles(host: str, wrapper: Term) -> list[dict]:
-    """Describe each page's article as an `OUTLINE`, with the template's texts still in it.
+def _readings(host: str, page: list, part_of: dict[int, _Part]) -> list[dict]:
+    routes = enumerate(_routes(page, ((page[0], 1, 1),)))
+    found = {id(token): (position, *zip(*steps)) for position, (token, steps) in routes}
+    body, path = _body(page, part_of)
+    untitled = _outline(host, body, found)
+
+    def titled(lead_in: list[_Block], is_distant: bool) -> dict:
+        token = lead_in[0][1]
+        position, labels, *_ = found[id(token)]
+        earlier = sum(n < position and others == labels for n, others, *_ in found.values())
+        slot = _hash(host, str(earlier), *labels)
+        title = (slot, _hash(token[1]), untitled["article"], is_distant)
+        return {"title": title, **_outline(host, lead_in + body, found)}
+
+    distant, near = _lead_in(path, part_of, 0), _lead_in(path, part_of, math.inf)
+    readings = [titled(distant, True)] if distant != near else []
+    readings += [titled(near, False)] if near else []
+    return [{"rank": rank, **reading} for rank, reading in enumerate([*readings, untitled])]
+
+
+def outline_articles(host: str, wrapper: Term) -> list[list[dict]]:
+    """List each page's possible articles as `OUTLINE`s, with the template's texts still in them.
 
+    There are several, by `rank`, if only other pages can show whether a `title` is the site's name.
     Blocks are named by their own page's markup, so outlines from different wrappers can be counted
     together. A `position` counts in the page's `html_tokens.texts`.
     """
     part_of = _rated(wrapper)
-    return [_outline(host, page, _article_blocks(page, part_of)) for page in wrapper.tokens]
+    return [_readings(host, page, part_of) for page in wrapper.tokens]

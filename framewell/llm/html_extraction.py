@@ -93,7 +93,7 @@ def _infer(cohort: pa.Table) -> tuple[Term, list[int]]:
 
 
 def _outlines(pages: DataFrame, cohort_pages: int) -> DataFrame:
-    """Outline the article of each distinct `page`."""
+    """Outline the possible articles of each distinct `page`."""
     schema = StructType.fromDDL(f"page struct<row_hash bigint, token_hash bigint>, {OUTLINE}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -101,7 +101,8 @@ def _outlines(pages: DataFrame, cohort_pages: int) -> DataFrame:
         wrapper, numbers = _infer(cohort)
         outlines = outline_articles(cohort["host"][0].as_py(), wrapper)
         keys = (tuple(page.values()) for page in cohort["page"].to_pylist())
-        rows = [{"page": key, **outlines[n]} for key, n in dict(zip(keys, numbers)).items()]
+        distinct = dict(zip(keys, numbers))
+        rows = [{"page": key, **one} for key, n in distinct.items() for one in outlines[n]]
         return pa.Table.from_pylist(rows, arrow_schema)
 
     return checkpointed(_cohorts(pages, cohort_pages).applyInArrow(outline, schema))
@@ -147,7 +148,8 @@ def extract_articles(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
     Args:
         cohort_pages: About how many pages of a host share one wrapper at most. A page of over a
-            megabyte or so of text counts as several, which bounds the memory of a task.
+            megabyte or so of text counts as several, which bounds the memory of a task. Even
+            alone in its cohort, a page is judged by the template of its whole host.
     """
     id_type = pages.select("page_id").dtypes[0][1]
     positions = article_positions(_outlines(pages, cohort_pages))

@@ -12,6 +12,32 @@ from framewell.llm.rows import checkpointed
 from framewell.operators.skew import join_totals
 
 
+def _chosen(outlines: DataFrame) -> DataFrame:
+    """Keep each page's first outline that has a believable title, or none.
+
+    A title that nearly all articles have in its slot is the name of the site. So may be one in a
+    distant header, unless enough articles show that it varies.
+    """
+    count, total = F.col("count"), F.col("total")
+    titles = outlines.where(F.isnotnull("title")).select("page", "rank", "title.*")
+    spread = checkpointed(
+        titles.groupBy("slot", "text_hash").agg(F.count_distinct("body").alias("count"))
+    )
+    if spread.isEmpty():
+        return outlines
+    spread = join_totals(spread, spread.groupBy("slot").agg(F.sum(count).alias("total")), ["slot"])
+    is_site_name = (count >= MIN_ARTICLES) & (count > NEARLY_ALL * total)
+    is_in_doubt = F.col("is_distant") & (total < MIN_ARTICLES)
+    first = F.min(F.when(~is_site_name & ~is_in_doubt, F.col("rank")))
+    choices = (
+        join_totals(titles, spread, ["slot", "text_hash"])
+        .groupBy("page")
+        .agg(F.coalesce(first, F.max("rank") + 1).alias("choice"))
+    )
+    decided = outlines.join(choices, "page", "left")
+    return checkpointed(decided.where(F.col("rank") == F.zeroifnull("choice")))
+
+
 def _slotted(blocks: DataFrame) -> DataFrame:
     """Give each block a `slot`: its path, with the ordinals that mean the same from page to page.
 
@@ -63,6 +89,7 @@ def _template(blocks: DataFrame) -> DataFrame:
 
 def article_positions(outlines: DataFrame) -> DataFrame:
     """Return for each `page` the `positions` of those of its texts that make up the article."""
+    outlines = _chosen(outlines)
     blocks = _slotted(outlines.select("page", "layout", "article", F.inline("blocks")))
     gone = (
         join_totals(blocks, _template(blocks), ["slot", "text_hash"])

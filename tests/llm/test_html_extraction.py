@@ -250,5 +250,26 @@ def test_very_long_pages_form_smaller_cohorts_and_stay_whole(spark, monkeypatch)
     assert dict(extract_articles(pages).select("page_id", "text").collect()) == texts
 
 
+def test_a_very_long_page_loses_the_template_like_the_short_ones(spark, monkeypatch):
+    monkeypatch.setattr("framewell.llm.html_extraction._PAGE_BYTES", 3000)
+    markup, expected = map(list, zip(*(page("opaque", n) for n in range(13))))
+    long = " ".join(prose(1, 60_000).split())
+    markup[0] = markup[0].replace("<div class=xc>", f"<p>{long}</p><div class=xc>")
+    expected[0] += f"\n\n{long}"
+    assert extracted(spark, markup) == expected
+
+
+def test_a_very_long_page_tells_its_title_from_the_name_of_the_site(spark, monkeypatch):
+    monkeypatch.setattr("framewell.llm.html_extraction._PAGE_BYTES", 3000)
+    distant = "<div class=xm><header><h1>{title}</h1></header><section><div>{body}</div></div>"
+    markup, expected = [], []
+    for n in range(24):
+        layout = [UNMARKED_LAYOUTS["site name"], distant][n % 2]
+        text = " ".join(prose(n, 60_000 if n < 2 else 80).split())
+        markup.append(layout.format(n=n, title=f"Story {n}", body=f"<p>{text}</p>"))
+        expected.append("\n\n".join([f"Story {n}"] * (n % 2) + [text]))
+    assert extracted(spark, markup) == expected
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(spark.createDataFrame([], PAGES)).collect() == []
