@@ -144,13 +144,12 @@ def learn_profiles(
     *,
     common_words: int = 24,
     min_words: int = 2_000,
-    max_languages: int = 500,
 ) -> list[LanguageProfile]:
     """Count the characters and words of all documents into one profile for each language.
 
     Pass the corpus itself if most of it is sound, or else a trusted one. Null languages together
-    count as the language "". A language gets a profile if it has `min_words` words and is among the
-    `max_languages` largest. Equally common words are taken in alphabetical order.
+    count as the language "". Every language with `min_words` words gets a profile, however many
+    there are. Equally common words are taken in alphabetical order.
     """
     name = F.coalesce(F.col(language).cast("string"), F.lit("")).alias("name")
     vocabulary = checkpointed(
@@ -168,7 +167,7 @@ def learn_profiles(
         .agg(F.sum(count).alias("words"), F.array(*(F.sum(count * n) for n in by_class)))
         .where(F.col("words") >= min_words)
         .orderBy(F.desc("words"), "name")
-        .take(max_languages)
+        .collect()
     )
     rank = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("count"), "word"))
     commonest = dict(
@@ -251,6 +250,7 @@ def _measured(docs: DataFrame, profiles: Sequence[LanguageProfile], language: st
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         jensen_shannon_distance(F.col("characters"), profile["character_shares"]).alias("by_class"),
         _word_distance(F.col("common"), F.size(hashes), profile).alias("by_word"),
+        ((F.coalesce("name", F.lit("")) != "") & F.isnull(own)).alias("lacks_profile"),
     )
 
     # A generator keeps later filters from being pushed into the steps, which would repeat them.
@@ -278,9 +278,10 @@ def apply_quality_rules(
     - `kept`: the base rule holds and neither distance is beyond its limit;
     - `character_distance` and `word_distance` from the profile of its language.
 
-    A text whose language has no profile is compared with the one nearest in words. A null text is
-    empty, and fails the base rule. Distances are null, and reject nothing, if there is nothing to
-    count or no profile at all.
+    A text whose language has no profile is compared with the one nearest in words. If it names
+    its language, that word distance rejects nothing, as it need not use another language's words.
+    A null text is empty, and fails the base rule. Distances are null, and reject nothing, if there
+    is nothing to count or no profile at all.
     """
     n_words, by_class, by_word = map(F.col, ("n_words", "by_class", "by_word"))
     n_chars = F.col("word_chars") + n_words
@@ -288,6 +289,7 @@ def apply_quality_rules(
     base_failed = (n_words < limits.min_words) | is_repetitive
     odd_classes = _is_too_far(by_class, limits.character_distance, n_chars, limits.guard_characters)
     odd_words = _is_too_far(by_word, limits.word_distance, n_words, limits.guard_words)
+    odd_words &= ~F.col("lacks_profile")
     return _measured(docs, profiles, language).select(
         "doc_id",
         "n_words",

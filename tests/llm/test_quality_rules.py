@@ -91,6 +91,23 @@ def test_a_text_meets_its_own_language_or_else_the_nearest(spark, profiles):
     assert [row.word_distance for row in found[:3]] == [pytest.approx(expected)] * 3
 
 
+def test_every_language_with_enough_words_is_judged_by_its_own_profile(spark):
+    rows = [(n, f"a{n} b{n} " * 1000, f"lang{n:03}", "a") for n in range(520)]
+    docs = documents(spark, rows)
+    profiles = learn_profiles(docs)
+    assert [profile.language for profile in profiles] == [row[2] for row in rows]
+    assert {row.word_distance for row in apply_quality_rules(docs, profiles).collect()} == {0}
+
+
+def test_a_small_language_need_not_use_the_common_words_of_another(spark, profiles):
+    # A made-up language, which shares no common word with those that have a profile.
+    text = " ".join(f"ka{word.lower()}" for word in prose(1, 400).split())
+    cases = [(text, "fi"), (text, "en"), (text, None), (text, ""), (junk(1, 400), "fi")]
+    rows = [(n, *case, "a") for n, case in enumerate(cases)]
+    found = apply_quality_rules(documents(spark, rows), profiles).orderBy("doc_id").collect()
+    assert [row.kept for row in found] == [True, False, False, False, False]
+
+
 def test_short_texts_are_guarded_from_the_distances(spark, profiles):
     shouted = " ".join("ABCDEFGHIJKL")
     (row,) = apply_quality_rules(documents(spark, [shouted]), profiles).collect()
