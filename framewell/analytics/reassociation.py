@@ -7,25 +7,33 @@ A live tracker has to go frame by frame. Offline, all frames are matched at once
    apart as they pass each other. The best proposal to a box is accepted, which forms fragments.
 3. Fragments coast on for some frames, and are matched with those that begin where they arrive.
 
-Matching is a distance join that feeds straight into a partial aggregate, so candidate pairs are
-never shuffled or stored. Clips and boxes travel as 64-bit hashes of their identifying columns.
+No track leaves its clip, so an ordinary clip is shuffled once and takes all steps in the task that
+gets it. Many tasks share a clip that is too long or too crowded for that. There, matching is a
+distance join that feeds straight into a partial aggregate, so candidate pairs are never shuffled or
+stored. Clips and boxes travel as 64-bit hashes of their identifying columns.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from framewell.functions.boxes import centred_boxes, distance, grid_cell
+from framewell.analytics.clip_matching import COST_LIMIT, COST_PER_SKIPPED_FRAME, label_clips
+from framewell.functions.boxes import distance, grid_cell, has_proper_box, midpoint
 from framewell.operators.components import connected_components
-from framewell.operators.proximity import cell_radii_for_crowding, join_within, mark_crowds
+from framewell.operators.proximity import (
+    cell_radii_for_crowding,
+    join_within,
+    mark_crowds,
+    split_crowds,
+)
 from framewell.operators.sequences import frame_block
+from framewell.operators.skew import split_hot
 from framewell.schema import CLIP, CORNERS
+from framewell.session import is_known_empty
 from framewell.sources.scratch import materialize, temporary_folder
 
-# A pair costs its miss in box sizes, plus the logarithms of its changes in width and height, plus
-# a little for every frame it skips. Dearer pairs than the limit are not the same object.
-_COST_LIMIT = 1.5
-_COST_PER_SKIPPED_FRAME = 0.05
-
 # The links of a crowded clip are dealt to tasks in blocks of this size. That changes no result.
 _CROWDED_BLOCK = {"frame_id": 64, "x": 256, "y": 256}
 
@@ -39,23 +47,26 @@ def _with_ids(detections: DataFrame) -> DataFrame:
     return detections.withColumn("clip", F.xxhash64(*CLIP)).withColumn("node", node)
 
 
+def _placement() -> list[Column]:
+    """Give a box's frame, its centre and the logarithms of its sides."""
+    return [
+        F.expr("bigint(frame_id) AS frame_id"),
+        midpoint("x1", "x2").cast("float").alias("x"),
+        midpoint("y1", "y2").cast("float").alias("y"),
+        F.expr("float(ln(double(x2) - x1)) AS log_width"),
+        F.expr("float(ln(double(y2) - y1)) AS log_height"),
+    ]
+
+
 def _resting_boxes(detections: DataFrame) -> DataFrame:
-    boxes = centred_boxes(_with_ids(detections)).selectExpr(
-        "node",
-        "clip",
-        "bigint(frame_id) AS frame_id",
-        "float(x) AS x",
-        "float(y) AS y",
-        "float(ln(double(x2) - x1)) AS log_width",
-        "float(ln(double(y2) - y1)) AS log_height",
-    )
+    boxes = _with_ids(detections).where(has_proper_box()).select("node", "clip", *_placement())
     return mark_crowds(boxes, ["clip"]).withColumns({"vx": F.lit(0.0), "vy": F.lit(0.0)})
 
 
 def _cost() -> Column:
     miss = distance("box", "guess") / F.exp((F.col("box.log_width") + F.col("box.log_height")) / 2)
     reshaping = sum(F.abs(F.col("box")[side] - F.col("guess")[side]) for side in _SHAPE[2:])
-    return miss + reshaping + (F.col("ahead") - 1) * _COST_PER_SKIPPED_FRAME
+    return miss + reshaping + (F.col("ahead") - 1) * COST_PER_SKIPPED_FRAME
 
 
 def _propose(boxes: DataFrame, earlier: DataFrame, radius: float, max_gap: int = 0) -> DataFrame:
@@ -91,7 +102,7 @@ def _propose(boxes: DataFrame, earlier: DataFrame, radius: float, max_gap: int =
     )
     return (
         pairs.select("*", "box.*", _cost().alias("cost"))
-        .withColumn("rank", F.when(F.col("cost") <= _COST_LIMIT, rank))
+        .withColumn("rank", F.when(F.col("cost") <= COST_LIMIT, rank))
         .groupBy(*_BOX)
         .agg(
             F.min_by("parent", "rank").alias("parent"),
@@ -137,13 +148,20 @@ def _bridges(boxes: DataFrame, radius: float, max_gap: int) -> DataFrame:
     return _accepted(proposals, F.col("clip"))
 
 
-def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15) -> DataFrame:
-    """Return every detection with a `rebuilt_track_id`, null where it has no proper box.
+def _rebuild_in_tasks(detections: DataFrame, radius: float, max_gap: int) -> DataFrame:
+    """Deal whole clips to tasks, which stream through them. Nothing else is shuffled or stored."""
+    node = F.when(has_proper_box(), F.col("node")).alias("node")
+    labelled = StructType([*detections.schema, StructField("rebuilt_track_id", LongType())])
+    return (
+        _with_ids(detections.repartition(F.xxhash64(*CLIP)))
+        .sortWithinPartitions("clip")
+        .select(*detections.columns, F.struct("clip", node, *_placement()).alias("node"))
+        .mapInArrow(partial(label_clips, radius=radius, max_gap=max_gap), labelled)
+    )
 
-    The new id is an arbitrary number, unique within its clip. It draws on neither `track_id` nor
-    class. An object is looked for within `radius` pixels of where it is expected, and may go
-    unseen for `max_gap` frames.
-    """
+
+def _rebuild_by_joins(detections: DataFrame, radius: float, max_gap: int) -> DataFrame:
+    """Share each clip among many tasks, at the price of several shuffles for every step."""
     resting = _resting_boxes(detections)
     with temporary_folder(detections.sparkSession) as folder:
         moving = _propose(resting, resting, radius).select(*_BOX, "vx", "vy")
@@ -156,3 +174,18 @@ def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15)
     )
     labelled = _with_ids(detections).join(labels, ["node", "clip"], "left")
     return labelled.select(*detections.columns, "rebuilt_track_id")
+
+
+def rebuild_tracks(detections: DataFrame, radius: float = 64, max_gap: int = 15) -> DataFrame:
+    """Return every detection with a `rebuilt_track_id`, null where it has no proper box.
+
+    The new id is an arbitrary number, unique within its clip. It draws on neither `track_id` nor
+    class. An object is looked for within `radius` pixels of where it is expected, and may go
+    unseen for `max_gap` frames.
+    """
+    sparse, crowded = split_crowds(detections, CLIP)
+    ordinary, long = split_hot(sparse, CLIP)
+    rebuilt, large = _rebuild_in_tasks(ordinary, radius, max_gap), crowded.unionByName(long)
+    if is_known_empty(large):
+        return rebuilt
+    return rebuilt.unionByName(_rebuild_by_joins(materialize(large), radius, max_gap))

@@ -7,7 +7,7 @@ distances in a few words. A block is abandoned once all its distances are beyond
 
 import numpy as np
 
-from framewell.llm.batches import bounded_slices, ranges
+from framewell.operators.batches import bounded_slices, ranges
 from framewell.operators.components import star_edges
 
 BITS = 64

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from framewell.llm.batches import Batches, bounded_batches, whole_groups
 from framewell.llm.rows import checkpointed, identity, unwrapped
 from framewell.llm.tokenizer import (
     ID_TYPE,
@@ -26,6 +25,7 @@ from framewell.llm.tokenizer import (
     read_tokenizer,
     split_words,
 )
+from framewell.operators.batches import Batches, bounded_batches, whole_groups
 
 # Splitting takes some twenty times a text's size, and each task runs several Python processes.
 _SPLIT_BYTES_AT_ONCE = 2 << 20

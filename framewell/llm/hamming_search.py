@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from framewell.llm.batches import ranges
 from framewell.llm.rows import checkpointed
+from framewell.operators.batches import ranges
 from framewell.operators.skew import join_totals
 from framewell.session import fixed_task_count
 

@@ -19,11 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from framewell.llm.articles import OUTLINE, outline_articles
-from framewell.llm.batches import bounded_batches
 from framewell.llm.html_tokens import texts, tokenize
 from framewell.llm.rows import checkpointed, join_decisions
 from framewell.llm.templates import article_positions
 from framewell.llm.wrappers import Term, infer_wrapper
+from framewell.operators.batches import bounded_batches
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 

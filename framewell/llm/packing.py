@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framewell.llm.batches import Batches, bounded_batches
 from framewell.llm.rows import checkpointed, number_rows, unwrapped, wrapped
 from framewell.llm.tokenizer import ID_TYPE, TEXT_BYTES_AT_ONCE, WordEncoder, read_tokenizer
+from framewell.operators.batches import Batches, bounded_batches
 
 
 class Placement(NamedTuple):

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from framewell.llm.batches import whole_groups
 from framewell.llm.bit_slices import BITS, link_buckets
 from framewell.llm.rows import checkpointed, identity, join_decisions, unwrapped, wrapped
+from framewell.operators.batches import whole_groups
 from framewell.operators.components import connected_components
 from framewell.operators.skew import join_totals
 

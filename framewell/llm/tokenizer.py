@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from framewell.llm.batches import bounded_parts
+from framewell.operators.batches import bounded_parts
 
 # Ids are packed into bytes as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")

@@ -9,6 +9,15 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
+_XXH64_SEED = 42
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
+
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive slices whose sizes add up to `limit` plus one item at most."""
@@ -39,6 +48,23 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def xxhash64(*columns: np.ndarray) -> np.ndarray:
+    """Hash rows of 64-bit integers to the values that the SQL function `xxhash64` gives."""
+
+    def rotated(words: np.ndarray, bits: int) -> np.ndarray:
+        return words << bits | words >> (64 - bits)
+
+    p1, p2, p3, p4, p5 = map(np.uint64, _XXH64_PRIMES)
+    state = np.full(len(columns[0]), _XXH64_SEED, np.uint64)
+    for column in columns:
+        state = (state + p5 + 8) ^ (rotated(column.view(np.uint64) * p2, 31) * p1)
+        state = rotated(state, 27) * p1 + p4
+        state = (state ^ state >> 33) * p2
+        state = (state ^ state >> 29) * p3
+        state ^= state >> 32
+    return state.view(np.int64)
+
+
 def whole_groups(
     batches: Batches, find_starts: Callable[[pa.RecordBatch], np.ndarray]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

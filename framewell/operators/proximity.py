@@ -18,10 +18,15 @@ _CROWD_WEIGHT = 32
 _PAIRS_PER_ROW = 16
 
 
+def split_crowds(boxes: DataFrame, clip: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split boxes into those of sparse clips and those of clips with very full frames."""
+    stretch = F.floor(F.col("frame_id") / _FRAMES_PER_STRETCH)
+    return split_hot(boxes, clip, per=[stretch], weight=_CROWD_WEIGHT)
+
+
 def mark_crowds(boxes: DataFrame, clip: Sequence[str]) -> DataFrame:
     """Add `crowded`, true in clips with very full frames, and drop repeated rows from those."""
-    stretch = F.floor(F.col("frame_id") / _FRAMES_PER_STRETCH)
-    sparse, crowded = split_hot(boxes, clip, per=[stretch], weight=_CROWD_WEIGHT)
+    sparse, crowded = split_crowds(boxes, clip)
     return sparse.withColumn("crowded", F.lit(False)).unionByName(
         crowded.distinct().withColumn("crowded", F.lit(True))
     )

@@ -51,6 +51,7 @@ def test_listings_do_not_read_content(plan_of, name):
         ("track_gap_fill", 1),
         ("box_suppression", 1),
         ("track_motion", 2),
+        ("track_reassociation", 1),
     ],
 )
 def test_rows_are_not_shuffled_more_often_than_needed(plan_of, name, shuffles):

@@ -59,3 +59,22 @@ def test_tracks_are_the_same_when_every_clip_counts_as_crowded(spark, sample_sna
     set_conf(MAX_GROUP_ROWS, 4)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_same_rows(rebuild_tracks(rows).toArrow(), expected)
+
+
+def test_equal_costs_are_decided_alike_in_ordinary_and_in_long_clips(spark, set_conf):
+    chance = random.Random(1)
+    rows = [
+        detection(clip_id=clip_id, frame_id=frame, **box(100 + 4 * chance.randrange(8), 100))
+        for clip_id, bursts in [("short", 3), ("long", 45)]
+        for start in range(0, 64 * bursts, 64)
+        for frame in [start, start + 1, start + 2, start + 5, start + 6] * 4
+    ]
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    expected = rebuild_tracks(table(spark, rows), radius=12, max_gap=2).toArrow()
+    set_conf(MAX_GROUP_ROWS, 800)
+    assert_same_rows(rebuild_tracks(table(spark, rows), radius=12, max_gap=2).toArrow(), expected)
+
+
+def test_clips_without_a_proper_box_keep_their_rows(spark):
+    rows = table(spark, [detection(x1=math.nan), detection(clip_id="c2", x2=math.inf)])
+    assert rows_of(rebuild_tracks(rows), "rebuilt_track_id") == [(None,), (None,)]
