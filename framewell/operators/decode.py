@@ -18,11 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from framewell.functions.numbers import to_decimals
+from framewell.operators.batches import bounded_batches
 from framewell.schema import MEASUREMENTS, STORED_DECIMALS
+from framewell.session import limit_python_batches
 from framewell.wire import INTEGER_FIELDS, NUMBER_BYTES, TAGS, TEXT_FIELDS
 
 UNAVAILABLE = "unavailable"
 
+# A task holds a few copies of the files that it is walking, so it takes this much at a time.
+_BYTES_PER_BATCH = 4 * 2**20
 _PACKETS_PER_BATCH = 16_384
 _ERRORS = [None, "cut_header", "cut_payload", "bad_field"]
 _IS_TEXT = np.isin(np.arange(256), [TAGS[name] for name in TEXT_FIELDS])
@@ -174,9 +178,10 @@ def split_packets(files: DataFrame, *, with_layout: bool = False) -> DataFrame:
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, "content", _BYTES_PER_BATCH):
             yield from _decode_batch(batch, added)
 
+    limit_python_batches(files.sparkSession, _BYTES_PER_BATCH)
     carried = files.drop("content").schema
     return files.mapInArrow(decode, StructType([*carried, *from_arrow_schema(added)]))
 

@@ -47,6 +47,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_python_batches(spark: SparkSession, size: int) -> None:
+    """Have Spark hand rows to Python in batches of about `size` bytes, unless a size is set."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, size)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Tell whether all tasks of the session run in this machine's one JVM."""
     return spark.conf.get("spark.master", "").partition("[")[0] == "local"
