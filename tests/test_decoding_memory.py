@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from framewell.analytics.quality import fault_summary
 from framewell.jobs import load
 from framewell.operators import decode
 from framewell.sources.raw_area import TableArea
 from tests.builders import NOON, field, packet
+from tests.compare import rows_of
 from tests.faults import Stopped, stop
 
 FILES = 2_000
@@ -49,3 +51,12 @@ def test_a_resumed_backlog_reaches_python_in_small_batches(spark, tmp_path, ledg
         load.sync(spark, tmp_path, area=area, after_data=stop)
     load.sync(spark, tmp_path, area=area)
     assert ledger.entries().count() == FILES
+
+
+def test_faults_are_summed_over_small_parts_of_a_large_batch(spark, set_conf, guard_decoder):
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    set_conf(batch_bytes, "64m")
+    guard_decoder(lambda files: files.nbytes)
+    summary = fault_summary(uploads(spark, content=PADDED_PACKET + b"\x00"))
+    assert rows_of(summary, "fault", "files", "good_packets") == [("cut_header", FILES, FILES)]
+    assert spark.conf.get(batch_bytes) == "64m"
