@@ -24,6 +24,10 @@ class WatchedArea(FolderArea):
 
     fetched = ()
 
+    def listing(self, prefix):
+        self.fetched = []
+        return super().listing(prefix)
+
     def fetch(self, keys):
         self.fetched = sorted(key for (key,) in rows_of(keys, "key"))
         return super().fetch(keys)
