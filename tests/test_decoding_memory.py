@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from framewell.analytics.clips import recent_near_misses
 from framewell.analytics.quality import fault_summary
 from framewell.jobs import load
 from framewell.operators import decode
@@ -60,3 +61,15 @@ def test_faults_are_summed_over_small_parts_of_a_large_batch(spark, set_conf, gu
     summary = fault_summary(uploads(spark, content=PADDED_PACKET + b"\x00"))
     assert rows_of(summary, "fault", "files", "good_packets") == [("cut_header", FILES, FILES)]
     assert spark.conf.get(batch_bytes) == "64m"
+
+
+def test_near_misses_are_all_found_after_a_load_in_small_batches(
+    spark, tmp_path, catalog, guard_decoder
+):
+    guard_decoder(lambda files: files.get_total_buffer_size())
+    before, _, after = packet(clip_id="####", extra=field(200, bytes(255)) * 40).partition(b"####")
+    stem = F.substring("key", -8, 4).cast("binary")
+    content = F.concat(F.lit(before), stem, F.lit(after))
+    area = TableArea(uploads(spark, "near_misses").withColumn("content", content))
+    load.sync(spark, tmp_path, area=area)
+    assert recent_near_misses(catalog.read(), now=NOON).count() == FILES
