@@ -1,5 +1,8 @@
 """A task decodes only some of its files at a time. All files, broken ones too, are made up."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,14 +10,16 @@ from framewell.analytics.clips import recent_near_misses
 from framewell.analytics.quality import fault_summary
 from framewell.jobs import load
 from framewell.operators import decode
+from framewell.schema import FILE_CONTENTS
 from framewell.sources.raw_area import TableArea
-from tests.builders import NOON, field, packet
+from tests.builders import NOON, field, framed, packet
 from tests.compare import rows_of
 from tests.faults import Stopped, stop
 
 FILES = 2_000
 PADDED_PACKET = packet(extra=field(200, bytes(255)) * 40)
 MOST_BYTES_HELD = 8 * 2**20
+LONG_FILE_PACKETS = 1_200
 
 
 @pytest.fixture
@@ -33,6 +38,27 @@ def guard_decoder(monkeypatch):
     return guard
 
 
+@pytest.fixture
+def guard_allocations(monkeypatch):
+    """Make a task fail if its decoder allocates too much beside the files that it is given."""
+    decode_batch = decode._decode_batch
+
+    def guarded(files, added):
+        arrow_before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            for packets in decode_batch(files, added):
+                _, peak = tracemalloc.get_traced_memory()
+                size = peak + pa.total_allocated_bytes() - arrow_before
+                if size > MOST_BYTES_HELD:
+                    raise MemoryError(f"the decoder allocated {size} bytes")
+                yield packets
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(decode, "_decode_batch", guarded)
+
+
 def uploads(spark, tier="hits", content=PADDED_PACKET):
     """Give one task 20 MB of files, beside enough idle tasks that they are not dealt out anew."""
     tasks = spark.sparkContext.defaultParallelism
@@ -73,3 +99,32 @@ def test_near_misses_are_all_found_after_a_load_in_small_batches(
     area = TableArea(uploads(spark, "near_misses").withColumn("content", content))
     load.sync(spark, tmp_path, area=area)
     assert recent_near_misses(catalog.read(), now=NOON).count() == FILES
+
+
+def test_faults_of_long_files_are_summed_without_copying_them(spark, guard_allocations):
+    contents = {
+        "raw/yard/hits/cut.klv": PADDED_PACKET * LONG_FILE_PACKETS + b"\x00",
+        "raw/yard/hits/zeroed.klv": packet() + bytes(2 * 2**20),
+    }
+    summary = fault_summary(spark.createDataFrame(list(contents.items()), FILE_CONTENTS))
+    expected = [("cut_header", 1, LONG_FILE_PACKETS), ("missing_field", 1, 1)]
+    assert sorted(rows_of(summary, "fault", "files", "good_packets")) == expected
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_files_may_end_anywhere_in_a_packet(spark, set_conf, files_per_batch):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", files_per_batch)
+    expected = {
+        b"\x07": [(0, "cut_header")],
+        None: [(None, "unavailable")],
+        b"": [(None, None)],
+        framed(b""): [(0, None)],
+        b"\x00\x07": [(0, "cut_payload")],
+        framed(b"\x04"): [(0, "bad_field")],
+        packet() + framed(field(1, 3)[:-1]): [(0, None), (1, "bad_field")],
+        packet() + b"\x07": [(0, None), (1, "cut_header")],
+    }
+    files = spark.createDataFrame(list(enumerate(expected)), "key long, content binary")
+    packets = decode.split_packets(files.coalesce(1), with_layout=True)
+    rows = [(key, *row) for key, of_file in enumerate(expected.values()) for row in of_file]
+    assert rows_of(packets.orderBy("key", "packet_index"), "key", "packet_index", "error") == rows
