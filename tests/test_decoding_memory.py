@@ -10,9 +10,9 @@ from framewell.analytics.clips import recent_near_misses
 from framewell.analytics.quality import fault_summary
 from framewell.jobs import load
 from framewell.operators import decode
-from framewell.schema import FILE_CONTENTS
+from framewell.schema import FILE_CONTENTS, RAW_OBJECTS
 from framewell.sources.raw_area import TableArea
-from tests.builders import NOON, field, framed, packet
+from tests.builders import NOON, field, framed, packet, raw_object, table
 from tests.compare import rows_of
 from tests.faults import Stopped, stop
 
@@ -128,3 +128,17 @@ def test_files_may_end_anywhere_in_a_packet(spark, set_conf, files_per_batch):
     packets = decode.split_packets(files.coalesce(1), with_layout=True)
     rows = [(key, *row) for key, of_file in enumerate(expected.values()) for row in of_file]
     assert rows_of(packets.orderBy("key", "packet_index"), "key", "packet_index", "error") == rows
+
+
+def test_a_long_near_miss_is_loaded_whole_without_being_copied(
+    spark, tmp_path, catalog, ledger, guard_allocations
+):
+    key = "raw/yard/near_misses/c1.klv"
+    objects = [
+        raw_object(key, PADDED_PACKET * LONG_FILE_PACKETS),
+        raw_object("raw/yard/near_misses/archived.klv", None),
+    ]
+    load.sync(spark, tmp_path, area=TableArea(table(spark, objects, RAW_OBJECTS)))
+    clips = recent_near_misses(catalog.read(), now=NOON)
+    assert rows_of(clips, "clip_id", "detections") == [("c1", LONG_FILE_PACKETS)]
+    assert rows_of(ledger.entries(), "key") == [(key,)]
